@@ -129,21 +129,22 @@ def marked_lines(source: str) -> list[str]:
     """The lines of the first `article`, else `main`, else `body`, less what is marked as clutter."""
     page = Page(source)
     root = next((element for name in ("article", "main", "body") for element in page.find(name)), 0)
-    lines, resume, block_ends = [[]], root, set()
-    for tag in range(root, page.ends[root]):
-        name = page.names[tag]
-        if tag > resume and name[:1] != "/":
-            if page.is_clutter(tag):
-                resume = page.ends[tag]
-            elif name in _BREAKS:
-                block_ends.add(page.ends[tag])
-        if tag < resume:
-            continue
-        if name.lstrip("/") in _BREAKS or tag in block_ends:
+    lines, block_ends, tag = [[]], set(), root
+    while tag < page.ends[root]:
+        name = page.names[tag].lstrip("/")
+        is_start = name == page.names[tag]
+        if is_start and tag != root and page.is_clutter(tag):
+            tag = page.ends[tag]
+            # The element's own last tag goes with it, but an ancestor's end tag still has its effect.
+            if page.names[tag : tag + 1] not in ([name], [f"/{name}"]):
+                continue
+        elif name in _BREAKS or tag in block_ends:
             lines.append([])
-        elif name.lstrip("/") in _CELLS:
+            block_ends.add(page.ends[tag] if is_start else tag)
+        elif name in _CELLS:
             lines[-1].append(" ")
         lines[-1].append(_decode(page.texts[tag]))
+        tag += 1
     return [collapse_spaces("".join(line)) for line in lines]
 
 

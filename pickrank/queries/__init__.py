@@ -6,3 +6,23 @@ so on a trial store of its own, and returns what the job left there.
 A constant `<QUERY>_SQL` beside a query states the same result plainly in DuckDB's SQL, over views
 named like the input tables. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query of this package, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and function.__annotations__.get("return") is DataFrame
+        and not name.startswith("_")
+    }
