@@ -16,7 +16,7 @@ MIN_EXAMPLES = 30
 
 def fit_chance(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column:
     """The chance of the boolean `outcome` by logistic regression, or its base rate if examples are few."""
-    training = _training_set(examples, features, outcome, F.lit(1.0))
+    training = _training_set(examples, features, outcome)
     count, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if count < MIN_EXAMPLES or positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
@@ -24,20 +24,18 @@ def fit_chance(examples: DataFrame, features: Sequence[str], outcome: Column) ->
     return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
 
 
-def fit_amount(examples: DataFrame, features: Sequence[str], target: Column, weight: Column) -> Column:
-    """`target` by weighted least squares through the origin, or 0 if there is nothing to learn from."""
-    training = _training_set(examples, features, target, weight)
+def fit_amount(examples: DataFrame, features: Sequence[str], target: Column) -> Column:
+    """`target` by least squares through the origin, or 0 if there is nothing to learn from."""
+    training = _training_set(examples, features, target)
     if training.where(F.col("label") != 0).count() < MIN_EXAMPLES:
         return F.lit(0.0)
-    model = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal").fit(training)
+    model = LinearRegression(fitIntercept=False, regParam=1e-9, solver="normal").fit(training)
     return _linear(features, model.coefficients, 0.0)
 
 
-def _training_set(examples: DataFrame, features: Sequence[str], label: Column, weight: Column) -> DataFrame:
+def _training_set(examples: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
     vector = array_to_vector(F.array(*features).cast("array<double>"))
-    return materialize(
-        examples.select(vector.alias("features"), label.cast("double").alias("label"), weight.alias("weight"))
-    )
+    return materialize(examples.select(vector.alias("features"), label.cast("double").alias("label")))
 
 
 def _linear(features: Sequence[str], coefficients: Sequence[float], intercept: float) -> Column:

@@ -1,6 +1,8 @@
 """Each ticker's share of the brokers in the next month."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickrank.models.fitting import fit_amount
@@ -9,32 +11,44 @@ from pickrank.operators.picks import dated, month_calendar
 from pickrank.plans.lineage import materialize
 
 # Shares are compared with their means over this many stored months.
-SPANS = (2, 6, 36)
+SHORT_SPAN, MEDIUM_SPAN, LONG_SPAN = SPANS = (2, 6, 36)
+
+# The bounds of the usual shares of niche tickers, popular ones, and those that most brokers hold.
+TIER_BOUNDS = (0.0, 0.05, 0.5, 1.0)
+
+# Taking only part of the fitted step costs little on average and limits the error in unusual months.
+DAMPING = 0.7
 
 
 def forecast_ticker_votes(picks: DataFrame, month: str) -> DataFrame:
     """For each ticker of `month`, its `last_share` and the next month's `forecast_share`, from no later pick.
 
-    Shares drift back towards their usual level. The model learns from all earlier months how much
-    of the gap to the recent and long-run means closes in one step. Examples are weighted against
-    their variance, which grows with the share, so that the few giants do not decide the fit alone.
+    A regression over all earlier months predicts the next step of a share from its gaps to its own
+    recent and long-run means. Each tier has its own coefficients, because niche tickers mostly fall
+    back to their usual level while popular ones follow trends.
     """
     picks = dated(picks).where(F.col("ref_month") <= month)
-    share, position = F.col("share"), F.col("position")
+    share = F.col("share")
     shares = ticker_votes(picks).join(F.broadcast(month_calendar(picks)), "ref_month")
     shares = shares.withColumn("share", F.col("votes") / F.col("broker_count"))
 
-    # A month without a row has a share of zero, so frames are ranges of positions, not of rows.
-    timeline = Window.partitionBy("ticker").orderBy("position")
+    def total(first: int, last: int) -> Column:
+        # A month without a row has a share of zero, so frames are ranges of positions, not of rows.
+        return F.sum(share).over(Window.partitionBy("ticker").orderBy("position").rangeBetween(first, last))
+
+    means = {f"mean_{span}": total(1 - span, 0) / F.least("position", F.lit(span)) for span in SPANS}
+    series = materialize(shares.withColumns({**means, "step": F.coalesce(total(1, 1), F.lit(0.0)) - share}))
     gaps = {
-        f"gap_{span}": F.sum(share).over(timeline.rangeBetween(1 - span, 0)) / F.least(position, F.lit(span)) - share
+        f"gap_{tier}_{span}": F.expr(
+            f"IF(mean_{MEDIUM_SPAN} > {low} AND mean_{MEDIUM_SPAN} <= {high}, mean_{span} - share, 0)"
+        )
+        for tier, (low, high) in enumerate(pairwise(TIER_BOUNDS))
         for span in SPANS
     }
-    step = F.coalesce(F.sum(share).over(timeline.rangeBetween(1, 1)), F.lit(0.0)) - share
-    series = materialize(shares.withColumns({**gaps, "step": step}))
+    series = series.withColumns(gaps)
 
-    expected_step = fit_amount(series.where(F.col("ref_month") < month), list(gaps), F.col("step"), 1 / share)
-    forecast = F.greatest(F.lit(0.0), F.least(F.lit(1.0), share + expected_step))
+    step = fit_amount(series.where(F.col("ref_month") < month), list(gaps), F.col("step"))
+    forecast = F.greatest(F.lit(0.0), F.least(F.lit(1.0), share + DAMPING * step))
     return series.where(F.col("ref_month") == month).select(
         "ticker", share.alias("last_share"), forecast.alias("forecast_share")
     )

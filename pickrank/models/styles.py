@@ -23,15 +23,16 @@ def broker_profiles(picks: DataFrame, min_months: int) -> DataFrame:
 
 
 def broker_style_clusters(
-    picks: DataFrame, styles: int = 8, min_months: int = 6, dimensions: int = 256, seed: int = 0
+    picks: DataFrame, styles: int = 8, min_months: int = 6, dimensions: int = 256, restarts: int = 3
 ) -> DataFrame:
     """Each broker's `style`, and the squared `distance` from its profile to the style's mean profile.
 
     k-means holds its centres in memory, so it sees only the `dimensions` tickers that carry the
-    most weight. The means and distances are then computed exactly over all tickers, with joins.
+    most weight, and the best of `restarts` fits is kept.
+    The means and distances are then computed exactly over all tickers, with joins.
     """
     profiles = materialize(broker_profiles(picks, min_months))
-    members = materialize(_cluster(profiles, styles, dimensions, seed))
+    members = materialize(_cluster(profiles, styles, dimensions, restarts))
     styled = lookup(profiles, members, ["broker"])
     sizes = F.broadcast(members.groupBy("style").count())
     sums = styled.groupBy("style", "ticker").agg(F.sum("weight").alias("total"))
@@ -46,7 +47,7 @@ def broker_style_clusters(
     )
 
 
-def _cluster(profiles: DataFrame, styles: int, dimensions: int, seed: int) -> DataFrame:
+def _cluster(profiles: DataFrame, styles: int, dimensions: int, restarts: int) -> DataFrame:
     mass = profiles.groupBy("ticker").agg(F.round(F.sum(F.col("weight") ** 2), 9).alias("mass"))
     axes = [row.ticker for row in mass.orderBy(F.desc("mass"), "ticker").limit(dimensions).collect()]
     if not axes:
@@ -55,5 +56,5 @@ def _cluster(profiles: DataFrame, styles: int, dimensions: int, seed: int) -> Da
     weights = profiles.groupBy("broker").agg(F.map_from_entries(entries).alias("weights"))
     dense = F.transform(F.lit(axes), lambda axis: F.coalesce(F.try_element_at("weights", axis), F.lit(0.0)))
     points = materialize(weights.select("broker", array_to_vector(dense).alias("features")))
-    model = KMeans(k=styles, seed=seed, predictionCol="style").fit(points)
-    return model.transform(points).select("broker", "style")
+    fits = [KMeans(k=styles, seed=seed, predictionCol="style").fit(points) for seed in range(restarts)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).select("broker", "style")
