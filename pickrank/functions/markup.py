@@ -8,8 +8,10 @@ an ancestor's, or with the page.
 import html
 import re
 import sys
-from collections import defaultdict
+from bisect import bisect
+from collections import defaultdict, namedtuple
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark import cloudpickle
 
@@ -43,6 +45,9 @@ _CLUTTER_TAGS = frozenset(["head", "nav", "aside", "footer"])
 _CLUTTER_CLASSES = frozenset(["ad", "comments"])
 _INLINE = frozenset("a abbr b cite code em font i img mark q s small span strong sub sup time u".split()) | {""}
 _TEXT_FLOW = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr pre blockquote".split())
+_MAX_DATA_CELL = 120
+
+_Place = namedtuple("_Place", "end block box in_link is_hidden")
 
 
 def collapse_spaces(text: str) -> str:
@@ -149,30 +154,42 @@ def marked_lines(source: str) -> list[str]:
 
 
 def placed_lines(source: str) -> list[tuple]:
-    """Every line of text as `(text, link_chars, tag, box, parent_box, grandparent_box, is_clutter)`.
+    """The lines outside marked clutter, as `(text, link_chars, tag, box, parent_box, depth)`.
 
-    `tag` names the innermost block around the line. A box is an element that groups blocks, such
-    as a `div`, as opposed to a paragraph, list or table.
+    `tag` names the block around the line. A box is an element that groups blocks, such as a `div`
+    or a long table cell. A line's `box` is the nearest one that also holds other lines, and `depth`
+    counts the boxes in between, which wrap this line alone.
     """
     page, lines, pieces, link_chars = Page(source), [], [], 0
-    around = [(len(page.names) + 1, "", (0, 0, 0), False, False)]
-    for tag, name in enumerate([*page.names, "/#page"]):
-        _, block, boxes, in_link, is_clutter = around[-1]
-        is_inline = name.lstrip("/") in _INLINE or name.lstrip("/") in _CELLS
+    chars_before = list(accumulate(map(len, page.texts), initial=0))
+    around, parents = [_Place(len(page.names) + 1, "", 0, False, False)], {0: 0}
+    for tag, (name, text) in enumerate(zip([*page.names, "/html"], [*page.texts, ""], strict=True)):
+        place, is_start = around[-1], name[:1] != "/" and page.ends[tag] > tag
+        is_inline = name.lstrip("/") in _INLINE
+        if name.lstrip("/") in _CELLS:
+            is_long = is_start and chars_before[page.ends[tag]] - chars_before[tag] > _MAX_DATA_CELL
+            is_inline = not is_long and place.block not in _CELLS
         if not is_inline:
-            if text := collapse_spaces("".join(pieces)):
-                lines.append((text, link_chars, block, *boxes, is_clutter))
+            if line := collapse_spaces("".join(pieces)):
+                lines.append((tag, line, link_chars, place))
             pieces, link_chars = [], 0
-        while around[-1][0] <= tag:
+        while around[-1].end <= tag:
             around.pop()
-        if tag == len(page.names):
-            return lines
-        _, block, boxes, in_link, is_clutter = around[-1]
-        if name[:1] != "/" and page.ends[tag] > tag:
-            in_link = in_link or name == "a"
-            boxes = boxes if is_inline or name in _TEXT_FLOW else (tag, *boxes[:2])
-            block = block if is_inline else name
-            around.append((page.ends[tag], block, boxes, in_link, is_clutter or page.is_clutter(tag)))
-        text = _decode(page.texts[tag])
-        pieces.append(f" {text}" if name in _CELLS else text)
-        link_chars += len(text.strip()) if in_link else 0
+        place = around[-1]
+        if is_start:
+            box = place.box if is_inline or name in _TEXT_FLOW else tag
+            parents.setdefault(box, place.box)
+            in_link, is_hidden = place.in_link or name == "a", place.is_hidden or page.is_clutter(tag)
+            place = _Place(page.ends[tag], place.block if is_inline else name, box, in_link, is_hidden)
+            around.append(place)
+        if not place.is_hidden:
+            pieces.append(" " * (name in _CELLS) + _decode(text))
+            link_chars += place.in_link * len(pieces[-1].strip())
+
+    line_ends, placed = [line[0] for line in lines], []
+    for _, line, link_chars, place in lines:
+        box, depth = place.box, 0
+        while box and bisect(line_ends, page.ends[box]) - bisect(line_ends, box) == 1:
+            box, depth = parents[box], depth + 1
+        placed.append((line, link_chars, place.block, box, parents[box], depth))
+    return placed

@@ -1,8 +1,9 @@
 """Checking and unifying the spellings of brokers and tickers."""
 
-import unicodedata
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,8 +25,8 @@ def is_ticker(ticker: Column) -> Column:
 
 def clean_ticker(ticker: Column) -> Column:
     """A ticker's letters and digits in upper case, without the `F` that marks odd-lot trading."""
-    plain = F.upper(F.regexp_replace(ticker, "[^A-Za-z0-9]+", ""))
-    return F.regexp_replace(plain, r"(?<=[0-9])F\z", "")
+    plain = F.translate(F.regexp_replace(ticker, "[^A-Za-z0-9]+", ""), ascii_lowercase, ascii_uppercase)
+    return F.when(is_ticker(ticker), ticker).otherwise(F.regexp_replace(plain, r"(?<=[0-9])F\z", ""))
 
 
 def clean_broker(broker: Column) -> Column:
@@ -34,14 +35,10 @@ def clean_broker(broker: Column) -> Column:
     Spark has no Unicode decomposition, so this runs in Python, once per distinct name of an Arrow batch.
     """
 
-    def clean(name: str) -> str:
-        decomposed = unicodedata.normalize("NFD", name)
-        letters = "".join(char for char in decomposed if unicodedata.category(char)[0] != "M")
-        return collapse_spaces(letters.lower())
-
     def clean_batch(names: pa.Array) -> pa.Array:
         encoded = names.dictionary_encode()
-        cleaned = pa.array([clean(name) for name in encoded.dictionary.to_pylist()], pa.string())
+        letters = pc.replace_substring_regex(pc.utf8_normalize(encoded.dictionary, "NFD"), r"\pM", "")
+        cleaned = pa.array([collapse_spaces(name.lower()) for name in letters.to_pylist()], pa.string())
         return cleaned.take(encoded.indices)
 
     return F.arrow_udf(clean_batch, "string")(broker)

@@ -1,6 +1,6 @@
 """The tickers that each broker is most likely to add next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.functions.months import month_number
@@ -8,7 +8,7 @@ from pickrank.models.fitting import fit_chance
 from pickrank.operators.picks import attributed, ballots
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
-from pickrank.plans.ordering import count_out, with_rows_before
+from pickrank.plans.ordering import in_runs, with_rows_before
 from pickrank.plans.ranking import top_per_group
 
 FEATURES = ["was_held", "log_times_held", "held_share", "recency", "log_votes", "log_reach", "log_size"]
@@ -23,31 +23,45 @@ def recommend_next_picks(picks: DataFrame, month: str, n: int = 10) -> DataFrame
     own earlier tickers and the most popular ones, never all tickers. How much each kind of evidence
     counts is fitted on what all brokers added in `month`, as seen from the stored month before it.
     """
-    held = materialize(ballots(attributed(picks).where(F.col("ref_month") <= month)))
-    (month_before,) = held.where(F.col("ref_month") < month).agg(F.max("ref_month")).first()
-    chance = F.lit(0.0)
-    if month_before:
-        latest = held.where(F.col("ref_month") == month)
-        examples = _candidates(held.where(F.col("ref_month") < month), month_before, n)
-        examples = lookup(examples, latest.select("broker").distinct(), ["broker"], "left_semi")
-        chance = fit_chance(examples.join(latest, _CHOICE, "left"), FEATURES, F.isnotnull("ref_month"))
-    scored = _candidates(held, month, n).withColumn("chance", chance)
+    is_earlier = F.col("ref_month") < month
+    age = month_number(F.lit(month)) - month_number(F.col("ref_month"))
+    past = materialize(
+        ballots(attributed(picks).where(F.col("ref_month") <= month))
+        .groupBy(_CHOICE)
+        .agg(
+            F.count_if(is_earlier).alias("times_before"),
+            F.min(F.when(is_earlier, age)).alias("age"),
+            F.max(~is_earlier).alias("holds"),
+        )
+    )
+    now = past.selectExpr(*_CHOICE, "times_before + int(holds) AS times_held", "IF(holds, 0, age) AS idle")
+    scored = _candidates(now, n).withColumn("chance", _fit_on_last_step(past, n))
     order = [F.desc("chance"), F.desc("log_votes"), F.asc("ticker")]
     return top_per_group(scored, ["broker"], order, n).select("broker", "rank", "ticker")
 
 
-def _candidates(held: DataFrame, month: str, n: int) -> DataFrame:
-    """The `FEATURES` of the tickers that each broker of `month`, the last one in `held`, might add."""
-    idle = month_number(F.lit(month)) - month_number(F.col("ref_month"))
-    tastes = materialize(held.groupBy(_CHOICE).agg(F.count("*").alias("times_held"), F.min(idle).alias("idle")))
+def _fit_on_last_step(past: DataFrame, n: int) -> Column:
+    (step,) = past.agg(F.min("age")).first()
+    if step is None:
+        return F.lit(0.0)
+    before = past.where("times_before > 0").selectExpr(*_CHOICE, "times_before AS times_held", f"age - {step} AS idle")
+    latest = past.where("holds").select(*_CHOICE, "holds")
+    examples = lookup(_candidates(before, n), latest.select("broker").distinct(), ["broker"], "left_semi")
+    return fit_chance(examples.join(latest, _CHOICE, "left"), FEATURES, F.isnotnull("holds"))
+
+
+def _candidates(tastes: DataFrame, n: int) -> DataFrame:
+    """The `FEATURES` of the tickers that each broker might add to those that are not `idle`."""
     holding = F.count_if(F.col("idle") == 0)
     tickers = materialize(tastes.groupBy("ticker").agg(holding.alias("votes"), F.count("*").alias("reach")))
     brokers = tastes.groupBy("broker").agg(holding.alias("size"), F.max("times_held").alias("most_held"))
     brokers = brokers.where(F.col("size") > 0)
 
     # However many of the popular tickers a broker holds, `size + n` of them leave `n` that it does not.
-    by_popularity = with_rows_before(tickers.withColumn("place", -F.col("votes")), ["place", "ticker"], F.lit(1))
-    places = count_out(brokers, F.lit(0), F.col("size") + n - 1, "rows_before")
+    by_popularity = with_rows_before(tickers, "votes", ["ticker"], F.lit(1))
+    places = in_runs(brokers, F.col("size") + n).selectExpr(
+        "broker", "explode(sequence(run_start, run_start + run_length - 1)) AS rows_before"
+    )
     popular = lookup(places, by_popularity, ["rows_before"], "inner").select(_CHOICE)
     choices = (
         tastes.unionByName(popular, allowMissingColumns=True)

@@ -1,7 +1,9 @@
 """Sorting brokers into investment styles by the tickers that they tend to recommend."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,12 @@ def broker_profiles(picks: DataFrame, min_months: int) -> DataFrame:
     months = publications(picks).groupBy("broker").agg(F.count("*").alias("months"))
     brokers = lengths.join(months.where(F.col("months") >= min_months), "broker")
     return lookup(held, brokers, ["broker"], "inner").selectExpr(
-        "broker", "months", "ticker", "held / length AS weight"
+        "broker", "months", "ticker", "held", "held / length AS weight"
     )
 
 
 def broker_style_clusters(
-    picks: DataFrame, styles: int = 8, min_months: int = 6, dimensions: int = 256, restarts: int = 3
+    picks: DataFrame, styles: int = 8, min_months: int = 6, dimensions: int = 256, restarts: int = 5
 ) -> DataFrame:
     """Each broker's `style`, and the squared `distance` from its profile to the style's mean profile.
 
@@ -52,9 +54,17 @@ def _cluster(profiles: DataFrame, styles: int, dimensions: int, restarts: int) -
     axes = [row.ticker for row in mass.orderBy(F.desc("mass"), "ticker").limit(dimensions).collect()]
     if not axes:
         return profiles.select("broker", F.lit(0).alias("style"))
-    entries = F.collect_list(F.when(F.col("ticker").isin(axes), F.struct("ticker", "weight")))
-    weights = profiles.groupBy("broker").agg(F.map_from_entries(entries).alias("weights"))
-    dense = F.transform(F.lit(axes), lambda axis: F.coalesce(F.try_element_at("weights", axis), F.lit(0.0)))
-    points = materialize(weights.select("broker", array_to_vector(dense).alias("features")))
-    fits = [KMeans(k=styles, seed=seed, predictionCol="style").fit(points) for seed in range(restarts)]
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).select("broker", "style")
+    words = F.when(F.col("ticker").isin(axes), F.array_repeat("ticker", F.col("held").cast("int")))
+    bags = profiles.groupBy("broker").agg(
+        F.flatten(F.collect_list(words)).alias("words"), F.max(F.col("weight") / F.col("held")).alias("scale")
+    )
+    counted = CountVectorizerModel.from_vocabulary(axes, "words", "counts").transform(bags)
+    scaled = Interaction(inputCols=["counts", "scale"], outputCol="features").transform(counted)
+    points = materialize(scaled.select("broker", F.col("features").alias("features", metadata={"ml_attr": {}})))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=styles, seed=seed, predictionCol="style").fit(points)
+
+    with ThreadPoolExecutor(restarts) as pool:
+        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("broker", "style")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.operators.picks import PORTFOLIO, attributed, ballots, publications
-from pickrank.plans.joins import lookup, tiled_join
+from pickrank.plans.joins import lookup, shuffle_tasks, tiled_join
 from pickrank.plans.lineage import materialize
 from pickrank.plans.subsets import take_next
 
@@ -62,8 +62,7 @@ def _per_broker(together: DataFrame) -> DataFrame:
 
 def _narrow_pairs(held: DataFrame) -> DataFrame:
     """A narrow broker's rows are bounded, so its pairs are listed and counted in one task, unshuffled."""
-    tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    portfolios = held.repartition(tasks, "broker").groupBy("broker", "ref_month")
+    portfolios = held.repartition(shuffle_tasks(held), "broker").groupBy("broker", "ref_month")
     lists = portfolios.agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
     return _per_broker(take_next(take_next(lists, "tickers", "ticker_a"), "tickers", "ticker_b"))
 

@@ -13,6 +13,10 @@ from pickrank.plans.ranking import top_per_group
 _VOTED = ["ref_month", "ticker"]
 _TRIALS_PER_HASH = 32
 
+# When the square roots of two tickers' votes differ by d, the lesser one catches up in a random half
+# with a chance below exp(-d * d / 2) (Hoeffding's inequality): here about one in a hundred million.
+_OUT_OF_REACH = 6
+
 
 def approx_ticker_reach(picks: DataFrame, precision: int = 14) -> DataFrame:
     """About how many distinct brokers picked each ticker per year and in all, and in how many months.
@@ -53,35 +57,33 @@ def consensus_stability(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N,
     """Each listed ticker's chance of staying listed, had every broker published with probability one half.
 
     The standard error is at most `0.5 / sqrt(trials)`. Hashes decide which brokers a trial keeps,
-    so reruns agree. The listed tickers are tried first: a ticker whose full votes are below their
-    worst outcome can displace none of them, and is left out without changing the result.
+    so reruns agree. Tickers that are too far behind to overtake a listed one need no trials.
     """
     picks = dated(picks)
-    votes = materialize(with_tiebreak_volume(ticker_votes(picks), liquidity))
+    votes = with_tiebreak_volume(ticker_votes(picks), liquidity)
     listed = top_per_group(votes, ["ref_month"], ranking_order(), n)
-    outcomes = materialize(_trial_votes(picks, F.broadcast(listed), trials))
-    floors = outcomes.groupBy("ref_month").agg(F.min("votes").alias("floor"))
-    challengers = (
-        votes.join(F.broadcast(floors), "ref_month")
-        .where(F.col("votes") >= F.col("floor"))
-        .join(F.broadcast(listed), _VOTED, "left_anti")
-    )
-    voted = outcomes.union(_trial_votes(picks, challengers, trials)).where(F.col("votes") > 0)
+    cut_offs = F.broadcast(listed.groupBy("ref_month").agg(F.min("votes").alias("cut_off")))
+    is_near = F.sqrt("votes") >= F.sqrt("cut_off") - _OUT_OF_REACH
+    contenders = materialize(votes.join(cut_offs, "ref_month").where(is_near))
+    voted = _trial_votes(picks, contenders, trials).where(F.col("votes") > 0)
     stays = top_per_group(voted, ["ref_month", "trial"], ranking_order(), n).groupBy(_VOTED).count()
-    return listed.join(stays, _VOTED, "left").select(
-        "ref_month", "rank", "ticker", "votes", (F.coalesce("count", F.lit(0)) / trials).alias("stay_chance")
+    return (
+        top_per_group(contenders, ["ref_month"], ranking_order(), n)
+        .join(stays, _VOTED, "left")
+        .select("ref_month", "rank", "ticker", "votes", (F.zeroifnull("count") / trials).alias("stay_chance"))
     )
 
 
 def _trial_votes(picks: DataFrame, tickers: DataFrame, trials: int) -> DataFrame:
     """The votes of these months' tickers in every trial. Each bit of a portfolio's hash is one coin."""
-    voters = lookup(picks, tickers.select(*_VOTED, "tiebreak_volume"), _VOTED, "inner").distinct()
+    voters = ballots(lookup(picks, tickers.select(_VOTED), _VOTED, "left_semi"))
     heads = ", ".join(f"sum(shiftright(coins, {bit}) & 1)" for bit in range(_TRIALS_PER_HASH))
     return (
         voters.withColumn("first_trial", F.explode(F.lit(list(range(0, trials, _TRIALS_PER_HASH)))))
         .withColumn("coins", F.xxhash64("ref_month", "broker", "first_trial"))
-        .groupBy(*_VOTED, "tiebreak_volume", "first_trial")
+        .groupBy(*_VOTED, "first_trial")
         .agg(F.expr(f"array({heads})").alias("heads"))
+        .join(tickers.select(*_VOTED, "tiebreak_volume"), _VOTED)
         .select("*", F.posexplode("heads").alias("bit", "votes"))
         .select(*_VOTED, "tiebreak_volume", (F.col("first_trial") + F.col("bit")).alias("trial"), "votes")
         .where(F.col("trial") < trials)

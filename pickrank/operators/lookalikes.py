@@ -94,7 +94,7 @@ def similar_brokers(picks: DataFrame, min_similarity: Fraction = Fraction(1, 2),
     No match is missed. Brokers with equal histories are searched as one and told apart at the end,
     and candidates meet only on their rarest picks, see `_candidates`.
     """
-    history = materialize(ballots(attributed(picks)))
+    history = materialize(_with_grade(ballots(attributed(picks))))
     brokers = history.groupBy("broker").agg(*_fingerprint(*_VOTED)).where(F.col("size") >= min_picks)
     equals = brokers.groupBy(_FINGERPRINT).agg(F.min("broker").alias("original"), F.count("*").alias("equals"))
     brokers = materialize(lookup(brokers, equals, _FINGERPRINT).select("broker", "original", "equals", "size"))
@@ -128,6 +128,12 @@ def similar_brokers(picks: DataFrame, min_similarity: Fraction = Fraction(1, 2),
     )
 
 
+def _with_grade(history: DataFrame) -> DataFrame:
+    """Add `grade`, one of a few thousand steps from rare picks to common ones. A hash splits ties."""
+    grade = F.floor(16 * F.log2(F.count("*"))) * 4 + F.pmod(F.xxhash64(*_VOTED), F.lit(4))
+    return lookup(history, history.groupBy(_VOTED).agg(grade.alias("grade")), _VOTED)
+
+
 def _candidates(history: DataFrame, similarity: float) -> DataFrame:
     """The pairs that may be similar, by prefix filtering (Xiao et al., WWW 2008).
 
@@ -136,10 +142,8 @@ def _candidates(history: DataFrame, similarity: float) -> DataFrame:
     prefixes, so it joins nothing. A prefix ends at a grade, found from the broker's counts per
     grade, so no history has to be sorted in one task.
     """
-    grade = F.floor(16 * F.log2(F.count("*"))) * 4 + F.pmod(F.xxhash64(*_VOTED), F.lit(4))
-    graded = materialize(lookup(history, history.groupBy(_VOTED).agg(grade.alias("grade")), _VOTED))
     this_and_commoner = Window.partitionBy("broker").orderBy(F.desc("grade"))
-    counts = graded.groupBy("broker", "size", "grade").count()
+    counts = history.groupBy("broker", "size", "grade").count()
     counts = counts.withColumn("left", F.sum("count").over(this_and_commoner))
 
     def prefix(overlap: float) -> Column:
@@ -149,7 +153,7 @@ def _candidates(history: DataFrame, similarity: float) -> DataFrame:
     prefixes = counts.groupBy("broker").agg(
         prefix(2 * similarity / (1 + similarity)).alias("prefix_a"), prefix(similarity).alias("prefix_b")
     )
-    graded = lookup(graded, materialize(prefixes), ["broker"])
+    graded = lookup(history, materialize(prefixes), ["broker"])
     smaller, larger = (
         graded.where(f"grade <= prefix_{side}.grade").selectExpr(
             *_VOTED, f"broker AS broker_{side}", f"size AS size_{side}", f"prefix_{side}"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.months import is_valid_month
 from pickrank.functions.names import is_named
-from pickrank.plans.ordering import count_out, reversed_text, with_rows_before
+from pickrank.plans.ordering import in_runs, with_rows_before
 
 PICK = ["ref_month", "broker", "ticker"]
 PORTFOLIO = ["ref_month", "broker"]
@@ -58,17 +58,16 @@ def month_calendar(picks: DataFrame) -> DataFrame:
 def broker_ledger(picks: DataFrame) -> DataFrame:
     """Every row, with its `line_no` by month descending, broker and ticker; nulls come last.
 
-    Equal rows are numbered as one and counted out afterwards, so copies never crowd a sort.
+    Equal rows are numbered in runs and counted out afterwards, so copies never crowd one task.
     """
-    lines = picks.groupBy(PICK).agg(
-        F.count("*").alias("copies"),
-        reversed_text(F.col("ref_month")).alias("age"),
-        F.isnull("broker").alias("no_broker"),
-        F.isnull("ticker").alias("no_ticker"),
+    runs = in_runs(picks.groupBy(PICK).count(), F.col("count"))
+    runs = runs.withColumns({"no_broker": F.isnull("broker"), "no_ticker": F.isnull("ticker")})
+    order = ["no_broker", "broker", "no_ticker", "ticker", "run_start"]
+    return (
+        with_rows_before(runs, "ref_month", order, F.col("run_length"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "run_length")))
+        .select((F.col("rows_before") + F.col("copy")).alias("line_no"), *PICK)
     )
-    numbered = with_rows_before(lines, ["age", "no_broker", "broker", "no_ticker", "ticker"], F.col("copies"))
-    before = F.col("rows_before")
-    return count_out(numbered, before + 1, before + F.col("copies"), "line_no").select("line_no", *PICK)
 
 
 def broker_coverage(picks: DataFrame) -> DataFrame:

@@ -28,9 +28,10 @@ INTRODUCING = ("divulgou", "publicou", "anunciou", "atualizou", "revisou", "apre
 
 _TICKER = r"(?<![\p{L}\p{N}])([A-Z][A-Z0-9]{2,3}[A-Z][0-9]{1,2})F?(?![\p{L}\p{N}])"
 _NEGATION = r"(?:já )?(?:não|nem|nunca) "
+_FILLERS = r"(?iu:(?:já|e|mas|também|ainda|agora) )*"
 _LEAD_IN = (
-    r"(?iu)\A(?:.*[,:] )?(?:(?:já|e|mas|também|ainda|agora)(?: |\z))*(?:[oa]s?(?: |\z))?"
-    r"(?:(?:corretora|gestora|casa|equipe|analistas|papéis|ações|ativos|el[ea]s?)(?: d[ao]s?)?(?: |\z))?"
+    rf"\A(?:.*[,:] )?{_FILLERS}(?:[OoAa]s? |[Ee]l[ea]s? )?"
+    r"(?:(?:corretora|gestora|casa|equipe|analistas|papéis|ações|ativos) (?:d[ao]s? )?)?"
 )
 
 
@@ -77,5 +78,5 @@ def article_portfolios(articles: DataFrame) -> DataFrame:
 
 def _broker_name(subject: Column) -> Column:
     """The subject of a clause without the words that lead up to a name; null if no name remains."""
-    name = F.regexp_replace(F.regexp_replace(F.trim(subject), _LEAD_IN, ""), r" (também|ainda|agora)\z", "")
-    return F.nullif(name, F.lit(""))
+    name = F.regexp_replace(subject, rf"{_LEAD_IN}|(?<= ){_FILLERS}\z", "")
+    return F.nullif(F.trim(name), F.lit(""))

@@ -16,10 +16,7 @@ from pickrank.operators.parsing import parse_html
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 
-_LINES = (
-    "lines ARRAY<STRUCT<text: STRING, link_chars: INT, tag: STRING, "
-    "box: INT, parent_box: INT, grandparent_box: INT, is_clutter: BOOLEAN>>"
-)
+_LINES = "lines ARRAY<STRUCT<text: STRING, link_chars: INT, tag: STRING, box: INT, parent_box: INT, depth: INT>>"
 
 # A line belongs to a site's template if this many of its addresses, and this share of them, have it.
 TEMPLATE_ADDRESSES = 3
@@ -42,7 +39,7 @@ def find_main_text(pages: DataFrame, key: Sequence[str]) -> DataFrame:
     """`key`, `url` and the story's `text` for each page with `url` and `html`; null without a story."""
     parsed = materialize(parse_html(pages.select(*key, "url", "html"), markup.placed_lines, _LINES))
     lines = parsed.select(*key, "url", F.posexplode("lines")).select(*key, "url", "pos", "col.*")
-    lines = _with_template_flag(lines.where(~F.col("is_clutter") & (F.col("tag") != "title")))
+    lines = _with_template_flag(lines.where(F.col("tag") != "title"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "text")))
     stories = _story_lines(lines, key).groupBy(*key).agg(F.array_join(in_order.text, "\n").alias("text"))
     return parsed.select(*key, "url").join(stories, list(key), "left")
@@ -69,35 +66,33 @@ def _with_template_flag(lines: DataFrame) -> DataFrame:
 
 def _story_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     """The lines of each page's story. All windows stay within one page and share one shuffle."""
-    page, box = Window.partitionBy(*key), Window.partitionBy(*key, "box")
+    page, box, alike = (Window.partitionBy(*key, *more) for more in ([], ["box"], ["box", "depth"]))
     text, is_template = F.col("text"), F.col("is_template")
     is_prose = text.rlike(r"""[.!?…]["'”’»)]*( |\z)|[。！？]""")
     is_menu = ~is_prose & (F.col("link_chars") > MAX_LINK_SHARE * F.length(text))
-    lines = lines.where(~is_menu).repartition(*key)
-
-    # Sites without `p` tags give each paragraph a box of its own, which then stands for the box above.
-    has_inner_boxes = F.array_contains(F.collect_set("parent_box").over(page), F.col("box"))
-    is_bare = F.bool_and(F.col("tag").isin("div", "section")).over(box)
-    lines = lines.withColumn("is_paragraph", is_bare & ~has_inner_boxes)
+    chars = (F.length(text) - F.col("link_chars")) * F.when(is_prose, 1.0).otherwise(FRAGMENT_WEIGHT)
+    is_headline = (F.col("tag") == "h1") & ~is_template
+    bonus = F.max(F.when(is_headline, HEADLINE_BONUS).otherwise(0)).over(box)
+    lines = lines.where(~is_menu).withColumn("chars", chars).repartition(*key)
     lines = lines.withColumns(
         {
-            "box": F.expr("IF(is_paragraph, parent_box, box)"),
-            "parent_box": F.expr("IF(is_paragraph, grandparent_box, parent_box)"),
+            "prose": F.sum("chars").over(alike) + bonus,
+            "score": F.sum(F.when(is_template, TEMPLATE_WEIGHT).otherwise(1) * F.col("chars")).over(alike) + bonus,
+            "is_original": ~is_template,
         }
     )
-
-    weight = F.when(is_template, TEMPLATE_WEIGHT).when(is_prose, 1.0).otherwise(FRAGMENT_WEIGHT)
-    prose = F.sum(weight * (F.length(text) - F.col("link_chars"))).over(box)
-    has_headline = F.bool_or((F.col("tag") == "h1") & ~is_template).over(box)
-    lines = lines.withColumns({"prose": prose, "score": prose + F.when(has_headline, HEADLINE_BONUS).otherwise(0)})
-    best = F.max(F.struct("score", (~is_template).alias("is_original"), "box", "parent_box")).over(page)
-
-    is_section = (
-        ((F.col("parent_box") == F.col("best.box")) | (F.col("parent_box") == F.col("best.parent_box")))
-        & (F.col("prose") >= F.greatest(F.lit(MIN_SECTION_SCORE), MIN_SECTION_SHARE * F.col("best.score")))
+    lines = lines.withColumn(
+        "best", F.max(F.struct("score", "is_original", "prose", "box", "parent_box", "depth")).over(page)
+    )
+    is_section = F.expr("parent_box IN (best.box, best.parent_box) AND box != best.parent_box") & (
+        F.col("score") >= F.greatest(F.lit(MIN_SECTION_SCORE), MIN_SECTION_SHARE * F.col("best.score"))
     )
-    return lines.withColumn("best", best).where(
-        (F.col("best.score") >= MIN_STORY_SCORE)
-        & ((F.col("box") == F.col("best.box")) | is_section | (F.col("tag") == "h1"))
+    # Within the best box, lines in more wrapping than the prose are insets, except an unmarked headline.
+    opens_box = (F.col("pos") == F.min("pos").over(box)) & ~is_prose & (bonus == 0)
+    is_body = (F.col("depth") <= F.col("best.depth")) | opens_box
+    lines = lines.withColumn("belongs", F.when(F.col("box") == F.col("best.box"), is_body).otherwise(is_section))
+    return lines.where(
+        (F.col("best.prose") >= MIN_STORY_SCORE)
+        & (F.col("belongs") | is_headline)
         & ~(is_template & F.col("best.is_original"))
     )

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 TILE_ROWS = 128
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to `facts`, which has one row per key, so that a hot key can be split over tasks.
 
@@ -32,5 +37,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], group_size
     right = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
     left = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     on = [*key, group_size, "_tile"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(left)
     return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop(group_size, "_tile")

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickrank.sources.files import Folder
+from pickrank.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[ScratchFolder | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -17,20 +22,33 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pickrank-"))
-    return spark.sparkContext.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> ScratchFolder:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/pickrank-{uuid.uuid4().hex}")
-    folder.create_for_this_run()
-    return folder.path
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and continue from a reliable checkpoint of them."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    return ScratchFolder(spark, shared_folder(spark))
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block when it ends, as a stream must after each batch."""
+    folder = scratch_folder(spark)
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` now, once, and continue from a Parquet copy, in the session `spark` if one is given.
+
+    Unlike `checkpoint()`, a written table tells the planner its true size, so a small result is
+    broadcast before the other side of a join is shuffled. Later steps also read only their columns.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{(_short_lived.get() or scratch_folder(spark)).path}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -4,7 +4,8 @@ A window sorts each of its partitions in one task. Here the order is cut into sl
 size, a window runs inside each slice, and a summary with one row per slice carries what is needed
 across the cuts. Everything is lazy and deterministic, so it can back a view and survives retries.
 
-An order is a list of columns, all ascending with nulls first, that no two rows share.
+An `order` is a list of columns, ascending with nulls first. It may come after one `descending`
+column, whose nulls are last. No two rows may be equal in all of them.
 """
 
 from collections.abc import Sequence
@@ -12,53 +13,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickrank.plans.joins import lookup
+from pickrank.plans.joins import lookup, shuffle_tasks
 
 MAX_SLICES = 65_536
-RUN_LENGTH = 10_000
+RUN_LENGTH = 50_000
 
 _SLICES_PER_TASK = 8
 
 
-def reversed_text(text: Column) -> Column:
-    """A key whose ascending order is the descending order of `text`, with nulls last.
-
-    The bytes are complemented, and an end mark above every digit puts a prefix after longer texts.
-    """
-    complement = F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210")
-    return F.coalesce(F.concat(complement, F.lit("G")), F.lit("H"))
-
-
-def with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_slice(
+    rows: DataFrame, order: Sequence[str], descending: str | None = None, weight: Column | int = 1
+) -> DataFrame:
     """Add `slice`, a number below `MAX_SLICES` that never decreases along the order.
 
-    The cuts are the rows with the least hashes, an even sample that every task agrees on. Each row
-    finds its slice among them by binary search.
+    Slices hold about equal `weight`. The cuts between them are a sample drawn by hash, which every
+    task agrees on, and each row finds its place among them by binary search.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    depth = (min(tasks * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
-    position = F.struct(*order)
-    sample = rows.select(F.xxhash64(*order).alias("draw"), position.alias("cut"))
-    cuts = sample.orderBy("draw", "cut").limit(2**depth - 1).agg(F.sort_array(F.collect_list("cut")))
-    sliced = rows.withColumns({"_position": position, "_cuts": cuts.scalar(), "slice": F.lit(0)})
+    depth = (min(shuffle_tasks(rows) * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
+    keyed = rows.withColumns({"_down": F.col(descending) if descending else F.lit(0), "_up": F.struct(*order)})
+    draw = F.shiftrightunsigned(F.xxhash64("_down", "_up"), 1) / weight
+    sample = keyed.orderBy(draw, "_down", "_up").limit(2**depth - 1)
+    cuts = sample.agg(F.array_sort(F.collect_list(F.struct("_down", "_up")), _compare))
+    sliced = keyed.withColumns({"_cuts": cuts.scalar(), "slice": F.lit(0)})
     for step in (2**level for level in reversed(range(depth))):
-        passed = f"try_element_at(_cuts, slice + {step}) <= _position"
+        cut = f"try_element_at(_cuts, slice + {step})"
+        passed = f"IF({cut}._down <=> _down, {cut}._up <= _up, _down IS NULL OR {cut}._down > _down)"
         sliced = sliced.withColumn("slice", F.expr(f"slice + IF({passed}, {step}, 0)"))
-    return sliced.drop("_position", "_cuts")
+    return sliced.select(*rows.columns, "slice")
+
+
+def _compare(one: Column, other: Column) -> Column:
+    # Swapping the first fields of the two sides reverses their part in the comparison.
+    left, right = F.struct(other["_down"], one["_up"]), F.struct(one["_down"], other["_up"])
+    return F.when(left < right, -1).when(left > right, 1).otherwise(0)
 
 
-def with_rows_before(rows: DataFrame, order: Sequence[str], copies: Column) -> DataFrame:
-    """Add `rows_before`: the sum of `copies` over all rows that come earlier in the order."""
-    sliced = with_slice(rows, order)
+def with_rows_before(rows: DataFrame, descending: str, order: Sequence[str], copies: Column) -> DataFrame:
+    """Add `rows_before`: the sum of `copies` over all rows that come earlier."""
+    sliced = with_slice(rows, order, descending, copies)
     sizes = sliced.groupBy("slice").agg(F.sum(copies).alias("size"))
-    slices_so_far = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
-    offsets = sizes.select("slice", (F.sum("size").over(slices_so_far) - F.col("size")).alias("_offset"))
-    rows_so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.sum("size").over(so_far.orderBy("slice")) - F.col("size")
+    inside = F.sum(copies).over(so_far.partitionBy("slice").orderBy(F.desc(descending), *order)) - copies
     return (
-        sliced.withColumn("rows_before", F.sum(copies).over(rows_so_far) - copies)
-        .join(F.broadcast(offsets), "slice", "left")
-        .withColumn("rows_before", F.col("rows_before") + F.col("_offset"))
-        .drop("slice", "_offset")
+        sliced.withColumn("_inside", inside)
+        .join(F.broadcast(sizes.select("slice", offset.alias("_offset"))), "slice", "left")
+        .select(*rows.columns, (F.col("_offset") + F.col("_inside")).alias("rows_before"))
     )
 
 
@@ -67,7 +67,7 @@ def with_neighbour(
 ) -> DataFrame:
     """Add `name`: the `value` of the group's previous row, or of its next one with `ahead`.
 
-    This is `lag` or `lead` over a group of any size.
+    This is `lag` or `lead` over a group of any size. `rows` is read three times.
     """
     direction = F.desc if ahead else F.asc
     sliced = with_slice(rows, [*group, *order])
@@ -85,8 +85,7 @@ def with_neighbour(
     )
 
 
-def count_out(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for every number from `first` through `last`, sharing long runs among tasks."""
-    runs = rows.withColumn("_run", F.explode(F.sequence(first, last, F.lit(RUN_LENGTH))))
-    numbers = F.sequence(F.col("_run"), F.least(F.col("_run") + (RUN_LENGTH - 1), last))
-    return runs.repartition(*runs.columns).withColumn(name, F.explode(numbers)).drop("_run")
+def in_runs(rows: DataFrame, count: Column) -> DataFrame:
+    """Cut a positive `count` into rows with a `run_start` and a `run_length` that is safe to explode."""
+    runs = rows.withColumn("run_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(RUN_LENGTH))))
+    return runs.withColumn("run_length", F.least(count - F.col("run_start"), F.lit(RUN_LENGTH)))

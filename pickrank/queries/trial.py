@@ -14,7 +14,7 @@ LAST_TRAINING_MONTH = "2026-06"
 
 def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new store in the shared folder whose `tables` start as those of `data_dir`, without a copy."""
-    store = Warehouse(spark, f"{scratch_folder(spark)}/store")
+    store = Warehouse(spark, f"{scratch_folder(spark).path}/store")
     with store.update() as update:
         for table in tables:
             update.adopt(table, table_path(data_dir, table.name))

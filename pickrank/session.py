@@ -7,7 +7,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Aggregates here have far more groups than the first-level map holds, so probing it only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Streams accept rows however late they come, so their state must be able to outgrow the heap.

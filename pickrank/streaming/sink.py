@@ -10,8 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pickrank.plans.lineage import materialize
-from pickrank.sources.store import Store, Update, empty_frame
+from pickrank.plans.lineage import materialize, short_lived_results
+from pickrank.sources.store import Store, Update
 
 
 def start_updates(
@@ -24,10 +24,9 @@ def start_updates(
     """
 
     def apply(batch: DataFrame, _: int) -> None:
-        # A stream's own session may plan without adaptive execution; a union takes its first frame's.
-        arrived = empty_frame(store.spark, batch.schema).union(materialize(batch))
-        with store.update() as update:
-            step(update, arrived)
+        with short_lived_results(store.spark), store.update() as update:
+            # The step runs in the store's session, since a stream's own may lack adaptive execution.
+            step(update, materialize(batch, store.spark))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -1,6 +1,7 @@
 """The Spark session, a store, and the folders of tables that the tests run on."""
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
@@ -50,3 +51,27 @@ def folders(tmp_path_factory):
         "odd": made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables()),
         "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@pytest.fixture
+def stopping(monkeypatch):
+    """A context in which a job stops just before it publishes, or with `after=True` just after."""
+
+    @contextmanager
+    def context(after=False):
+        publish = Warehouse._publish
+
+        def stop(store, update):
+            if after:
+                publish(store, update)
+            raise Stopped("stopped on purpose")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Warehouse, "_publish", stop)
+            yield
+
+    return context
