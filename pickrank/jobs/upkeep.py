@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.functions.months import is_valid_month
-from pickrank.operators.changes import change_labels, label_corrections, outdated_portfolios
+from pickrank.operators.changes import change_labels, label_corrections, portfolios_to_relabel
 from pickrank.operators.consensus import rank_votes, ticker_votes
-from pickrank.operators.picks import PICK, complete
+from pickrank.operators.picks import PICK
 from pickrank.plans.lineage import materialize
 from pickrank.sources.store import Store, Update, partitions_of
 from pickrank.sources.tables import BROKEN_PICKS, CHANGES, LIQUIDITY, PICKS, TOP_TENS, Table
@@ -51,7 +51,7 @@ def restate_changes(store: Store, late_picks: DataFrame) -> DataFrame:
     """Append late picks and correct the labels that they make wrong. Returns the corrections."""
     with store.update() as update:
         update.append(PICKS, late_picks)
-        return correct_labels(update, PICKS, complete(late_picks))
+        return correct_labels(update, PICKS, late_picks)
 
 
 def correct_labels(update: Update, picks: Table, revised: DataFrame) -> DataFrame:
@@ -60,8 +60,8 @@ def correct_labels(update: Update, picks: Table, revised: DataFrame) -> DataFram
     Finding the neighbouring months reads two columns of the whole table; tickers and labels are
     read only for those months, and only partitions with a correction are rewritten.
     """
-    outdated = materialize(outdated_portfolios(update.read(picks), revised))
-    needed = partitions_of(outdated)
-    corrections = materialize(label_corrections(update.read(CHANGES, needed), update.read(picks, needed), outdated))
+    needed = materialize(portfolios_to_relabel(update.read(picks), revised))
+    months = partitions_of(needed)
+    corrections = materialize(label_corrections(update.read(CHANGES, months), update.read(picks, months), needed))
     update.merge(CHANGES, corrections.withColumnRenamed("new_status", "status"), PICK, keep=F.isnotnull("status"))
     return corrections

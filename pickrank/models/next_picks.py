@@ -8,7 +8,7 @@ from pickrank.models.fitting import fit_chance
 from pickrank.operators.picks import attributed, ballots
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
-from pickrank.plans.ordering import in_runs, with_rows_before
+from pickrank.plans.ordering import in_runs, numbered
 from pickrank.plans.ranking import top_per_group
 
 FEATURES = ["was_held", "log_times_held", "held_share", "recency", "log_votes", "log_reach", "log_size"]
@@ -58,11 +58,11 @@ def _candidates(tastes: DataFrame, n: int) -> DataFrame:
     brokers = brokers.where(F.col("size") > 0)
 
     # However many of the popular tickers a broker holds, `size + n` of them leave `n` that it does not.
-    by_popularity = with_rows_before(tickers, "votes", ["ticker"], F.lit(1))
+    by_popularity = numbered(tickers, [F.desc("votes"), F.asc("ticker")], "place")
     places = in_runs(brokers, F.col("size") + n).selectExpr(
-        "broker", "explode(sequence(run_start, run_start + run_length - 1)) AS rows_before"
+        "broker", "explode(sequence(run_start + 1, run_start + run_length)) AS place"
     )
-    popular = lookup(places, by_popularity, ["rows_before"], "inner").select(_CHOICE)
+    popular = lookup(places, by_popularity, ["place"], "inner").select(_CHOICE)
     choices = (
         tastes.unionByName(popular, allowMissingColumns=True)
         .groupBy(_CHOICE)

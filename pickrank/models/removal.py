@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pickrank.functions.months import shift_month
 from pickrank.models.fitting import fit_chance
 from pickrank.operators.changes import holdings
-from pickrank.operators.picks import attributed
+from pickrank.operators.picks import PICK, attributed
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 
@@ -23,24 +23,14 @@ def predict_pick_removal(picks: DataFrame, month: str, training_months: int = 12
     before, and how long it has been held. They use the whole history; their weights are fitted on
     the changes of the last `training_months`.
     """
-    history = holdings(attributed(picks).where(F.col("ref_month") <= month))
-    held = Window.partitionBy("broker", "ticker").orderBy("ref_month")
-    starts_spell = ~F.lag("spell").over(held).eqNullSafe(F.col("spell"))
-    history = history.withColumns(
-        {
-            "dropped": F.when(F.isnotnull("next_month"), ~F.lead("spell").over(held).eqNullSafe(F.col("spell"))),
-            "spell_start": F.when(starts_spell, F.col("times_held")),
-        }
-    )
+    times_held = F.array_position("editions", F.col("edition"))
     history = materialize(
-        history.select(
-            "ref_month",
-            "broker",
-            "ticker",
-            "dropped",
-            _log_odds(F.count("spell_start").over(held) - 1, F.col("times_held") - 1).alias("own_odds"),
-            F.log1p(F.col("times_held") - F.max("spell_start").over(held)).alias("log_age"),
-            F.log("times_held").alias("log_times_held"),
+        holdings(attributed(picks).where(F.col("ref_month") <= month)).select(
+            *PICK,
+            F.when(F.isnotnull("next_month"), F.col("edition") + 1 == F.col("exit")).alias("dropped"),
+            _log_odds(F.col("nth"), times_held - 1).alias("own_odds"),
+            F.log1p(F.col("edition") - F.col("start")).alias("log_age"),
+            F.log(times_held).alias("log_times_held"),
         )
     )
     recent = history.where(F.col("ref_month") >= shift_month(month, -training_months))

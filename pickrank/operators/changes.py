@@ -1,44 +1,60 @@
 """What brokers add, keep and remove from one portfolio to the next.
 
 A broker's previous portfolio is that of the last month in which it published, however long ago.
-Portfolios are compared row by row and never gathered into lists, so their size does not matter.
-Windows run only over a broker's months, or over the months in which it held one ticker.
+A portfolio can be of any size, so none is ever gathered into a list. The picks are instead folded,
+in one shuffle, into the months in which a broker held a ticker: a list that the calendar bounds.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pickrank.functions.labels import ADDED, KEPT, REMOVED, change_status
-from pickrank.operators.picks import PICK, PORTFOLIO, ballots, complete, dated, publications
+from pickrank.operators.picks import PICK, PORTFOLIO, complete, dated, publications
 from pickrank.plans.joins import lookup
 
 
-def _brokers_months() -> WindowSpec:
-    return Window.partitionBy("broker").orderBy("ref_month")
+def months_held(picks: DataFrame) -> DataFrame:
+    """Per broker and ticker, the distinct months in which it was `held`, ascending."""
+    return complete(picks).groupBy("broker", "ticker").agg(F.sort_array(F.collect_set("ref_month")).alias("held"))
 
 
-def _label(picks: DataFrame, roles: DataFrame) -> DataFrame:
-    """Label tickers, given the months that each portfolio is `current_for` and `previous_for`."""
-    sides = F.stack(F.lit(2), "current_for", F.lit(True), "previous_for", F.lit(False))
+def spells(picks: DataFrame) -> DataFrame:
+    """One row per run of a broker's successive portfolios that hold a ticker.
+
+    `calendar` lists the broker's months. `editions` are the indexes there of all months in which it
+    held the ticker; this run, its `nth` from 0, lasts from index `start` until just before `exit`.
+    """
+    calendars = publications(picks).groupBy("broker").agg(F.sort_array(F.collect_list("ref_month")).alias("calendar"))
+    editions = F.transform("held", lambda month: F.array_position("calendar", month).cast("int") - 1)
     return (
-        lookup(complete(picks).select(PICK), roles, PORTFOLIO)
-        .select("broker", "ticker", sides.alias("ref_month", "is_current"))
-        .where(F.col("ref_month").isNotNull())
-        .groupBy(PICK)
-        .agg(change_status(F.max("is_current"), ~F.min("is_current")).alias("status"))
+        lookup(months_held(picks), calendars, ["broker"])
+        .withColumn("editions", editions)
+        .withColumn("following", F.transform("editions", lambda edition: edition + 1))
+        .withColumn("exits", F.array_except("following", "editions"))
+        .select("*", F.posexplode(F.array_except("editions", "following")).alias("nth", "start"))
+        .selectExpr("broker", "ticker", "calendar", "editions", "nth", "start", "exits[nth] AS exit")
     )
 
 
+def holdings(picks: DataFrame) -> DataFrame:
+    """Each distinct pick beside its spell, with its `edition` and the broker's `next_month`, if any."""
+    editions = spells(picks).withColumn("edition", F.explode(F.sequence("start", F.col("exit") - 1)))
+    return editions.selectExpr("*", "calendar[edition] AS ref_month", "get(calendar, edition + 1) AS next_month")
+
+
 def change_labels(picks: DataFrame) -> DataFrame:
     """The `status` of every ticker in each portfolio or the one before it, in no order.
 
     A first portfolio is all additions. A removal carries the later month, and a broker that is
     absent from a month removes nothing in it.
     """
-    roles = publications(picks).withColumns(
-        {"current_for": F.col("ref_month"), "previous_for": F.lead("ref_month").over(_brokers_months())}
+    edition = F.col("edition")
+    status = change_status(edition < F.col("exit"), edition > F.col("start"))
+    return (
+        spells(picks)
+        .withColumn("edition", F.explode(F.sequence("start", F.least("exit", F.size("calendar") - 1))))
+        .select(F.get("calendar", edition).alias("ref_month"), "broker", "ticker", status.alias("status"))
     )
-    return _label(picks, roles)
 
 
 def portfolio_changes(picks: DataFrame) -> DataFrame:
@@ -46,96 +62,75 @@ def portfolio_changes(picks: DataFrame) -> DataFrame:
     return change_labels(picks).orderBy(F.desc("ref_month"), "broker", "status", "ticker")
 
 
-def outdated_portfolios(picks: DataFrame, revised: DataFrame) -> DataFrame:
+def _brokers_months() -> WindowSpec:
+    return Window.partitionBy("broker").orderBy("ref_month")
+
+
+def portfolios_to_relabel(picks: DataFrame, revised: DataFrame) -> DataFrame:
     """The portfolios needed to label again after those in `revised` have changed in `picks`.
 
-    A revision outdates the labels of its own month and of the broker's next one. `current_for` is
-    set on those two portfolios, and `previous_for` on the ones that they are compared with.
+    A revision outdates the labels of its own month and of the broker's next one. Those portfolios
+    are marked `is_outdated`; the unmarked ones are what they are compared with.
     """
-    revised = revised.select(PORTFOLIO).distinct()
+    revised = publications(revised)
     months = publications(picks).join(revised.select("broker").distinct(), "broker", "left_semi")
     months = months.join(revised.withColumn("is_revised", F.lit(True)), PORTFOLIO, "left")
-    is_outdated = F.coalesce("is_revised", F.lag("is_revised").over(_brokers_months()))
+    is_outdated = F.coalesce("is_revised", F.lag("is_revised").over(_brokers_months()), F.lit(False))
     return (
-        months.select(*PORTFOLIO, F.when(is_outdated, F.col("ref_month")).alias("current_for"))
-        .withColumn("previous_for", F.lead("current_for").over(_brokers_months()))
-        .where(F.coalesce("current_for", "previous_for").isNotNull())
+        months.select(*PORTFOLIO, is_outdated.alias("is_outdated"))
+        .withColumn("is_compared", F.lead("is_outdated").over(_brokers_months()))
+        .where("is_outdated OR is_compared")
+        .drop("is_compared")
     )
 
 
-def label_corrections(labels: DataFrame, picks: DataFrame, outdated: DataFrame) -> DataFrame:
-    """Where the published `labels` of the outdated portfolios differ from those that `picks` gives.
+def label_corrections(labels: DataFrame, picks: DataFrame, needed: DataFrame) -> DataFrame:
+    """Where the published `labels` differ from those that `picks` gives, within `portfolios_to_relabel`.
 
     `old_status` is null for a label that was missing, and `new_status` for one to withdraw.
     """
-    relabelled = outdated.where(F.col("current_for").isNotNull()).select(PORTFOLIO)
-    old = lookup(labels, relabelled, PORTFOLIO, "left_semi").withColumnRenamed("status", "old_status")
-    new = _label(picks, outdated).withColumnRenamed("status", "new_status")
+    outdated = needed.where("is_outdated").select(PORTFOLIO)
+    fresh = change_labels(lookup(picks, needed, PORTFOLIO, "left_semi"))
+    old, new = (
+        lookup(side, outdated, PORTFOLIO, "left_semi").withColumnRenamed("status", name)
+        for side, name in [(labels, "old_status"), (fresh, "new_status")]
+    )
     return old.join(new, PICK, "full").where(~F.col("old_status").eqNullSafe(F.col("new_status")))
 
 
-def _count(status: str) -> Column:
-    return F.count_if(F.col("status") == status)
+def _status_counts() -> list[Column]:
+    names = {"added": ADDED, "kept": KEPT, "removed": REMOVED}
+    return [F.count_if(F.col("status") == status).alias(name) for name, status in names.items()]
 
 
 def ticker_momentum(picks: DataFrame) -> DataFrame:
     """How many brokers added, kept and removed each ticker in each valid month, and the net gain."""
-    return (
-        change_labels(dated(picks))
-        .groupBy("ref_month", "ticker")
-        .agg(_count(ADDED).alias("added"), _count(KEPT).alias("kept"), _count(REMOVED).alias("removed"))
-        .withColumn("net", F.col("added") - F.col("removed"))
-    )
+    counts = change_labels(dated(picks)).groupBy("ref_month", "ticker").agg(*_status_counts())
+    return counts.withColumn("net", F.col("added") - F.col("removed"))
 
 
 def broker_turnover(picks: DataFrame) -> DataFrame:
     """How much each portfolio differs from the previous one: 0 if equal, 1 if disjoint, null at first."""
-    counts = (
-        change_labels(dated(picks))
-        .groupBy(PORTFOLIO)
-        .agg(_count(ADDED).alias("added"), _count(KEPT).alias("kept"), _count(REMOVED).alias("removed"))
-        .withColumn("previous_month", F.lag("ref_month").over(_brokers_months()))
-    )
+    counts = change_labels(dated(picks)).groupBy(PORTFOLIO).agg(*_status_counts())
     moved = F.col("added") + F.col("removed")
-    return counts.select(
+    return counts.withColumn("previous_month", F.lag("ref_month").over(_brokers_months())).select(
         "broker",
         "ref_month",
         "previous_month",
         (F.col("added") + F.col("kept")).alias("ticker_count"),
         "added",
         "removed",
-        F.when(F.col("previous_month").isNotNull(), moved / (moved + 2 * F.col("kept"))).alias("turnover"),
-    )
-
-
-def holdings(picks: DataFrame) -> DataFrame:
-    """Each distinct dated pick, placed in its broker's history.
-
-    `edition` numbers the broker's portfolios and `next_month` is the month of its next one.
-    `times_held` counts its portfolios with the ticker so far. `spell` is the same for the picks of
-    one unbroken run.
-    """
-    picks = dated(picks)
-    editions = publications(picks).withColumns(
-        {
-            "edition": F.row_number().over(_brokers_months()),
-            "next_month": F.lead("ref_month").over(_brokers_months()),
-        }
-    )
-    times_held = F.row_number().over(Window.partitionBy("broker", "ticker").orderBy("ref_month"))
-    return (
-        lookup(ballots(picks), editions, PORTFOLIO)
-        .withColumn("times_held", times_held)
-        .withColumn("spell", F.col("edition") - F.col("times_held"))
+        F.when(F.isnotnull("previous_month"), moved / (moved + 2 * F.col("kept"))).alias("turnover"),
     )
 
 
 def holding_spells(picks: DataFrame) -> DataFrame:
     """Each run of a broker's successive portfolios that hold a ticker; `exit_month` is null while it lasts."""
-    spells = holdings(picks).groupBy("broker", "ticker", "spell")
-    return spells.agg(
-        F.min("ref_month").alias("first_month"),
-        F.max("ref_month").alias("last_month"),
-        F.count("*").alias("portfolios"),
-        F.max_by("next_month", "edition").alias("exit_month"),
-    ).drop("spell")
+    return spells(dated(picks)).selectExpr(
+        "broker",
+        "ticker",
+        "calendar[start] AS first_month",
+        "calendar[exit - 1] AS last_month",
+        "bigint(exit - start) AS portfolios",
+        "get(calendar, exit) AS exit_month",
+    )

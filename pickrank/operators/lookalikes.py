@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pickrank.functions.names import clean_broker
 from pickrank.operators.picks import PORTFOLIO, attributed, ballots
 from pickrank.plans.components import connected_components, star_links
-from pickrank.plans.joins import lookup, tiled_join
+from pickrank.plans.joins import lookup, shuffle_tasks, tiled_join
 from pickrank.plans.lineage import materialize
 from pickrank.plans.subsets import take_next
 
@@ -45,6 +45,7 @@ def broker_alias_groups(picks: DataFrame, min_length: int = 8) -> DataFrame:
         spellings.select("name")
         .where(F.length("name") >= min_length)
         .distinct()
+        .repartition(shuffle_tasks(picks))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name"))))
         .withColumn("skipped", F.explode(F.lit([0, 1])))
         .selectExpr("name", "cut", "unhex(md5(left(name, cut) || substr(name, cut + skipped + 1))) AS around")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.months import is_valid_month
 from pickrank.functions.names import is_named
-from pickrank.plans.ordering import in_runs, with_rows_before
+from pickrank.plans.ordering import in_runs, numbered, with_rows_before
 
 PICK = ["ref_month", "broker", "ticker"]
 PORTFOLIO = ["ref_month", "broker"]
@@ -56,7 +56,13 @@ def month_calendar(picks: DataFrame) -> DataFrame:
 
 
 def broker_ledger(picks: DataFrame) -> DataFrame:
-    """Every row, with its `line_no` by month descending, broker and ticker; nulls come last.
+    """Every row in statement order, with its `line_no`: by month descending, broker and ticker, nulls last."""
+    order = [F.desc_nulls_last("ref_month"), F.asc_nulls_last("broker"), F.asc_nulls_last("ticker")]
+    return numbered(picks.select(PICK), order, "line_no")
+
+
+def ledger_view(picks: DataFrame) -> DataFrame:
+    """The rows of `broker_ledger` as a lazy plan, which numbers lines only for a query that selects them.
 
     Equal rows are numbered in runs and counted out afterwards, so copies never crowd one task.
     """
@@ -82,6 +88,7 @@ def broker_coverage(picks: DataFrame) -> DataFrame:
     ).orderBy(F.desc("ref_month"))
 
 
-def broker_portfolios(picks: DataFrame) -> DataFrame:
-    """Each broker's portfolio of each month as a sorted list, repeats included."""
-    return complete(picks).groupBy(PORTFOLIO).agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))
+def broker_portfolios(picks: DataFrame, repeats: bool = True) -> DataFrame:
+    """Each broker's portfolio of each month as a sorted list, with or without `repeats`."""
+    tickers = F.collect_list("ticker") if repeats else F.collect_set("ticker")
+    return complete(picks).groupBy(PORTFOLIO).agg(F.sort_array(tickers).alias("tickers"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickrank.functions.labels import change_status
+from pickrank.operators.changes import months_held
 from pickrank.operators.consensus import TOP_N, rank_votes, ticker_votes
-from pickrank.operators.picks import ballots, dated, month_calendar
+from pickrank.operators.picks import dated, month_calendar
 
 
 def _numbered_lists(picks: DataFrame, liquidity: DataFrame, n: int) -> DataFrame:
@@ -54,13 +55,15 @@ def vote_share_trend(picks: DataFrame, span: int = 3) -> DataFrame:
     the ticker again. Only these counts are then spread over the windows, not the picks themselves.
     """
     calendar = F.broadcast(month_calendar(picks))
-    until_next = F.lead("position").over(Window.partitionBy("broker", "ticker").orderBy("position"))
+    next_positions = calendar.selectExpr("ref_month AS next_month", "position AS next_position")
     counts = (
-        ballots(dated(picks))
-        .join(calendar, "ref_month")
-        .withColumn("stands", F.least(until_next - F.col("position"), F.lit(span)))
-        .groupBy("ticker", "position", "broker_count", "stands")
+        months_held(dated(picks))
+        .select("ticker", "held", F.posexplode("held").alias("nth", "ref_month"))
+        .groupBy("ticker", "ref_month", F.get("held", F.col("nth") + 1).alias("next_month"))
         .agg(F.count("*").alias("brokers"))
+        .join(calendar, "ref_month")
+        .join(next_positions, "next_month", "left")
+        .withColumn("stands", F.least(F.col("next_position") - F.col("position"), F.lit(span)))
     )
     windows = (
         counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(span - 1))))

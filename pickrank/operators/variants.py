@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.months import FIRST_MONTH, month_number, month_text
 from pickrank.functions.names import clean_broker, clean_ticker
+from pickrank.operators.changes import holdings
 from pickrank.operators.consensus import RANKING, TOP_N, rank_votes, ranking_order, ticker_votes
 from pickrank.operators.liquidity import FIGURE_ORDER, usable_figures
-from pickrank.operators.picks import PORTFOLIO, ballots, broker_counts, dated, publications
+from pickrank.operators.picks import PORTFOLIO, ballots, broker_counts, dated
 from pickrank.plans.joins import lookup
 from pickrank.plans.ranking import newest_per_group, top_per_group
 
@@ -18,14 +19,22 @@ def pooled_consensus(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N) ->
     """The tickers with the most monthly votes in each quarter, each year and all time.
 
     Distinct brokers do not add up over months, so they are counted afterwards, for the listed
-    tickers only. There are at most `n` of those per calendar period, which makes them safe to broadcast.
+    tickers only. There are at most `3 * n` of those per valid month, which makes them safe to broadcast.
     """
-    picks = dated(picks)
-    pooled = ticker_votes(picks).select("ticker", "votes", _periods()).groupBy("period", "ticker")
-    listed = rank_votes(pooled.agg(F.sum("votes").alias("votes")), liquidity, n, ["period"])
+    picks, number = dated(picks), month_number(F.col("ref_month"))
+    pooled = (
+        ticker_votes(picks)
+        .select("ticker", "votes", number.alias("number"), _periods())
+        .groupBy("period", "ticker")
+        .agg(F.sum("votes").alias("votes"), F.min("number").alias("first"), F.max("number").alias("last"))
+    )
+    listed = (
+        rank_votes(pooled, liquidity, n, ["period"])
+        .withColumn("number", F.explode(F.sequence("first", "last")))
+        .withColumn("ref_month", month_text(F.col("number")))
+    )
     return (
-        picks.select("ticker", "broker", _periods())
-        .join(F.broadcast(listed), ["period", "ticker"])
+        picks.join(F.broadcast(listed), ["ref_month", "ticker"])
         .groupBy("period", "rank", "ticker", "votes")
         .agg(F.count_distinct("broker").alias("broker_count"))
     )
@@ -50,18 +59,17 @@ def carry_forward_consensus(
     `carried_votes` are those from an earlier month's portfolio. Votes are summed by how long they
     stand before they are spread over months.
     """
-    picks, number = dated(picks), month_number(F.col("ref_month"))
-    until_next = F.lead(number).over(Window.partitionBy("broker").orderBy("ref_month")) - number
-    lifetimes = publications(picks).withColumn("stands", F.least(until_next, F.lit(lifetime)))
+    number = month_number(F.col("ref_month"))
     votes = (
-        lookup(ballots(picks), lifetimes, PORTFOLIO)
-        .groupBy("ref_month", "ticker", "stands")
-        .agg(F.count("*").alias("cast"))
+        holdings(dated(picks))
+        .groupBy("ref_month", "ticker", "next_month")
+        .agg(F.count("*").alias("brokers"))
+        .withColumn("stands", F.least(month_number(F.col("next_month")) - number, F.lit(lifetime)))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("stands") - 1)))
         .withColumn("ref_month", month_text(number + F.col("age")))
         .where(F.col("ref_month").between(first_month, last_month))
         .groupBy("ref_month", "ticker")
-        .agg(F.sum("cast").alias("votes"), F.expr("sum(IF(age > 0, `cast`, 0))").alias("carried_votes"))
+        .agg(F.sum("brokers").alias("votes"), F.expr("sum(IF(age > 0, brokers, 0))").alias("carried_votes"))
     )
     return rank_votes(votes, liquidity, n).select(*RANKING, "carried_votes")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickrank.operators.changes import portfolio_changes
 from pickrank.operators.consensus import consensus_top_n
-from pickrank.operators.picks import broker_coverage, broker_ledger
+from pickrank.operators.picks import broker_coverage, ledger_view
 
 OBJECTS = {
     "picks": "table",
@@ -27,8 +27,8 @@ def register_views(picks: DataFrame, liquidity: DataFrame) -> None:
 
 
 def register_ledger(picks: DataFrame) -> None:
-    """Offer `broker_ledger` as the view `ledger`."""
-    broker_ledger(picks).createOrReplaceTempView("ledger")
+    """Offer `ledger_view` as the view `ledger`."""
+    ledger_view(picks).createOrReplaceTempView("ledger")
 
 
 def register_changes(picks: DataFrame) -> None:
@@ -52,7 +52,6 @@ def month_entries(spark: SparkSession, month: str, status: str) -> DataFrame:
         SELECT ref_month, broker, ticker, status
         FROM changes
         WHERE ref_month = :month AND status = :status
-        ORDER BY broker, ticker
         """,
         args={"month": month, "status": status},
     )

@@ -45,10 +45,18 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` now, once, and continue from a Parquet copy, in the session `spark` if one is given.
 
-    Unlike `checkpoint()`, a written table tells the planner its true size, so a small result is
+    Unlike a checkpoint, a written table tells the planner its true size, so a small result is
     broadcast before the other side of a join is shuffled. Later steps also read only their columns.
     """
     spark = spark or rows.sparkSession
     path = f"{(_short_lived.get() or scratch_folder(spark)).path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now, once, keeping their partitions and order, which `materialize` does not."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

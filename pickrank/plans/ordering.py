@@ -1,11 +1,8 @@
 """Numbering rows and finding their neighbours in an order that is too long for one task.
 
 A window sorts each of its partitions in one task. Here the order is cut into slices of about equal
-size, a window runs inside each slice, and a summary with one row per slice carries what is needed
-across the cuts. Everything is lazy and deterministic, so it can back a view and survives retries.
-
-An `order` is a list of columns, ascending with nulls first. It may come after one `descending`
-column, whose nulls are last. No two rows may be equal in all of them.
+size, each slice is handled on its own, and a summary with one row per slice carries what is needed
+across the cuts.
 """
 
 from collections.abc import Sequence
@@ -14,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickrank.plans.joins import lookup, shuffle_tasks
+from pickrank.plans.lineage import checkpoint
 
 MAX_SLICES = 65_536
 RUN_LENGTH = 50_000
@@ -21,13 +19,27 @@ RUN_LENGTH = 50_000
 _SLICES_PER_TASK = 8
 
 
+def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """The rows in order, numbered from 1 in the column `name`. This sorts at once, with one shuffle.
+
+    The slices are the sort's own ranges. A last sort key that differs between equal rows lets the
+    copies of one row spread over many ranges, and the checkpoint fixes the ranges for both readers.
+    """
+    ranges = rows.withColumn("_id", F.monotonically_increasing_id()).orderBy(*order, "_id")
+    ranges = checkpoint(ranges.withColumns({"slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    sizes = ranges.groupBy("slice").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    shifts = sizes.select("slice", (F.sum("size").over(Window.orderBy("slice")) - F.col("last_id")).alias("_shift"))
+    return ranges.join(F.broadcast(shifts), "slice", "left").select(F.expr("_id + _shift").alias(name), *rows.columns)
+
+
 def with_slice(
     rows: DataFrame, order: Sequence[str], descending: str | None = None, weight: Column | int = 1
 ) -> DataFrame:
     """Add `slice`, a number below `MAX_SLICES` that never decreases along the order.
 
-    Slices hold about equal `weight`. The cuts between them are a sample drawn by hash, which every
-    task agrees on, and each row finds its place among them by binary search.
+    The `order` columns ascend, after one `descending` column if it is given, and no two rows may be
+    equal in all of them. Slices hold about equal `weight`. The cuts between them are a sample drawn
+    by hash, which every task and retry agrees on, and each row finds its place by binary search.
     """
     depth = (min(shuffle_tasks(rows) * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
     keyed = rows.withColumns({"_down": F.col(descending) if descending else F.lit(0), "_up": F.struct(*order)})
@@ -49,7 +61,7 @@ def _compare(one: Column, other: Column) -> Column:
 
 
 def with_rows_before(rows: DataFrame, descending: str, order: Sequence[str], copies: Column) -> DataFrame:
-    """Add `rows_before`: the sum of `copies` over all rows that come earlier."""
+    """Add `rows_before`: the sum of `copies` over all earlier rows. Being lazy, this can back a view."""
     sliced = with_slice(rows, order, descending, copies)
     sizes = sliced.groupBy("slice").agg(F.sum(copies).alias("size"))
     so_far = Window.rowsBetween(Window.unboundedPreceding, 0)

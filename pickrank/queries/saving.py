@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pickrank.jobs import saving
 from pickrank.operators.batches import ACCEPTED, batch_picks, has_picks
-from pickrank.operators.picks import PORTFOLIO, ballots, broker_portfolios
+from pickrank.operators.picks import PORTFOLIO, broker_portfolios
 from pickrank.queries.sql_parts import (
     ALL_PICKS,
     BATCH_PICKS,
@@ -93,7 +93,7 @@ def upsert_broker_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored portfolios after each has been replaced by its newest version, which `batch_id` names."""
     store = trial_store(spark, data_dir, PICKS)
     versions = saving.upsert_portfolios(store, read_input(spark, data_dir, "portfolio_batches"))
-    return broker_portfolios(ballots(store.read(PICKS))).join(versions, PORTFOLIO, "left")
+    return broker_portfolios(store.read(PICKS), repeats=False).join(versions, PORTFOLIO, "left")
 
 
 UPSERT_BROKER_PORTFOLIOS_SQL = f"""

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pickrank.operators.picks import broker_ledger
+from pickrank.operators.picks import broker_ledger, ledger_view
 from pickrank.plans import ordering
 from pickrank.plans.components import connected_components
 from pickrank.plans.joins import TILE_ROWS, lookup, tiled_join
 from pickrank.plans.lineage import shared_folder
 from pickrank.queries import all_queries
+from pickrank.sources.inputs import read_input
 from tests import brute_force
 from tests.helpers import assert_same_rows, executed_plan, rows
 
@@ -69,11 +70,18 @@ def test_neighbours_equal_those_of_a_plain_window(skewed, ahead, shift):
     assert_same_rows(ordering.with_neighbour(values, ["key"], ["id"], "value", "near", ahead), expected)
 
 
-def test_the_ledger_shares_the_copies_of_one_row_among_tasks(spark, settings):
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_the_ledger_is_delivered_in_order_and_its_view_agrees(spark, folders, tables):
+    picks = read_input(spark, folders[tables], "picks")
+    assert rows(broker_ledger(picks)) == sorted(rows(ledger_view(picks)))
+
+
+@pytest.mark.parametrize("number_lines", [broker_ledger, ledger_view])
+def test_the_ledger_shares_the_copies_of_one_row_among_tasks(spark, settings, number_lines):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     last = 30 * ordering.RUN_LENGTH + 7
     picks = spark.range(last).selectExpr("'A' AS broker", "string(least(id, 999)) AS ticker", "'2024-01' AS ref_month")
-    ledger = broker_ledger(picks)
+    ledger = number_lines(picks)
     summary = ledger.selectExpr("count(*)", "count(DISTINCT line_no)", "min(line_no)", "max(line_no)")
     assert rows(summary) == [(last, last, 1, last)]
     assert largest_task_share(ledger.where("line_no > 0")) < 0.6
