@@ -9,8 +9,7 @@ import html
 import re
 import sys
 from bisect import bisect
-from collections import defaultdict, namedtuple
-from collections.abc import Iterator
+from collections import namedtuple
 from itertools import accumulate
 
 from pyspark import cloudpickle
@@ -28,16 +27,17 @@ _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _TAG_BODY = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\1\s*>|\Z)
-      | (/?[a-z][^\s/>]*)({_TAG_BODY})>?
+        (?i:(script|style)(?=[\s/>]){_TAG_BODY}(?<!/)>.*?(?:</\1\s*>|\Z))
+      | (/?[a-zA-Z][^\s/>]*+)(?:>|({_TAG_BODY})>?)
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*>?
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+_SELF_CLOSING = frozenset(["/", " /", '"/', "'/"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split()) | {""}
 _BREAKS = frozenset("p div section li tr br h1 h2 h3 h4 h5 h6".split())
 _CELLS = frozenset(["td", "th"])
@@ -56,10 +56,8 @@ def collapse_spaces(text: str) -> str:
 
 
 def _decode(text: str) -> str:
-    if "&#" in text:
-        # Python refuses to read a number of thousands of digits; eight are already out of range.
-        text = _OVERLONG_NUMBER.sub(r"&#\1", text)
-    return html.unescape(text)
+    # Python refuses to read a number of thousands of digits; eight are already out of range.
+    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 class Page:
@@ -75,24 +73,34 @@ class Page:
         self.names = names = ["#page"] + [name.lower() if name else "" for name in parts[2::4]]
         self._bodies = bodies = [""] + parts[3::4]
         self.ends = ends = [len(names)] * len(names)
-        unclosed, depth = [], defaultdict(int)
+        unclosed, depth = [], dict.fromkeys(names, 0)
+        closes = {name: name[1:] for name in depth if name[:1] == "/"}
         for tag, name in enumerate(names):
-            if name[:1] == "/":
-                name, closed = name[1:], None
-                while closed != name and depth[name]:
+            if name in closes:
+                name, closed = closes[name], None
+                while closed != name and depth.get(name):
                     element = unclosed.pop()
                     ends[element], closed = tag, names[element]
                     depth[closed] -= 1
-            elif name in _VOID or bodies[tag][-2:] in {"/", " /", '"/', "'/"}:
+            elif name in _VOID or (bodies[tag] and bodies[tag][-2:] in _SELF_CLOSING):
                 ends[tag] = tag
             else:
                 unclosed.append(tag)
                 depth[name] += 1
 
-    def find(self, name: str, inside: int = 0) -> Iterator[int]:
+    def find(self, name: str, inside: int = 0) -> list[int]:
         """The descendants of `inside` with this tag name."""
-        names = self.names
-        return (tag for tag in range(inside + 1, self.ends[inside]) if names[tag] == name)
+        return [tag for tag in range(inside + 1, self.ends[inside]) if self.names[tag] == name]
+
+    def nth(self, number: int, name: str, inside: int = 0) -> int | None:
+        """The first, second or later of those descendants, if there are that many."""
+        found = inside
+        try:
+            for _ in range(number):
+                found = self.names.index(name, found + 1, self.ends[inside])
+        except ValueError:
+            return None
+        return found
 
     def attributes(self, element: int) -> dict[str, str]:
         """The element's decoded attribute values, by lower-case name."""
@@ -116,24 +124,22 @@ def broker_blocks(
     for block in page.find("div"):
         if block_class not in page.classes(block):
             continue
-        table = next(page.find("tbody", block), None)
-        tickers = [_cell_text(page, row, ticker_cell) for row in page.find("tr", table)] if table else []
+        table = page.nth(1, "tbody", block)
+        cells = [page.nth(ticker_cell, "td", row) for row in page.find("tr", table)] if table else []
+        tickers = [_joined(page.texts[cell : page.ends[cell]]) for cell in cells if cell]
         broker = page.attributes(block).get(name_attribute, fallback_name).strip(WHITE_SPACE)
         blocks.append((broker, [ticker for ticker in tickers if ticker]))
     return blocks
 
 
-def _cell_text(page: Page, row: int, wanted: int) -> str:
-    for position, cell in enumerate(page.find("td", row), 1):
-        if position == wanted:
-            return "".join([_decode(text).strip(WHITE_SPACE) for text in page.texts[cell : page.ends[cell]]])
-    return ""
+def _joined(pieces: list[str]) -> str:
+    return "".join([_decode(piece).strip(WHITE_SPACE) for piece in pieces if piece])
 
 
 def marked_lines(source: str) -> list[str]:
     """The lines of the first `article`, else `main`, else `body`, less what is marked as clutter."""
     page = Page(source)
-    root = next((element for name in ("article", "main", "body") for element in page.find(name)), 0)
+    root = page.nth(1, "article") or page.nth(1, "main") or page.nth(1, "body") or 0
     lines, block_ends, tag = [[]], set(), root
     while tag < page.ends[root]:
         name = page.names[tag].lstrip("/")

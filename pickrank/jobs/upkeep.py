@@ -34,11 +34,14 @@ def publish_top_tens(store: Store) -> None:
 
 
 def refresh_top_tens(store: Store, new_picks: DataFrame) -> None:
-    """Append picks and rank their months again. Other months' files are neither read nor written."""
+    """Append picks and rank just their months again. The table is published first if it is missing."""
+    if not store.latest().has(TOP_TENS):
+        publish_top_tens(store)
     with store.update() as update:
         touched = update.append(PICKS, new_picks)
         ranked = rank_votes(ticker_votes(update.read(PICKS, touched)), update.read(LIQUIDITY))
-        update.replace_partitions(TOP_TENS, ranked, touched)
+        months = new_picks.select("ref_month").distinct()
+        update.replace_months(TOP_TENS, ranked.join(months, "ref_month", "left_semi"))
 
 
 def publish_changes(store: Store) -> None:
@@ -48,7 +51,12 @@ def publish_changes(store: Store) -> None:
 
 
 def restate_changes(store: Store, late_picks: DataFrame) -> DataFrame:
-    """Append late picks and correct the labels that they make wrong. Returns the corrections."""
+    """Append late picks and correct the labels that they make wrong. Returns the corrections.
+
+    The table of changes is published first if it is missing.
+    """
+    if not store.latest().has(CHANGES):
+        publish_changes(store)
     with store.update() as update:
         update.append(PICKS, late_picks)
         return correct_labels(update, PICKS, late_picks)

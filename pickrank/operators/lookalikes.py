@@ -101,12 +101,13 @@ def similar_brokers(picks: DataFrame, min_similarity: Fraction = Fraction(1, 2),
     brokers = materialize(lookup(brokers, equals, _FINGERPRINT).select("broker", "original", "equals", "size"))
     originals = brokers.where("broker = original")
 
-    history = lookup(history, originals.select("broker", "size"), ["broker"], "inner")
-    candidates = materialize(_candidates(history, float(min_similarity)))
-    sides = [history.select(F.col("broker").alias(side), *_VOTED) for side in _PAIR]
+    candidates = materialize(_candidates(history, originals.select("broker", "size"), float(min_similarity)))
+    involved = candidates.select(F.explode(F.array(*_PAIR)).alias("broker")).distinct()
+    compared = lookup(history, involved, ["broker"], "left_semi")
+    sides = [compared.select(F.col("broker").alias(side), *_VOTED) for side in _PAIR]
     matches = (
         candidates.join(sides[0], "broker_a")
-        .join(sides[1].join(candidates, "broker_b", "left_semi"), ["broker_b", *_VOTED])
+        .join(sides[1], ["broker_b", *_VOTED])
         .groupBy(*_PAIR, "sizes")
         .agg(F.count("*").alias("shared"))
         .selectExpr(*_PAIR, "shared", "sizes - shared AS either")
@@ -130,12 +131,13 @@ def similar_brokers(picks: DataFrame, min_similarity: Fraction = Fraction(1, 2),
 
 
 def _with_grade(history: DataFrame) -> DataFrame:
-    """Add `grade`, one of a few thousand steps from rare picks to common ones. A hash splits ties."""
-    grade = F.floor(16 * F.log2(F.count("*"))) * 4 + F.pmod(F.xxhash64(*_VOTED), F.lit(4))
-    return lookup(history, history.groupBy(_VOTED).agg(grade.alias("grade")), _VOTED)
+    """Add each pick's `votes` and `grade`, one of a few thousand steps from rare to common."""
+    votes = history.groupBy(_VOTED).agg(F.count("*").alias("votes"))
+    grade = F.floor(16 * F.log2("votes")) * 4 + F.pmod(F.xxhash64(*_VOTED), F.lit(4))
+    return lookup(history, votes, _VOTED).withColumn("grade", grade)
 
 
-def _candidates(history: DataFrame, similarity: float) -> DataFrame:
+def _candidates(history: DataFrame, brokers: DataFrame, similarity: float) -> DataFrame:
     """The pairs that may be similar, by prefix filtering (Xiao et al., WWW 2008).
 
     With all picks graded from rare to common, similar histories must meet within a short prefix of
@@ -144,26 +146,26 @@ def _candidates(history: DataFrame, similarity: float) -> DataFrame:
     grade, so no history has to be sorted in one task.
     """
     this_and_commoner = Window.partitionBy("broker").orderBy(F.desc("grade"))
-    counts = history.groupBy("broker", "size", "grade").count()
+    counts = history.groupBy("broker", "grade").count().join(brokers, "broker")
     counts = counts.withColumn("left", F.sum("count").over(this_and_commoner))
 
     def prefix(overlap: float) -> Column:
         is_inside = F.col("left") >= (overlap - _PREFIX_MARGIN) * F.col("size")
         return F.max(F.when(is_inside, F.struct("grade", (F.col("left") - F.col("count")).alias("outside"))))
 
-    prefixes = counts.groupBy("broker").agg(
+    prefixes = counts.groupBy("broker", "size").agg(
         prefix(2 * similarity / (1 + similarity)).alias("prefix_a"), prefix(similarity).alias("prefix_b")
     )
-    graded = lookup(history, materialize(prefixes), ["broker"])
+    graded = lookup(history, materialize(prefixes), ["broker"], "inner")
     smaller, larger = (
         graded.where(f"grade <= prefix_{side}.grade").selectExpr(
-            *_VOTED, f"broker AS broker_{side}", f"size AS size_{side}", f"prefix_{side}"
+            *_VOTED, "votes", f"broker AS broker_{side}", f"size AS size_{side}", f"prefix_{side}"
         )
         for side in "ab"
     )
     unseen = F.expr("IF(prefix_a.grade <= prefix_b.grade, prefix_a.outside, prefix_b.outside)")
     return (
-        smaller.join(larger, _VOTED)
+        tiled_join(smaller, larger, _VOTED, "votes")
         .where("size_a < size_b OR size_a = size_b AND broker_a < broker_b")
         .where(F.col("size_a") + 1 > similarity * F.col("size_b"))
         .groupBy(*_PAIR, F.expr("size_a + size_b").alias("sizes"), unseen.alias("unseen"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.functions.months import FIRST_MONTH, is_valid_month, month_number, month_text
-from pickrank.functions.urls import history_url
+from pickrank.functions.urls import history_url, is_http_error, without_trailing_slashes
 from pickrank.operators.picks import stored_months
 
 WHOLE_HISTORY = "all"
@@ -63,3 +63,17 @@ def missing_months(
     base_url = F.col("base_url")
     url = F.when(F.col("history_from").isNull(), base_url).otherwise(history_url(base_url, month))
     return wanted.join(F.broadcast(final), "ref_month", "left_anti").select("request_id", month, url.alias("url"))
+
+
+def fetch_backlog(wanted: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each address of `missing_months` once, with the `requests` that wait for it and its fetch history.
+
+    A fetcher can work from this list without asking a site twice, and back off where `failures` pile up.
+    """
+    address = without_trailing_slashes(F.col("url")).alias("url")
+    failed = F.isnull("http_status") | is_http_error(F.col("http_status"))
+    tried = fetches.groupBy(address).agg(
+        F.count("*").alias("attempts"), F.count_if(failed).alias("failures"), F.max("fetched_at").alias("last_attempt")
+    )
+    waiting = wanted.groupBy(address, "ref_month").agg(F.count("*").alias("requests"))
+    return waiting.join(tried, "url", "left").fillna({"attempts": 0, "failures": 0})

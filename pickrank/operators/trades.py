@@ -21,19 +21,23 @@ def trade_value() -> Column:
     return F.col("price_cents").cast("decimal(19, 0)") * F.col("shares").cast("decimal(19, 0)")
 
 
-def _closing_price() -> Column:
-    return F.max_by("price_cents", F.struct("traded_at", "trade_id"))
-
-
-def daily_values(counted: DataFrame) -> DataFrame:
-    """The number, value and closing price of each ticker's counted trades per day.
-
-    A value beyond 64 bits becomes null, so that one absurd trade cannot stop a stream for good.
-    """
-    return counted.groupBy("ticker", F.col("traded_at").cast("date").alias("trade_date")).agg(
-        F.count("*").alias("trades"),
-        F.try_sum(trade_value()).try_cast("long").alias("value_cents"),
-        _closing_price().alias("close_cents"),
+def add_to_daily_values(days: DataFrame, counted: DataFrame) -> DataFrame:
+    """Each ticker's number of `trades`, `value_cents` and `last_trade` per day, with more trades counted in."""
+    single = counted.select(
+        "ticker",
+        F.col("traded_at").cast("date").alias("trade_date"),
+        F.lit(1).alias("trades"),
+        trade_value().alias("value_cents"),
+        F.struct("traded_at", "trade_id", "price_cents").alias("last_trade"),
+    )
+    return (
+        single.union(days.select(single.columns))
+        .groupBy("ticker", "trade_date")
+        .agg(
+            F.sum("trades").alias("trades"),
+            F.sum("value_cents").alias("value_cents"),
+            F.max("last_trade").alias("last_trade"),
+        )
     )
 
 
@@ -42,7 +46,7 @@ def monthly_returns(trades: DataFrame) -> DataFrame:
     closes = (
         valid_trades(trades)
         .groupBy("ticker", month_of(F.col("traded_at")).alias("ref_month"))
-        .agg(_closing_price().alias("close"))
+        .agg(F.max_by("price_cents", F.struct("traded_at", "trade_id")).alias("close"))
     )
     month_before = Window.partitionBy("ticker").orderBy(month_number(F.col("ref_month"))).rangeBetween(-1, -1)
     returns = closes.withColumn("gross_return", F.col("close") / F.max("close").over(month_before))

@@ -118,3 +118,17 @@ def split_vote_weights(picks: DataFrame) -> DataFrame:
         .join(F.broadcast(broker_counts(picks)), "ref_month")
         .select("ref_month", "ticker", "votes", (F.col("received") / F.col("broker_count")).alias("weight"))
     )
+
+
+def independent_consensus(picks: DataFrame, liquidity: DataFrame, groups: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Rank with one vote per group of brokers, so that republishing a list adds no votes.
+
+    `groups` maps `broker` to `group_name`; a broker that it lacks stands alone. `echoed_votes` are
+    the further votes that the ticker has in the plain consensus.
+    """
+    voters = lookup(ballots(dated(picks)), groups.select("broker", "group_name"), ["broker"])
+    independent = F.count_distinct(F.coalesce("group_name", "broker"))
+    votes = voters.groupBy("ref_month", "ticker").agg(
+        independent.alias("votes"), (F.count("*") - independent).alias("echoed_votes")
+    )
+    return rank_votes(votes, liquidity, n).select(*RANKING, "echoed_votes")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickrank.operators import agreement, lookalikes, performance
-from pickrank.queries.sql_parts import ATTRIBUTED_BALLOTS, DATED_BALLOTS, RANKINGS, RETURNS
+from pickrank.operators import agreement, lookalikes, performance, variants
+from pickrank.queries.sql_parts import ATTRIBUTED_BALLOTS, DATED_BALLOTS, NAMED, RANKINGS, RETURNS, VALID_MONTH, ballots
 from pickrank.sources.inputs import read_input, read_inputs
 
 
@@ -46,21 +46,39 @@ def broker_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookalikes.broker_copy_groups(read_input(spark, data_dir, "picks"))
 
 
-BROKER_COPY_GROUPS_SQL = f"""
-WITH RECURSIVE {ATTRIBUTED_BALLOTS},
+_COPY_GROUPS = f"""
+{ballots(condition=f"{VALID_MONTH} AND {NAMED}", name="named")},
 lists AS (
-    SELECT ref_month, broker, list_sort(list(ticker)) AS tickers FROM ballots GROUP BY ALL HAVING count(*) >= 5
+    SELECT ref_month, broker, list_sort(list(ticker)) AS tickers FROM named GROUP BY ALL HAVING count(*) >= 5
 ),
 links AS (
     SELECT a.broker, b.broker AS other FROM lists a JOIN lists b USING (ref_month, tickers)
     GROUP BY ALL HAVING count(*) >= 3
 ),
 reached (broker, member) AS (
-    SELECT broker, broker FROM ballots
+    SELECT broker, broker FROM named
     UNION
     SELECT reached.broker, other FROM reached JOIN links ON links.broker = member
-)
-SELECT broker, min(member) AS group_name, count(*) AS group_size FROM reached GROUP BY ALL
+),
+copy_groups AS (SELECT broker, min(member) AS group_name, count(*) AS group_size FROM reached GROUP BY ALL)"""
+
+BROKER_COPY_GROUPS_SQL = f"WITH RECURSIVE {_COPY_GROUPS} SELECT * FROM copy_groups"
+
+
+def independent_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's top ten when brokers that republish each other's portfolios share one vote."""
+    picks, liquidity = read_inputs(spark, data_dir, "picks", "liquidity")
+    copiers = lookalikes.broker_copy_groups(picks).where("broker != group_name")
+    return variants.independent_consensus(picks, liquidity, copiers)
+
+
+INDEPENDENT_CONSENSUS_SQL = f"""
+WITH RECURSIVE {_COPY_GROUPS}, {ballots(condition=VALID_MONTH, name="published")},
+ballots AS (
+    SELECT ref_month, coalesce(group_name, p.broker) AS broker, ticker, count(*) - 1 AS echoes
+    FROM published p LEFT JOIN copy_groups g ON g.broker = p.broker GROUP BY ALL
+), {RANKINGS}
+SELECT top_ten.*, sum(echoes)::BIGINT AS echoed_votes FROM top_ten JOIN ballots USING (ref_month, ticker) GROUP BY ALL
 """
 
 

@@ -8,7 +8,7 @@ from pickrank.jobs import loading
 from pickrank.operators import requests
 from pickrank.operators.consensus import consensus_top_n
 from pickrank.queries.trial import CURRENT_MONTH, trial_store
-from pickrank.sources.inputs import read_for_parsing, read_input
+from pickrank.sources.inputs import read_for_parsing, read_input, read_inputs
 from pickrank.sources.tables import LIQUIDITY, PICKS
 
 
@@ -91,3 +91,18 @@ def rejected_requests(spark: SparkSession, data_dir: str, current_month: str = C
 REJECTED_REQUESTS_SQL = f"""
 WITH {_CHECKED_REQUESTS} SELECT request_id, base_url, history_from, reason FROM checked WHERE reason IS NOT NULL
 """
+
+
+def fetch_backlog(spark: SparkSession, data_dir: str, current_month: str = CURRENT_MONTH) -> DataFrame:
+    """The distinct addresses that the valid requests need, with how often each was tried and failed."""
+    asked, picks, fetches = read_inputs(spark, data_dir, "run_requests", "picks", "portfolio_pages")
+    return requests.fetch_backlog(requests.missing_months(asked, picks, current_month), fetches)
+
+
+FETCH_BACKLOG_SQL = f"""
+SELECT waiting.*, count(fetch_id) AS attempts,
+       count(fetch_id) FILTER (http_status IS NULL OR http_status BETWEEN 400 AND 599) AS failures,
+       max(fetched_at) AS last_attempt
+FROM (SELECT rtrim(url, '/') AS url, ref_month, count(*) AS requests FROM ({MISSING_MONTHS_SQL}) GROUP BY ALL) waiting
+LEFT JOIN portfolio_pages p ON rtrim(p.url, '/') = waiting.url GROUP BY ALL
+"""

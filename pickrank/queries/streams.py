@@ -84,10 +84,16 @@ FROM starts
 
 
 def stream_daily_traded_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's daily number of trades, traded value and close."""
+    """Each ticker's daily number of trades, traded value and close. A value beyond 64 bits is null."""
     store = trial_store(spark, data_dir)
     market.stream_daily_traded_value(store, stream_input(spark, data_dir, "stock_trades")).awaitTermination()
-    return store.read(tables.DAILY_VALUES).drop("ref_month")
+    return store.read(tables.DAILY_VALUES).select(
+        "ticker",
+        "trade_date",
+        "trades",
+        F.col("value_cents").try_cast("long").alias("value_cents"),
+        F.col("last_trade.price_cents").alias("close_cents"),
+    )
 
 
 STREAM_DAILY_TRADED_VALUE_SQL = f"""

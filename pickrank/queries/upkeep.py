@@ -25,7 +25,6 @@ def refresh_consensus_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored top tens after the batches have been appended, marking the `refreshed` months."""
     store = trial_store(spark, data_dir, PICKS, LIQUIDITY)
     batches = read_input(spark, data_dir, "portfolio_batches")
-    upkeep.publish_top_tens(store)
     upkeep.refresh_top_tens(store, batch_picks(batches))
     touched = batches.where(has_picks()).select("ref_month", F.lit(True).alias("refreshed")).distinct()
     return store.read(TOP_TENS).join(touched, "ref_month", "left").fillna({"refreshed": False})
@@ -40,7 +39,6 @@ SELECT *, ref_month IN (SELECT ref_month FROM batch_picks) AS refreshed FROM top
 def restate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections made to the published change labels when the batches arrive late."""
     store = trial_store(spark, data_dir, PICKS)
-    upkeep.publish_changes(store)
     return upkeep.restate_changes(store, batch_picks(read_input(spark, data_dir, "portfolio_batches")))
 
 

@@ -18,6 +18,10 @@ class Folder:
         """Whether anything lies at the path."""
         return self._files.exists(self._root)
 
+    def absolute_path(self) -> str:
+        """The path in a form that means the same from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, ascending; none if the folder is missing."""
         if not self.exists():

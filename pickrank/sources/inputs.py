@@ -6,7 +6,12 @@ from pyspark.sql.types import StructType
 
 from pickrank import schemas
 from pickrank.sources.files import Folder
-from pickrank.sources.store import empty_frame
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame without rows that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(nulls).limit(0)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,7 +28,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str, missing_ok: bool =
     """The input table `name` of a data folder. With `missing_ok`, a missing one has no rows."""
     path = table_path(data_dir, name)
     if missing_ok and not Folder(spark, path).exists():
-        return empty_frame(spark, StructType.fromDDL(schemas.INPUTS[name]))
+        return empty_frame(spark, schemas.INPUTS[name])
     return read_files(spark, path, name)
 
 

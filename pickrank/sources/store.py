@@ -6,14 +6,16 @@ update only writes new folders, then publishes one small file that lists the fol
     <store>/<table>/write=<id>/part=<month>/*.parquet
     <store>/_versions/<number>.json
 
-Nothing is changed or deleted, so a DataFrame read before an update keeps showing the old rows. A
-store takes one writer at a time; an update that another has overtaken fails instead of publishing.
+Nothing is changed or deleted, so a DataFrame read before an update keeps showing the old rows. Jobs
+may run side by side while they write different tables; of two that write the same, the later fails.
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,25 +25,28 @@ from pyspark.sql.types import StructType
 from pickrank.functions.months import is_valid_month
 from pickrank.plans.joins import lookup
 from pickrank.sources.files import Folder
+from pickrank.sources.inputs import empty_frame
 from pickrank.sources.tables import Table
 
 # The partition of all rows without a valid month. It keeps null and empty months apart, which
 # Spark's partition folders cannot, and stops malformed months from multiplying the folders.
 UNDATED = "undated"
 
+_PUBLISHING = threading.Lock()
 
-def partitions_of(rows: DataFrame) -> set[str]:
-    """The partitions that these rows belong in: at most one per valid month, and `UNDATED`."""
-    return {row[0] for row in rows.select(_partition("ref_month")).distinct().collect()}
+
+class ConflictError(RuntimeError):
+    """Another job changed the same table first. Nothing was published, so the job can simply run again."""
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A frame without rows that the optimizer knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+def partitions_of(rows: DataFrame) -> set[str]:
+    """The partitions that these rows belong in: at most one per valid month, and `UNDATED`."""
+    return {row[0] for row in rows.select(_partition()).distinct().collect()}
 
 
-def _partition(month: str | None) -> Column:
-    return F.when(is_valid_month(F.col(month)), F.col(month)).otherwise(UNDATED) if month else F.lit(UNDATED)
+def _partition(by_month: bool = True) -> Column:
+    month = F.col("ref_month")
+    return F.when(is_valid_month(month), month).otherwise(UNDATED) if by_month else F.lit(UNDATED)
 
 
 class Store:
@@ -56,9 +61,8 @@ class Store:
         """The store as last published."""
         names = [name for name in self._versions.names() if name.endswith(".json")]
         if not names:
-            return Version(self, 0, tables={}, notes={})
-        number = int(names[-1].removesuffix(".json"))
-        return Version(self, number, **json.loads(self._versions.read_text(names[-1])))
+            return Version(self, 0, {})
+        return Version(self, int(names[-1].removesuffix(".json")), json.loads(self._versions.read_text(names[-1])))
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's published rows, optionally of some partitions only."""
@@ -67,15 +71,18 @@ class Store:
     @contextmanager
     def update(self) -> Iterator["Update"]:
         """Gather changes to any tables, and publish them together if the block ends without an error."""
-        latest = self.latest()
-        update = Update(self, latest.number + 1, latest.tables, latest.notes)
-        before = update.to_json()
+        start = self.latest()
+        update = Update(self, start.number, deepcopy(start.tables))
         yield update
-        if update.to_json() != before:
-            self._publish(update)
+        if changed := {name: entry for name, entry in update.tables.items() if entry != start.tables.get(name)}:
+            self._publish(start, changed)
 
-    def _publish(self, update: "Update") -> None:
-        self._versions.add_text(f"{update.number:010d}.json", update.to_json())
+    def _publish(self, start: "Version", changed: dict[str, dict]) -> None:
+        with _PUBLISHING:
+            latest = self.latest()
+            if overtaken := [name for name in changed if latest.tables.get(name) != start.tables.get(name)]:
+                raise ConflictError(f"Another job has changed {', '.join(overtaken)} in {self.path}")
+            self._versions.add_text(f"{latest.number + 1:010d}.json", json.dumps(latest.tables | changed))
 
     def unused_folders(self) -> list[str]:
         """Folders that replaced rows and stopped jobs left. They can be deleted while no job runs."""
@@ -85,50 +92,56 @@ class Store:
             for write in Folder(self.spark, f"{self.path}/{name}").names():
                 folder = Folder(self.spark, f"{self.path}/{name}/{write}")
                 parts = [f"{folder.path}/{part}" for part in folder.names() if part.startswith("part=")]
-                unused += [folder.path] if used.isdisjoint(parts) else sorted(set(parts) - used)
+                if write.startswith("write="):
+                    unused += [folder.path] if used.isdisjoint(parts) else sorted(set(parts) - used)
         return unused
 
 
 class Version:
-    """One state of a store. `notes` holds small facts that jobs need again after a restart."""
+    """One state of a store. A table's entry lists, per partition, the `writes` that hold its rows."""
 
-    def __init__(self, store: Store, number: int, tables: dict, notes: dict):
-        self.store, self.number, self.tables, self.notes = store, number, tables, notes
+    def __init__(self, store: Store, number: int, tables: dict[str, dict]):
+        self.store, self.number, self.tables = store, number, tables
+
+    def has(self, table: Table) -> bool:
+        """Whether the table has been created."""
+        return table.name in self.tables
+
+    def written_partitions(self, table: Table) -> set[str]:
+        """The partitions that hold rows written to the table."""
+        return set(self._writes(table.name))
 
     def folders(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the rows written to a table."""
         return [
             f"{self.store.path}/{name}/write={write}/part={partition}"
-            for partition, writes in self.tables.get(name, {}).get("writes", {}).items()
+            for partition, writes in self._writes(name).items()
             if partitions is None or partition in partitions
             for write in writes
         ]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, optionally of some partitions only."""
-        spark, schema = self.store.spark, StructType.fromDDL(table.schema)
-        folders = self.folders(table.name, partitions)
-        pieces = []
+        spark, folders, pieces = self.store.spark, self.folders(table.name, partitions), []
         if dated := [folder for folder in folders if not folder.endswith(UNDATED)]:
             reader = spark.read.schema(f"{table.schema}, write STRING, part STRING")
             rows = reader.option("basePath", f"{self.store.path}/{table.name}").parquet(*dated)
             # Taking the month from the folder's name lets any filter on it prune partitions.
-            pieces.append(rows.withColumn(table.month, F.col("part")))
+            pieces.append(rows.withColumn("ref_month", F.col("part")).drop("write", "part"))
         if undated := [folder for folder in folders if folder.endswith(UNDATED)]:
-            pieces.append(spark.read.schema(schema).parquet(*undated))
+            pieces.append(spark.read.schema(table.schema).parquet(*undated))
         if adopted := self.tables.get(table.name, {}).get("adopted"):
-            rows = spark.read.schema(schema).parquet(adopted["path"])
+            rows, partition = spark.read.schema(table.schema).parquet(adopted["path"]), _partition(table.by_month)
             if partitions is not None:
-                key = _partition(table.month) if UNDATED in partitions else F.col(table.month)
-                rows = rows.where(key.isin(sorted(partitions)))
-            pieces.append(rows.where(~_partition(table.month).isin(adopted["replaced"])))
+                rows = rows.where((partition if UNDATED in partitions else F.col("ref_month")).isin(*partitions))
+            pieces.append(rows.where(~partition.isin(adopted["replaced"])))
         if not pieces:
-            return empty_frame(spark, schema)
-        return reduce(DataFrame.union, [piece.select(schema.names) for piece in pieces])
+            return empty_frame(spark, table.schema)
+        columns = StructType.fromDDL(table.schema).names
+        return reduce(DataFrame.union, [piece.select(columns) for piece in pieces])
 
-    def to_json(self) -> str:
-        """The content of this version's file."""
-        return json.dumps({"tables": self.tables, "notes": self.notes}, sort_keys=True)
+    def _writes(self, name: str) -> dict[str, list[str]]:
+        return self.tables.get(name, {}).get("writes", {})
 
 
 class Update(Version):
@@ -136,14 +149,18 @@ class Update(Version):
 
     def create(self, table: Table) -> None:
         """Make the table exist, empty, unless it does already."""
-        self.tables.setdefault(table.name, {"schema": table.schema, "writes": {}})
+        self._entry(table)
+
+    def notes(self, table: Table) -> dict:
+        """Small facts that are published with the table, for a job to find again after a restart."""
+        return self._entry(table).setdefault("notes", {})
 
     def adopt(self, table: Table, path: str) -> None:
         """Start a new table from existing Parquet files, which are neither copied nor ever changed."""
-        if table.name in self.tables:
-            raise ValueError(f"The store already has a table {table.name}")
-        self.create(table)
-        self.tables[table.name]["adopted"] = {"path": path, "replaced": []}
+        entry = self._entry(table)
+        if entry["writes"] or "adopted" in entry:
+            raise ValueError(f"The store already has rows of {table.name}")
+        entry["adopted"] = {"path": Folder(self.store.spark, path).absolute_path(), "replaced": []}
 
     def append(self, table: Table, rows: DataFrame) -> set[str]:
         """Add the rows. Returns the partitions that gained any."""
@@ -169,8 +186,8 @@ class Update(Version):
         written = self._write(table, rows)
         self._attach(table, written, replacing=written)
         if UNDATED in written:
-            loaded = self.read(table, {UNDATED}).select(table.month).distinct()
-            self.append(table, lookup(before, loaded, [table.month], "left_anti"))
+            loaded = self.read(table, {UNDATED}).select("ref_month").distinct()
+            self.append(table, lookup(before, loaded, ["ref_month"], "left_anti"))
 
     def merge(self, table: Table, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> set[str]:
         """Replace the stored rows that share a `key` with `rows`, rewriting only their partitions.
@@ -184,21 +201,23 @@ class Update(Version):
         self.replace_partitions(table, others.union(kept), partitions)
         return partitions
 
+    def _entry(self, table: Table) -> dict:
+        return self.tables.setdefault(table.name, {"schema": table.schema, "writes": {}})
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder. Returns the folder's id for each partition that it holds."""
         write = uuid.uuid4().hex
         folder = Folder(self.store.spark, f"{self.store.path}/{table.name}/write={write}")
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        rows = rows.select(*columns, _partition(table.month).alias("part"))
-        if table.month:
+        rows = rows.select(*columns, _partition(table.by_month).alias("part"))
+        if table.by_month:
             # Rebalancing gathers a small month into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(folder.path)
         return {name.removeprefix("part="): write for name in folder.names() if name.startswith("part=")}
 
     def _attach(self, table: Table, written: dict[str, str], replacing: Collection[str] = ()) -> None:
-        self.create(table)
-        entry = self.tables[table.name]
+        entry = self._entry(table)
         for partition in replacing:
             entry["writes"].pop(partition, None)
         if adopted := entry.get("adopted"):

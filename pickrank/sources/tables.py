@@ -7,11 +7,11 @@ from pickrank import schemas
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a `month` column, its files are partitioned by that column."""
+    """A stored table. With `by_month`, its files are partitioned by its column `ref_month`."""
 
     name: str
     schema: str
-    month: str | None = "ref_month"
+    by_month: bool = True
 
 
 _RANKING = "ref_month STRING, rank BIGINT, ticker STRING, votes BIGINT, tiebreak_volume BIGINT"
@@ -19,7 +19,7 @@ _ENTRY = f"batch_id BIGINT, portfolio_pos INT, ticker_pos INT, {schemas.PICKS}"
 
 # What everything else is computed from.
 PICKS = Table("picks", schemas.PICKS)
-LIQUIDITY = Table("liquidity", schemas.LIQUIDITY, month=None)
+LIQUIDITY = Table("liquidity", schemas.LIQUIDITY, by_month=False)
 
 # Published results.
 TOP_TENS = Table("top_tens", _RANKING)
@@ -27,7 +27,8 @@ REPORTS = Table("reports", f"{_RANKING}, loaded_portfolios BIGINT, unanimity STR
 CHANGES = Table("changes", "ref_month STRING, broker STRING, ticker STRING, status STRING")
 DAILY_VALUES = Table(
     "daily_values",
-    "ticker STRING, trade_date DATE, trades BIGINT, value_cents BIGINT, close_cents BIGINT, ref_month STRING",
+    "ticker STRING, trade_date DATE, trades BIGINT, value_cents DECIMAL(38, 0), "
+    "last_trade STRUCT<traded_at: TIMESTAMP_NTZ, trade_id: BIGINT, price_cents: BIGINT>, ref_month STRING",
 )
 VOLUME_VERSIONS = Table(
     "volume_versions",
@@ -42,12 +43,12 @@ FETCH_HEALTH = Table(
 
 # Input that was checked or set aside.
 ACCEPTED_PICKS = Table("accepted_picks", _ENTRY)
-REJECTED_ENTRIES = Table("rejected_entries", f"{_ENTRY}, verdict STRING, original STRING", month=None)
-REJECTED_REQUESTS = Table("rejected_requests", f"{schemas.INPUTS['run_requests']}, reason STRING", month=None)
-BROKEN_PICKS = Table("broken_picks", schemas.PICKS, month=None)
+REJECTED_ENTRIES = Table("rejected_entries", f"{_ENTRY}, verdict STRING, original STRING", by_month=False)
+REJECTED_REQUESTS = Table("rejected_requests", f"{schemas.INPUTS['run_requests']}, reason STRING", by_month=False)
+BROKEN_PICKS = Table("broken_picks", schemas.PICKS, by_month=False)
 
 # What incremental jobs have seen so far.
-REPLAYED_BATCHES = Table("replayed_batches", "batch_id BIGINT", month=None)
+REPLAYED_BATCHES = Table("replayed_batches", "batch_id BIGINT", by_month=False)
 VOTES = Table("votes", "ref_month STRING, ticker STRING, votes BIGINT")
 SNAPSHOTS = Table(
     "snapshots",
@@ -56,4 +57,4 @@ SNAPSHOTS = Table(
 )
 LATEST_PICKS = Table("latest_picks", f"{schemas.PICKS}, saved_at TIMESTAMP_NTZ, batch_id BIGINT")
 FIGURES = Table("figures", f"{schemas.INPUTS['liquidity_feed']}, ref_month STRING")
-TRADES = Table("trades", f"{schemas.INPUTS['stock_trades']}, ref_month STRING")
+SEEN_TRADES = Table("seen_trades", "trade_id BIGINT, ref_month STRING")

@@ -1,7 +1,7 @@
 """A store whose tables and standard views analysts can query in SQL."""
 
 from pickrank.operators.views import register_views
-from pickrank.sources.store import Store, Update
+from pickrank.sources.store import Store, Version
 from pickrank.sources.tables import LIQUIDITY, PICKS
 
 _OPEN_WAREHOUSE_SETTING = "pickrank.openWarehouse"
@@ -13,8 +13,8 @@ class Warehouse(Store):
     def open(self) -> None:
         """Create `picks` and `liquidity` if they are missing, and offer them and the four views to SQL.
 
-        It is safe to repeat. The names follow every later update made in this session; after an
-        update by another application, open again.
+        It is safe to repeat. The names follow what any `Warehouse` of this session stores later;
+        after an update by another application, open again.
         """
         with self.update() as update:
             update.create(PICKS)
@@ -26,7 +26,8 @@ class Warehouse(Store):
         latest = self.latest()
         register_views(latest.read(PICKS), latest.read(LIQUIDITY))
 
-    def _publish(self, update: Update) -> None:
-        super()._publish(update)
-        if self.spark.conf.get(_OPEN_WAREHOUSE_SETTING, None) == self.path:
+    def _publish(self, start: Version, changed: dict[str, dict]) -> None:
+        super()._publish(start, changed)
+        is_open = self.spark.conf.get(_OPEN_WAREHOUSE_SETTING, None) == self.path
+        if is_open and (PICKS.name in changed or LIQUIDITY.name in changed):
             self._register()

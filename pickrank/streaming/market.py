@@ -1,7 +1,8 @@
 """Streams over arriving trades and volume figures.
 
 These feeds are large, and a row may come, or come again, at any time. What has been seen is
-therefore kept in month-partitioned tables instead of stream state that could never be released.
+therefore kept in month-partitioned tables instead of stream state that could never be released,
+and a micro-batch opens only the months that its rows can affect.
 """
 
 from pyspark.sql import DataFrame
@@ -10,31 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickrank.functions.months import month_of
 from pickrank.operators.liquidity import usable_figures, volume_versions
-from pickrank.operators.trades import counted_trades, daily_values, valid_trades
+from pickrank.operators.trades import add_to_daily_values, counted_trades, valid_trades
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
-from pickrank.sources.store import Store, Update, partitions_of
-from pickrank.sources.tables import DAILY_VALUES, FIGURES, TRADES, VOLUME_VERSIONS
+from pickrank.sources.store import UNDATED, Store, Update, partitions_of
+from pickrank.sources.tables import DAILY_VALUES, FIGURES, SEEN_TRADES, VOLUME_VERSIONS
 from pickrank.streaming.sink import start_updates
 
-_DAY = ["ticker", "trade_date"]
-_VERSION = ["ticker", "valid_from"]
-
 
 def stream_daily_traded_value(store: Store, trades: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the table of `daily_values` current, counting each trade once."""
+    """Keep each ticker's daily number of trades, traded value and close current, counting a trade once."""
     dated = valid_trades(trades).withColumn("ref_month", month_of(F.col("traded_at")))
     return start_updates(dated, store, "daily-traded-value", _add_trades, every)
 
 
 def _add_trades(update: Update, trades: DataFrame) -> None:
     # A redelivered trade keeps its time, so its first copy can only lie in the same month.
-    months = partitions_of(trades)
-    update.append(TRADES, counted_trades(trades).join(update.read(TRADES, months), "trade_id", "left_anti"))
-    trade_date = F.col("traded_at").cast("date").alias("trade_date")
-    days = trades.select("ticker", trade_date).distinct()
-    totals = daily_values(lookup(update.read(TRADES, months).select("*", trade_date), days, _DAY, "left_semi"))
-    update.merge(DAILY_VALUES, materialize(totals.withColumn("ref_month", month_of(F.col("trade_date")))), _DAY)
+    seen = update.read(SEEN_TRADES, partitions_of(trades))
+    new = materialize(counted_trades(trades).join(seen, "trade_id", "left_anti"))
+    months = update.append(SEEN_TRADES, new)
+    days = add_to_daily_values(update.read(DAILY_VALUES, months), new)
+    update.replace_partitions(DAILY_VALUES, days.withColumn("ref_month", month_of(F.col("trade_date"))), months)
 
 
 def stream_liquidity_history(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -44,15 +41,22 @@ def stream_liquidity_history(store: Store, feed: DataFrame, every: str | None =
 
 
 def _add_figures(update: Update, figures: DataFrame) -> None:
-    update.append(FIGURES, figures.join(update.read(FIGURES, partitions_of(figures)), "update_id", "left_anti"))
-    tickers = figures.select("ticker").distinct()
-    fresh = volume_versions(lookup(update.read(FIGURES), tickers, ["ticker"], "left_semi"))
-    stored = lookup(update.read(VOLUME_VERSIONS), tickers, ["ticker"], "left_semi")
-    content = F.struct("valid_to", "avg_daily_volume")
-    # Merging only the differences leaves the partitions of untouched old versions as they are.
-    differing = (
-        fresh.join(stored.select(*_VERSION, content.alias("stored")), _VERSION, "full")
-        .where(~content.eqNullSafe(F.col("stored")))
-        .withColumn("ref_month", month_of(F.col("valid_from")))
-    )
-    update.merge(VOLUME_VERSIONS, materialize(differing), _VERSION, keep=F.isnotnull("avg_daily_volume"))
+    """Work out again the versions that had not ended by their ticker's earliest new figure.
+
+    Versions are partitioned by the month in which they end, so older history is never opened.
+    """
+    months = partitions_of(figures)
+    if not update.append(FIGURES, figures.join(update.read(FIGURES, months), "update_id", "left_anti")):
+        return
+    onwards = {month for month in update.written_partitions(FIGURES) if month >= min(months)} | {UNDATED}
+    earliest = figures.groupBy("ticker").agg(F.min("measured_at").alias("since"))
+    stored = lookup(update.read(VOLUME_VERSIONS, onwards), earliest, ["ticker"])
+    is_affected = F.expr("since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)")
+
+    # The version that was in force stands in for all figures before the new ones.
+    in_force = stored.where(is_affected).where("valid_from < since")
+    opening = in_force.selectExpr("ticker", "valid_from AS measured_at", "avg_daily_volume", "0L AS update_id")
+    later = lookup(update.read(FIGURES, onwards), earliest, ["ticker"]).where("measured_at >= since")
+    fresh = volume_versions(opening.union(later.select(opening.columns)))
+    versions = fresh.union(stored.where(~is_affected).select(fresh.columns))
+    update.replace_partitions(VOLUME_VERSIONS, versions.withColumn("ref_month", month_of(F.col("valid_to"))), onwards)

@@ -27,9 +27,10 @@ def stream_refresh(
     check_month(current_month)
     name = f"refresh-{current_month}"
     with store.update() as first_start:
-        if name not in first_start.notes:
-            first_start.notes[name] = open_months(store, FIRST_MONTH, current_month)
-    pages = scan_pages(fetches).where(F.col("ref_month").isin(first_start.notes[name]))
+        notes = first_start.notes(SNAPSHOTS)
+        if name not in notes:
+            notes[name] = open_months(store, FIRST_MONTH, current_month)
+    pages = scan_pages(fetches).where(F.col("ref_month").isin(notes[name]))
     return start_updates(pages_with_portfolios(pages, layout), store, name, _take_newer_pages, every)
 
 

@@ -65,9 +65,9 @@ def stopping(monkeypatch):
     def context(after=False):
         publish = Warehouse._publish
 
-        def stop(store, update):
+        def stop(*arguments):
             if after:
-                publish(store, update)
+                publish(*arguments)
             raise Stopped("stopped on purpose")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):

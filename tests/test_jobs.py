@@ -10,7 +10,7 @@ from pickrank.operators.changes import change_labels
 from pickrank.queries.trial import trial_store
 from pickrank.sources import tables
 from pickrank.sources.inputs import read_input
-from tests.helpers import assert_same_rows, at, frame, pick_rows, picks_of, rows, table_rows
+from tests.helpers import assert_same_rows, at, frame, picks_of, rows, table_rows
 from tests.made_up import portfolio_page
 
 SITE = "https://a.example/lista"

@@ -101,6 +101,6 @@ def test_styles_are_tight_and_their_distances_exact(spark, folders, tables):
 
 
 def test_equal_profiles_share_a_style_even_with_fewer_brokers_than_styles(spark):
-    portfolios = [(f"2024-0{month}", name, "X Y") for name, last in [("A", 6), ("B", 9)] for month in range(1, last + 1)]
+    portfolios = [(f"2024-0{month + 1}", name, "X Y") for name, count in [("A", 6), ("B", 9)] for month in range(count)]
     (_, _, one, distance), (_, _, other, _) = rows(broker_style_clusters(picks_of(spark, portfolios)))
     assert one == other and distance == pytest.approx(0, abs=1e-9)

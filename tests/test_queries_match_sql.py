@@ -10,7 +10,9 @@ from pickrank.schemas import INPUTS
 from tests.helpers import assert_same_rows
 
 QUERIES = all_queries()
-STATEMENTS = {name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
+STATEMENTS = {
+    name: getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None) for name, query in QUERIES.items()
+}
 
 
 def assert_matches_sql(result, folder, name):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pickrank.operators import views
 from pickrank.queries.listings import stored_months
-from pickrank.sources.store import UNDATED
+from pickrank.sources.store import UNDATED, ConflictError
 from pickrank.sources.tables import BROKEN_PICKS, LIQUIDITY, PICKS
 from pickrank.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, executed_plan, frame, rows
@@ -68,13 +68,22 @@ def test_a_failed_update_shows_none_of_its_writes(spark, filled):
 
 
 def test_an_overtaken_update_fails_instead_of_losing_the_other(spark, store):
-    with pytest.raises(FileExistsError), store.update() as slow:
+    with pytest.raises(ConflictError), store.update() as slow:
         slow.append(PICKS, frame(spark, "picks", OLD[:1]))
         with store.update() as fast:
             fast.append(PICKS, frame(spark, "picks", OLD[1:]))
     assert_same_rows(store.read(PICKS), OLD[1:])
 
 
+def test_updates_of_different_tables_may_overlap(spark, store):
+    with store.update() as slow:
+        slow.append(PICKS, frame(spark, "picks", OLD))
+        with store.update() as fast:
+            fast.append(LIQUIDITY, frame(spark, "liquidity", [("X", 1)]))
+    assert_same_rows(store.read(PICKS), OLD)
+    assert rows(store.read(LIQUIDITY)) == [("X", 1)]
+
+
 def test_adopting_over_an_existing_table_is_refused(filled):
     with pytest.raises(ValueError, match="already"), filled.update() as update:
         update.adopt(PICKS, "elsewhere")

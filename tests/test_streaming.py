@@ -22,7 +22,7 @@ STREAMS = {
     portfolios.stream_consensus: ("portfolio_batches", [tables.TOP_TENS, tables.VOTES]),
     portfolios.stream_portfolio_changes: ("portfolio_batches", [tables.CHANGES, tables.LATEST_PICKS]),
     market.stream_liquidity_history: ("liquidity_feed", [tables.VOLUME_VERSIONS, tables.FIGURES]),
-    market.stream_daily_traded_value: ("stock_trades", [tables.DAILY_VALUES, tables.TRADES]),
+    market.stream_daily_traded_value: ("stock_trades", [tables.DAILY_VALUES, tables.SEEN_TRADES]),
 }
 
 
@@ -89,10 +89,10 @@ def test_late_figures_split_and_join_versions(store, tmp_path):
         assert_same_rows(store.read(tables.VOLUME_VERSIONS).drop("ref_month"), versions)
 
 
-def test_an_overflowing_trade_does_not_stop_the_stream(store, tmp_path):
+def test_a_value_beyond_64_bits_is_stored_exactly(store, tmp_path):
     trade = (1, "X", at("2024-01-02"), 2**62, 2**62)
     Inbox(store, market.stream_daily_traded_value, tmp_path).deliver([trade]).run()
-    assert rows(store.read(tables.DAILY_VALUES).select("trades", "value_cents")) == [(1, None)]
+    assert rows(store.read(tables.DAILY_VALUES).select("trades", "value_cents")) == [(1, 2**124)]
 
 
 def test_a_running_stream_takes_in_later_files(store, tmp_path):
