@@ -14,7 +14,7 @@ from pickrank.operators.consensus import consensus_lookup, consensus_top_n
 from pickrank.operators.requests import WHOLE_HISTORY
 from pickrank.queries import all_queries
 from pickrank.session import build_session
-from pickrank.sources.inputs import read_files, read_saved_site, stream_files
+from pickrank.sources.inputs import read_files, read_saved_site, spread_for_parsing, stream_files
 from pickrank.sources.tables import LIQUIDITY, PICKS
 from pickrank.sources.warehouse import Warehouse
 from pickrank.streaming import market, pages, portfolios
@@ -64,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _fetches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.site:
         return read_saved_site(spark, args.pages, args.site)
-    return read_files(spark, args.pages, "portfolio_pages")
+    return spread_for_parsing(read_files(spark, args.pages, "portfolio_pages"))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -116,9 +116,9 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that the store no longer needs."""
-    for folder in Warehouse(spark, args.store).unused_folders():
-        print(folder)
+    """Print the paths that the store no longer needs."""
+    for path in Warehouse(spark, args.store).unused_paths():
+        print(path)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

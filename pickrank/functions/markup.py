@@ -8,9 +8,10 @@ an ancestor's, or with the page.
 import html
 import re
 import sys
-from bisect import bisect
+from bisect import bisect_left
 from collections import namedtuple
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import accumulate, groupby
 
 from pyspark import cloudpickle
 
@@ -47,7 +48,7 @@ _INLINE = frozenset("a abbr b cite code em font i img mark q s small span strong
 _TEXT_FLOW = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tr pre blockquote".split())
 _MAX_DATA_CELL = 120
 
-_Place = namedtuple("_Place", "end block box in_link is_hidden")
+_Place = namedtuple("_Place", "tag line block box in_link is_hidden")
 
 
 def collapse_spaces(text: str) -> str:
@@ -166,36 +167,41 @@ def placed_lines(source: str) -> list[tuple]:
     or a long table cell. A line's `box` is the nearest one that also holds other lines, and `depth`
     counts the boxes in between, which wrap this line alone.
     """
-    page, lines, pieces, link_chars = Page(source), [], [], 0
+    page, lines, parents = Page(source), [], {0: 0}
+    for _, line in groupby(_places(page, parents), key=lambda place: place.line):
+        shown = [place for place in line if not place.is_hidden]
+        pieces = [" " * (page.names[place.tag] in _CELLS) + _decode(page.texts[place.tag]) for place in shown]
+        if text := collapse_spaces("".join(pieces)):
+            link_chars = sum(len(piece.strip()) for piece, place in zip(pieces, shown, strict=True) if place.in_link)
+            lines.append((text, link_chars, shown[0]))
+
+    starts, placed = [place.tag for _, _, place in lines], []
+    for text, link_chars, place in lines:
+        box, depth = place.box, 0
+        while box and bisect_left(starts, page.ends[box]) - bisect_left(starts, box) == 1:
+            box, depth = parents[box], depth + 1
+        placed.append((text, link_chars, place.block, box, parents[box], depth))
+    return placed
+
+
+def _places(page: Page, parents: dict[int, int]) -> Iterator[_Place]:
+    """Where the text after each tag stands. Notes the box around each box in `parents`."""
     chars_before = list(accumulate(map(len, page.texts), initial=0))
-    around, parents = [_Place(len(page.names) + 1, "", 0, False, False)], {0: 0}
-    for tag, (name, text) in enumerate(zip([*page.names, "/html"], [*page.texts, ""], strict=True)):
-        place, is_start = around[-1], name[:1] != "/" and page.ends[tag] > tag
-        is_inline = name.lstrip("/") in _INLINE
+    line, around = 0, [_Place(0, 0, "", 0, False, False)]
+    for tag, name in enumerate(page.names):
+        is_start, is_inline = name[:1] != "/" and page.ends[tag] > tag, name.lstrip("/") in _INLINE
         if name.lstrip("/") in _CELLS:
+            # Short cells hold data and share a line. Long ones lay out the page.
             is_long = is_start and chars_before[page.ends[tag]] - chars_before[tag] > _MAX_DATA_CELL
-            is_inline = not is_long and place.block not in _CELLS
-        if not is_inline:
-            if line := collapse_spaces("".join(pieces)):
-                lines.append((tag, line, link_chars, place))
-            pieces, link_chars = [], 0
-        while around[-1].end <= tag:
+            is_inline = not is_long and around[-1].block not in _CELLS
+        line += not is_inline
+        while page.ends[around[-1].tag] <= tag:
             around.pop()
-        place = around[-1]
+        outer = around[-1]
         if is_start:
-            box = place.box if is_inline or name in _TEXT_FLOW else tag
-            parents.setdefault(box, place.box)
-            in_link, is_hidden = place.in_link or name == "a", place.is_hidden or page.is_clutter(tag)
-            place = _Place(page.ends[tag], place.block if is_inline else name, box, in_link, is_hidden)
-            around.append(place)
-        if not place.is_hidden:
-            pieces.append(" " * (name in _CELLS) + _decode(text))
-            link_chars += place.in_link * len(pieces[-1].strip())
-
-    line_ends, placed = [line[0] for line in lines], []
-    for _, line, link_chars, place in lines:
-        box, depth = place.box, 0
-        while box and bisect(line_ends, page.ends[box]) - bisect(line_ends, box) == 1:
-            box, depth = parents[box], depth + 1
-        placed.append((line, link_chars, place.block, box, parents[box], depth))
-    return placed
+            box = outer.box if is_inline or name in _TEXT_FLOW else tag
+            parents.setdefault(box, outer.box)
+            block, in_link = outer.block if is_inline else name, outer.in_link or name == "a"
+            is_hidden = name != "body" and (outer.is_hidden or page.is_clutter(tag))
+            around.append(_Place(tag, line, block, box, in_link, is_hidden))
+        yield around[-1]._replace(tag=tag, line=line)

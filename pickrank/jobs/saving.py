@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from pickrank.operators.batches import (
     ACCEPTED,
     SAVE_ORDER,
+    check_entries,
     distinct_batches,
     flatten_portfolios,
     has_picks,
-    judge_entries,
     newest_versions,
 )
 from pickrank.operators.picks import PORTFOLIO, complete
@@ -67,8 +67,8 @@ def replay_save_calls(store: Store, calls: DataFrame) -> None:
 
 def validate_portfolios(store: Store, batches: DataFrame) -> None:
     """Split a delivery into the tables of accepted picks and of rejected entries with their verdicts."""
-    judged = materialize(judge_entries(batches))
+    checked = materialize(check_entries(batches))
     is_accepted = F.col("verdict") == ACCEPTED
     with store.update() as update:
-        update.overwrite(ACCEPTED_PICKS, judged.where(is_accepted))
-        update.overwrite(REJECTED_ENTRIES, judged.where(~is_accepted))
+        update.overwrite(ACCEPTED_PICKS, checked.where(is_accepted))
+        update.overwrite(REJECTED_ENTRIES, checked.where(~is_accepted))

@@ -10,8 +10,9 @@ from pickrank.operators.consensus import ticker_votes
 from pickrank.operators.picks import dated, month_calendar
 from pickrank.plans.lineage import materialize
 
-# Shares are compared with their means over this many stored months.
-SHORT_SPAN, MEDIUM_SPAN, LONG_SPAN = SPANS = (2, 6, 36)
+# Shares are compared with their means over this many stored months; one of them is the usual share.
+USUAL_SPAN = 6
+SPANS = (2, USUAL_SPAN, 36)
 
 # The bounds of the usual shares of niche tickers, popular ones, and those that most brokers hold.
 TIER_BOUNDS = (0.0, 0.05, 0.5, 1.0)
@@ -40,7 +41,7 @@ def forecast_ticker_votes(picks: DataFrame, month: str) -> DataFrame:
     series = materialize(shares.withColumns({**means, "step": F.coalesce(total(1, 1), F.lit(0.0)) - share}))
     gaps = {
         f"gap_{tier}_{span}": F.expr(
-            f"IF(mean_{MEDIUM_SPAN} > {low} AND mean_{MEDIUM_SPAN} <= {high}, mean_{span} - share, 0)"
+            f"IF(mean_{USUAL_SPAN} > {low} AND mean_{USUAL_SPAN} <= {high}, mean_{span} - share, 0)"
         )
         for tier, (low, high) in enumerate(pairwise(TIER_BOUNDS))
         for span in SPANS

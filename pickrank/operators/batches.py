@@ -56,7 +56,7 @@ def newest_versions(picks: DataFrame) -> DataFrame:
     return lookup(picks, newest.select(*PORTFOLIO, "call.batch_id"), [*PORTFOLIO, "batch_id"], "left_semi").distinct()
 
 
-def judge_entries(batches: DataFrame) -> DataFrame:
+def check_entries(batches: DataFrame) -> DataFrame:
     """A `verdict` on everything in the batches: on each ticker entry, or on what is unusable as a whole.
 
     Positions are 0 where a verdict covers a whole batch or portfolio, and `original` then holds it
@@ -72,15 +72,15 @@ def judge_entries(batches: DataFrame) -> DataFrame:
         F.row_number().over(same_ticker) > 1, "repeated"
     )
 
-    judged = distinct_batches(batches).withColumn("verdict", on_batch)
-    judged = judged.select(
+    checked = distinct_batches(batches).withColumn("verdict", on_batch)
+    checked = checked.select(
         "batch_id",
         "ref_month",
         "verdict",
         F.when(verdict.isNotNull(), F.to_json("portfolios")).alias("original"),
         F.posexplode_outer(F.when(verdict.isNull(), F.col("portfolios"))).alias("portfolio_pos", "portfolio"),
     ).withColumn("verdict", F.coalesce(verdict, on_portfolio))
-    judged = judged.select(
+    checked = checked.select(
         "batch_id",
         "ref_month",
         "verdict",
@@ -89,7 +89,7 @@ def judge_entries(batches: DataFrame) -> DataFrame:
         F.coalesce("original", F.when(verdict.isNotNull(), F.to_json(portfolio))).alias("original"),
         F.posexplode_outer(F.when(verdict.isNull(), portfolio.tickers)).alias("ticker_pos", "ticker"),
     ).withColumn("verdict", F.coalesce(verdict, on_ticker, F.lit(ACCEPTED)))
-    return judged.withColumns(
+    return checked.withColumns(
         {name: F.coalesce(F.col(name) + 1, F.lit(0)) for name in ("portfolio_pos", "ticker_pos")}
     )
 

@@ -87,6 +87,8 @@ def _story_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     is_section = F.expr("parent_box IN (best.box, best.parent_box) AND box != best.parent_box") & (
         F.col("score") >= F.greatest(F.lit(MIN_SECTION_SCORE), MIN_SECTION_SHARE * F.col("best.score"))
     )
+    # Where paragraphs are boxes, one with a line break inside counts as a box of its own.
+    is_section |= F.expr("parent_box = best.box AND best.depth > 0") & F.bool_or(is_prose).over(box)
     # Within the best box, lines in more wrapping than the prose are insets, except an unmarked headline.
     opens_box = (F.col("pos") == F.min("pos").over(box)) & ~is_prose & (bonus == 0)
     is_body = (F.col("depth") <= F.col("best.depth")) | opens_box

@@ -37,22 +37,27 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of pages, spread over all cores even when its files are few.
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """A scan of pages, whose first column is their id, spread over all cores even when its files are few.
 
     HTML compresses so well that one file split can be minutes of parsing. An archive with several
     splits per core is read as it lies, so large archives are never shuffled.
     """
-    pages = read_input(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
+    cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() > 2 * cores:
         return pages
     return pages.repartition(cores, pages.columns[0])
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of pages of a data folder, after `spread_for_parsing`."""
+    return spread_for_parsing(read_input(spark, data_dir, name))
+
+
 def stream_files(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at `path`, and those that arrive there later, as a stream of the table `name`."""
-    reader = spark.readStream.schema(schemas.INPUTS[name])
+    # By default Spark skips a file that is moved in with a date a week older than the newest one.
+    reader = spark.readStream.schema(schemas.INPUTS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but accepts a pattern that matches it.

@@ -32,6 +32,9 @@ from pickrank.sources.tables import Table
 # Spark's partition folders cannot, and stops malformed months from multiplying the folders.
 UNDATED = "undated"
 
+# A partition that has been appended to more often than this is rewritten, so that its files stay few.
+MAX_APPENDS = 64
+
 _PUBLISHING = threading.Lock()
 
 
@@ -59,7 +62,7 @@ class Store:
 
     def latest(self) -> "Version":
         """The store as last published."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
+        names = self._version_names()
         if not names:
             return Version(self, 0, {})
         return Version(self, int(names[-1].removesuffix(".json")), json.loads(self._versions.read_text(names[-1])))
@@ -77,6 +80,9 @@ class Store:
         if changed := {name: entry for name, entry in update.tables.items() if entry != start.tables.get(name)}:
             self._publish(start, changed)
 
+    def _version_names(self) -> list[str]:
+        return [name for name in self._versions.names() if name.endswith(".json")]
+
     def _publish(self, start: "Version", changed: dict[str, dict]) -> None:
         with _PUBLISHING:
             latest = self.latest()
@@ -84,9 +90,10 @@ class Store:
                 raise ConflictError(f"Another job has changed {', '.join(overtaken)} in {self.path}")
             self._versions.add_text(f"{latest.number + 1:010d}.json", json.dumps(latest.tables | changed))
 
-    def unused_folders(self) -> list[str]:
-        """Folders that replaced rows and stopped jobs left. They can be deleted while no job runs."""
-        latest, unused = self.latest(), []
+    def unused_paths(self) -> list[str]:
+        """What earlier versions and stopped jobs left behind. It can be deleted while no job runs."""
+        latest = self.latest()
+        unused = [f"{self._versions.path}/{name}" for name in self._version_names()[:-1]]
         for name in latest.tables:
             used = set(latest.folders(name))
             for write in Folder(self.spark, f"{self.path}/{name}").names():
@@ -166,6 +173,8 @@ class Update(Version):
         """Add the rows. Returns the partitions that gained any."""
         written = self._write(table, rows)
         self._attach(table, written)
+        if crowded := {name for name in written if len(self._writes(table.name)[name]) > MAX_APPENDS}:
+            self.replace_partitions(table, self.read(table, crowded), crowded)
         return set(written)
 
     def overwrite(self, table: Table, rows: DataFrame, unless_empty: bool = False) -> None:

@@ -56,8 +56,8 @@ def portfolio_page(*portfolios):
     return f"<html><body>{''.join(blocks)}</body></html>"
 
 
-def odd_tables():
-    draw = random.Random(7)
+def odd_tables(seed=7):
+    draw = random.Random(seed)
     volumes = [None, 0, -5, 100, 100, 100, 1_234_567, 2**63 - 1]
     starts = [None, "all", "ALL", "2024", "2026-8", "2026-09", "2025-13", "2025-0", "2021", "2024\n", "", "2024-"]
     return {

@@ -1,4 +1,4 @@
-"""The models are judged on July, which they never see."""
+"""The models are scored on July, which they never see."""
 
 from collections import Counter, defaultdict
 
@@ -33,10 +33,10 @@ def portfolios_of(picks, wanted):
 def test_removal_chances_separate_dropped_picks_from_kept_ones(spark, folders, named):
     chances, july = rows(queries.predict_pick_removal(spark, folders["sf0.1"])), portfolios_of(named, JULY)
     assert_same_rows([row[:2] for row in chances], [pick[:2] for pick in named if pick[2] == JUNE])
-    judged = [(chance, ticker in july[broker]) for broker, ticker, chance in chances if broker in july]
-    dropped, kept = (np.array([chance for chance, stayed in judged if stayed is side]) for side in (False, True))
+    scored = [(chance, ticker in july[broker]) for broker, ticker, chance in chances if broker in july]
+    dropped, kept = (np.array([chance for chance, stayed in scored if stayed is side]) for side in (False, True))
     assert (dropped[:, None] > kept).mean() > 0.72
-    assert np.mean([chance for chance, _ in judged]) == pytest.approx(len(dropped) / len(judged), abs=0.03)
+    assert np.mean([chance for chance, _ in scored]) == pytest.approx(len(dropped) / len(scored), abs=0.03)
 
 
 def test_next_picks_beat_the_most_popular_tickers(spark, folders, named):

@@ -58,6 +58,16 @@ def test_merge_replaces_inserts_and_deletes(spark, filled):
     assert_same_rows(filled.read(PICKS), [("A", "Y", "2024-01"), OLD[1], ("A", "Z", "2024-03"), *OLD_UNDATED])
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, filled, monkeypatch):
+    monkeypatch.setattr("pickrank.sources.store.MAX_APPENDS", 2)
+    new = [("C", str(number), "2024-01") for number in range(4)]
+    for row in new:
+        with filled.update() as update:
+            update.append(PICKS, frame(spark, "picks", [row]))
+    assert len(filled.latest().folders(PICKS.name, {"2024-01"})) <= 2
+    assert_same_rows(filled.read(PICKS), OLD + OLD_UNDATED + new)
+
+
 def test_a_failed_update_shows_none_of_its_writes(spark, filled):
     with pytest.raises(Exception, match="disk full"), filled.update() as update:
         update.append(BROKEN_PICKS, frame(spark, "picks", OLD))
@@ -93,10 +103,10 @@ def test_replaced_folders_are_listed_but_kept(spark, store):
     with store.update() as update:
         update.append(PICKS, frame(spark, "picks", OLD))
     january = store.latest().folders(PICKS.name, {"2024-01"})
-    assert store.unused_folders() == []
+    assert store.unused_paths() == []
     with store.update() as update:
         update.replace_months(PICKS, frame(spark, "picks", OLD[:1]))
-    assert store.unused_folders() == january
+    assert store.unused_paths() == [f"{store.path}/_versions/0000000001.json", *january]
     assert Path(january[0]).is_dir()
 
 

@@ -1,5 +1,7 @@
 """Arrival order, grouping of arrivals and restarts must not change what a stream leaves in the store."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -95,6 +97,16 @@ def test_a_value_beyond_64_bits_is_stored_exactly(store, tmp_path):
     assert rows(store.read(tables.DAILY_VALUES).select("trades", "value_cents")) == [(1, 2**124)]
 
 
+def test_a_file_that_is_moved_in_with_an_old_date_counts(store, tmp_path):
+    inbox = Inbox(store, pages.stream_fetch_health, tmp_path)
+    fetch = ("https://a.example/x", at("2024-01-02"), 200, b"")
+    inbox.deliver([(1, *fetch)]).run()
+    inbox.deliver([(2, *fetch)])
+    os.utime(inbox.folder / "1.parquet", (1e9, 1e9))
+    inbox.run()
+    assert rows(store.read(tables.FETCH_HEALTH).select("fetches")) == [(2,)]
+
+
 def test_a_running_stream_takes_in_later_files(store, tmp_path):
     inbox = Inbox(store, pages.stream_fetch_health, tmp_path)
     query = pages.stream_fetch_health(store, inbox.stream(), every="1 second")
