@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.months import shift_month
 from pickrank.operators.trades import counted_trades, trade_value
-from pickrank.plans.lineage import materialize
 from pickrank.plans.ordering import with_neighbour
 from pickrank.plans.ranking import newest_per_group
 
@@ -63,12 +62,12 @@ def volume_versions(feed: DataFrame) -> DataFrame:
     Of figures for the same instant the last to arrive counts, and one that repeats the figure
     before it starts no version.
     """
-    figures = materialize(
+    figures = (
         usable_figures(feed)
         .groupBy("ticker", F.col("measured_at").alias("valid_from"))
         .agg(F.max_by("avg_daily_volume", "update_id").alias("avg_daily_volume"))
     )
     compared = with_neighbour(figures, ["ticker"], ["valid_from"], "avg_daily_volume", "earlier")
     starts = compared.where(~F.col("avg_daily_volume").eqNullSafe(F.col("earlier"))).drop("earlier")
-    versions = with_neighbour(materialize(starts), ["ticker"], ["valid_from"], "valid_from", "valid_to", ahead=True)
+    versions = with_neighbour(starts, ["ticker"], ["valid_from"], "valid_from", "valid_to", ahead=True)
     return versions.select("ticker", "valid_from", "valid_to", "avg_daily_volume")

@@ -40,17 +40,18 @@ def broker_alias_groups(picks: DataFrame, min_length: int = 8) -> DataFrame:
     character or gap. Those surroundings serve as buckets, so names are never compared in pairs.
     """
     spellings = picks.where(F.isnotnull("broker")).groupBy("broker").agg(F.count("*").alias("uses"))
-    spellings = materialize(spellings.withColumn("name", clean_broker(F.col("broker"))))
+    spellings = spellings.withColumn("name", clean_broker(F.col("broker")))
+    spellings = materialize(spellings.withColumn("name_id", F.md5("name")))
     surroundings = (
-        spellings.select("name")
+        spellings.select("name", "name_id")
         .where(F.length("name") >= min_length)
         .distinct()
         .repartition(shuffle_tasks(picks))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("name"))))
         .withColumn("skipped", F.explode(F.lit([0, 1])))
-        .selectExpr("name", "cut", "unhex(md5(left(name, cut) || substr(name, cut + skipped + 1))) AS around")
+        .selectExpr("name_id", "cut", "md5(left(name, cut) || substr(name, cut + skipped + 1)) AS around")
     )
-    members = _with_leader(spellings, "name", star_links(surroundings, ["cut", "around"], "name"))
+    members = _with_leader(spellings, "name_id", star_links(surroundings, ["cut", "around"], "name_id"))
     groups = members.groupBy("leader").agg(
         F.min(F.struct(-F.col("uses"), "broker")).broker.alias("canonical"), F.count("*").alias("spellings")
     )

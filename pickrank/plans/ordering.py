@@ -1,8 +1,7 @@
 """Numbering rows and finding their neighbours in an order that is too long for one task.
 
 A window sorts each of its partitions in one task. Here the order is cut into slices of about equal
-size, each slice is handled on its own, and a summary with one row per slice carries what is needed
-across the cuts.
+size, each slice is numbered on its own, and a summary with one row per slice gives their offsets.
 """
 
 from collections.abc import Sequence
@@ -10,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickrank.plans.joins import lookup, shuffle_tasks
+from pickrank.plans.joins import shuffle_tasks
 from pickrank.plans.lineage import checkpoint
+from pickrank.plans.ranking import top_per_group
 
 MAX_SLICES = 65_536
 RUN_LENGTH = 50_000
@@ -19,7 +19,7 @@ RUN_LENGTH = 50_000
 _SLICES_PER_TASK = 8
 
 
-def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """The rows in order, numbered from 1 in the column `name`. This sorts at once, with one shuffle.
 
     The slices are the sort's own ranges. A last sort key that differs between equal rows lets the
@@ -32,37 +32,33 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return ranges.join(F.broadcast(shifts), "slice", "left").select(F.expr("_id + _shift").alias(name), *rows.columns)
 
 
-def with_slice(
-    rows: DataFrame, order: Sequence[str], descending: str | None = None, weight: Column | int = 1
+def with_neighbour(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str, ahead: bool = False
 ) -> DataFrame:
-    """Add `slice`, a number below `MAX_SLICES` that never decreases along the order.
+    """Add `name`: the `value` of the group's previous row, or of its next one with `ahead`.
 
-    The `order` columns ascend, after one `descending` column if it is given, and no two rows may be
-    equal in all of them. Slices hold about equal `weight`. The cuts between them are a sample drawn
-    by hash, which every task and retry agrees on, and each row finds its place by binary search.
+    This is `lag` or `lead` over a group of any size: a join of each row number with the one beside it.
     """
-    depth = (min(shuffle_tasks(rows) * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
-    keyed = rows.withColumns({"_down": F.col(descending) if descending else F.lit(0), "_up": F.struct(*order)})
-    draw = F.shiftrightunsigned(F.xxhash64("_down", "_up"), 1) / weight
-    sample = keyed.orderBy(draw, "_down", "_up").limit(2**depth - 1)
-    cuts = sample.agg(F.array_sort(F.collect_list(F.struct("_down", "_up")), _compare))
-    sliced = keyed.withColumns({"_cuts": cuts.scalar(), "slice": F.lit(0)})
-    for step in (2**level for level in reversed(range(depth))):
-        cut = f"try_element_at(_cuts, slice + {step})"
-        passed = f"IF({cut}._down <=> _down, {cut}._up <= _up, _down IS NULL OR {cut}._down > _down)"
-        sliced = sliced.withColumn("slice", F.expr(f"slice + IF({passed}, {step}, 0)"))
-    return sliced.select(*rows.columns, "slice")
-
-
-def _compare(one: Column, other: Column) -> Column:
-    # Swapping the first fields of the two sides reverses their part in the comparison.
-    left, right = F.struct(other["_down"], one["_up"]), F.struct(one["_down"], other["_up"])
-    return F.when(left < right, -1).when(left > right, 1).otherwise(0)
+    lined_up = numbered(rows, [*group, *order], "_number")
+    neighbours = lined_up.select(
+        (F.col("_number") + (-1 if ahead else 1)).alias("_number"), *group, F.col(value).alias(name)
+    )
+    return lined_up.join(neighbours, ["_number", *group], "left").select(*rows.columns, name)
+
+
+def in_runs(rows: DataFrame, count: Column) -> DataFrame:
+    """Cut a positive `count` into rows with a `run_start` and a `run_length` that is safe to explode."""
+    runs = rows.withColumn("run_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(RUN_LENGTH))))
+    return runs.withColumn("run_length", F.least(count - F.col("run_start"), F.lit(RUN_LENGTH)))
 
 
 def with_rows_before(rows: DataFrame, descending: str, order: Sequence[str], copies: Column) -> DataFrame:
-    """Add `rows_before`: the sum of `copies` over all earlier rows. Being lazy, this can back a view."""
-    sliced = with_slice(rows, order, descending, copies)
+    """Add `rows_before`: the sum of `copies` over all earlier rows.
+
+    It does more work than `numbered`, but only when asked, so it can back a view. Rows go by the
+    `descending` column, nulls last, then up by `order`; no two may be equal in all of these.
+    """
+    sliced = _with_slice(rows.withColumns({"_down": F.col(descending), "_up": F.struct(*order)}), copies)
     sizes = sliced.groupBy("slice").agg(F.sum(copies).alias("size"))
     so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
     offset = F.sum("size").over(so_far.orderBy("slice")) - F.col("size")
@@ -74,30 +70,31 @@ def with_rows_before(rows: DataFrame, descending: str, order: Sequence[str], cop
     )
 
 
-def with_neighbour(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str, ahead: bool = False
-) -> DataFrame:
-    """Add `name`: the `value` of the group's previous row, or of its next one with `ahead`.
+def _with_slice(keyed: DataFrame, weight: Column) -> DataFrame:
+    """Add `slice`, a number below `MAX_SLICES` that never decreases along the order.
 
-    This is `lag` or `lead` over a group of any size. `rows` is read three times.
+    Slices hold about equal `weight`. The cuts between them are a sample drawn by hash, which every
+    task and retry agrees on, and each row finds its place among them by binary search.
     """
-    direction = F.desc if ahead else F.asc
-    sliced = with_slice(rows, [*group, *order])
-    edge = (F.min if ahead else F.max)(F.struct(*group, *order, F.col(value).alias("_value")))
-    edges = sliced.groupBy("slice").agg(edge.alias("edge"))
-    carried = edges.withColumn("edge", F.lag("edge").over(Window.orderBy(direction("slice")))).select(
-        "slice", *[f"edge.{column}" for column in group], F.col("edge._value").alias("_carried")
-    )
-    inside = Window.partitionBy("slice", *group).orderBy(*map(direction, order))
-    near = sliced.withColumns({name: F.lag(value).over(inside), "_at_edge": F.row_number().over(inside) == 1})
-    return (
-        lookup(near, F.broadcast(carried), ["slice", *group])
-        .withColumn(name, F.when(F.col("_at_edge"), F.col("_carried")).otherwise(F.col(name)))
-        .drop("slice", "_carried", "_at_edge")
-    )
+    depth = (min(shuffle_tasks(keyed) * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
+    draw = F.shiftrightunsigned(F.xxhash64("_down", "_up"), 1)
+    urns = keyed.withColumn("_urn", draw % (2**depth - 1))
+    sample = top_per_group(urns, ["_urn"], [draw / weight, F.col("_down"), F.col("_up")], 1)
+    position = F.struct("_down", "_up")
+    ascending = F.array_sort(F.collect_list(position), lambda a, b: F.when(_precedes(a, b), -1).otherwise(1))
 
+    def search(cuts: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            cut = F.try_element_at(cuts, passed + step)
+            return F.when(cut.isNotNull() & _precedes(cut, position), passed + step).otherwise(passed)
 
-def in_runs(rows: DataFrame, count: Column) -> DataFrame:
-    """Cut a positive `count` into rows with a `run_start` and a `run_length` that is safe to explode."""
-    runs = rows.withColumn("run_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(RUN_LENGTH))))
-    return runs.withColumn("run_length", F.least(count - F.col("run_start"), F.lit(RUN_LENGTH)))
+        return F.aggregate(F.lit([2**level for level in reversed(range(depth))]), F.lit(0), advance)
+
+    # Naming the cuts only once lets Spark search the subquery's result in place instead of copying it per row.
+    found = F.coalesce(F.transform(F.array("_cuts"), search)[0], F.lit(0))
+    return keyed.withColumn("_cuts", sample.agg(ascending).scalar()).select(*keyed.columns, found.alias("slice"))
+
+
+def _precedes(one: Column, other: Column) -> Column:
+    # Swapping the first fields of the two sides reverses their part in the comparison.
+    return F.struct(other["_down"], one["_up"]) < F.struct(one["_down"], other["_up"])

@@ -52,11 +52,13 @@ def test_tiled_join_shares_the_output_of_one_key(spark):
 
 
 def test_slices_are_even_although_one_key_is_hot(skewed):
-    sizes = ordering.with_slice(skewed, ["key", "id"]).groupBy("slice").count()
+    sizes = ordering._with_slice(skewed.toDF("_down", "_up"), F.lit(1)).groupBy("slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 5
 
 
-def test_rows_before(skewed):
+@pytest.mark.parametrize("tasks", ["4", "10000"])
+def test_rows_before(settings, skewed, tasks):
+    settings({"spark.sql.shuffle.partitions": tasks})
     in_order = sorted(rows(skewed), key=lambda row: (-row[0], row[1]))
     totals = accumulate((number % 3 + 1 for _, number in in_order), initial=0)
     numbered = ordering.with_rows_before(skewed, "key", ["id"], F.col("id") % 3 + 1)
