@@ -14,6 +14,7 @@ from pickrank.operators.consensus import consensus_lookup, consensus_top_n
 from pickrank.operators.requests import WHOLE_HISTORY
 from pickrank.queries import all_queries
 from pickrank.session import build_session
+from pickrank.sources import tables
 from pickrank.sources.inputs import read_files, read_saved_site, spread_for_parsing, stream_files
 from pickrank.sources.tables import LIQUIDITY, PICKS
 from pickrank.sources.warehouse import Warehouse
@@ -43,6 +44,8 @@ _STREAMS = {
     "volume-history": (market.stream_liquidity_history, "liquidity_feed"),
 }
 
+_TABLES = {table.name: table for table in vars(tables).values() if isinstance(table, tables.Table)}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if its arguments were rejected or it found nothing to load."""
@@ -90,7 +93,7 @@ def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a table of the store from existing Parquet files."""
     with Warehouse(spark, args.store).update() as update:
-        update.adopt(PICKS if args.table == PICKS.name else LIQUIDITY, args.files)
+        update.adopt(_TABLES[args.table], args.files)
 
 
 def _save(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -115,6 +118,18 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.compact_picks(Warehouse(spark, args.store))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute the stored tables of top tens and of changes afresh."""
+    store = Warehouse(spark, args.store)
+    upkeep.publish_top_tens(store)
+    upkeep.publish_changes(store)
+
+
+def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show or export any stored table."""
+    return Warehouse(spark, args.store).read(_TABLES[args.table])
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the paths that the store no longer needs."""
     for path in Warehouse(spark, args.store).unused_paths():
@@ -173,6 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_save, "store", "batches").add_argument("how", choices=[*_PICK_SAVES, *_BATCH_SAVES])
     with_month(command(_volumes, "store", "files")).add_argument("how", choices=["merge", "upsert", "measure"])
     command(_compact, "store")
+    command(_publish, "store")
+    command(_read, "store").add_argument("table", choices=list(_TABLES))
     command(_unused, "store")
     stream = with_month(command(_stream, "store", "folder"))
     stream.add_argument("name", choices=list(_STREAMS))

@@ -1,4 +1,8 @@
-"""Cleaning the stored picks, and keeping the tables derived from them in step."""
+"""Cleaning the stored picks, and keeping the tables derived from them in step.
+
+The top tens and the changes follow the picks that are appended here. After any other save, publish
+them afresh.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,17 +63,17 @@ def restate_changes(store: Store, late_picks: DataFrame) -> DataFrame:
         publish_changes(store)
     with store.update() as update:
         update.append(PICKS, late_picks)
-        return correct_labels(update, PICKS, late_picks)
+        return correct_labels(update, CHANGES, PICKS, late_picks)
 
 
-def correct_labels(update: Update, picks: Table, revised: DataFrame) -> DataFrame:
-    """Bring the table of changes in line after the portfolios in `revised` have changed in `picks`.
+def correct_labels(update: Update, labels: Table, picks: Table, revised: DataFrame) -> DataFrame:
+    """Bring the table of `labels` in line after the portfolios in `revised` have changed in `picks`.
 
     Finding the neighbouring months reads two columns of the whole table; tickers and labels are
     read only for those months, and only partitions with a correction are rewritten.
     """
     needed = materialize(portfolios_to_relabel(update.read(picks), revised))
     months = partitions_of(needed)
-    corrections = materialize(label_corrections(update.read(CHANGES, months), update.read(picks, months), needed))
-    update.merge(CHANGES, corrections.withColumnRenamed("new_status", "status"), PICK, keep=F.isnotnull("status"))
+    corrections = materialize(label_corrections(update.read(labels, months), update.read(picks, months), needed))
+    update.merge(labels, corrections.withColumnRenamed("new_status", "status"), PICK, keep=F.isnotnull("status"))
     return corrections

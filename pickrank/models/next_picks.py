@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pickrank.functions.months import month_number
 from pickrank.models.fitting import fit_chance
-from pickrank.operators.picks import attributed, ballots
+from pickrank.operators.changes import months_held
+from pickrank.operators.picks import attributed
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 from pickrank.plans.ordering import in_runs, numbered
@@ -23,15 +24,13 @@ def recommend_next_picks(picks: DataFrame, month: str, n: int = 10) -> DataFrame
     own earlier tickers and the most popular ones, never all tickers. How much each kind of evidence
     counts is fitted on what all brokers added in `month`, as seen from the stored month before it.
     """
-    is_earlier = F.col("ref_month") < month
-    age = month_number(F.lit(month)) - month_number(F.col("ref_month"))
+    earlier = F.array_remove("held", month)
     past = materialize(
-        ballots(attributed(picks).where(F.col("ref_month") <= month))
-        .groupBy(_CHOICE)
-        .agg(
-            F.count_if(is_earlier).alias("times_before"),
-            F.min(F.when(is_earlier, age)).alias("age"),
-            F.max(~is_earlier).alias("holds"),
+        months_held(attributed(picks).where(F.col("ref_month") <= month)).select(
+            *_CHOICE,
+            F.size(earlier).alias("times_before"),
+            (month_number(F.lit(month)) - month_number(F.array_max(earlier))).alias("age"),
+            F.array_contains("held", month).alias("holds"),
         )
     )
     now = past.selectExpr(*_CHOICE, "times_before + int(holds) AS times_held", "IF(holds, 0, age) AS idle")
@@ -51,7 +50,11 @@ def _fit_on_last_step(past: DataFrame, n: int) -> Column:
 
 
 def _candidates(tastes: DataFrame, n: int) -> DataFrame:
-    """The `FEATURES` of the tickers that each broker might add to those that are not `idle`."""
+    """The `FEATURES` of the tickers that each broker might add.
+
+    `tastes` says how many `times_held` a broker had each ticker, and for how many months it has been
+    `idle`, which is 0 for those that it holds.
+    """
     holding = F.count_if(F.col("idle") == 0)
     tickers = materialize(tastes.groupBy("ticker").agg(holding.alias("votes"), F.count("*").alias("reach")))
     brokers = tastes.groupBy("broker").agg(holding.alias("size"), F.max("times_held").alias("most_held"))

@@ -7,7 +7,8 @@ from pyspark.ml.feature import CountVectorizerModel, Interaction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickrank.operators.picks import attributed, ballots, publications
+from pickrank.operators.changes import months_held
+from pickrank.operators.picks import attributed, publications
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 
@@ -15,7 +16,7 @@ from pickrank.plans.lineage import materialize
 def broker_profiles(picks: DataFrame, min_months: int) -> DataFrame:
     """For brokers with `min_months` portfolios, each ticker's months held, scaled to length 1 as `weight`."""
     picks = attributed(picks)
-    held = ballots(picks).groupBy("broker", "ticker").agg(F.count("*").alias("held"))
+    held = months_held(picks).withColumn("held", F.size("held"))
     lengths = held.groupBy("broker").agg(F.sqrt(F.sum(F.col("held") ** 2)).alias("length"))
     months = publications(picks).groupBy("broker").agg(F.count("*").alias("months"))
     brokers = lengths.join(months.where(F.col("months") >= min_months), "broker")
@@ -30,8 +31,8 @@ def broker_style_clusters(
     """Each broker's `style`, and the squared `distance` from its profile to the style's mean profile.
 
     k-means holds its centres in memory, so it sees only the `dimensions` tickers that carry the
-    most weight, and the best of `restarts` fits is kept.
-    The means and distances are then computed exactly over all tickers, with joins.
+    most weight, and the best of `restarts` fits is kept. The means and distances are then computed
+    exactly over all tickers, with joins.
     """
     profiles = materialize(broker_profiles(picks, min_months))
     members = materialize(_cluster(profiles, styles, dimensions, restarts))
@@ -54,7 +55,8 @@ def _cluster(profiles: DataFrame, styles: int, dimensions: int, restarts: int) -
     axes = [row.ticker for row in mass.orderBy(F.desc("mass"), "ticker").limit(dimensions).collect()]
     if not axes:
         return profiles.select("broker", F.lit(0).alias("style"))
-    words = F.when(F.col("ticker").isin(axes), F.array_repeat("ticker", F.col("held").cast("int")))
+    # Counting words and scaling the counts is MLlib's way to build sparse vectors without Python.
+    words = F.when(F.col("ticker").isin(axes), F.array_repeat("ticker", "held"))
     bags = profiles.groupBy("broker").agg(
         F.flatten(F.collect_list(words)).alias("words"), F.max(F.col("weight") / F.col("held")).alias("scale")
     )

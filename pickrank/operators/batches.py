@@ -62,7 +62,7 @@ def check_entries(batches: DataFrame) -> DataFrame:
     Positions are 0 where a verdict covers a whole batch or portfolio, and `original` then holds it
     as JSON. Nothing is trimmed or repaired.
     """
-    verdict, portfolio = F.col("verdict"), F.col("portfolio")
+    portfolio = F.col("portfolio")
     on_batch = F.when(~is_valid_month(F.col("ref_month")), "bad_month").when(
         _is_empty(F.col("portfolios")), "no_portfolios"
     )
@@ -72,25 +72,21 @@ def check_entries(batches: DataFrame) -> DataFrame:
         F.row_number().over(same_ticker) > 1, "repeated"
     )
 
-    checked = distinct_batches(batches).withColumn("verdict", on_batch)
-    checked = checked.select(
-        "batch_id",
-        "ref_month",
-        "verdict",
-        F.when(verdict.isNotNull(), F.to_json("portfolios")).alias("original"),
-        F.posexplode_outer(F.when(verdict.isNull(), F.col("portfolios"))).alias("portfolio_pos", "portfolio"),
-    ).withColumn("verdict", F.coalesce(verdict, on_portfolio))
-    checked = checked.select(
-        "batch_id",
-        "ref_month",
-        "verdict",
-        "portfolio_pos",
-        "portfolio.broker",
-        F.coalesce("original", F.when(verdict.isNotNull(), F.to_json(portfolio))).alias("original"),
-        F.posexplode_outer(F.when(verdict.isNull(), portfolio.tickers)).alias("ticker_pos", "ticker"),
-    ).withColumn("verdict", F.coalesce(verdict, on_ticker, F.lit(ACCEPTED)))
-    return checked.withColumns(
-        {name: F.coalesce(F.col(name) + 1, F.lit(0)) for name in ("portfolio_pos", "ticker_pos")}
+    checked = distinct_batches(batches).withColumns({"verdict": on_batch, "original": F.lit(None)})
+    checked = _unpack(checked, "portfolios", F.col("portfolios"), "portfolio")
+    checked = checked.withColumns({"verdict": F.coalesce("verdict", on_portfolio), "broker": portfolio.broker})
+    checked = _unpack(checked, "portfolio", portfolio.tickers, "ticker")
+    return checked.withColumn("verdict", F.coalesce("verdict", on_ticker, F.lit(ACCEPTED)))
+
+
+def _unpack(checked: DataFrame, whole: str, items: Column, name: str) -> DataFrame:
+    """Replace the column `whole` by one numbered row per item, or by its JSON if it has a verdict already."""
+    is_open, position = F.isnull("verdict"), f"{name}_pos"
+    return (
+        checked.withColumn("original", F.coalesce("original", F.when(~is_open, F.to_json(whole))))
+        .select("*", F.posexplode_outer(F.when(is_open, items)).alias(position, name))
+        .withColumn(position, F.coalesce(F.col(position) + 1, F.lit(0)))
+        .drop(whole)
     )
 
 

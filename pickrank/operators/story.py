@@ -32,8 +32,11 @@ MIN_STORY_SCORE = 40
 MIN_SECTION_SCORE = 200
 MIN_SECTION_SHARE = 0.2
 
+# A line without a sentence is a menu if more than this share of it is links.
 MAX_LINK_SHARE = 0.5
 
+_SENTENCE_END = r"""[.!?…]["'”’»)]*( |\z)|[。！？]"""
+
 
 def find_main_text(pages: DataFrame, key: Sequence[str]) -> DataFrame:
     """`key`, `url` and the story's `text` for each page with `url` and `html`; null without a story."""
@@ -41,7 +44,8 @@ def find_main_text(pages: DataFrame, key: Sequence[str]) -> DataFrame:
     lines = parsed.select(*key, "url", F.posexplode("lines")).select(*key, "url", "pos", "col.*")
     lines = _with_template_flag(lines.where(F.col("tag") != "title"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "text")))
-    stories = _story_lines(lines, key).groupBy(*key).agg(F.array_join(in_order.text, "\n").alias("text"))
+    story_lines = _story_lines(_scored(lines, key), key)
+    stories = story_lines.groupBy(*key).agg(F.array_join(in_order.text, "\n").alias("text"))
     return parsed.select(*key, "url").join(stories, list(key), "left")
 
 
@@ -64,37 +68,52 @@ def _with_template_flag(lines: DataFrame) -> DataFrame:
     return flagged.withColumn("is_template", F.isnotnull("showing"))
 
 
-def _story_lines(lines: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The lines of each page's story. All windows stay within one page and share one shuffle."""
-    page, box, alike = (Window.partitionBy(*key, *more) for more in ([], ["box"], ["box", "depth"]))
-    text, is_template = F.col("text"), F.col("is_template")
-    is_prose = text.rlike(r"""[.!?…]["'”’»)]*( |\z)|[。！？]""")
-    is_menu = ~is_prose & (F.col("link_chars") > MAX_LINK_SHARE * F.length(text))
-    chars = (F.length(text) - F.col("link_chars")) * F.when(is_prose, 1.0).otherwise(FRAGMENT_WEIGHT)
-    is_headline = (F.col("tag") == "h1") & ~is_template
-    bonus = F.max(F.when(is_headline, HEADLINE_BONUS).otherwise(0)).over(box)
-    lines = lines.where(~is_menu).withColumn("chars", chars).repartition(*key)
-    lines = lines.withColumns(
+def _scored(lines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The lines that are no menus, with the `score` of all that share their box and depth.
+
+    All windows from here on stay within one page, so they share one shuffle.
+    """
+    box, alike = Window.partitionBy(*key, "box"), Window.partitionBy(*key, "box", "depth")
+    length, is_prose, is_template = F.length("text"), F.col("is_prose"), F.col("is_template")
+    chars = (length - F.col("link_chars")) * F.when(is_prose, 1.0).otherwise(FRAGMENT_WEIGHT)
+    own, shared, bonus = F.col("own_chars"), F.col("template_chars"), F.col("bonus")
+    return (
+        lines.withColumn("is_prose", F.col("text").rlike(_SENTENCE_END))
+        .withColumn("is_headline", (F.col("tag") == "h1") & ~is_template)
+        .where(is_prose | (F.col("link_chars") <= MAX_LINK_SHARE * length))
+        .repartition(*key)
+        .withColumns(
+            {
+                "own_chars": F.sum(F.when(is_template, 0).otherwise(chars)).over(alike),
+                "template_chars": F.sum(F.when(is_template, chars).otherwise(0)).over(alike),
+                "bonus": F.when(F.bool_or("is_headline").over(box), HEADLINE_BONUS).otherwise(0),
+            }
+        )
+        .withColumns(
+            {
+                "score": own + TEMPLATE_WEIGHT * shared + bonus,
+                "is_enough": own + shared + bonus >= MIN_STORY_SCORE,
+                "is_reprint": shared > own,
+            }
+        )
+    )
+
+
+def _story_lines(scored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The best-scoring lines of each page, and those around them that belong to the same story."""
+    page, box = Window.partitionBy(*key), Window.partitionBy(*key, "box")
+    lines = scored.withColumns(
         {
-            "prose": F.sum("chars").over(alike) + bonus,
-            "score": F.sum(F.when(is_template, TEMPLATE_WEIGHT).otherwise(1) * F.col("chars")).over(alike) + bonus,
-            "is_original": ~is_template,
+            "best": F.max(F.struct("score", "box", "depth", "parent_box", "is_enough", "is_reprint")).over(page),
+            "opens_box": F.col("pos") == F.min("pos").over(box),
+            "box_has_prose": F.bool_or("is_prose").over(box),
         }
     )
-    lines = lines.withColumn(
-        "best", F.max(F.struct("score", "is_original", "prose", "box", "parent_box", "depth")).over(page)
-    )
-    is_section = F.expr("parent_box IN (best.box, best.parent_box) AND box != best.parent_box") & (
-        F.col("score") >= F.greatest(F.lit(MIN_SECTION_SCORE), MIN_SECTION_SHARE * F.col("best.score"))
-    )
-    # Where paragraphs are boxes, one with a line break inside counts as a box of its own.
-    is_section |= F.expr("parent_box = best.box AND best.depth > 0") & F.bool_or(is_prose).over(box)
-    # Within the best box, lines in more wrapping than the prose are insets, except an unmarked headline.
-    opens_box = (F.col("pos") == F.min("pos").over(box)) & ~is_prose & (bonus == 0)
-    is_body = (F.col("depth") <= F.col("best.depth")) | opens_box
-    lines = lines.withColumn("belongs", F.when(F.col("box") == F.col("best.box"), is_body).otherwise(is_section))
-    return lines.where(
-        (F.col("best.prose") >= MIN_STORY_SCORE)
-        & (F.col("belongs") | is_headline)
-        & ~(is_template & F.col("best.is_original"))
-    )
+    # Lines in more wrapping than the prose are insets, except for an unmarked headline at the top.
+    is_body = F.expr("depth <= best.depth OR opens_box AND NOT is_prose AND bonus = 0")
+    is_neighbour = F.expr("parent_box IN (best.box, best.parent_box) AND box != best.parent_box")
+    is_weighty = F.col("score") >= F.greatest(F.lit(MIN_SECTION_SCORE), MIN_SECTION_SHARE * F.col("best.score"))
+    # Where paragraphs are wrapped in boxes, one with a line break inside makes a box of its own.
+    is_broken_paragraph = F.expr("parent_box = best.box AND best.depth > 0 AND box_has_prose")
+    belongs = F.when(F.expr("box = best.box"), is_body).otherwise(is_neighbour & is_weighty | is_broken_paragraph)
+    return lines.where(belongs | F.col("is_headline")).where("best.is_enough AND (best.is_reprint OR NOT is_template)")

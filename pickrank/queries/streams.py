@@ -41,7 +41,7 @@ def stream_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's top ten, kept live while batches arrive into an empty store."""
     store = trial_store(spark, data_dir, tables.LIQUIDITY)
     portfolios.stream_consensus(store, stream_input(spark, data_dir, "portfolio_batches")).awaitTermination()
-    return store.read(tables.TOP_TENS)
+    return store.read(tables.LIVE_TOP_TENS)
 
 
 STREAM_CONSENSUS_SQL = f"WITH {BATCH_PICKS}, {ballots('batch_picks')}, {RANKINGS} SELECT * FROM top_ten"
@@ -52,7 +52,7 @@ def stream_portfolio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     store = trial_store(spark, data_dir)
     batches = stream_input(spark, data_dir, "portfolio_batches")
     portfolios.stream_portfolio_changes(store, batches).awaitTermination()
-    return store.read(tables.CHANGES)
+    return store.read(tables.LIVE_CHANGES)
 
 
 STREAM_PORTFOLIO_CHANGES_SQL = f"""

@@ -25,6 +25,10 @@ LIQUIDITY = Table("liquidity", schemas.LIQUIDITY, by_month=False)
 TOP_TENS = Table("top_tens", _RANKING)
 REPORTS = Table("reports", f"{_RANKING}, loaded_portfolios BIGINT, unanimity STRING, volume_text STRING")
 CHANGES = Table("changes", "ref_month STRING, broker STRING, ticker STRING, status STRING")
+
+# Results that streams keep, from their own input alone.
+LIVE_TOP_TENS = Table("live_top_tens", TOP_TENS.schema)
+LIVE_CHANGES = Table("live_changes", CHANGES.schema)
 DAILY_VALUES = Table(
     "daily_values",
     "ticker STRING, trade_date DATE, trades BIGINT, value_cents DECIMAL(38, 0), "

@@ -8,7 +8,7 @@ from pickrank.operators.batches import SAVE_ORDER, flatten_portfolios, newest_ve
 from pickrank.operators.consensus import rank_votes, ticker_votes
 from pickrank.operators.picks import PICK
 from pickrank.sources.store import Store, Update, partitions_of
-from pickrank.sources.tables import LATEST_PICKS, LIQUIDITY, TOP_TENS, VOTES
+from pickrank.sources.tables import LATEST_PICKS, LIQUIDITY, LIVE_CHANGES, LIVE_TOP_TENS, VOTES
 from pickrank.streaming.sink import start_updates
 
 
@@ -23,7 +23,8 @@ def stream_consensus(store: Store, batches: DataFrame, every: str | None = None)
 
 def _rank_again(update: Update, changed_votes: DataFrame) -> None:
     months = update.merge(VOTES, changed_votes, ["ref_month", "ticker"])
-    update.replace_partitions(TOP_TENS, rank_votes(update.read(VOTES, months), update.read(LIQUIDITY)), months)
+    ranked = rank_votes(update.read(VOTES, months), update.read(LIQUIDITY))
+    update.replace_partitions(LIVE_TOP_TENS, ranked, months)
 
 
 def stream_portfolio_changes(store: Store, batches: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,4 +41,4 @@ def _label_again(update: Update, picks: DataFrame) -> None:
     months = partitions_of(picks)
     newest = newest_versions(update.read(LATEST_PICKS, months).unionByName(picks))
     update.replace_partitions(LATEST_PICKS, newest, months)
-    correct_labels(update, LATEST_PICKS, picks)
+    correct_labels(update, LIVE_CHANGES, LATEST_PICKS, picks)

@@ -91,6 +91,12 @@ def test_what_a_site_repeats_is_no_story_unless_there_is_nothing_else(spark):
     assert stories(spark, pages) == dict(enumerate(STORY + STORY[:1] * 3))
 
 
+def test_a_story_that_a_site_reprints_with_an_update_stays_whole(spark):
+    versions = [[*STORY, f"Atualizado às {hour} horas."] for hour in range(3)]
+    pages = [(n, f"https://a.example/{n}", "<div><p>" + "</p><p>".join(lines)) for n, lines in enumerate(versions)]
+    assert stories(spark, pages) == {n: "\n".join(lines) for n, lines in enumerate(versions)}
+
+
 PROSE = {
     'Alfa & Beta Capital indica AAAA3, "BBBBB11" e (B3SA3). Hoje CCCC3 subiu.': {
         "Alfa & Beta Capital": "AAAA3 BBBBB11 B3SA3"

@@ -100,7 +100,8 @@ def test_styles_are_tight_and_their_distances_exact(spark, folders, tables):
     assert own.sum() <= 0.88 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_equal_profiles_share_a_style_even_with_fewer_brokers_than_styles(spark):
-    portfolios = [(f"2024-0{month + 1}", name, "X Y") for name, count in [("A", 6), ("B", 9)] for month in range(count)]
+@pytest.mark.parametrize("held", ["X", "X Y"])
+def test_equal_profiles_share_a_style_even_with_fewer_brokers_than_styles(spark, held):
+    portfolios = [(f"2024-0{month + 1}", name, held) for name, count in [("A", 6), ("B", 9)] for month in range(count)]
     (_, _, one, distance), (_, _, other, _) = rows(broker_style_clusters(picks_of(spark, portfolios)))
     assert one == other and distance == pytest.approx(0, abs=1e-9)

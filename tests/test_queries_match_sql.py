@@ -7,7 +7,7 @@ import pytest
 
 from pickrank.queries import all_queries
 from pickrank.schemas import INPUTS
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -39,6 +39,12 @@ def test_time_zone_of_the_session_does_not_matter(spark, settings, folders, name
     assert_matches_sql(QUERIES[name](spark, folders["odd"]), folders["odd"], name)
 
 
+def test_both_lookups_are_delivered_in_rank_order(spark, folders):
+    ranked = sorted(rows(QUERIES["consensus_top_n"](spark, folders["sf0.001"])), key=lambda row: row[1])
+    expected = [(asked, *row[2:]) for asked in ("2026-08", "") for row in ranked if asked in (row[0], "")]
+    assert rows(QUERIES["consensus_lookup"](spark, folders["sf0.001"])) == expected
+
+
 LOADS = {"refresh_current_month", "backfill_history", "first_history_load"}
 
 

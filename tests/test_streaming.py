@@ -21,8 +21,8 @@ def refresh(store, fetches):
 STREAMS = {
     refresh: ("portfolio_pages", [tables.PICKS]),
     pages.stream_fetch_health: ("portfolio_pages", [tables.FETCH_HEALTH]),
-    portfolios.stream_consensus: ("portfolio_batches", [tables.TOP_TENS, tables.VOTES]),
-    portfolios.stream_portfolio_changes: ("portfolio_batches", [tables.CHANGES, tables.LATEST_PICKS]),
+    portfolios.stream_consensus: ("portfolio_batches", [tables.LIVE_TOP_TENS, tables.VOTES]),
+    portfolios.stream_portfolio_changes: ("portfolio_batches", [tables.LIVE_CHANGES, tables.LATEST_PICKS]),
     market.stream_liquidity_history: ("liquidity_feed", [tables.VOLUME_VERSIONS, tables.FIGURES]),
     market.stream_daily_traded_value: ("stock_trades", [tables.DAILY_VALUES, tables.SEEN_TRADES]),
 }
