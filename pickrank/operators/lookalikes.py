@@ -10,6 +10,7 @@ from pickrank.operators.picks import PORTFOLIO, attributed, ballots
 from pickrank.plans.components import connected_components, star_links
 from pickrank.plans.joins import lookup, shuffle_tasks, tiled_join
 from pickrank.plans.lineage import materialize
+from pickrank.plans.ranking import top_per_group
 from pickrank.plans.subsets import take_next
 
 _FINGERPRINT = ["size", "hash_1", "hash_2"]
@@ -59,37 +60,50 @@ def broker_alias_groups(picks: DataFrame, min_length: int = 8) -> DataFrame:
 
 
 def broker_copy_groups(picks: DataFrame, min_months: int = 3, min_tickers: int = 5) -> DataFrame:
-    """Group the brokers that had the very same portfolio in `min_months` months, directly or in a chain.
-
-    Brokers are never compared in pairs. Each is first tested against the least holder of its
-    portfolios, which settles every portfolio whose holders all pass. Among the few that remain,
-    brokers meet in one bucket per combination of `min_months` portfolios.
-    """
-    picks = attributed(picks)
-    portfolios = ballots(picks).groupBy(PORTFOLIO).agg(*_fingerprint("ticker"))
+    """Group the brokers that had the very same portfolio in `min_months` months, directly or in a chain."""
+    portfolios = ballots(attributed(picks)).groupBy(PORTFOLIO).agg(*_fingerprint("ticker"))
     portfolios = materialize(
-        portfolios.where(F.col("size") >= min_tickers).select(
-            "broker", F.concat_ws(" ", "ref_month", *_FINGERPRINT).alias("portfolio")
-        )
+        portfolios.select("broker", "size", F.concat_ws(" ", "ref_month", *_FINGERPRINT).alias("portfolio"))
     )
-    holders = portfolios.groupBy("portfolio").agg(F.min("broker").alias("least"), F.count("*").alias("holders"))
-    shared = materialize(lookup(portfolios, holders.where("holders > 1"), ["portfolio"], "inner"))
-
-    tested = shared.where("broker != least")
-    direct = tested.groupBy("broker", "least").count().where(F.col("count") >= min_months).drop("count")
-    unsettled = tested.join(direct, ["broker", "least"], "left_anti").select("portfolio").distinct()
-    combinations = lookup(shared, unsettled, ["portfolio"], "left_semi").groupBy("broker")
-    combinations = materialize(combinations.agg(F.sort_array(F.collect_list("portfolio")).alias("rest")))
-    bucket = [f"portfolio_{number}" for number in range(min_months)]
-    for name in bucket:
-        combinations = take_next(combinations, "rest", name)
-
-    links = direct.union(star_links(combinations, bucket, "broker"))
-    members = _with_leader(picks.select("broker").distinct(), "broker", links)
+    links = _copy_links(portfolios.where(F.col("size") >= min_tickers).drop("size"), min_months)
+    members = _with_leader(portfolios.select("broker").distinct(), "broker", links)
     sizes = members.groupBy("leader").agg(F.count("*").alias("group_size"))
     return lookup(members, sizes, ["leader"]).select("broker", F.col("leader").alias("group_name"), "group_size")
 
 
+def _copy_links(portfolios: DataFrame, min_months: int) -> DataFrame:
+    """Enough links to connect all brokers that share `min_months` portfolios, without listing pairs.
+
+    Each portfolio's holders are tested against one anchor, the holder that shares the most. Those
+    that pass are connected through it. Any link that is still missing involves a stray, a holder
+    that failed, so the rest meet in buckets of only those combinations that a stray has.
+    """
+    copied = portfolios.groupBy("portfolio").count().where("count > 1")
+    shared = materialize(
+        lookup(portfolios, copied, ["portfolio"], "left_semi")
+        .withColumn("shares", F.count("*").over(Window.partitionBy("broker")))
+        .where(F.col("shares") >= min_months)
+    )
+    anchors = top_per_group(shared, ["portfolio"], [F.desc("shares"), F.asc("broker")], 1)
+    tested = materialize(
+        lookup(shared, anchors.selectExpr("portfolio", "broker AS anchor"), ["portfolio"])
+        .withColumn("meetings", F.count("*").over(Window.partitionBy("broker", "anchor")))
+        .withColumn("is_stray", (F.col("meetings") < min_months) & (F.col("broker") != F.col("anchor")))
+    )
+    lists = tested.groupBy("broker").agg(
+        F.sort_array(F.collect_list("portfolio")).alias("rest"),
+        F.collect_list(F.when(F.col("is_stray"), F.col("portfolio"))).alias("failed"),
+    )
+    bucket = ["portfolio_1"]
+    combinations = take_next(lists, "rest", bucket[0])
+    for size in range(2, min_months + 1):
+        bucket.append(f"portfolio_{size}")
+        combinations = take_next(combinations, "rest", bucket[-1])
+        wanted = combinations.where(F.array_contains("failed", F.col(bucket[0]))).select(bucket).distinct()
+        combinations = lookup(combinations, materialize(wanted), bucket, "left_semi")
+    return tested.where("NOT is_stray").select("broker", "anchor").union(star_links(combinations, bucket, "broker"))
+
+
 def similar_brokers(picks: DataFrame, min_similarity: Fraction = Fraction(1, 2), min_picks: int = 20) -> DataFrame:
     """The pairs of brokers whose sets of `(ref_month, ticker)` reach a Jaccard `similarity`.
 

@@ -18,7 +18,8 @@ def star_links(members: DataFrame, bucket: Sequence[str], node: str) -> DataFram
     """Link each node of a bucket to the least one, which connects them all without listing pairs."""
     ends = members.groupBy(*bucket).agg(F.min(node).alias("least"), F.max(node).alias("greatest"))
     shared = ends.where(F.col("least") < F.col("greatest")).drop("greatest")
-    return lookup(members, shared, bucket, "inner").select(node, "least")
+    # Buckets usually come from exploding few rows, which Spark would take for small enough to broadcast.
+    return lookup(members, shared.hint("merge"), bucket, "inner").select(node, "least")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

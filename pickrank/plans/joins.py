@@ -38,4 +38,4 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], group_size
     left = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     on = [*key, group_size, "_tile"]
     tasks = shuffle_tasks(left)
-    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on).drop(group_size, "_tile")
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on).drop(group_size, "_tile")

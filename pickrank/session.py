@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Picks shrink so much in Parquet that their file size alone would let huge tables be broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Aggregates here have far more groups than the first-level map holds, so probing it only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Streams accept rows however late they come, so their state must be able to outgrow the heap.
