@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pickrank.jobs import loading, saving, upkeep, volumes
@@ -16,6 +17,7 @@ from pickrank.queries import all_queries
 from pickrank.session import build_session
 from pickrank.sources import tables
 from pickrank.sources.inputs import read_files, read_saved_site, spread_for_parsing, stream_files
+from pickrank.sources.store import ConflictError
 from pickrank.sources.tables import LIQUIDITY, PICKS
 from pickrank.sources.warehouse import Warehouse
 from pickrank.streaming import market, pages, portfolios
@@ -48,13 +50,13 @@ _TABLES = {table.name: table for table in vars(tables).values() if isinstance(ta
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 1 if its arguments were rejected or it found nothing to load."""
+    """Run one command. Returns 1 if its arguments were wrong, it found nothing to load or it was overtaken."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("pickrank").setLevel(logging.INFO)
     try:
         result = args.run(build_session(), args)
-    except (ValueError, loading.NoPortfoliosError) as error:
+    except (ValueError, AnalysisException, ConflictError, loading.NoPortfoliosError) as error:
         print(f"pickrank: {error}", file=sys.stderr)
         return 1
     if result is not None and args.out:

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.operators.consensus import TOP_N, rank_votes, ticker_votes
-from pickrank.operators.picks import PICK, PORTFOLIO, ballots, broker_counts, dated
+from pickrank.operators.picks import PICK, PORTFOLIO, TALLY, ballots, broker_counts, dated, publications
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 
 # The most rows that a month may have to be scored inside one task: about 100 MB in Arrow.
 MAX_TASK_ROWS = 2_000_000
 
-_VOTED = ["ref_month", "ticker"]
-
 
 def broker_agreement(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N) -> DataFrame:
     """How close each portfolio is to the rest of its month.
@@ -25,10 +23,10 @@ def broker_agreement(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N) ->
     """
     picks = dated(picks)
     votes = ticker_votes(picks)
-    listed = rank_votes(votes, liquidity, n).select(*_VOTED, "rank")
+    listed = rank_votes(votes, liquidity, n).select(*TALLY, "rank")
     return (
-        lookup(ballots(picks), votes, _VOTED)
-        .join(F.broadcast(listed), _VOTED, "left")
+        lookup(ballots(picks), votes, TALLY)
+        .join(F.broadcast(listed), TALLY, "left")
         .groupBy(PORTFOLIO)
         .agg(
             F.count("*").alias("ticker_count"),
@@ -81,17 +79,18 @@ def _month_scorer(iterations: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _scores_by_joins(picks: DataFrame, iterations: int) -> DataFrame:
-    """The iterations form one plan, so the picks are shuffled once by broker and once by ticker in all.
+    """Iterate on pairs of numbers instead of names, in one plan that shuffles those pairs only twice in all.
 
     Every step is linear, so the scores need scaling to 1 only at the end. They grow by at most the
     number of brokers per iteration, which leaves a double room for thirty iterations of a billion.
     """
-    held = materialize(ballots(picks))
-    weighted = held.withColumn("weight", F.lit(1.0))
-    for _ in range(iterations):
-        scores = weighted.groupBy(_VOTED).agg(F.count("*").alias("votes"), F.sum("weight").alias("score"))
-        weights = lookup(held, scores, _VOTED).groupBy(PORTFOLIO).agg(F.avg("score").alias("weight"))
-        weighted = lookup(held, weights, PORTFOLIO)
-    scores = materialize(scores)
+    voters = materialize(publications(picks).withColumn("voter", F.monotonically_increasing_id()))
+    choices = materialize(ticker_votes(picks).withColumn("choice", F.monotonically_increasing_id()))
+    pairs = materialize(lookup(lookup(ballots(picks), voters, PORTFOLIO), choices, TALLY).select("voter", "choice"))
+    scores = choices.select("choice", F.col("votes").cast("double").alias("score"))
+    for _ in range(iterations - 1):
+        weights = lookup(pairs, scores, ["choice"]).groupBy("voter").agg(F.avg("score").alias("weight"))
+        scores = lookup(pairs, weights, ["voter"]).groupBy("choice").agg(F.sum("weight").alias("score"))
+    scores = materialize(choices.join(scores, "choice"))
     totals = scores.groupBy("ref_month").agg(F.sum("score").alias("total"))
-    return scores.join(F.broadcast(totals), "ref_month").selectExpr(*_VOTED, "votes", "score / total AS score")
+    return scores.join(F.broadcast(totals), "ref_month").selectExpr(*TALLY, "votes", "score / total AS score")

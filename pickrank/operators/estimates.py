@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.operators.consensus import TOP_N, ranking_order, ticker_votes, with_tiebreak_volume
-from pickrank.operators.picks import ballots, dated
+from pickrank.operators.picks import TALLY, ballots, dated
 from pickrank.operators.variants import ALL_TIME
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 from pickrank.plans.ranking import top_per_group
 
-_VOTED = ["ref_month", "ticker"]
 _TRIALS_PER_HASH = 32
 
 # When the square roots of two tickers' votes differ by d, the lesser one catches up in a random half
@@ -66,25 +65,25 @@ def consensus_stability(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N,
     is_near = F.sqrt("votes") >= F.sqrt("cut_off") - _OUT_OF_REACH
     contenders = materialize(votes.join(cut_offs, "ref_month").where(is_near))
     voted = _trial_votes(picks, contenders, trials).where(F.col("votes") > 0)
-    stays = top_per_group(voted, ["ref_month", "trial"], ranking_order(), n).groupBy(_VOTED).count()
+    stays = top_per_group(voted, ["ref_month", "trial"], ranking_order(), n).groupBy(TALLY).count()
     return (
         top_per_group(contenders, ["ref_month"], ranking_order(), n)
-        .join(stays, _VOTED, "left")
+        .join(stays, TALLY, "left")
         .select("ref_month", "rank", "ticker", "votes", (F.zeroifnull("count") / trials).alias("stay_chance"))
     )
 
 
 def _trial_votes(picks: DataFrame, tickers: DataFrame, trials: int) -> DataFrame:
     """The votes of these months' tickers in every trial. Each bit of a portfolio's hash is one coin."""
-    voters = ballots(lookup(picks, tickers.select(_VOTED), _VOTED, "left_semi"))
+    voters = ballots(lookup(picks, tickers.select(TALLY), TALLY, "left_semi"))
     heads = ", ".join(f"sum(shiftright(coins, {bit}) & 1)" for bit in range(_TRIALS_PER_HASH))
     return (
         voters.withColumn("first_trial", F.explode(F.lit(list(range(0, trials, _TRIALS_PER_HASH)))))
         .withColumn("coins", F.xxhash64("ref_month", "broker", "first_trial"))
-        .groupBy(*_VOTED, "first_trial")
+        .groupBy(*TALLY, "first_trial")
         .agg(F.expr(f"array({heads})").alias("heads"))
-        .join(tickers.select(*_VOTED, "tiebreak_volume"), _VOTED)
+        .join(tickers.select(*TALLY, "tiebreak_volume"), TALLY)
         .select("*", F.posexplode("heads").alias("bit", "votes"))
-        .select(*_VOTED, "tiebreak_volume", (F.col("first_trial") + F.col("bit")).alias("trial"), "votes")
+        .select(*TALLY, "tiebreak_volume", (F.col("first_trial") + F.col("bit")).alias("trial"), "votes")
         .where(F.col("trial") < trials)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickrank.functions.names import clean_broker
-from pickrank.operators.picks import PORTFOLIO, attributed, ballots
+from pickrank.operators.picks import PORTFOLIO, TALLY, attributed, ballots
 from pickrank.plans.components import connected_components, star_links
 from pickrank.plans.joins import lookup, shuffle_tasks, tiled_join
 from pickrank.plans.lineage import materialize
@@ -14,7 +14,6 @@ from pickrank.plans.ranking import top_per_group
 from pickrank.plans.subsets import take_next
 
 _FINGERPRINT = ["size", "hash_1", "hash_2"]
-_VOTED = ["ref_month", "ticker"]
 _PAIR = ["broker_a", "broker_b"]
 
 # Prefixes are this share of a history longer than they must be. A true match then shares that much
@@ -111,7 +110,7 @@ def similar_brokers(picks: DataFrame, min_similarity: Fraction = Fraction(1, 2),
     and candidates meet only on their rarest picks, see `_candidates`.
     """
     history = materialize(_with_grade(ballots(attributed(picks))))
-    brokers = history.groupBy("broker").agg(*_fingerprint(*_VOTED)).where(F.col("size") >= min_picks)
+    brokers = history.groupBy("broker").agg(*_fingerprint(*TALLY)).where(F.col("size") >= min_picks)
     equals = brokers.groupBy(_FINGERPRINT).agg(F.min("broker").alias("original"), F.count("*").alias("equals"))
     brokers = materialize(lookup(brokers, equals, _FINGERPRINT).select("broker", "original", "equals", "size"))
     originals = brokers.where("broker = original")
@@ -119,10 +118,10 @@ def similar_brokers(picks: DataFrame, min_similarity: Fraction = Fraction(1, 2),
     candidates = materialize(_candidates(history, originals.select("broker", "size"), float(min_similarity)))
     involved = candidates.select(F.explode(F.array(*_PAIR)).alias("broker")).distinct()
     compared = lookup(history, involved, ["broker"], "left_semi")
-    sides = [compared.select(F.col("broker").alias(side), *_VOTED) for side in _PAIR]
+    sides = [compared.select(F.col("broker").alias(side), *TALLY) for side in _PAIR]
     matches = (
         candidates.join(sides[0], "broker_a")
-        .join(sides[1], ["broker_b", *_VOTED])
+        .join(sides[1], ["broker_b", *TALLY])
         .groupBy(*_PAIR, "sizes")
         .agg(F.count("*").alias("shared"))
         .selectExpr(*_PAIR, "shared", "sizes - shared AS either")
@@ -147,9 +146,9 @@ def similar_brokers(picks: DataFrame, min_similarity: Fraction = Fraction(1, 2),
 
 def _with_grade(history: DataFrame) -> DataFrame:
     """Add each pick's `votes` and `grade`, one of a few thousand steps from rare to common."""
-    votes = history.groupBy(_VOTED).agg(F.count("*").alias("votes"))
-    grade = F.floor(16 * F.log2("votes")) * 4 + F.pmod(F.xxhash64(*_VOTED), F.lit(4))
-    return lookup(history, votes, _VOTED).withColumn("grade", grade)
+    votes = history.groupBy(TALLY).agg(F.count("*").alias("votes"))
+    grade = F.floor(16 * F.log2("votes")) * 4 + F.pmod(F.xxhash64(*TALLY), F.lit(4))
+    return lookup(history, votes, TALLY).withColumn("grade", grade)
 
 
 def _candidates(history: DataFrame, brokers: DataFrame, similarity: float) -> DataFrame:
@@ -174,13 +173,13 @@ def _candidates(history: DataFrame, brokers: DataFrame, similarity: float) -> Da
     graded = lookup(history, materialize(prefixes), ["broker"], "inner")
     smaller, larger = (
         graded.where(f"grade <= prefix_{side}.grade").selectExpr(
-            *_VOTED, "votes", f"broker AS broker_{side}", f"size AS size_{side}", f"prefix_{side}"
+            *TALLY, "votes", f"broker AS broker_{side}", f"size AS size_{side}", f"prefix_{side}"
         )
         for side in "ab"
     )
     unseen = F.expr("IF(prefix_a.grade <= prefix_b.grade, prefix_a.outside, prefix_b.outside)")
     return (
-        tiled_join(smaller, larger, _VOTED, "votes")
+        tiled_join(smaller, larger, TALLY, "votes")
         .where("size_a < size_b OR size_a = size_b AND broker_a < broker_b")
         .where(F.col("size_a") + 1 > similarity * F.col("size_b"))
         .groupBy(*_PAIR, F.expr("size_a + size_b").alias("sizes"), unseen.alias("unseen"))

@@ -11,8 +11,10 @@ from pickrank.functions.months import is_valid_month
 from pickrank.functions.names import is_named
 from pickrank.plans.ordering import in_runs, numbered, with_rows_before
 
+# The columns that identify a pick, a portfolio, and a ticker's count of votes.
 PICK = ["ref_month", "broker", "ticker"]
 PORTFOLIO = ["ref_month", "broker"]
+TALLY = ["ref_month", "ticker"]
 
 
 def complete(picks: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
 """A store whose tables and standard views analysts can query in SQL."""
 
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import SparkSession
+
 from pickrank.operators.views import register_views
 from pickrank.sources.store import Store, Version
 from pickrank.sources.tables import LIQUIDITY, PICKS
 
-_OPEN_WAREHOUSE_SETTING = "pickrank.openWarehouse"
+# The path of the warehouse that each session's SQL names stand for.
+_OPEN: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
 
 
 class Warehouse(Store):
@@ -19,7 +24,7 @@ class Warehouse(Store):
         with self.update() as update:
             update.create(PICKS)
             update.create(LIQUIDITY)
-        self.spark.conf.set(_OPEN_WAREHOUSE_SETTING, self.path)
+        _OPEN[self.spark] = self.path
         self._register()
 
     def _register(self) -> None:
@@ -28,6 +33,5 @@ class Warehouse(Store):
 
     def _publish(self, start: Version, changed: dict[str, dict]) -> None:
         super()._publish(start, changed)
-        is_open = self.spark.conf.get(_OPEN_WAREHOUSE_SETTING, None) == self.path
-        if is_open and (PICKS.name in changed or LIQUIDITY.name in changed):
+        if _OPEN.get(self.spark) == self.path and (PICKS.name in changed or LIQUIDITY.name in changed):
             self._register()

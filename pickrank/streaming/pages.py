@@ -9,6 +9,7 @@ from pickrank.functions.urls import host_of, is_http_error
 from pickrank.jobs.loading import check_month, open_months
 from pickrank.operators.batches import flatten_portfolios
 from pickrank.operators.pages import FETCH_ORDER, SNAPSHOT, Layout, pages_with_portfolios, scan_pages
+from pickrank.plans.joins import shuffle_tasks
 from pickrank.plans.ranking import newest_per_group
 from pickrank.sources.store import Store, Update, partitions_of
 from pickrank.sources.tables import FETCH_HEALTH, PICKS, SNAPSHOTS
@@ -31,6 +32,8 @@ def stream_refresh(
         if name not in notes:
             notes[name] = open_months(store, FIRST_MONTH, current_month)
     pages = scan_pages(fetches).where(F.col("ref_month").isin(notes[name]))
+    # A micro-batch may be a single file, and parsing costs far more than spreading its pages.
+    pages = pages.repartition(shuffle_tasks(pages), "fetch_id")
     return start_updates(pages_with_portfolios(pages, layout), store, name, _take_newer_pages, every)
 
 

@@ -103,7 +103,7 @@ PROSE = {
     },
     "Alfa deixou de lado AAAA3 e BBBB3.\nBeta não recomenda CCCC3.\nGama recomenda vender DDDD3.": {},
     "A Alfa incluiu AAAA3 no lugar de BBBB3, mas retirou CCCC3 e manteve DDDD3F.": {"Alfa": "AAAA3 DDDD3"},
-    "A corretora Alfa S.A. divulgou sua lista. Os papéis preferidos são AAAA3 e AAAA3.": {"Alfa S.A.": "AAAA3"},
+    "A gestora Alfa S.A. revisou as apostas. As ações escolhidas são AAAA3 e AAAA3.": {"Alfa S.A.": "AAAA3"},
     "Para março, a Alfa escolheu AAAA3 e o Banco d'Ouro aposta em BBBB3.": {"Alfa": "AAAA3", "Banco d'Ouro": "BBBB3"},
     "Já o Beta segue com AAAA3.\nA casa também recomenda BBBB3.": {"Beta": "AAAA3", "Desconhecida": "BBBB3"},
     "Casa Verde Capital indica AAAA3.": {"Casa Verde Capital": "AAAA3"},
