@@ -31,6 +31,12 @@ def month_text(number: Column) -> Column:
     return F.concat(year, F.lit("-"), F.lpad((number % 12 + 1).cast("string"), 2, "0"))
 
 
+def during(moment: Column, first: str, last: str) -> Column:
+    """Whether a zoneless timestamp lies in these months, in a form that lets a scan skip the others."""
+    start, end = (F.lit(f"{month}-01").cast("timestamp_ntz") for month in (first, shift_month(last, 1)))
+    return (moment >= start) & (moment < end)
+
+
 def shift_month(month: str, steps: int) -> str:
     """The month that lies `steps` after `month`, or before it when `steps` is negative."""
     year, offset = divmod(int(month[:4]) * 12 + int(month[5:]) - 1 + steps, 12)

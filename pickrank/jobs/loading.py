@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickrank.functions.months import MONTH_PATTERN, month_range
+from pickrank.functions.months import MONTH_PATTERN, during, month_range
 from pickrank.operators import requests as load_requests
 from pickrank.operators.batches import flatten_portfolios
 from pickrank.operators.consensus import consensus_top_n, load_report
@@ -35,7 +35,8 @@ def refresh_current_month(
     place. Either way a second run gives the same report. Returns what was loaded per month.
     """
     check_month(current_month)
-    pages = scan_pages(fetches).where(~F.col("is_history") & (F.col("ref_month") == current_month))
+    recent = fetches.where(during(F.col("fetched_at"), current_month, current_month))
+    pages = scan_pages(recent).where(~F.col("is_history"))
     return _load(store, site_snapshots(pages, layout), current_month, mode)
 
 

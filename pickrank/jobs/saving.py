@@ -15,7 +15,7 @@ from pickrank.operators.batches import (
 from pickrank.operators.picks import PORTFOLIO, complete
 from pickrank.plans.lineage import materialize
 from pickrank.sources.store import Store
-from pickrank.sources.tables import ACCEPTED_PICKS, PICKS, REJECTED_ENTRIES, REPLAYED_BATCHES
+from pickrank.sources.tables import ACCEPTED_PICKS, CHECKED_BATCHES, PICKS, REJECTED_ENTRIES, REPLAYED_BATCHES
 
 
 def append_picks(store: Store, picks: DataFrame) -> None:
@@ -66,9 +66,14 @@ def replay_save_calls(store: Store, calls: DataFrame) -> None:
 
 
 def validate_portfolios(store: Store, batches: DataFrame) -> None:
-    """Split a delivery into the tables of accepted picks and of rejected entries with their verdicts."""
-    checked = materialize(check_entries(batches))
+    """Add the batches' sound entries to the accepted picks, and the rest to quarantine with their verdicts.
+
+    A batch that an earlier run has checked is skipped, so a delivery can be repeated or extended.
+    """
     is_accepted = F.col("verdict") == ACCEPTED
     with store.update() as update:
-        update.overwrite(ACCEPTED_PICKS, checked.where(is_accepted))
-        update.overwrite(REJECTED_ENTRIES, checked.where(~is_accepted))
+        new = batches.join(update.read(CHECKED_BATCHES), "batch_id", "left_anti")
+        checked = materialize(check_entries(new))
+        update.append(ACCEPTED_PICKS, checked.where(is_accepted))
+        update.append(REJECTED_ENTRIES, checked.where(~is_accepted))
+        update.append(CHECKED_BATCHES, new.select("batch_id").distinct())

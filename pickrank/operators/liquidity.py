@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickrank.functions.months import shift_month
+from pickrank.functions.months import during, shift_month
 from pickrank.operators.trades import counted_trades, trade_value
 from pickrank.plans.ordering import with_neighbour
 from pickrank.plans.ranking import newest_per_group
@@ -44,9 +44,9 @@ def volumes_from_trades(trades: DataFrame, current_month: str, months: int = 12)
     A market day is a date with any counted trade, so a ticker's idle days count as zero. The mean
     is exact, in whole currency units, and rounded down.
     """
-    start, end = (F.lit(f"{shift_month(current_month, -back)}-01").cast("timestamp_ntz") for back in (months, 0))
+    in_period = during(F.col("traded_at"), shift_month(current_month, -months), shift_month(current_month, -1))
     daily = (
-        counted_trades(trades.where((F.col("traded_at") >= start) & (F.col("traded_at") < end)))
+        counted_trades(trades.where(in_period))
         .groupBy("ticker", F.col("traded_at").cast("date").alias("trade_date"))
         .agg(F.sum(trade_value()).alias("cents"))
     )

@@ -167,7 +167,8 @@ def test_validation_stores_accepted_picks_and_the_original_of_what_it_rejects(sp
         (1, at("2024-05-01"), MONTH, True, [("A", ["AAAA3", "aaaa3", "AAAA3"]), ("", ["BBBB3"])]),
         (2, at("2024-05-01"), "5/2024", True, [("A", [])]),
     ]
-    saving.validate_portfolios(store, frame(spark, "portfolio_batches", batches))
+    for delivery in (batches[:1], batches, batches[1:]):
+        saving.validate_portfolios(store, frame(spark, "portfolio_batches", delivery))
     assert rows(store.read(tables.ACCEPTED_PICKS)) == [(1, 1, 1, "A", "AAAA3", MONTH)]
     assert sorted(rows(store.read(tables.REJECTED_ENTRIES))) == [
         (1, 1, 2, "A", "aaaa3", MONTH, "bad_ticker", None),
