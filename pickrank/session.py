@@ -12,7 +12,7 @@ _SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Aggregates here have far more groups than the first-level map holds, so probing it only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Streams accept rows however late they come, so their state must be able to outgrow the heap.
+    # Streams accept rows however late they come, so running counts must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

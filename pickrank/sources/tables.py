@@ -54,6 +54,7 @@ BROKEN_PICKS = Table("broken_picks", schemas.PICKS, by_month=False)
 # What incremental jobs have seen so far.
 CHECKED_BATCHES = Table("checked_batches", "batch_id BIGINT", by_month=False)
 REPLAYED_BATCHES = Table("replayed_batches", "batch_id BIGINT", by_month=False)
+SEEN_PICKS = Table("seen_picks", schemas.PICKS)
 VOTES = Table("votes", "ref_month STRING, ticker STRING, votes BIGINT")
 SNAPSHOTS = Table(
     "snapshots",

@@ -1,9 +1,4 @@
-"""Streams over arriving trades and volume figures.
-
-These feeds are large, and a row may come, or come again, at any time. What has been seen is
-therefore kept in month-partitioned tables instead of stream state that could never be released,
-and a micro-batch opens only the months that its rows can affect.
-"""
+"""Streams over arriving trades and volume figures."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickrank.functions.months import month_of
 from pickrank.operators.liquidity import usable_figures, volume_versions
-from pickrank.operators.trades import add_to_daily_values, counted_trades, valid_trades
+from pickrank.operators.trades import add_to_daily_values, valid_trades
 from pickrank.plans.joins import lookup
-from pickrank.plans.lineage import materialize
-from pickrank.sources.store import UNDATED, Store, Update, partitions_of
+from pickrank.sources.store import UNDATED, Store, Update
 from pickrank.sources.tables import DAILY_VALUES, FIGURES, SEEN_TRADES, VOLUME_VERSIONS
-from pickrank.streaming.sink import start_updates
+from pickrank.streaming.sink import remember_new, start_updates
 
 
 def stream_daily_traded_value(store: Store, trades: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -26,10 +20,7 @@ def stream_daily_traded_value(store: Store, trades: DataFrame, every: str | None
 
 
 def _add_trades(update: Update, trades: DataFrame) -> None:
-    # A redelivered trade keeps its time, so its first copy can only lie in the same month.
-    seen = update.read(SEEN_TRADES, partitions_of(trades))
-    new = materialize(counted_trades(trades).join(seen, "trade_id", "left_anti"))
-    months = update.append(SEEN_TRADES, new)
+    new, months = remember_new(update, SEEN_TRADES, trades, ["trade_id"])
     days = add_to_daily_values(update.read(DAILY_VALUES, months), new)
     update.replace_partitions(DAILY_VALUES, days.withColumn("ref_month", month_of(F.col("trade_date"))), months)
 
@@ -45,11 +36,11 @@ def _add_figures(update: Update, figures: DataFrame) -> None:
 
     Versions are partitioned by the month in which they end, so older history is never opened.
     """
-    months = partitions_of(figures)
-    if not update.append(FIGURES, figures.join(update.read(FIGURES, months), "update_id", "left_anti")):
+    new, months = remember_new(update, FIGURES, figures, ["update_id"])
+    if not months:
         return
     onwards = {month for month in update.written_partitions(FIGURES) if month >= min(months)} | {UNDATED}
-    earliest = figures.groupBy("ticker").agg(F.min("measured_at").alias("since"))
+    earliest = new.groupBy("ticker").agg(F.min("measured_at").alias("since"))
     stored = lookup(update.read(VOLUME_VERSIONS, onwards), earliest, ["ticker"])
     is_affected = F.expr("since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)")
 

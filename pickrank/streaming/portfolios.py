@@ -1,28 +1,30 @@
 """Streams over arriving batches of extracted portfolios."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickrank.jobs.upkeep import correct_labels
 from pickrank.operators.batches import SAVE_ORDER, flatten_portfolios, newest_versions
-from pickrank.operators.consensus import rank_votes, ticker_votes
-from pickrank.operators.picks import PICK
+from pickrank.operators.consensus import rank_votes
+from pickrank.operators.picks import PICK, TALLY
 from pickrank.sources.store import Store, Update, partitions_of
-from pickrank.sources.tables import LATEST_PICKS, LIQUIDITY, LIVE_CHANGES, LIVE_TOP_TENS, VOTES
-from pickrank.streaming.sink import start_updates
+from pickrank.sources.tables import LATEST_PICKS, LIQUIDITY, LIVE_CHANGES, LIVE_TOP_TENS, SEEN_PICKS, VOTES
+from pickrank.streaming.sink import remember_new, start_updates
 
 
 def stream_consensus(store: Store, batches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table of top tens equal to the consensus of all batches so far.
 
-    The stream's state remembers each ballot and each count, so a micro-batch passes on only the
-    counts that changed, and only their months are ranked again.
+    Only picks that were not seen before add to the stored counts, and only their months are ranked again.
     """
-    return start_updates(ticker_votes(flatten_portfolios(batches)), store, "consensus", _rank_again, every)
+    return start_updates(flatten_portfolios(batches).select(PICK), store, "consensus", _rank_again, every)
 
 
-def _rank_again(update: Update, changed_votes: DataFrame) -> None:
-    months = update.merge(VOTES, changed_votes, ["ref_month", "ticker"])
+def _rank_again(update: Update, picks: DataFrame) -> None:
+    new, months = remember_new(update, SEEN_PICKS, picks, PICK)
+    counts = update.read(VOTES, months).unionByName(new.select(*TALLY, F.lit(1).alias("votes")))
+    update.replace_partitions(VOTES, counts.groupBy(TALLY).agg(F.sum("votes").alias("votes")), months)
     ranked = rank_votes(update.read(VOTES, months), update.read(LIQUIDITY))
     update.replace_partitions(LIVE_TOP_TENS, ranked, months)
 

@@ -2,7 +2,11 @@
 
 Each micro-batch is one store update. Spark may deliver a micro-batch again after a stop, so every
 job's step is written to leave the store as it is when it meets rows that it has seen. Together
-that gives exactly-once results. No job sets a watermark: rows count however late they come.
+that gives exactly-once results.
+
+No job sets a watermark, because rows count however late they come. Stream state could then never be
+released, so single rows are remembered in month-partitioned tables instead, and a micro-batch opens
+only the months that it can affect.
 """
 
 from collections.abc import Callable
@@ -11,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pickrank.plans.lineage import materialize, short_lived_results
-from pickrank.sources.store import Store, Update
+from pickrank.sources.store import Store, Update, partitions_of
+from pickrank.sources.tables import Table
 
 
 def start_updates(
@@ -36,3 +41,14 @@ def start_updates(
         .trigger(**trigger)
         .start()
     )
+
+
+def remember_new(update: Update, seen: Table, rows: DataFrame, key: list[str]) -> tuple[DataFrame, set[str]]:
+    """Add to `seen` the rows whose `key` it lacks. Returns those rows, each once, and their partitions.
+
+    Rows with the same key must be copies, so that an earlier one can only lie in the same month.
+    """
+    # Narrowing the table to the batch first lets a small batch be broadcast instead of shuffling the table.
+    known = update.read(seen, partitions_of(rows)).join(rows.select(key).distinct(), key, "left_semi")
+    new = materialize(rows.distinct().join(known, key, "left_anti"))
+    return new, update.append(seen, new)
