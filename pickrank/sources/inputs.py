@@ -11,7 +11,7 @@ from pickrank.sources.files import Folder
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(1).select(nulls).where(F.lit(False))
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pickrank.operators import views
+from pickrank.plans.joins import lookup
 from pickrank.queries.listings import stored_months
 from pickrank.sources.store import UNDATED, ConflictError
 from pickrank.sources.tables import BROKEN_PICKS, LIQUIDITY, PICKS
@@ -35,6 +36,11 @@ def test_a_missing_store_reads_as_empty_and_is_not_created(spark, store):
     assert not Path(store.path).exists()
 
 
+def test_a_join_with_a_missing_table_is_planned_away(spark, store):
+    plan = executed_plan(lookup(store.read(PICKS), frame(spark, "picks", OLD), ["broker"], "left_anti"))
+    assert "Join" not in plan
+
+
 def test_null_empty_and_malformed_months_come_back_as_they_were(filled):
     assert_same_rows(filled.read(PICKS), OLD + OLD_UNDATED)
     assert_same_rows(filled.read(PICKS, {UNDATED, "2024-02"}), OLD[2:] + OLD_UNDATED)
