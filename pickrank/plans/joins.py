@@ -36,6 +36,6 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], group_size
     tiles = F.ceil(F.col(group_size) / TILE_ROWS)
     right = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
     left = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    on = [*key, group_size, "_tile"]
-    tasks = shuffle_tasks(left)
-    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on).drop(group_size, "_tile")
+    on = [*key, "_tile"]
+    left, right = (side.drop(group_size).repartition(shuffle_tasks(side), *on) for side in (left, right))
+    return left.join(right.hint("merge"), on).drop("_tile")
