@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.plans.joins import lookup
-from pickrank.plans.lineage import materialize
+from pickrank.plans.lineage import Rounds
 
 
 def star_links(members: DataFrame, bucket: Sequence[str], node: str) -> DataFrame:
@@ -29,8 +29,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("leader"))
+    rounds = Rounds(links.sparkSession)
     while True:
-        edges = materialize(edges.where(F.col("node") != F.col("leader")).distinct())
+        edges = rounds.advance(edges.where(F.col("node") != F.col("leader")).distinct())
         if _only_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 128
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
@@ -26,6 +27,15 @@ def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(facts.withColumnsRenamed(hidden), matches, how).drop(*hidden.values())
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark materialized rows of a few short columns for broadcast if a count shows that they are few.
+
+    That spares the other side of a join, which may be whole texts, its shuffle. Beyond the limit
+    the join is an ordinary one.
+    """
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], group_size: str) -> DataFrame:
     """A many-to-many inner join in which no task has to produce the whole output of a key.
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -49,7 +49,39 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     broadcast before the other side of a join is shuffled. Later steps also read only their columns.
     """
     spark = spark or rows.sparkSession
-    path = f"{(_short_lived.get() or scratch_folder(spark)).path}/{uuid.uuid4().hex}"
+    return _written(rows, _results_folder(spark), spark)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove whatever it materialized on the way."""
+    folder = _results_folder(spark)
+    with short_lived_results(spark):
+        return _written(compute(), folder, spark)
+
+
+class Rounds:
+    """The states of an iteration, of which only the newest takes up space."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = _results_folder(spark).path
+        self._newest: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. The one before it cannot be read afterwards."""
+        previous, self._newest = self._newest, ScratchFolder(self._spark, self._parent)
+        state = _written(rows, self._newest, self._spark)
+        if previous:
+            previous.remove()
+        return state
+
+
+def _results_folder(spark: SparkSession) -> ScratchFolder:
+    return _short_lived.get() or scratch_folder(spark)
+
+
+def _written(rows: DataFrame, folder: ScratchFolder, spark: SparkSession) -> DataFrame:
+    path = f"{folder.path}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
