@@ -1,41 +1,40 @@
-"""Fitting small linear models with MLlib, and applying them as plain column expressions."""
+"""Fitting small linear models, and applying them as plain column expressions.
+
+Both fits shrink their coefficients as much as one more example without any signal would. That keeps
+them sober on a short history and vanishes on a long one.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.plans.lineage import materialize
 
-# With fewer examples than this, a fit would only learn noise.
-MIN_EXAMPLES = 30
-
 
 def fit_chance(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column:
-    """The chance of the boolean `outcome` by logistic regression, or its base rate if examples are few."""
-    training = _training_set(examples, features, outcome)
+    """The chance of the boolean `outcome` by logistic regression, or its base rate unless both outcomes occur."""
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    training = materialize(examples.select(vector.alias("features"), outcome.cast("double").alias("label")))
     count, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
-    if count < MIN_EXAMPLES or positives in (0, count):
+    if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
-    model = LogisticRegression(regParam=1e-4, maxIter=25, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=1 / count, maxIter=25, tol=1e-4).fit(training)
     return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str], target: Column) -> Column:
-    """`target` by least squares through the origin, or 0 if there is nothing to learn from."""
-    training = _training_set(examples, features, target)
-    if training.where(F.col("label") != 0).count() < MIN_EXAMPLES:
+    """`target` by ridge regression through the origin, whose normal equations are summed in one pass."""
+    products = [F.sum(F.col(name) * other) for name in features for other in [*map(F.col, features), target]]
+    count, *sums = examples.agg(F.count("*"), *products).first()
+    if not count:
         return F.lit(0.0)
-    model = LinearRegression(fitIntercept=False, regParam=1e-9, solver="normal").fit(training)
-    return _linear(features, model.coefficients, 0.0)
-
-
-def _training_set(examples: DataFrame, features: Sequence[str], label: Column) -> DataFrame:
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    return materialize(examples.select(vector.alias("features"), label.cast("double").alias("label")))
+    gram, moments = np.hsplit(np.reshape(sums, (len(features), -1)), [-1])
+    coefficients, *_ = np.linalg.lstsq(gram + np.diag(gram.diagonal()) / count, moments[:, 0], rcond=None)
+    return _linear(features, coefficients, 0.0)
 
 
 def _linear(features: Sequence[str], coefficients: Sequence[float], intercept: float) -> Column:

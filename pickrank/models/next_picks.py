@@ -1,84 +1,97 @@
-"""The tickers that each broker is most likely to add next."""
+"""The tickers that each broker is most likely to add next.
 
+A ticker's score for a broker has three parts: how well it suits the broker's taste, by a matrix
+factorisation of all earlier picks; its share of the latest picks of all brokers; and its share of the
+broker's own history, since brokers return to old favourites.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.functions.months import month_number
-from pickrank.models.fitting import fit_chance
-from pickrank.operators.changes import months_held
-from pickrank.operators.picks import attributed
-from pickrank.plans.joins import lookup
+from pickrank.operators.picks import attributed, ballots
+from pickrank.plans.joins import lookup, shuffle_tasks
 from pickrank.plans.lineage import materialize
-from pickrank.plans.ordering import in_runs, numbered
+from pickrank.plans.ordering import numbered
 from pickrank.plans.ranking import top_per_group
 
-FEATURES = ["was_held", "log_times_held", "held_share", "recency", "log_votes", "log_reach", "log_size"]
+# After this many months, a pick counts half for a broker's taste, and for a ticker's popularity.
+TASTE_HALF_LIFE = 24
+POPULARITY_HALF_LIFE = 1
 
-_CHOICE = ["broker", "ticker"]
+# Affinities run from about 0 to 1 for each ticker, while each of the two shares adds up to 1 over all.
+TASTE_WEIGHT = 1 / 30
 
+# The brokers or tickers in one block: of the factorisation, and of the product that scores them.
+_FITTING_BLOCK = 100_000
+_SCORING_BLOCK = 2_048
 
-def recommend_next_picks(picks: DataFrame, month: str, n: int = 10) -> DataFrame:
-    """For each broker of `month`, the `n` likeliest tickers outside that portfolio, from no later pick.
 
-    Brokers return to old favourites and follow the crowd. The candidates are therefore a broker's
-    own earlier tickers and the most popular ones, never all tickers. How much each kind of evidence
-    counts is fitted on what all brokers added in `month`, as seen from the stored month before it.
-    """
-    earlier = F.array_remove("held", month)
-    past = materialize(
-        months_held(attributed(picks).where(F.col("ref_month") <= month)).select(
-            *_CHOICE,
-            F.size(earlier).alias("times_before"),
-            (month_number(F.lit(month)) - month_number(F.array_max(earlier))).alias("age"),
-            F.array_contains("held", month).alias("holds"),
-        )
-    )
-    now = past.selectExpr(*_CHOICE, "times_before + int(holds) AS times_held", "IF(holds, 0, age) AS idle")
-    scored = _candidates(now, n).withColumn("chance", _fit_on_last_step(past, n))
-    order = [F.desc("chance"), F.desc("log_votes"), F.asc("ticker")]
-    return top_per_group(scored, ["broker"], order, n).select("broker", "rank", "ticker")
-
-
-def _fit_on_last_step(past: DataFrame, n: int) -> Column:
-    (step,) = past.agg(F.min("age")).first()
-    if step is None:
-        return F.lit(0.0)
-    before = past.where("times_before > 0").selectExpr(*_CHOICE, "times_before AS times_held", f"age - {step} AS idle")
-    latest = past.where("holds").select(*_CHOICE, "holds")
-    examples = lookup(_candidates(before, n), latest.select("broker").distinct(), ["broker"], "left_semi")
-    return fit_chance(examples.join(latest, _CHOICE, "left"), FEATURES, F.isnotnull("holds"))
-
-
-def _candidates(tastes: DataFrame, n: int) -> DataFrame:
-    """The `FEATURES` of the tickers that each broker might add.
-
-    `tastes` says how many `times_held` a broker had each ticker, and for how many months it has been
-    `idle`, which is 0 for those that it holds.
-    """
-    holding = F.count_if(F.col("idle") == 0)
-    tickers = materialize(tastes.groupBy("ticker").agg(holding.alias("votes"), F.count("*").alias("reach")))
-    brokers = tastes.groupBy("broker").agg(holding.alias("size"), F.max("times_held").alias("most_held"))
-    brokers = brokers.where(F.col("size") > 0)
-
-    # However many of the popular tickers a broker holds, `size + n` of them leave `n` that it does not.
-    by_popularity = numbered(tickers, [F.desc("votes"), F.asc("ticker")], "place")
-    places = in_runs(brokers, F.col("size") + n).selectExpr(
-        "broker", "explode(sequence(run_start + 1, run_start + run_length)) AS place"
-    )
-    popular = lookup(places, by_popularity, ["place"], "inner").select(_CHOICE)
-    choices = (
-        tastes.unionByName(popular, allowMissingColumns=True)
-        .groupBy(_CHOICE)
-        .agg(F.coalesce(F.max("times_held"), F.lit(0)).alias("times_held"), F.max("idle").alias("idle"))
-        .where(~F.col("idle").eqNullSafe(0))
-    )
-    return lookup(lookup(choices, brokers, ["broker"], "inner"), tickers, ["ticker"]).selectExpr(
-        *_CHOICE,
-        "int(times_held > 0) AS was_held",
-        "log1p(times_held) AS log_times_held",
-        "times_held / most_held AS held_share",
-        "coalesce(1 / idle, 0) AS recency",
-        "log1p(votes) AS log_votes",
-        "log(reach) AS log_reach",
-        "log(size) AS log_size",
+def recommend_next_picks(picks: DataFrame, month: str, n: int = 10, rank: int = 10) -> DataFrame:
+    """For each broker of `month`, the `n` best-scoring of all tickers outside that portfolio, from no later pick."""
+    age = month_number(F.lit(month)) - month_number(F.col("ref_month"))
+
+    def faded(half_life: int) -> Column:
+        # Decimals add up the same in any order, so reruns agree.
+        return F.sum(F.greatest(F.pow(0.5, age / half_life), F.lit(1e-6)).cast("decimal(7, 6)"))
+
+    choices = ballots(attributed(picks).where(F.col("ref_month") <= month)).groupBy("broker", "ticker")
+    liking, recent = faded(TASTE_HALF_LIFE).alias("liking"), faded(POPULARITY_HALF_LIFE).alias("recent")
+    history = materialize(choices.agg(liking, recent, F.bool_or(age == 0).alias("holds")))
+    brokers = _with_ids(history, "broker", F.sum("liking").alias("all_liking"), F.count_if("holds").alias("size"))
+    tickers = _with_ids(history, "ticker", F.sum("recent").alias("popularity"))
+    n_brokers, (n_tickers, all_recent) = brokers.count(), tickers.agg(F.count("*"), F.sum("popularity")).first()
+    if not n_brokers:
+        return history.select("broker", F.lit(1).cast("long").alias("rank"), "ticker")
+
+    als = ALS(rank=rank, maxIter=6, regParam=0.01, implicitPrefs=True, seed=0, checkpointInterval=-1)
+    als.setNumUserBlocks(math.ceil(n_brokers / _FITTING_BLOCK)).setNumItemBlocks(math.ceil(n_tickers / _FITTING_BLOCK))
+    ratings = lookup(lookup(history, brokers, ["broker"]), tickers, ["ticker"])
+    tastes = als.fit(ratings.selectExpr("broker_id AS user", "ticker_id AS item", "float(liking) AS rating"))
+
+    def with_vector(rows: DataFrame, factors: DataFrame, key: str, scale: float, last: Column) -> DataFrame:
+        vector = F.array_append(F.transform("features", lambda factor: factor.cast("double") * scale), last)
+        return materialize(rows.join(factors.toDF(f"{key}_id", "features"), f"{key}_id").withColumn("features", vector))
+
+    # With popularity as one more factor, a single product gives the score of a ticker that is new to a broker.
+    brokers = with_vector(brokers.where("size > 0"), tastes.userFactors, "broker", TASTE_WEIGHT, F.lit(1.0))
+    tickers = with_vector(tickers, tastes.itemFactors, "ticker", 1.0, F.col("popularity") / float(all_recent))
+    product = F.aggregate(F.zip_with("taste", "features", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    known = lookup(history, brokers.withColumnRenamed("features", "taste"), ["broker"], "inner")
+    known = lookup(known, tickers, ["ticker"]).select(
+        "broker", "ticker", "holds", (product + F.col("liking").cast("double") / F.col("all_liking")).alias("score")
     )
+    scores = known.unionByName(_best_products(brokers, tickers, n_brokers, n_tickers, n), allowMissingColumns=True)
+    scores = scores.groupBy("broker", "ticker").agg(F.max("score").alias("score"), F.max("holds").alias("holds"))
+    order = [F.round("score", 7).desc(), F.asc("ticker")]
+    return top_per_group(scores.where("holds IS NOT TRUE"), ["broker"], order, n).select("broker", "rank", "ticker")
+
+
+def _with_ids(history: DataFrame, key: str, *totals: Column) -> DataFrame:
+    return materialize(numbered(history.groupBy(key).agg(*totals), [key], f"{key}_id"))
+
+
+def _best_products(brokers: DataFrame, tickers: DataFrame, n_brokers: int, n_tickers: int, n: int) -> DataFrame:
+    """From each block of tickers, a broker's `size + n` best, which leaves `n` however many of them it holds."""
+
+    def best(some_brokers: pa.Table, some_tickers: pa.Table) -> pa.Table:
+        some_tickers = some_tickers.sort_by("ticker")
+        right = np.array(some_tickers["features"].to_pylist())
+        scores = np.array(some_brokers["features"].to_pylist()).reshape(-1, right.shape[1]) @ right.T
+        rows, places = np.nonzero(np.arange(len(right)) < some_brokers["size"].to_numpy()[:, None] + n)
+        columns = np.argsort(-scores.round(7), axis=1, kind="stable")[rows, places]
+        found = some_brokers["broker"].take(rows), some_tickers["ticker"].take(columns), scores[rows, columns]
+        return pa.table(found, ["broker", "ticker", "score"])
+
+    def tiled(rows: DataFrame, own: str, other: str, others: int):
+        tiles = rows.withColumn(f"{own}_block", F.expr(f"int(({own}_id - 1) DIV {_SCORING_BLOCK})"))
+        tiles = tiles.withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {(others - 1) // _SCORING_BLOCK}))"))
+        return tiles.repartition(shuffle_tasks(rows), "broker_block", "ticker_block").groupBy("broker_block", "ticker_block")
+
+    tiles = tiled(brokers, "broker", "ticker", n_tickers).cogroup(tiled(tickers, "ticker", "broker", n_brokers))
+    return tiles.applyInArrow(best, "broker STRING, ticker STRING, score DOUBLE")

@@ -1,16 +1,20 @@
 """Sorting brokers into investment styles by the tickers that they tend to recommend."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, Interaction
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.operators.changes import months_held
 from pickrank.operators.picks import attributed, publications
 from pickrank.plans.joins import lookup
-from pickrank.plans.lineage import materialize
+from pickrank.plans.lineage import Rounds, materialize
+
+# The first centres are chosen among this many distinct profiles. Every broker takes part in all later rounds.
+SEED_CANDIDATES = 400
+
+# The iteration ends once at most this share of the brokers would still change its style.
+SETTLED_SHARE = 0.02
+MAX_ROUNDS = 30
 
 
 def broker_profiles(picks: DataFrame, min_months: int) -> DataFrame:
@@ -25,48 +29,65 @@ def broker_profiles(picks: DataFrame, min_months: int) -> DataFrame:
     )
 
 
-def broker_style_clusters(
-    picks: DataFrame, styles: int = 8, min_months: int = 6, dimensions: int = 256, restarts: int = 5
-) -> DataFrame:
+def broker_style_clusters(picks: DataFrame, styles: int = 8, min_months: int = 6) -> DataFrame:
     """Each broker's `style`, and the squared `distance` from its profile to the style's mean profile.
 
-    k-means holds its centres in memory, so it sees only the `dimensions` tickers that carry the
-    most weight, and the best of `restarts` fits is kept. The means and distances are then computed
-    exactly over all tickers, with joins.
+    This is k-means over all tickers. The means are a table with a row per ticker, so a round is two
+    joins and nothing has to fit in memory. There are no more styles than distinct profiles.
     """
-    profiles = materialize(broker_profiles(picks, min_months))
-    members = materialize(_cluster(profiles, styles, dimensions, restarts))
-    styled = lookup(profiles, members, ["broker"])
-    sizes = F.broadcast(members.groupBy("style").count())
-    sums = styled.groupBy("style", "ticker").agg(F.sum("weight").alias("total"))
-    means = materialize(sums.join(sizes, "style").selectExpr("style", "ticker", "total / count AS mean"))
-    lengths = F.broadcast(means.groupBy("style").agg(F.sum(F.col("mean") ** 2).alias("mean_squared")))
-    return (
-        lookup(styled, means, ["style", "ticker"])
-        .groupBy("broker", "months", "style")
-        .agg(F.sum(F.col("weight") * F.col("mean")).alias("overlap"))
-        .join(lengths, "style")
-        .selectExpr("broker", "months", "style", "greatest(1 - 2 * overlap + mean_squared, 0) AS distance")
-    )
+    profiles, rounds = materialize(broker_profiles(picks, min_months)), Rounds(picks.sparkSession)
+    if profiles.isEmpty():
+        return profiles.selectExpr("broker", "months", "0 AS style", "0D AS distance")
+    members = _seeds(profiles, styles).selectExpr("broker", "style AS nearest", "int(NULL) AS style")
+    for _ in range(MAX_ROUNDS):
+        tally = members.groupBy("nearest").agg(F.count("*"), F.expr("count_if(NOT style <=> nearest)")).collect()
+        sizes = {style: size for style, size, _ in sorted(tally)}
+        if sum(moving for _, _, moving in tally) <= SETTLED_SHARE * sum(sizes.values()):
+            break
+        members = rounds.advance(_measured(profiles, members.selectExpr("broker", "nearest AS style"), sizes))
+    return members.select("broker", "months", "style", "distance")
 
 
-def _cluster(profiles: DataFrame, styles: int, dimensions: int, restarts: int) -> DataFrame:
-    mass = profiles.groupBy("ticker").agg(F.round(F.sum(F.col("weight") ** 2), 9).alias("mass"))
-    axes = [row.ticker for row in mass.orderBy(F.desc("mass"), "ticker").limit(dimensions).collect()]
-    if not axes:
-        return profiles.select("broker", F.lit(0).alias("style"))
-    # Counting words and scaling the counts is MLlib's way to build sparse vectors without Python.
-    words = F.when(F.col("ticker").isin(axes), F.array_repeat("ticker", "held"))
-    bags = profiles.groupBy("broker").agg(
-        F.flatten(F.collect_list(words)).alias("words"), F.max(F.col("weight") / F.col("held")).alias("scale")
+def _measured(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Every broker with its `distance` to the mean of its `style` among `members`, and the `nearest` style."""
+    weight, styles = F.col("weight"), F.lit(list(sizes))
+    shares = [F.sum(F.when(F.col("style") == style, weight).otherwise(0)) / size for style, size in sizes.items()]
+    means = lookup(profiles, members, ["broker"], "inner").groupBy("ticker").agg(F.array(*shares).alias("means"))
+    of_style = [F.col("means")[at] for at in range(len(sizes))]
+    lengths = means.agg(F.array(*(F.sum(mean**2) for mean in of_style))).scalar()
+    overlaps = F.array(*(F.sum(weight * F.zeroifnull(mean)) for mean in of_style)).alias("overlaps")
+    # Rounding hides the order of the sums, so that equal profiles agree on their nearest style.
+    distances = F.zip_with("overlaps", "lengths", lambda overlap, length: F.abs(F.round(1 - 2 * overlap + length, 10)))
+    return (
+        lookup(profiles, means, ["ticker"])
+        .groupBy("broker", "months")
+        .agg(overlaps)
+        .withColumn("lengths", lengths)
+        .select("broker", "months", distances.alias("distances"))
+        .join(members, "broker", "left")
+        .withColumn("distance", F.try_element_at(F.map_from_arrays(styles, "distances"), F.col("style")))
+        .withColumn("nearest", F.element_at(styles, F.array_position("distances", F.array_min("distances")).cast("int")))
     )
-    counted = CountVectorizerModel.from_vocabulary(axes, "words", "counts").transform(bags)
-    scaled = Interaction(inputCols=["counts", "scale"], outputCol="features").transform(counted)
-    points = materialize(scaled.select("broker", F.col("features").alias("features", metadata={"ml_attr": {}})))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=styles, seed=seed, predictionCol="style").fit(points)
 
-    with ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("broker", "style")
+def _seeds(profiles: DataFrame, styles: int) -> DataFrame:
+    """`(broker, style)` for a sample of distinct profiles, grouped by Ward's method from their inner products."""
+    digest = F.bit_xor(F.xxhash64("ticker", F.round("weight", 9))).alias("digest")
+    distinct = profiles.groupBy("broker").agg(digest).groupBy("digest").agg(F.min("broker").alias("broker"))
+    names = [row.broker for row in distinct.orderBy("digest").take(SEED_CANDIDATES)]
+    numbers = profiles.sparkSession.createDataFrame(list(enumerate(names)), "number INT, broker STRING")
+    sample = profiles.join(F.broadcast(numbers), "broker").select("ticker", "number", "weight")
+    products = sample.join(sample.toDF("ticker", "other", "other_weight"), "ticker").groupBy("number", "other")
+    one, other, product = products.agg(F.round(F.sum(F.expr("weight * other_weight")), 10)).toArrow().columns
+
+    costs, sizes, groups = np.ones((len(names),) * 2), np.ones(len(names)), np.arange(len(names))
+    costs[one.to_numpy(), other.to_numpy()] -= product.to_numpy()
+    np.fill_diagonal(costs, np.inf)
+    for _ in range(len(names) - styles):
+        a, b = np.unravel_index(costs.argmin(), costs.shape)
+        merged = (sizes + sizes[a]) * costs[a] + (sizes + sizes[b]) * costs[b] - sizes * costs[a, b]
+        costs[a] = costs[:, a] = merged / (sizes + sizes[a] + sizes[b])
+        costs[b] = costs[:, b] = np.inf
+        sizes[a], groups[groups == b] = sizes[a] + sizes[b], a
+    chosen = zip(names, np.unique(groups, return_inverse=True)[1].tolist(), strict=True)
+    return profiles.sparkSession.createDataFrame(list(chosen), "broker STRING, style INT")

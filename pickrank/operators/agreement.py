@@ -1,9 +1,5 @@
 """How far brokers agree with each other, and a vote weighted by that agreement."""
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +8,6 @@ from pickrank.operators.picks import PICK, PORTFOLIO, TALLY, ballots, broker_cou
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 
-# The most rows that a month may have to be scored inside one task: about 100 MB in Arrow.
-MAX_TASK_ROWS = 2_000_000
-
 
 def broker_agreement(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N) -> DataFrame:
     """How close each portfolio is to the rest of its month.
@@ -40,47 +33,13 @@ def broker_agreement(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N) ->
     )
 
 
-def authority_consensus(picks: DataFrame, iterations: int = 10, max_task_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def authority_consensus(picks: DataFrame, iterations: int = 10) -> DataFrame:
     """Score each month's tickers by votes that count for more the better a broker agrees with the rest.
 
     Brokers start with equal weight. In each iteration a ticker scores the sum of its brokers'
     weights, and a broker then weighs the mean score of its tickers. A month's scores add up to 1.
 
-    Months are independent and their sizes are checked first. One of at most `max_task_rows` rows
-    iterates in memory after a single shuffle; a larger one iterates as joins across the cluster.
-    """
-    picks = dated(picks).select(PICK)
-    sizes = picks.groupBy("ref_month").count()
-    large = [row.ref_month for row in sizes.where(F.col("count") > max_task_rows).collect()]
-    is_large = F.col("ref_month").isin(large)
-    scores = (
-        picks.where(~is_large)
-        .groupBy("ref_month")
-        .applyInArrow(_month_scorer(iterations), "ref_month STRING, ticker STRING, votes BIGINT, score DOUBLE")
-    )
-    return scores.union(_scores_by_joins(picks.where(is_large), iterations)) if large else scores
-
-
-def _month_scorer(iterations: int) -> Callable[[pa.Table], pa.Table]:
-    def score_month(month: pa.Table) -> pa.Table:
-        brokers, tickers = (month[name].combine_chunks().dictionary_encode() for name in ("broker", "ticker"))
-        width = len(brokers.dictionary)
-        pairs = np.unique(tickers.indices.to_numpy().astype(np.int64) * width + brokers.indices.to_numpy())
-        ticker, broker = np.divmod(pairs, width)
-        weights, portfolio_sizes = np.ones(width), np.bincount(broker)
-        for _ in range(iterations):
-            scores = np.bincount(ticker, weights[broker])
-            scores /= scores.sum()
-            weights = np.bincount(broker, scores[ticker]) / portfolio_sizes
-        columns = [pa.repeat(month["ref_month"][0], len(scores)), tickers.dictionary, np.bincount(ticker), scores]
-        return pa.table(columns, names=["ref_month", "ticker", "votes", "score"])
-
-    return score_month
-
-
-def _scores_by_joins(picks: DataFrame, iterations: int) -> DataFrame:
-    """Iterate on pairs of numbers instead of names, in one plan that shuffles those pairs only twice in all.
-
+    It iterates on pairs of numbers instead of names, in one plan that shuffles those pairs only twice in all.
     Every step is linear, so the scores need scaling to 1 only at the end. They grow by at most the
     number of brokers per iteration, which leaves a double room for thirty iterations of a billion.
     """

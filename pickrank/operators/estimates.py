@@ -12,10 +12,6 @@ from pickrank.plans.ranking import top_per_group
 
 _TRIALS_PER_HASH = 32
 
-# When the square roots of two tickers' votes differ by d, the lesser one catches up in a random half
-# with a chance below exp(-d * d / 2) (Hoeffding's inequality): here about one in a hundred million.
-_OUT_OF_REACH = 6
-
 
 def approx_ticker_reach(picks: DataFrame, precision: int = 14) -> DataFrame:
     """About how many distinct brokers picked each ticker per year and in all, and in how many months.
@@ -56,21 +52,18 @@ def consensus_stability(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N,
     """Each listed ticker's chance of staying listed, had every broker published with probability one half.
 
     The standard error is at most `0.5 / sqrt(trials)`. Hashes decide which brokers a trial keeps,
-    so reruns agree. Tickers that are too far behind to overtake a listed one need no trials.
+    so reruns agree. The listed tickers are tried first. One whose full votes are fewer than each of
+    them has in its worst trial can never pass any, so leaving it out changes nothing.
     """
     picks = dated(picks)
-    votes = with_tiebreak_volume(ticker_votes(picks), liquidity)
-    listed = top_per_group(votes, ["ref_month"], ranking_order(), n)
-    cut_offs = F.broadcast(listed.groupBy("ref_month").agg(F.min("votes").alias("cut_off")))
-    is_near = F.sqrt("votes") >= F.sqrt("cut_off") - _OUT_OF_REACH
-    contenders = materialize(votes.join(cut_offs, "ref_month").where(is_near))
+    votes = materialize(with_tiebreak_volume(ticker_votes(picks), liquidity))
+    listed = materialize(top_per_group(votes, ["ref_month"], ranking_order(), n))
+    floors = _trial_votes(picks, listed, trials).groupBy("ref_month").agg(F.min("votes").alias("floor"))
+    contenders = materialize(votes.join(F.broadcast(floors), "ref_month").where("votes >= floor"))
     voted = _trial_votes(picks, contenders, trials).where(F.col("votes") > 0)
     stays = top_per_group(voted, ["ref_month", "trial"], ranking_order(), n).groupBy(TALLY).count()
-    return (
-        top_per_group(contenders, ["ref_month"], ranking_order(), n)
-        .join(stays, TALLY, "left")
-        .select("ref_month", "rank", "ticker", "votes", (F.zeroifnull("count") / trials).alias("stay_chance"))
-    )
+    chance = (F.zeroifnull("count") / trials).alias("stay_chance")
+    return listed.join(stays, TALLY, "left").select("ref_month", "rank", "ticker", "votes", chance)
 
 
 def _trial_votes(picks: DataFrame, tickers: DataFrame, trials: int) -> DataFrame:

@@ -77,7 +77,10 @@ def carry_forward_consensus(
 def normalized_picks(picks: DataFrame) -> DataFrame:
     """The dated picks with unified spellings, less those whose ticker has no letter or digit."""
     usable = dated(picks).where(F.col("ticker").rlike("[A-Za-z0-9]"))
-    return usable.withColumns({"broker": clean_broker(F.col("broker")), "ticker": clean_ticker(F.col("ticker"))})
+    names = usable.select("broker").distinct().withColumn("clean_name", clean_broker(F.col("broker")))
+    return lookup(usable, names, ["broker"]).select(
+        F.col("clean_name").alias("broker"), clean_ticker(F.col("ticker")).alias("ticker"), "ref_month"
+    )
 
 
 def normalized_consensus(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N) -> DataFrame:

@@ -105,3 +105,29 @@ def test_equal_profiles_share_a_style_even_with_fewer_brokers_than_styles(spark,
     portfolios = [(f"2024-0{month + 1}", name, held) for name, count in [("A", 6), ("B", 9)] for month in range(count)]
     (_, _, one, distance), (_, _, other, _) = rows(broker_style_clusters(picks_of(spark, portfolios)))
     assert one == other and distance == pytest.approx(0, abs=1e-9)
+
+
+@pytest.mark.parametrize(("kinds", "copies", "tickers"), [(2, 1, 2), (3, 1, 1), (7, 2, 3), (8, 20, 128)])
+def test_disjoint_tastes_get_a_style_each_however_many_tickers_they_span(spark, kinds, copies, tickers):
+    picks = spark.range(kinds * copies * tickers * 6).selectExpr(
+        f"concat(id % {kinds}, ' ', id DIV {kinds} % {copies}) AS broker",
+        f"concat(id % {kinds}, ' ', id DIV {kinds * copies} % {tickers}) AS ticker",
+        f"concat('2024-0', 1 + id DIV {kinds * copies * tickers}) AS ref_month",
+    )
+    found = rows(broker_style_clusters(picks))
+    assert len({style for _, _, style, _ in found}) == len({(broker[0], style) for broker, _, style, _ in found}) == kinds
+    assert [distance for *_, distance in found] == pytest.approx([0] * kinds * copies, abs=1e-9)
+
+
+def test_a_short_trend_is_carried_on(spark):
+    portfolios = [(f"2026-0{month}", f"B{n}", "UP" if n < month + 1 else "DOWN") for month in range(1, 7) for n in range(20)]
+    steps = {ticker: forecast - last for ticker, last, forecast in rows(forecast_ticker_votes(picks_of(spark, portfolios), JUNE))}
+    assert steps["UP"] > 0.01 and steps["DOWN"] < -0.01
+
+
+def test_an_unpopular_ticker_of_similar_brokers_is_recommended(spark, monkeypatch):
+    monkeypatch.setattr("pickrank.models.next_picks._SCORING_BLOCK", 64)
+    crowd = [(f"Comum {n}", " ".join(f"P{(n + step) % 100}" for step in range(5))) for n in range(200)]
+    niche = [(f"Nicho {n}", "N1 N2 N3 N4 RARE") for n in range(6)] + [("Novata", "N1 N2 N3 N4")]
+    picks = picks_of(spark, [(month, *held) for month in ("2026-04", "2026-05", JUNE) for held in crowd + niche])
+    assert [broker for broker, _, ticker in rows(recommend_next_picks(picks, JUNE)) if ticker == "RARE"] == ["Novata"]
