@@ -25,6 +25,9 @@ WHITE_SPACE = (
 )
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
+# Python and Java read this pattern alike.
+SENTENCE_END = r"""[.!?…]["'”’»)]*( |$)|[。！？]"""
+
 _TAG_BODY = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
@@ -41,6 +44,7 @@ _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = frozenset(["/", " /", '"/', "'/"])
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split()) | {""}
 _BREAKS = frozenset("p div section li tr br h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CELLS = frozenset(["td", "th"])
 _CLUTTER_TAGS = frozenset(["head", "nav", "aside", "footer"])
 _CLUTTER_CLASSES = frozenset(["ad", "comments"])
@@ -139,9 +143,49 @@ def _joined(pieces: list[str]) -> str:
 
 def marked_lines(source: str) -> list[str]:
     """The lines of the first `article`, else `main`, else `body`, less what is marked as clutter."""
-    page = Page(source)
+    return [text for _, text in _marked_lines(Page(source))]
+
+
+def wrapped_lines(source: str) -> list[tuple]:
+    """The non-empty `marked_lines` as `(text, is_prose, wraps, is_like_lead, thread, item)`.
+
+    The lead is the first line of prose, or else the first line. `wraps` counts the boxes around a later
+    line that neither hold the lead nor continue it with prose of their own, and `thread` and `item` are
+    the outer two of them, or 0. `is_like_lead` tells whether the lead has just as many boxes of its own,
+    and the outermost of the same kind.
+    """
+    page, parents = Page(source), {0: 0}
+    places = list(_places(page, parents))
+    lines = [(text, places[tag]) for tag, text in _marked_lines(page) if text]
+    prose = [place.block not in _HEADINGS and bool(re.search(SENTENCE_END, text)) for text, place in lines]
+    lead = prose.index(True) if any(prose) else 0
+
+    around_lead = [lines[lead][1].box if lines else 0]
+    while around_lead[-1]:
+        around_lead.append(parents[around_lead[-1]])
+    branches = {box: (0, steps, 0, 0) for steps, box in enumerate(around_lead)}
+    with_prose = {place.box for (_, place), is_prose in zip(lines, prose, strict=True) if is_prose}
+    for box, parent in parents.items():
+        wraps, steps, thread, item = branches[parent]
+        is_in_section = parent == thread and parent in with_prose
+        deeper = (1, 0, box, 0) if is_in_section else (wraps + 1, steps, thread or box, item or thread and box)
+        branches.setdefault(box, branches[parent] if page.names[box] in _CELLS else deeper)
+
+    def kind(box: int) -> tuple:
+        return page.names[box], page.classes(box)
+
+    wrapped = []
+    for number, (text, place) in enumerate(lines):
+        wraps, steps, thread, item = branches[place.box if number > lead else 0]
+        is_like_lead = 0 < wraps == steps and kind(thread) == kind(around_lead[steps - 1])
+        wrapped.append((text, prose[number], wraps, is_like_lead, thread, item))
+    return wrapped
+
+
+def _marked_lines(page: Page) -> list[tuple[int, str]]:
+    """Each of the `marked_lines` with the tag that it starts at."""
     root = page.nth(1, "article") or page.nth(1, "main") or page.nth(1, "body") or 0
-    lines, block_ends, tag = [[]], set(), root
+    starts, lines, block_ends, tag = [root], [[]], set(), root
     while tag < page.ends[root]:
         name = page.names[tag].lstrip("/")
         is_start = name == page.names[tag]
@@ -151,13 +195,14 @@ def marked_lines(source: str) -> list[str]:
             if page.names[tag : tag + 1] not in ([name], [f"/{name}"]):
                 continue
         elif name in _BREAKS or tag in block_ends:
+            starts.append(tag)
             lines.append([])
             block_ends.add(page.ends[tag] if is_start else tag)
         elif name in _CELLS:
             lines[-1].append(" ")
         lines[-1].append(_decode(page.texts[tag]))
         tag += 1
-    return [collapse_spaces("".join(line)) for line in lines]
+    return [(start, collapse_spaces("".join(line))) for start, line in zip(starts, lines, strict=True)]
 
 
 def placed_lines(source: str) -> list[tuple]:

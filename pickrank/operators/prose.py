@@ -1,4 +1,9 @@
-"""Reading recommendations out of Portuguese news prose, such as "Alfa Capital indica ABCD3 e WXYZ4"."""
+"""Reading recommendations out of Portuguese news prose, such as "Alfa Capital indica ABCD3 e WXYZ4".
+
+Paragraphs are cut into clauses of a subject, a verb and an object. A clause gives picks only if its
+verb recommends, its subject is a broker, and its object does not speak against the tickers. What is
+read here gets stored, so a doubtful clause gives nothing.
+"""
 
 from collections.abc import Sequence
 
@@ -9,30 +14,41 @@ from pickrank.functions.labels import UNKNOWN_BROKER
 
 # Verbs that put the tickers after them into the subject's portfolio.
 RECOMMENDING = (
-    "recomenda", "recomendam", "recomendou", "indica", "indicam", "indicou", "sugere", "sugeriu",
-    "aposta em", "apostou em", "escolhe", "escolheu", "seleciona", "selecionou", "prefere",
-    "inclui", "incluiu", "adicionou", "mantém", "manteve", "segue com", "continua com",
-    "montou a lista com", "montou a carteira com", "preferidos são", "preferidas são",
-    "escolhidos são", "escolhidas são", "recomendados são", "recomendadas são",
+    "recomenda", "recomendam", "recomendou", "recomendaram", "indica", "indicam", "indicou", "indicaram",
+    "sugere", "sugerem", "sugeriu", "aposta em", "apostam em", "apostou em", "escolhe", "escolheu", "escolheram",
+    "seleciona", "selecionou", "prefere", "preferem", "elegeu", "inclui", "incluiu", "incluíram", "adiciona",
+    "adicionou", "acrescentou", "mantém", "mantêm", "manteve", "mantiveram", "reitera", "reiterou", "segue com",
+    "continua com", "passou a recomendar", "voltou a recomendar", "tem recomendação", "montou a lista com",
+    "montou a carteira com", "preferidos são", "preferidas são", "escolhidos são", "escolhidas são",
+    "recomendados são", "recomendadas são",
 )
 
 # Verbs that keep the tickers after them out of it.
 REJECTING = (
-    "deixou de lado", "deixou de recomendar", "deixou de indicar", "retirou", "tirou", "removeu",
-    "excluiu", "vendeu", "descartou", "evita", "saiu de", "recomenda vender", "recomenda a venda",
-    "recomenda evitar", "no lugar de", "em vez de",
+    "deixou de lado", "deixou de recomendar", "deixou de indicar", "retira", "retirou", "tirou", "removeu",
+    "excluiu", "vendeu", "descartou", "rebaixou", "cortou", "evita", "saiu de", "no lugar de", "em vez de",
 )
 
 # Verbs that only introduce a broker, whose tickers may follow in the next sentence.
 INTRODUCING = ("divulgou", "publicou", "anunciou", "atualizou", "revisou", "apresentou")
 
-_TICKER = r"(?<![\p{L}\p{N}])([A-Z][A-Z0-9]{2,3}[A-Z][0-9]{1,2})F?(?![\p{L}\p{N}])"
-_NEGATION = r"(?:já )?(?:não|nem|nunca) "
-_FILLERS = r"(?iu:(?:já|e|mas|também|ainda|agora) )*"
-_LEAD_IN = (
-    rf"\A(?:.*[,:] )?{_FILLERS}(?:[OoAa]s? |[Ee]l[ea]s? )?"
-    r"(?:(?:corretora|gestora|casa|equipe|analistas|papéis|ações|ativos) (?:d[ao]s? )?)?"
+# The stems of participles that recommend the tickers before them, as in "foi indicada pela Alfa".
+RECOMMENDED = ("recomendad", "indicad", "sugerid", "escolhid", "selecionad", "incluíd", "adicionad", "mantid")
+
+# Words that turn an object against the tickers beside them, and words that turn it back.
+AGAINST = (
+    "venda", "vender", "evitar", "reduzir", "zerar", "sair", "saída", "retirada", "exclusão", "distância", "longe",
+    "cautela", "queda", "baixa", "neutra", "neutro", "underperform", "underweight", "exceto", "não",
 )
+IN_FAVOUR = ("compra", "comprar", "entrada", "inclusão", "outperform", "overweight")
+
+# Words for a broker that has been named before, words that end a firm's name, and subjects that are no firm.
+STAND_INS = ("corretora", "gestora", "casa", "banco", "equipe", "analistas", "estrategistas", "carteira",
+             "relatório", "papéis", "ações", "ativos")
+FIRM_ENDINGS = ("análises", "asset", "capital", "corretora", "gestão", "investimentos", "patrimônio", "research",
+                "títulos")
+NO_FIRMS = ("análise", "balanço", "dados", "estudo", "gráfico", "indicador", "índice", "investidores", "isso",
+            "levantamento", "mercado", "nada", "ninguém", "pesquisa", "quem", "resultado", "tudo")
 
 
 def _any_of(phrases: Sequence[str]) -> str:
@@ -40,43 +56,88 @@ def _any_of(phrases: Sequence[str]) -> str:
     return rf"(?<!\p{{L}})(?:{longest_first})(?!\p{{L}})"
 
 
-_VERB = _any_of(RECOMMENDING + REJECTING + INTRODUCING)
+_CODE = "[A-Z][A-Z0-9]{2,3}[A-Z][0-9]{1,2}"
+_TICKER = rf"(?<![\p{{L}}\p{{N}}]){_CODE}(?=F?(?![\p{{L}}\p{{N}}]))"
+_NEGATION = r"(?:já )?(?:não|nem|nunca) (?:mais )?"
+_FILLERS = r"(?iu:(?:já|e|mas|também|ainda|agora|hoje|ontem) )*+"
+_VERB = rf"(?:{_NEGATION})?{_any_of(RECOMMENDING + REJECTING + INTRODUCING)}"
+_NAME = r"\p{Lu}[^\s,;:]*+(?: (?:(?:&|d[aeo]s?) |d')?\p{Lu}[^\s,;:]*+){0,8}+"
+_LEAD_IN = rf"{_FILLERS}(?:[OoAa]s? |[Ee]l[ea]s? )?(?:(?:{_any_of(STAND_INS)}|Analistas)(?: d[ao]s?)? )*+"
+
+_PARTICIPLE = rf"(?:{'|'.join(RECOMMENDED)})[ao]s?"
+_PASSIVE = rf"\A(.*?){_PARTICIPLE} ((?:\p{{Ll}}++ ){{0,4}}?)(?:pel[ao]s?|por) {_LEAD_IN}({_NAME})(?:(?::| são| foram)(.*))?"
 _CLAUSE_END = (
-    r"(?<=[.!?]) (?=\p{Lu})|; |,? (?:mas|porém|enquanto) "
-    rf"|(?:,| e) (?=(?:{_NEGATION})?{_VERB})| (?=no lugar de|em vez de)|(?<=[0-9]),? e (?=[oa] \p{{Lu}})"
+    rf"(?<=[.!?]) (?=\p{{Lu}})|; |,? (?:mas|porém|enquanto) |(?:,| e) (?={_VERB})| (?=no lugar de|em vez de)"
+    rf"""|(?<=[0-9]F?[)"”]?)(?:,? e|,) (?=(?!{_CODE}){_LEAD_IN}{_NAME} {_FILLERS}{_VERB})"""
+    rf"|(?<=\p{{Ll}})(?:,? e|,) (?={_CODE} (?:foi|é|segue) )"
 )
 
+# Wordings that are put more plainly before the text is cut up: a list under a lead-in line and its numbers,
+# a swap of one ticker for another, and an aside between a subject and its verb.
+_REWRITES = (
+    (rf"(?:(:)|\G(?!\A))\n(?=[^\n]{{0,40}}{_TICKER})(?![^\n]{{0,80}}{_VERB})([^\n]{{1,80}}?)[.;]?(?=\n|\z)", "$1 ($2)"),
+    (r"(?<=\()[0-9]{1,2}\. ", ""),
+    (r"(?<!\p{L})(?:trocou|substituiu) [^.\n]{1,80}? (?:por|pel[ao]s?) ", "incluiu "),
+    (rf"(?<=[\p{{L}}.]), \p{{Ll}}(?![^,\n]{{0,200}}{_CODE})[^,\n]{{1,200}}+,(?= {_FILLERS}{_VERB})", ""),
+)
+
+# Stands for a subject that is not a broker.
+_SOMETHING_ELSE = ""
+
 
 def article_portfolios(articles: DataFrame) -> DataFrame:
     """The portfolios that `latest_articles` report: one row per article and broker, with its `tickers`.
 
-    A clause without a name of its own is about the last broker named in its paragraph. Tickers that
-    are merely mentioned, or that the broker rejects, are left out.
+    A clause without a subject of its own is about the last one of its paragraph, or else about an
+    unknown broker. Tickers that are merely mentioned, or that the broker rejects, are left out.
     """
-    paragraphs = articles.select(
-        "article_id", "url", "ref_month", F.posexplode(F.split("text", "\n")).alias("line", "paragraph")
-    ).where(F.col("paragraph").rlike(_TICKER))
+    text = F.col("text")
+    for pattern, plainer in _REWRITES:
+        text = F.regexp_replace(text, pattern, plainer)
+    lines = F.posexplode(F.split(text, "\n")).alias("line", "paragraph")
+    paragraphs = articles.select("article_id", "url", "ref_month", lines).where(F.col("paragraph").rlike(_TICKER))
     clauses = paragraphs.select("*", F.posexplode(F.split("paragraph", _CLAUSE_END)).alias("pos", "clause"))
-    verb = rf"(?:{_NEGATION})?{_VERB}"
-    halves = F.split("clause", verb, 2)
-    clauses = clauses.withColumn("verb", F.regexp_extract("clause", verb, 0)).where(F.col("verb") != "")
-    clauses = clauses.withColumns(
-        {
-            "subject": _broker_name(F.get(halves, 0)),
-            "tickers": F.regexp_extract_all(F.get(halves, 1), F.lit(_TICKER), 1),
-        }
-    )
+    clauses = clauses.select("*", F.inline(F.array(_parts(F.col("clause"))))).drop("paragraph", "clause")
+
     last_named = F.last("subject", ignorenulls=True).over(Window.partitionBy("url", "line").orderBy("pos"))
     in_order = F.sort_array(F.collect_list(F.struct("line", "pos", "tickers")))
     return (
         clauses.withColumn("broker", F.coalesce(last_named, F.lit(UNKNOWN_BROKER)))
-        .where(F.col("verb").isin(*RECOMMENDING) & (F.size("tickers") > 0))
+        .where((F.col("broker") != _SOMETHING_ELSE) & (F.array_size("tickers") > 0))
         .groupBy("article_id", "url", "ref_month", "broker")
         .agg(F.array_distinct(F.flatten(in_order.tickers)).alias("tickers"))
     )
 
 
+def _parts(clause: Column) -> Column:
+    """A clause's `subject`, and the `tickers` if it recommends any; null if it has no known verb."""
+
+    def parts(subject: Column, recommends: Column, objects: Column) -> Column:
+        return F.struct(_broker_name(subject).alias("subject"), F.when(recommends, _favoured(objects)).alias("tickers"))
+
+    before, manner, agent, after = (F.regexp_extract(clause, _PASSIVE, group) for group in range(1, 5))
+    is_denied = before.rlike(rf"{_NEGATION}|deix(?:ou|aram) de")
+    name = F.regexp_replace(agent, r"(?<!\.\p{Lu})[.!?]+\z", "")
+    passive = parts(name, ~is_denied, F.concat(before, manner, after))
+
+    verb, halves = F.regexp_extract(clause, _VERB, 0), F.split(clause, _VERB, 2)
+    active = parts(F.get(halves, 0), verb.isin(*RECOMMENDING), F.get(halves, 1))
+    return F.when((agent != "") & ~before.rlike(_VERB), passive).when(verb != "", active)
+
+
 def _broker_name(subject: Column) -> Column:
-    """The subject of a clause without the words that lead up to a name; null if no name remains."""
-    name = F.regexp_replace(subject, rf"{_LEAD_IN}|(?<= ){_FILLERS}\z", "")
-    return F.nullif(F.trim(name), F.lit(""))
+    """The broker that a subject names; null if it points back to an earlier one, else `_SOMETHING_ELSE`."""
+    plain = F.regexp_replace(subject, rf"(?:,? que|,)? {_FILLERS}\z", " ")
+    name = F.trim(F.regexp_replace(plain, rf"\A(?:.*(?:[,:]| que) )?{_LEAD_IN}", ""))
+    is_name = name.rlike(rf"\A{_NAME}(?: [-–—(].*)?\z") | name.rlike(rf"(?iu)\S {_any_of(FIRM_ENDINGS)}\z")
+    is_other = name.rlike(rf"\A(?iu:{_any_of(NO_FIRMS)})(?! \p{{Lu}})|{_TICKER}")
+    points_back = name.rlike(rf"(?iu)\A(?:{_any_of(STAND_INS)})?\z")
+    return F.when(points_back, None).when(is_name & ~is_other, name).otherwise(_SOMETHING_ELSE)
+
+
+def _favoured(objects: Column) -> Column:
+    """The tickers of an object, less those that follow a word against them or are followed by one last of all."""
+    against, in_favour = _any_of(AGAINST), _any_of(IN_FAVOUR)
+    rated = rf"\A.*[0-9]\W*+(?:\p{{Ll}}++ ){{0,4}}?(?:para|como|em|recomendação|recomendação de) {against}(?!.*{_CODE})"
+    kept = F.regexp_replace(objects, rf"{rated}|{against}(?: (?:de |a )?{in_favour})?.*?(?={in_favour}|\z)", " ")
+    return F.regexp_extract_all(kept, F.lit(_TICKER), 0)

@@ -3,11 +3,14 @@
 Three kinds of evidence decide. Within a page, the story is the box with the most prose outside
 links, favouring the box of the headline. Across a site, a line that most of its pages share belongs
 to the template. Tags and classes that mark clutter count where a site has them, but are not needed.
+
+Readers' comments give themselves away by their structure: they come after the story, and each is
+wrapped on its own.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickrank.functions import markup
@@ -17,6 +20,9 @@ from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 
 _LINES = "lines ARRAY<STRUCT<text: STRING, link_chars: INT, tag: STRING, box: INT, parent_box: INT, depth: INT>>"
+_WRAPPED_LINES = (
+    "lines ARRAY<STRUCT<text: STRING, is_prose: BOOLEAN, wraps: INT, is_like_lead: BOOLEAN, thread: INT, item: INT>>"
+)
 
 # A line belongs to a site's template if this many of its addresses, and this share of them, have it.
 TEMPLATE_ADDRESSES = 3
@@ -35,7 +41,11 @@ MIN_SECTION_SHARE = 0.2
 # A line without a sentence is a menu if more than this share of it is links.
 MAX_LINK_SHARE = 0.5
 
-_SENTENCE_END = r"""[.!?…]["'”’»)]*( |\z)|[。！？]"""
+# This much prose, in two lines or more, is a story. Separately wrapped lines after it are replies to it.
+MIN_ANSWERED_SCORE = 100
+
+# Boxes of one paragraph each that end a page are comments if they are at least this many.
+MIN_LOOSE_COMMENTS = 3
 
 
 def find_main_text(pages: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,11 +54,52 @@ def find_main_text(pages: DataFrame, key: Sequence[str]) -> DataFrame:
     lines = parsed.select(*key, "url", F.posexplode("lines")).select(*key, "url", "pos", "col.*")
     lines = _with_template_flag(lines.where(F.col("tag") != "title"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", "text")))
-    story_lines = _story_lines(_scored(lines, key), key)
+    story_lines = _story_lines(_without_replies(_scored(lines, key), key), key)
     stories = story_lines.groupBy(*key).agg(F.array_join(in_order.text, "\n").alias("text"))
     return parsed.select(*key, "url").join(stories, list(key), "left")
 
 
+def split_comments(pages: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`key`, the `story` and `comments` among the lines of `extract_main_text`, and their `line_count`.
+
+    Comments are a box after the story's lead whose content is wrapped item by item, unless its items
+    read like sections, with several paragraphs each, or the lead is one of just such items. A single
+    item, or a run of them with no box of their own, must also come after all prose of the lead's box.
+    Both lists keep the order of the page, and are empty for a null `html`.
+    """
+    parsed = parse_html(pages.select(*key, "html"), markup.wrapped_lines, _WRAPPED_LINES).repartition(*key)
+    lines = parsed.select(*key, F.posexplode_outer("lines")).select(*key, "pos", "col.*")
+    page, thread = Window.partitionBy(*key), Window.partitionBy(*key, "thread")
+    lines = lines.withColumns(
+        {
+            "items": F.size(F.collect_set(F.nullif("item", F.lit(0))).over(thread)),
+            "paragraphs": F.count_if("is_prose").over(thread),
+            "has_own_prose": F.expr("bool_or(is_prose AND wraps = 1)").over(thread),
+            "is_last": F.col("pos") > F.expr("max(IF(wraps = 0 AND is_prose, pos, -1))").over(page),
+            "lead_paragraphs": F.expr("count_if(wraps = 0 AND is_prose)").over(page),
+        }
+    )
+    in_thread = F.expr(
+        "items > 0 AND NOT has_own_prose AND (items > 1 OR is_last) AND (paragraphs < 2 * items OR lead_paragraphs > 1)"
+        " AND NOT (is_like_lead AND (lead_paragraphs = 1 OR paragraphs >= 2 * items))"
+    )
+    is_loose = F.expr("wraps = 1 AND items = 0 AND paragraphs = 1 AND is_last AND lead_paragraphs > 1")
+    in_run = is_loose & (F.count_if(is_loose & F.col("is_prose")).over(page) >= MIN_LOOSE_COMMENTS)
+
+    def listed(condition: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.expr(condition), F.struct("pos", "text")))).text
+
+    return (
+        lines.withColumn("is_comment", in_thread | in_run)
+        .groupBy(*key)
+        .agg(
+            listed("pos >= 0 AND NOT is_comment").alias("story"),
+            listed("is_comment").alias("comments"),
+            F.count("pos").alias("line_count"),
+        )
+    )
+
+
 def _with_template_flag(lines: DataFrame) -> DataFrame:
     lines = lines.withColumns(
         {
@@ -78,7 +129,7 @@ def _scored(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     chars = (length - F.col("link_chars")) * F.when(is_prose, 1.0).otherwise(FRAGMENT_WEIGHT)
     own, shared, bonus = F.col("own_chars"), F.col("template_chars"), F.col("bonus")
     return (
-        lines.withColumn("is_prose", F.col("text").rlike(_SENTENCE_END))
+        lines.withColumn("is_prose", F.col("text").rlike(markup.SENTENCE_END))
         .withColumn("is_headline", (F.col("tag") == "h1") & ~is_template)
         .where(is_prose | (F.col("link_chars") <= MAX_LINK_SHARE * length))
         .repartition(*key)
@@ -99,6 +150,20 @@ def _scored(lines: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def _without_replies(scored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the runs of separately wrapped lines that begin after a story has, however much they outweigh it."""
+    page, alike = Window.partitionBy(*key), Window.partitionBy(*key, "box", "depth")
+    lines = scored.withColumns(
+        {
+            "start": F.min("pos").over(alike),
+            "is_story": (F.count_if("is_prose").over(alike) > 1) & (F.col("own_chars") >= MIN_ANSWERED_SCORE),
+            "headline": F.expr("min(IF(is_headline, pos, NULL))").over(page),
+        }
+    )
+    story_start = F.expr("min(IF(is_story AND pos >= coalesce(headline, 0), start, NULL))").over(page)
+    return lines.withColumn("story_start", story_start).where("(depth > 0 AND start > story_start) IS NOT TRUE")
+
+
 def _story_lines(scored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The best-scoring lines of each page, and those around them that belong to the same story."""
     page, box = Window.partitionBy(*key), Window.partitionBy(*key, "box")
@@ -111,7 +176,7 @@ def _story_lines(scored: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     # Lines in more wrapping than the prose are insets, except for an unmarked headline at the top.
     is_body = F.expr("depth <= best.depth OR opens_box AND NOT is_prose AND bonus = 0")
-    is_neighbour = F.expr("parent_box IN (best.box, best.parent_box) AND box != best.parent_box")
+    is_neighbour = F.expr("parent_box IN (best.box, best.parent_box) AND box != best.parent_box AND depth = 0")
     is_weighty = F.col("score") >= F.greatest(F.lit(MIN_SECTION_SCORE), MIN_SECTION_SHARE * F.col("best.score"))
     # Where paragraphs are wrapped in boxes, one with a line break inside makes a box of its own.
     is_broken_paragraph = F.expr("parent_box = best.box AND best.depth > 0 AND box_has_prose")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from pickrank.operators.prose import article_portfolios
-from pickrank.operators.story import find_main_text
+from pickrank.operators.story import find_main_text, split_comments
 from pickrank.queries import articles
 from tests.brute_force import main_text
 from tests.helpers import assert_same_rows, frame, rows, table_rows
@@ -83,6 +83,41 @@ def test_unmarked_layouts(spark):
     assert found == {**dict.fromkeys(range(len(layouts)), "\n".join(STORY)), len(layouts): None}
 
 
+def commented_pages():
+    """`(html, story, comments)` for several layouts and numbers of unmarked comments."""
+    longer = STORY + [f"Além disso: {line}" for line in STORY]
+    first, second = ("".join(f"<p>{line}</p>" for line in half) for half in (longer[:3], longer[3:]))
+    for count in (0, 1, 3, 8, 50):
+        said = [f"Sou o leitor número {n} e discordo de tudo o que esta matéria afirma sobre a bolsa." for n in range(count)]
+        items = "".join(f"<div><p>{line}</p></div>" for line in said)
+        yield f"<div>{first}</div><div>{items}</div>", STORY, said
+        yield f"<article>{first}<div>{items}</div></article>", STORY, said
+        yield f"<div><div>{first}</div><div>{second}</div><div>{items}</div></div>", longer, said
+        yield f"<main><h1>Bolsa</h1><div>{first}</div><div>{second}<div>{items}</div></div></main>", ["Bolsa", *longer], said
+        if count != 1:
+            yield f"<div><h1>Bolsa</h1>{first}{items}</div>", ["Bolsa", *STORY], said
+
+
+def test_unmarked_comments_are_no_main_text(spark):
+    cases = list(commented_pages())
+    found = stories(spark, [(n, f"https://{n}.example/a", html) for n, (html, _, _) in enumerate(cases)])
+    assert found == {n: "\n".join(story) for n, (_, story, _) in enumerate(cases)}
+
+
+def test_unmarked_comments_are_split_from_the_story(spark):
+    wrapped = "".join(f"<div><p>{line}</p></div>" for line in STORY)
+    cases = [
+        *commented_pages(),
+        (f"<div class=a>{wrapped}</div><div class=a>{wrapped}</div><div>{wrapped}</div>", STORY * 2, STORY),
+        (f"<p>{STORY[0]}<div><div><p>{STORY[1]}</div></div><p>{STORY[2]}", STORY, []),
+        ("<div>" * 5000 + "a", ["a"], []),
+        ("", [], []),
+        (None, [], []),
+    ]
+    found = split_comments(frame(spark, "pages", [(n, None, case[0]) for n, case in enumerate(cases)]), ["page_id"])
+    assert_same_rows(found, [(n, story, said, len(story + said)) for n, (_, story, said) in enumerate(cases)])
+
+
 def test_what_a_site_repeats_is_no_story_unless_there_is_nothing_else(spark):
     notice = "Este conteúdo não é uma recomendação de investimento e pode mudar sem aviso. " * 5
     template = f"<div><p>{notice}</p></div><div><p>%s</p><p>Receba nosso boletim todos os dias.</p></div>"
@@ -108,6 +143,27 @@ PROSE = {
     "Já o Beta segue com AAAA3.\nA casa também recomenda BBBB3.": {"Beta": "AAAA3", "Desconhecida": "BBBB3"},
     "Casa Verde Capital indica AAAA3.": {"Casa Verde Capital": "AAAA3"},
     "O indicador de AAAA3 caiu.": {},
+    "O gráfico indica queda de AAAA3.\nPesquisa indica BBBB3 como líder.\nO índice inclui CCCC3 e mantém DDDD3.": {},
+    "A Alfa mantém recomendação de venda para AAAA3.\nA Beta mantém BBBB3 com recomendação neutra.": {},
+    "A Alfa, que revisou a carteira, recomenda AAAA3.": {"Alfa": "AAAA3"},
+    "A Alfa recomenda AAAA3 e Beta recomenda BBBB4.": {"Alfa": "AAAA3", "Beta": "BBBB4"},
+    "AAAA3 foi recomendada pela Alfa.": {"Alfa": "AAAA3"},
+    "A Alfa recomenda:\nAAAA3\nBBBB4\nO mercado caiu.\nCCCC3": {"Alfa": "AAAA3 BBBB4"},
+    "O Banco do Norte sugere:\n1. Mina (AAAA3);\n2. Loja (BBBB4).\nA Beta indica CCCC3.": {
+        "Banco do Norte": "AAAA3 BBBB4",
+        "Beta": "CCCC3",
+    },
+    "AAAA3 e BBBB4 foram incluídas na carteira pelo Banco Beta, mas CCCC3 não foi indicada pela Alfa.": {
+        "Banco Beta": "AAAA3 BBBB4"
+    },
+    "As ações escolhidas pela Alfa são AAAA3 e BBBB4.": {"Alfa": "AAAA3 BBBB4"},
+    "Os analistas da Alfa recomendam a venda de AAAA3 e a compra de BBBB4.": {"Alfa": "BBBB4"},
+    "A Alfa, por sua vez, trocou AAAA3 por BBBB4, e a gestora Beta também prefere CCCC3.": {
+        "Alfa": "BBBB4",
+        "Beta": "CCCC3",
+    },
+    "O jornal apurou que a Alfa reiterou AAAA3.\nQuem recomenda BBBB4 se engana.": {"Alfa": "AAAA3"},
+    "alfa & beta asset aposta em AAAA3.\nA Gama não mais recomenda BBBB4.": {"alfa & beta asset": "AAAA3"},
 }
 
 
@@ -126,3 +182,19 @@ def test_portfolios_from_news_are_those_that_the_brokers_published(spark, folder
     read = [(broker, ticker) for *_, broker, tickers in portfolios for ticker in tickers]
     assert len(portfolios) > 100
     assert sum(pick in published for pick in read) > 0.95 * len(read)
+
+
+def test_nearly_all_recommendations_in_the_news_are_found_with_their_month(spark, folders):
+    months, texts = {}, {}
+    for _, url, fetched_at, html in sorted(table_rows(folders["sf0.1"], "article_pages"), key=lambda row: (row[2], row[0])):
+        months.setdefault(url, f"{fetched_at:%Y-%m}")
+        texts[url] = main_text(html) or texts.get(url, "")
+    stated = {
+        (url, months[url], broker, ticker)
+        for url, text in texts.items()
+        for broker, listed in re.findall(r"(?m)^(.+?) (?:indica|aposta em|segue com|montou a lista com) ([^.]*)", text)
+        for ticker in re.findall("[A-Z]{4,5}[0-9]{1,2}", listed)
+    }
+    portfolios = rows(articles.article_portfolios(spark, folders["sf0.1"]))
+    read = {(*source, ticker) for _, *source, tickers in portfolios for ticker in tickers}
+    assert len(stated & read) > 0.98 * max(len(stated), len(read))
