@@ -42,15 +42,22 @@ def store(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "store"))
 
 
+class Folders(dict):
+    """Folders of input tables by name. A test that asks for a sample folder is skipped if there are none."""
+
+    def __missing__(self, size):
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
-    """Folders of input tables: the sample ones, one full of odd rows, and one without any row."""
-    samples = {size: os.path.join(os.environ["TEST_DATA_DIR"], size) for size in ("sf0.001", "sf0.01", "sf0.1")}
-    return {
-        **samples,
-        "odd": made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables()),
-        "empty": made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+    """The sample folders, one full of odd rows, and one without any row."""
+    return Folders(
+        odd=made_up.write_tables(tmp_path_factory.mktemp("odd"), made_up.odd_tables()),
+        empty=made_up.write_tables(tmp_path_factory.mktemp("empty"), {}),
+    )
 
 
 class Stopped(Exception):
