@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from pickrank.jobs import loading, saving, upkeep, volumes
+from pickrank.jobs import loading, requests, saving, upkeep, volumes
 from pickrank.operators.batches import batch_picks
 from pickrank.operators.consensus import consensus_lookup, consensus_top_n
 from pickrank.operators.requests import WHOLE_HISTORY
@@ -74,22 +74,49 @@ def _fetches(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the current month's pages and show its top ten."""
-    store = Warehouse(spark, args.store)
-    loading.refresh_current_month(store, _fetches(spark, args), args.month, args.mode)
-    return loading.published_report(store, args.month)
+    return _load(spark, args, loading.refresh_current_month, args.month)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the months that the store lacks and show the current top ten."""
+    return _load(spark, args, loading.backfill_history, args.start, args.month)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace, job: Callable[..., DataFrame], *months: str) -> DataFrame:
+    def save(outcomes: DataFrame) -> None:
+        if args.outcomes:
+            outcomes.write.parquet(args.outcomes)
+
     store = Warehouse(spark, args.store)
-    loading.backfill_history(store, _fetches(spark, args), args.start, args.month, args.mode)
+    try:
+        save(job(store, _fetches(spark, args), *months, args.mode))
+    except loading.NoPortfoliosError as nothing_loaded:
+        save(nothing_loaded.outcomes)
+        raise
     return loading.published_report(store, args.month)
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the pages that load requests still have to fetch."""
-    requests = read_files(spark, args.requests, "run_requests")
-    return loading.plan_fetches(Warehouse(spark, args.store), requests, args.month)
+    asked = read_files(spark, args.requests, "run_requests")
+    return loading.plan_fetches(Warehouse(spark, args.store), asked, args.month)
+
+
+def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Serve the load requests that have not been served yet, and show how each ended."""
+    asked = read_files(spark, args.requests, "run_requests")
+    return requests.run_load_requests(Warehouse(spark, args.store), asked, _fetches(spark, args), args.month)
+
+
+def _resolve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the version of each portfolio that most sites show."""
+    return saving.resolve_site_conflicts(Warehouse(spark, args.store), _fetches(spark, args))
+
+
+def _news(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store the portfolios that only news articles report, and show their picks."""
+    articles = spread_for_parsing(read_files(spark, args.articles, "article_pages"))
+    return saving.load_news_picks(Warehouse(spark, args.store), articles)
 
 
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -184,8 +211,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--start", default=WHOLE_HISTORY, help="all, YYYY or YYYY-MM")
     for load in (refresh, backfill):
         load.add_argument("--mode", choices=["append", "replace"], default="append")
+        load.add_argument("--outcomes", help="write what became of each site and month to this new folder")
+    queue, resolve = with_month(command(_requests, "store", "requests", "pages")), command(_resolve, "store", "pages")
+    for load in (refresh, backfill, queue, resolve):
         load.add_argument("--site", help="read the pages as saved HTML files of the site with this address")
     with_month(command(_plan, "store", "requests"))
+    command(_news, "store", "articles")
     command(_adopt, "store", "files").add_argument("table", choices=[PICKS.name, LIQUIDITY.name])
     command(_save, "store", "batches").add_argument("how", choices=[*_PICK_SAVES, *_BATCH_SAVES])
     with_month(command(_volumes, "store", "files")).add_argument("how", choices=["merge", "upsert", "measure"])

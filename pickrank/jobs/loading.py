@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from pickrank.functions.months import MONTH_PATTERN, during, month_range
 from pickrank.operators import requests as load_requests
 from pickrank.operators.batches import flatten_portfolios
-from pickrank.operators.consensus import consensus_top_n, load_report
-from pickrank.operators.pages import Layout, scan_pages, site_snapshots
+from pickrank.operators.consensus import load_report, rank_votes, ticker_votes
+from pickrank.operators.pages import Layout, best_pages, load_outcomes, locate_fetches
 from pickrank.operators.picks import stored_months
-from pickrank.plans.lineage import materialize
-from pickrank.sources.store import Store
+from pickrank.sources.inputs import in_files_of
+from pickrank.sources.store import Store, Update, Version, month_part
 from pickrank.sources.tables import LIQUIDITY, PICKS, REJECTED_REQUESTS, REPORTS
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,11 @@ Mode = Literal["append", "replace"]
 
 
 class NoPortfoliosError(RuntimeError):
-    """No wanted page held a portfolio, so nothing was written."""
+    """No wanted page held a portfolio, so nothing was written. `outcomes` says what became of each."""
+
+    def __init__(self, outcomes: DataFrame):
+        super().__init__("None of the wanted pages holds a portfolio")
+        self.outcomes = outcomes
 
 
 def refresh_current_month(
@@ -32,12 +36,12 @@ def refresh_current_month(
     """Load each site's newest base page of the current month, and publish that month's report.
 
     With `append`, picks stored earlier keep their votes; with `replace`, the loaded ones take their
-    place. Either way a second run gives the same report. Returns what was loaded per month.
+    place. Either way a second run gives the same report. Returns the `load_outcomes` of
+    the sites that were fetched in that month.
     """
     check_month(current_month)
-    recent = fetches.where(during(F.col("fetched_at"), current_month, current_month))
-    pages = scan_pages(recent).where(~F.col("is_history"))
-    return _load(store, site_snapshots(pages, layout), current_month, mode)
+    recent = locate_fetches(fetches.where(during(F.col("fetched_at"), current_month, current_month)))
+    return _load(store, recent, recent.where(~F.col("is_history")), [current_month], mode, layout)
 
 
 def backfill_history(
@@ -52,12 +56,20 @@ def backfill_history(
 
     `start` is `all`, `YYYY` or `YYYY-MM`. Pages of stored months are skipped before they are
     parsed. A month without a usable page stays missing, so the next run tries it again. Publishes
-    the current month's report, and returns what was loaded per month.
+    the current month's report, and returns the `load_outcomes` of every site of the archive.
     """
     first_month = check_start(store.spark, start, current_month)
-    wanted = open_months(store, first_month, current_month)
-    pages = scan_pages(fetches).where(F.col("is_history") & F.col("ref_month").isin(wanted))
-    return _load(store, site_snapshots(pages, layout), current_month, mode)
+    wanted = open_months(store.latest(), first_month, current_month)
+    is_wanted = F.col("is_history") & F.col("ref_month").isin(wanted)
+    attempts = in_files_of(fetches, lambda rows: locate_fetches(rows).where(is_wanted))
+    return _load(store, locate_fetches(fetches), attempts, wanted, mode, layout)
+
+
+def publish_report(update: Update, month: str, loaded_portfolios: int) -> None:
+    """Rank `month` as it stands in the update, and make that its report."""
+    update.create(LIQUIDITY)
+    consensus = rank_votes(ticker_votes(update.read(PICKS, {month})), update.read(LIQUIDITY))
+    update.replace_partitions(REPORTS, load_report(consensus, loaded_portfolios), {month})
 
 
 def published_report(store: Store, month: str) -> DataFrame:
@@ -89,30 +101,33 @@ def check_start(spark: SparkSession, start: str, current_month: str) -> str:
     return checked.start
 
 
-def open_months(store: Store, first_month: str, current_month: str) -> list[str]:
-    """The current month, and each since `first_month` of which the store has no row."""
-    months = month_range(first_month, current_month)[:-1]
-    stored = {row.ref_month for row in stored_months(store.read(PICKS, months)).collect()}
-    return [month for month in months if month not in stored] + [current_month]
+def open_months(version: Version, first_month: str, current_month: str) -> list[str]:
+    """Each month since `first_month` of which the store has no row, and last the current one."""
+    written = set(map(month_part, version.written_partitions(PICKS)))
+    months = [month for month in month_range(first_month, current_month)[:-1] if month not in written]
+    # Only adopted files can hold rows of the other months, so only those are scanned.
+    adopted = {row.ref_month for row in stored_months(version.read(PICKS, months)).collect()}
+    return [month for month in months if month not in adopted] + [current_month]
 
 
-def _load(store: Store, snapshots: DataFrame, current_month: str, mode: Mode) -> DataFrame:
+def _load(
+    store: Store, sites: DataFrame, attempts: DataFrame, months: list[str], mode: Mode, layout: Layout
+) -> DataFrame:
+    """Store the snapshots among `attempts`, and publish the report of the last of the `months`."""
     if mode not in ("append", "replace"):
         raise ValueError(f"Expected mode 'append' or 'replace', got {mode!r}")
-    snapshots = materialize(snapshots)
-    loaded = snapshots.groupBy("ref_month").agg(
-        F.count("*").alias("pages_loaded"), F.sum(F.size("portfolios")).alias("portfolios_loaded")
-    )
-    portfolios = {row.ref_month: row.portfolios_loaded for row in loaded.collect()}
-    if not portfolios:
-        raise NoPortfoliosError("None of the wanted pages holds a portfolio")
+    pages = best_pages(attempts, layout)
+    outcomes = load_outcomes(sites, months, attempts, pages)
+    portfolios = dict(pages.groupBy("ref_month").agg(F.sum(F.size("portfolios"))).collect())
+    for month in months:
+        if not portfolios.get(month):
+            log.warning("Nothing to load for %s: %s", month, "no portfolios" if month in portfolios else "no page")
+    if not any(portfolios.values()):
+        raise NoPortfoliosError(outcomes)
 
     with store.update() as update:
-        update.create(LIQUIDITY)
         save = update.append if mode == "append" else update.replace_months
-        save(PICKS, flatten_portfolios(snapshots))
-        consensus = consensus_top_n(update.read(PICKS, {current_month}), update.read(LIQUIDITY))
-        report = load_report(consensus, portfolios.get(current_month, 0))
-        update.replace_partitions(REPORTS, report, {current_month})
-    log.info("Loaded %d portfolios of %d months into %s", sum(portfolios.values()), len(portfolios), store.path)
-    return loaded
+        save(PICKS, flatten_portfolios(pages))
+        publish_report(update, months[-1], portfolios.get(months[-1], 0))
+    log.info("Loaded %d portfolios into %s", sum(portfolios.values()), store.path)
+    return outcomes

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickrank.operators.articles import latest_articles
 from pickrank.operators.batches import (
     ACCEPTED,
     SAVE_ORDER,
@@ -12,9 +13,13 @@ from pickrank.operators.batches import (
     has_picks,
     newest_versions,
 )
-from pickrank.operators.picks import PORTFOLIO, complete
+from pickrank.operators.pages import Layout, locate_fetches, site_snapshots
+from pickrank.operators.picks import PORTFOLIO, complete, publications
+from pickrank.operators.prose import article_portfolios
+from pickrank.operators.sites import agreed_portfolios
+from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
-from pickrank.sources.store import Store
+from pickrank.sources.store import Store, partitions_of
 from pickrank.sources.tables import ACCEPTED_PICKS, CHECKED_BATCHES, PICKS, REJECTED_ENTRIES, REPLAYED_BATCHES
 
 
@@ -44,6 +49,28 @@ def upsert_portfolios(store: Store, batches: DataFrame) -> DataFrame:
     return versions.select(*PORTFOLIO, "batch_id").distinct()
 
 
+def resolve_site_conflicts(store: Store, fetches: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Replace each broker's stored month by the version that most sites show. Returns those `agreed_portfolios`."""
+    agreed = materialize(agreed_portfolios(site_snapshots(locate_fetches(fetches), layout)))
+    with store.update() as update:
+        update.merge(PICKS, agreed.select(*PORTFOLIO, F.explode("tickers").alias("ticker")), PORTFOLIO)
+    return agreed
+
+
+def load_news_picks(store: Store, articles: DataFrame) -> DataFrame:
+    """Append, once each, the picks that fetched news pages report, and return them.
+
+    Prose is a weaker source than a portfolio page, so it never adds to a broker's month that the store has.
+    """
+    reported = article_portfolios(latest_articles(articles))
+    reported = materialize(reported.select(*PORTFOLIO, F.explode("tickers").alias("ticker")).distinct())
+    with store.update() as update:
+        stored = publications(update.read(PICKS, partitions_of(reported)))
+        new = materialize(lookup(reported, stored, PORTFOLIO, "left_anti"))
+        update.append(PICKS, new)
+    return new
+
+
 def replay_save_calls(store: Store, calls: DataFrame) -> None:
     """Bring the store to where applying the whole log of save calls in time order would leave it.
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pickrank.functions.months import is_valid_month
 from pickrank.operators.changes import change_labels, label_corrections, portfolios_to_relabel
 from pickrank.operators.consensus import rank_votes, ticker_votes
-from pickrank.operators.picks import PICK
+from pickrank.operators.picks import PICK, ballots, publications
 from pickrank.plans.lineage import materialize
 from pickrank.sources.store import Store, Update, partitions_of
-from pickrank.sources.tables import BROKEN_PICKS, CHANGES, LIQUIDITY, PICKS, TOP_TENS, Table
+from pickrank.sources.tables import BROKEN_PICKS, CHANGES, CORRECTIONS, LIQUIDITY, PICKS, TOP_TENS, Table
 
 
 def compact_picks(store: Store) -> DataFrame:
@@ -38,14 +38,16 @@ def publish_top_tens(store: Store) -> None:
 
 
 def refresh_top_tens(store: Store, new_picks: DataFrame) -> None:
-    """Append picks and rank just their months again. The table is published first if it is missing."""
+    """Append the picks that the store lacks and rank just their months again, so that a retry changes nothing.
+
+    The table is published first if it is missing.
+    """
     if not store.latest().has(TOP_TENS):
         publish_top_tens(store)
     with store.update() as update:
-        touched = update.append(PICKS, new_picks)
+        appended, touched = _append_missing(update, new_picks)
         ranked = rank_votes(ticker_votes(update.read(PICKS, touched)), update.read(LIQUIDITY))
-        months = new_picks.select("ref_month").distinct()
-        update.replace_months(TOP_TENS, ranked.join(months, "ref_month", "left_semi"))
+        update.replace_months(TOP_TENS, ranked.join(appended.select("ref_month").distinct(), "ref_month", "left_semi"))
 
 
 def publish_changes(store: Store) -> None:
@@ -55,25 +57,44 @@ def publish_changes(store: Store) -> None:
 
 
 def restate_changes(store: Store, late_picks: DataFrame) -> DataFrame:
-    """Append late picks and correct the labels that they make wrong. Returns the corrections.
+    """Append the late picks that the store lacks, and correct the labels that they make wrong.
 
-    The table of changes is published first if it is missing.
+    Returns the corrections, of which a retry has none. They are also added to the table of corrections
+    in the same update, with the `store_version` that they correct, so a stop cannot lose them. The table
+    of changes is published first if it is missing.
     """
     if not store.latest().has(CHANGES):
         publish_changes(store)
     with store.update() as update:
-        update.append(PICKS, late_picks)
-        return correct_labels(update, CHANGES, PICKS, late_picks)
+        appended, _ = _append_missing(update, late_picks)
+        corrections = correct_labels(update, CHANGES, PICKS, publications(update.read(PICKS)), appended)
+        update.append(CORRECTIONS, corrections.withColumn("store_version", F.lit(update.number)))
+    return corrections
 
 
-def correct_labels(update: Update, labels: Table, picks: Table, revised: DataFrame) -> DataFrame:
+def correct_labels(update: Update, labels: Table, picks: Table, published: DataFrame, revised: DataFrame) -> DataFrame:
     """Bring the table of `labels` in line after the portfolios in `revised` have changed in `picks`.
 
-    Finding the neighbouring months reads two columns of the whole table; tickers and labels are
-    read only for those months, and only partitions with a correction are rewritten.
+    `published` lists at least all months of the revised brokers. Tickers and labels are read only for
+    the neighbouring months, and only partitions with a correction are rewritten.
     """
-    needed = materialize(portfolios_to_relabel(update.read(picks), revised))
-    months = partitions_of(needed)
-    corrections = materialize(label_corrections(update.read(labels, months), update.read(picks, months), needed))
+    needed = materialize(portfolios_to_relabel(published, revised))
+    parts = partitions_of(needed, picks)
+    corrections = materialize(label_corrections(update.read(labels, parts), update.read(picks, parts), needed))
     update.merge(labels, corrections.withColumnRenamed("new_status", "status"), PICK, keep=F.isnotnull("status"))
     return corrections
+
+
+def _append_missing(update: Update, picks: DataFrame) -> tuple[DataFrame, set[str]]:
+    return remember_new(update, PICKS, materialize(ballots(picks)), PICK)
+
+
+def remember_new(update: Update, seen: Table, rows: DataFrame, key: list[str]) -> tuple[DataFrame, set[str]]:
+    """Add to `seen` the rows whose `key` it lacks. Returns those rows, each once, and their partitions.
+
+    Rows with the same key must be copies, so that an earlier one can only lie in the same partition.
+    """
+    # Narrowing the table to the batch first lets a small batch be broadcast instead of shuffling the table.
+    known = update.read(seen, partitions_of(rows, seen)).join(rows.select(key).distinct(), key, "left_semi")
+    new = materialize(rows.distinct().join(known, key, "left_anti"))
+    return new, update.append(seen, new)

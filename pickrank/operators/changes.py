@@ -1,8 +1,9 @@
 """What brokers add, keep and remove from one portfolio to the next.
 
 A broker's previous portfolio is that of the last month in which it published, however long ago.
-A portfolio can be of any size, so none is ever gathered into a list. The picks are instead folded,
-in one shuffle, into the months in which a broker held a ticker: a list that the calendar bounds.
+A portfolio can be of any size, so none is ever gathered into a list. Labels come from counting each
+pick in its own month and in the broker's next one. Spells come from folding the picks of valid months
+into the months in which a broker held a ticker: a list that the calendar bounds.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -48,12 +49,14 @@ def change_labels(picks: DataFrame) -> DataFrame:
     A first portfolio is all additions. A removal carries the later month, and a broker that is
     absent from a month removes nothing in it.
     """
-    edition = F.col("edition")
-    status = change_status(edition < F.col("exit"), edition > F.col("start"))
+    steps = publications(picks).withColumn("next_month", F.lead("ref_month").over(_brokers_months()))
+    both_months = F.stack(F.lit(2), "ref_month", F.lit(True), "next_month", F.lit(False)).alias("ref_month", "is_own")
     return (
-        spells(picks)
-        .withColumn("edition", F.explode(F.sequence("start", F.least("exit", F.size("calendar") - 1))))
-        .select(F.get("calendar", edition).alias("ref_month"), "broker", "ticker", status.alias("status"))
+        lookup(complete(picks), steps, PORTFOLIO, "inner")
+        .select("broker", "ticker", both_months)
+        .where(F.isnotnull("ref_month"))
+        .groupBy(PICK)
+        .agg(change_status(F.max("is_own"), ~F.min("is_own")).alias("status"))
     )
 
 
@@ -66,14 +69,14 @@ def _brokers_months() -> WindowSpec:
     return Window.partitionBy("broker").orderBy("ref_month")
 
 
-def portfolios_to_relabel(picks: DataFrame, revised: DataFrame) -> DataFrame:
-    """The portfolios needed to label again after those in `revised` have changed in `picks`.
+def portfolios_to_relabel(published: DataFrame, revised: DataFrame) -> DataFrame:
+    """Of the `published` portfolios, those needed to label again after the ones in `revised` have changed.
 
     A revision outdates the labels of its own month and of the broker's next one. Those portfolios
     are marked `is_outdated`; the unmarked ones are what they are compared with.
     """
     revised = publications(revised)
-    months = publications(picks).join(revised.select("broker").distinct(), "broker", "left_semi")
+    months = published.join(revised.select("broker").distinct(), "broker", "left_semi")
     months = months.join(revised.withColumn("is_revised", F.lit(True)), PORTFOLIO, "left")
     is_outdated = F.coalesce("is_revised", F.lag("is_revised").over(_brokers_months()), F.lit(False))
     return (

@@ -1,9 +1,10 @@
 """From the archive of fetched portfolio pages to portfolios and picks."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickrank import schemas
@@ -11,7 +12,9 @@ from pickrank.functions import markup, urls
 from pickrank.functions.labels import UNKNOWN_BROKER
 from pickrank.functions.months import month_of
 from pickrank.operators.parsing import parse_html
-from pickrank.plans.ranking import newest_per_group
+from pickrank.plans.joins import lookup
+from pickrank.plans.lineage import materialize
+from pickrank.plans.ranking import newest_per_group, top_per_group
 
 SNAPSHOT = ["site", "ref_month"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -27,38 +30,46 @@ class Layout:
     fallback_name: str = UNKNOWN_BROKER
 
 
-def scan_pages(fetches: DataFrame) -> DataFrame:
-    """The successful fetches, decoded to `html`, each with its `site` and `ref_month`.
+def locate_fetches(fetches: DataFrame) -> DataFrame:
+    """Every fetch, failed ones too, with its `site`, `ref_month` and `is_history`. No body is read for this.
 
     A history address names its month, and is dropped if it names none; any other page shows the
-    month of its fetch. Bytes that are not wholly valid UTF-8 are read as ISO-8859-1.
+    month of its fetch.
     """
-    url = F.col("url")
+    url = urls.without_trailing_slashes(F.col("url"))
     is_history = url.contains(urls.HISTORY_SEGMENT)
+    month = F.when(is_history, urls.history_month(url)).otherwise(month_of(F.col("fetched_at")))
+    located = fetches.withColumns({"site": urls.site_of(url), "ref_month": month, "is_history": is_history})
+    return located.where(F.col("ref_month").isNotNull())
+
+
+def scan_pages(fetches: DataFrame) -> DataFrame:
+    """The successful fetches of `locate_fetches`, decoded to `html`: as UTF-8 if wholly valid, else as ISO-8859-1."""
+    return _decoded(locate_fetches(fetches))
+
+
+def _is_answered() -> Column:
+    return ~urls.is_http_error(F.col("http_status"))
+
+
+def _decoded(located: DataFrame) -> DataFrame:
     as_utf8 = F.col("body").cast("string")
     is_utf8 = F.is_valid_utf8(as_utf8)
-    month = F.when(is_history, urls.history_month(url)).otherwise(month_of(F.col("fetched_at")))
-    return (
-        fetches.where(~urls.is_http_error(F.col("http_status")) & F.col("body").isNotNull())
-        .withColumn("url", urls.without_trailing_slashes(url))
-        .select(
-            *FETCH_ORDER,
-            urls.site_of(url).alias("site"),
-            month.alias("ref_month"),
-            is_history.alias("is_history"),
-            F.when(is_utf8, "utf-8").otherwise("iso-8859-1").alias("encoding"),
-            F.when(is_utf8, as_utf8).otherwise(F.decode("body", "ISO-8859-1")).alias("html"),
-        )
-        .where(F.col("ref_month").isNotNull())
+    return located.where(_is_answered() & F.col("body").isNotNull()).select(
+        *FETCH_ORDER,
+        *SNAPSHOT,
+        "is_history",
+        F.when(is_utf8, "utf-8").otherwise("iso-8859-1").alias("encoding"),
+        F.when(is_utf8, as_utf8).otherwise(F.decode("body", "ISO-8859-1")).alias("html"),
     )
 
 
-def parse_pages(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
+def parse_pages(pages: DataFrame, layout: Layout = Layout(), group: Sequence[str] = tuple(SNAPSHOT)) -> DataFrame:
     """Each scanned page with its number of `blocks`, and those that hold a ticker as `portfolios`."""
     parser = partial(markup.broker_blocks, **asdict(layout))
-    parsed = parse_html(pages.select(*SNAPSHOT, *FETCH_ORDER, "html"), parser, f"blocks {schemas.PORTFOLIO_LIST}")
+    parsed = parse_html(pages.select(*group, *FETCH_ORDER, "html"), parser, f"blocks {schemas.PORTFOLIO_LIST}")
     return parsed.select(
-        *SNAPSHOT,
+        *group,
         *FETCH_ORDER,
         F.filter("blocks", lambda block: F.size(block.tickers) > 0).alias("portfolios"),
         F.size("blocks").alias("blocks"),
@@ -79,6 +90,47 @@ def extract_portfolios(pages: DataFrame, layout: Layout = Layout()) -> DataFrame
     return listed.select("fetch_id", (F.col("pos") + 1).alias("block_pos"), *SNAPSHOT, "col.*")
 
 
-def site_snapshots(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    """Each site's snapshot of each month: its newest page that holds a portfolio."""
-    return newest_per_group(pages_with_portfolios(pages, layout), SNAPSHOT, FETCH_ORDER)
+def best_pages(
+    located: DataFrame, layout: Layout = Layout(), group: Sequence[str] = tuple(SNAPSHOT), only: DataFrame | None = None
+) -> DataFrame:
+    """Of each `group` of located fetches, the newest page with a portfolio, or else the newest without.
+
+    The newest answer is chosen by its address alone and parsed first. Older pages are parsed only
+    where it held no portfolio. With `only`, just the groups listed there are looked at.
+    """
+    newest = newest_per_group(located.where(_is_answered()).select(*group, *FETCH_ORDER), group, FETCH_ORDER)
+    newest = materialize(newest if only is None else newest.join(only, list(group), "left_semi"))
+    first = parse_pages(_decoded(located.join(newest.select("fetch_id"), "fetch_id", "left_semi")), layout, group)
+    first = materialize(first.where(F.size("portfolios") > 0))
+    lacking = newest.join(first, "fetch_id", "left_anti").select(*group)
+    others = parse_pages(_decoded(lookup(located, lacking, group, "left_semi")), layout, group)
+    order = [F.desc(F.size("portfolios") > 0), *map(F.desc, FETCH_ORDER)]
+    return first.union(materialize(top_per_group(others, group, order, 1).drop("rank"))).drop("blocks")
+
+
+def site_snapshots(
+    located: DataFrame, layout: Layout = Layout(), group: Sequence[str] = tuple(SNAPSHOT), only: DataFrame | None = None
+) -> DataFrame:
+    """Each site's snapshot of each month: the `best_pages` that hold a portfolio."""
+    return best_pages(located, layout, group, only).where(F.size("portfolios") > 0)
+
+
+def load_outcomes(sites: DataFrame, months: Sequence[str], attempts: DataFrame, best: DataFrame) -> DataFrame:
+    """What became of each of the months at each site, given its located `attempts` and their `best_pages`.
+
+    The `outcome` is `loaded`, `empty` if the pages held no portfolio, `failed` if no attempt brought a
+    page, or `not_fetched`. `fetch_id` and `http_status` are those of the newest attempt that got that far.
+    """
+    found = attempts.join(best.select("fetch_id", F.size("portfolios").alias("found")), "fetch_id", "left")
+    progress = F.when(F.col("found") > 0, 3).when(F.col("found") == 0, 2).otherwise(1).alias("progress")
+    furthest = F.max(F.struct(progress, *FETCH_ORDER, "http_status", "found")).alias("furthest")
+    tried = found.groupBy(SNAPSHOT).agg(F.count("*").alias("attempts"), furthest)
+    wanted = sites.select("site").distinct().withColumn("ref_month", F.explode(F.lit(list(months))))
+    return wanted.join(tried, SNAPSHOT, "left").select(
+        *SNAPSHOT,
+        F.lit(["not_fetched", "failed", "empty", "loaded"])[F.zeroifnull("furthest.progress")].alias("outcome"),
+        F.zeroifnull("attempts").alias("attempts"),
+        "furthest.fetch_id",
+        "furthest.http_status",
+        F.zeroifnull("furthest.found").cast("long").alias("portfolios"),
+    )

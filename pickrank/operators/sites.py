@@ -32,13 +32,42 @@ def reconcile_store_with_pages(picks: DataFrame, snapshots: DataFrame) -> DataFr
     The published version is the union over all `site_snapshots`. A portfolio that one side lacks
     altogether is not compared.
     """
-    published, stored = flatten_portfolios(materialize(snapshots)).select(PICK), complete(picks).select(PICK)
+    published, stored = flatten_portfolios(snapshots).select(PICK), complete(picks).select(PICK)
     on_both_sides = publications(published).join(publications(stored), PORTFOLIO)
     sides = stored.withColumn("is_stored", F.lit(True)).union(published.withColumn("is_stored", F.lit(False)))
     differing = _on_one_side(lookup(sides, on_both_sides, PORTFOLIO, "left_semi"), PICK, "is_stored")
     return differing.select(*PICK, F.when(F.col("is_stored"), "store").otherwise("pages").alias("found_in"))
 
 
+def agreed_portfolios(snapshots: DataFrame) -> DataFrame:
+    """Of each named broker's month, the set of `tickers` that most `site_snapshots` show; in a tie, the newest.
+
+    `fetch_id` is the newest page with that version, and `disputed` lists the tickers that some of the
+    `sites` have and others lack. A version is no longer than its page, and equal ones are counted
+    before anything is gathered per broker.
+    """
+    versions = (
+        flatten_portfolios(snapshots)
+        .where(is_named(F.col("broker")))
+        .groupBy(*PORTFOLIO, *FETCH_ORDER)
+        .agg(F.sort_array(F.collect_set("ticker")).alias("tickers"))
+        .groupBy(*PORTFOLIO, "tickers")
+        .agg(F.count("*").alias("showing"), F.max(F.struct(*FETCH_ORDER)).alias("newest"))
+    )
+    versions = materialize(versions)
+    winner = F.max(F.struct("showing", "newest", "tickers")).alias("winner")
+    winners = versions.groupBy(PORTFOLIO).agg(winner, F.sum("showing").alias("sites"))
+    support = versions.withColumn("ticker", F.explode("tickers")).groupBy(PICK).agg(F.sum("showing").alias("showing"))
+    disputed = (
+        lookup(support, winners.drop("winner"), PORTFOLIO)
+        .groupBy(PORTFOLIO)
+        .agg(F.sort_array(F.collect_list(F.expr("IF(showing < sites, ticker, NULL)"))).alias("disputed"))
+    )
+    return winners.join(disputed, PORTFOLIO).selectExpr(
+        *PORTFOLIO, "winner.tickers", "winner.newest.fetch_id", "sites", "winner.showing AS agreeing_sites", "disputed"
+    )
+
+
 def page_revisions(pages: DataFrame) -> DataFrame:
     """The picks that appeared or were withdrawn between a site's successive pages for one month.
 

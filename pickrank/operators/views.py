@@ -1,10 +1,13 @@
-"""The fixed SQL names, and the questions that analysts most often ask of them."""
+"""The four views of a warehouse, and the questions that analysts most often ask of them.
+
+A catalog keeps a view as SQL text, so these state in SQL what `broker_ledger`, `broker_coverage`,
+`consensus_top_n` and `portfolio_changes` compute, in a shape that lets a query's filters reach the files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickrank.operators.changes import portfolio_changes
-from pickrank.operators.consensus import consensus_top_n
-from pickrank.operators.picks import broker_coverage, ledger_view
+from pickrank.functions.labels import ADDED, KEPT, REMOVED
+from pickrank.operators.consensus import TOP_N
 
 OBJECTS = {
     "picks": "table",
@@ -15,25 +18,82 @@ OBJECTS = {
     "changes": "view",
 }
 
+_COMPLETE = """complete AS (
+    SELECT * FROM {database}.picks WHERE ref_month IS NOT NULL AND broker IS NOT NULL AND ticker IS NOT NULL
+)"""
 
-def register_views(picks: DataFrame, liquidity: DataFrame) -> None:
-    """Offer all `OBJECTS` to the session's SQL. Nothing is computed until a query asks."""
-    picks.createOrReplaceTempView("picks")
-    liquidity.createOrReplaceTempView("liquidity")
-    broker_coverage(picks).createOrReplaceTempView("coverage")
-    consensus_top_n(picks, liquidity).createOrReplaceTempView("consensus")
-    register_ledger(picks)
-    register_changes(picks)
+# Unless a query selects `line_no`, all that remains of this is a scan. Otherwise Spark's range partitioning
+# cuts the order into slices, and the one window over everything sees a row per month and slice.
+_LEDGER = """
+WITH runs AS (
+    SELECT ref_month, broker IS NULL AS no_broker, broker, ticker IS NULL AS no_ticker, ticker, run, count(*) AS lines
+    FROM {database}.picks_by_run GROUP BY ALL
+), sliced AS (
+    SELECT *, spark_partition_id() AS slice
+    FROM (SELECT /*+ REPARTITION_BY_RANGE(ref_month, no_broker, broker, no_ticker, ticker, run) */ * FROM runs)
+), slices AS (
+    SELECT ref_month AS month, slice AS number,
+           sum(sum(lines)) OVER (ORDER BY ref_month DESC NULLS LAST, slice) - sum(lines) AS start
+    FROM sliced GROUP BY ref_month, slice
+), placed AS (
+    SELECT struct(ref_month, broker, ticker, run) AS place,
+           start - lines + sum(lines) OVER (
+               PARTITION BY ref_month, slice ORDER BY no_broker, broker, no_ticker, ticker, run
+           ) AS lines_before
+    FROM sliced JOIN slices ON ref_month <=> month AND slice = number
+)
+SELECT (SELECT max(lines_before) FROM placed WHERE place = own_place) + copy AS line_no, ref_month, broker, ticker
+FROM (
+    SELECT *, struct(ref_month, broker, ticker, run) AS own_place,
+           row_number() OVER (PARTITION BY ref_month, broker, ticker, run ORDER BY run) AS copy
+    FROM {database}.picks_by_run
+)
+"""
 
+_COVERAGE = f"""
+WITH {_COMPLETE}
+SELECT ref_month, count(*) AS broker_count, sort_array(collect_list(broker)) AS brokers
+FROM (SELECT DISTINCT ref_month, broker FROM complete) GROUP BY ref_month ORDER BY ref_month DESC
+"""
 
-def register_ledger(picks: DataFrame) -> None:
-    """Offer `ledger_view` as the view `ledger`."""
-    ledger_view(picks).createOrReplaceTempView("ledger")
+_CONSENSUS = f"""
+WITH {_COMPLETE}, votes AS (
+    SELECT ref_month, ticker, votes, coalesce(avg_daily_volume, 0) AS tiebreak_volume
+    FROM (SELECT ref_month, ticker, count(DISTINCT broker) AS votes FROM complete GROUP BY ref_month, ticker)
+    LEFT JOIN {{database}}.liquidity USING (ticker)
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ref_month ORDER BY votes DESC, tiebreak_volume DESC, ticker) AS place
+    FROM votes
+)
+SELECT ref_month, bigint(place) AS rank, ticker, votes, tiebreak_volume
+FROM ranked WHERE place <= {TOP_N} ORDER BY ref_month DESC, rank
+"""
 
+# `wanted` says which stored months each month's labels need, by bucket of brokers. It has a fixed number of
+# rows at most per pair of months, so it can be broadcast, and with it a filter on the month sifts the picks
+# before they are shuffled.
+_CHANGES = f"""
+WITH {_COMPLETE}, compared AS (
+    SELECT broker, ref_month, explode(array(ref_month, previous_month)) AS source_month
+    FROM (
+        SELECT broker, ref_month, lag(ref_month) OVER (PARTITION BY broker ORDER BY ref_month) AS previous_month
+        FROM complete GROUP BY broker, ref_month
+    )
+), wanted AS (
+    SELECT DISTINCT ref_month, source_month, pmod(hash(broker), 1024) AS bucket FROM compared
+), sifted AS (
+    SELECT /*+ BROADCAST(w) */ w.ref_month, source_month, broker, ticker
+    FROM complete p JOIN wanted w ON p.ref_month = source_month AND pmod(hash(broker), 1024) = bucket
+)
+SELECT ref_month, broker, ticker,
+       CASE bit_or(IF(source_month = ref_month, 1, 2))
+           WHEN 1 THEN '{ADDED}' WHEN 2 THEN '{REMOVED}' ELSE '{KEPT}'
+       END AS status
+FROM sifted LEFT SEMI JOIN compared USING (ref_month, source_month, broker)
+GROUP BY ref_month, broker, ticker ORDER BY ref_month DESC, broker, status, ticker
+"""
 
-def register_changes(picks: DataFrame) -> None:
-    """Offer `portfolio_changes` as the view `changes`."""
-    portfolio_changes(picks).createOrReplaceTempView("changes")
+VIEWS = {"ledger": _LEDGER, "coverage": _COVERAGE, "consensus": _CONSENSUS, "changes": _CHANGES}
 
 
 def inventory(spark: SparkSession) -> DataFrame:
@@ -45,6 +105,28 @@ def inventory(spark: SparkSession) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts))
 
 
+def month_summaries(spark: SparkSession) -> DataFrame:
+    """One row per month of `coverage`, with what each of the other views has for it."""
+    return spark.sql(
+        """
+        WITH lines AS (
+            SELECT ref_month, count(*) AS ledger_rows FROM ledger GROUP BY ref_month
+        ), lists AS (
+            SELECT ref_month, sort_array(collect_list(struct(rank, ticker, tiebreak_volume))) AS top
+            FROM consensus GROUP BY ref_month
+        ), labels AS (
+            SELECT ref_month, count_if(status = :added) AS added, count_if(status = :kept) AS kept,
+                   count_if(status = :removed) AS removed
+            FROM changes GROUP BY ref_month
+        )
+        SELECT ref_month, broker_count, ledger_rows, top.ticker AS top_tickers, top.tiebreak_volume AS top_volumes,
+               added, kept, removed
+        FROM coverage JOIN lines USING (ref_month) JOIN lists USING (ref_month) JOIN labels USING (ref_month)
+        """,
+        args={"added": ADDED, "kept": KEPT, "removed": REMOVED},
+    )
+
+
 def month_entries(spark: SparkSession, month: str, status: str) -> DataFrame:
     """The rows of the `changes` view with this month and status."""
     return spark.sql(

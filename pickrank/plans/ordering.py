@@ -9,14 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickrank.plans.joins import shuffle_tasks
 from pickrank.plans.lineage import checkpoint
-from pickrank.plans.ranking import top_per_group
-
-MAX_SLICES = 65_536
-RUN_LENGTH = 50_000
-
-_SLICES_PER_TASK = 8
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -44,57 +37,3 @@ def with_neighbour(
         (F.col("_number") + (-1 if ahead else 1)).alias("_number"), *group, F.col(value).alias(name)
     )
     return lined_up.join(neighbours, ["_number", *group], "left").select(*rows.columns, name)
-
-
-def in_runs(rows: DataFrame, count: Column) -> DataFrame:
-    """Cut a positive `count` into rows with a `run_start` and a `run_length` that is safe to explode."""
-    runs = rows.withColumn("run_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(RUN_LENGTH))))
-    return runs.withColumn("run_length", F.least(count - F.col("run_start"), F.lit(RUN_LENGTH)))
-
-
-def with_rows_before(rows: DataFrame, descending: str, order: Sequence[str], copies: Column) -> DataFrame:
-    """Add `rows_before`: the sum of `copies` over all earlier rows.
-
-    It does more work than `numbered`, but only when asked, so it can back a view. Rows go by the
-    `descending` column, nulls last, then up by `order`; no two may be equal in all of these.
-    """
-    sliced = _with_slice(rows.withColumns({"_down": F.col(descending), "_up": F.struct(*order)}), copies)
-    sizes = sliced.groupBy("slice").agg(F.sum(copies).alias("size"))
-    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
-    offset = F.sum("size").over(so_far.orderBy("slice")) - F.col("size")
-    inside = F.sum(copies).over(so_far.partitionBy("slice").orderBy(F.desc(descending), *order)) - copies
-    return (
-        sliced.withColumn("_inside", inside)
-        .join(F.broadcast(sizes.select("slice", offset.alias("_offset"))), "slice", "left")
-        .select(*rows.columns, (F.col("_offset") + F.col("_inside")).alias("rows_before"))
-    )
-
-
-def _with_slice(keyed: DataFrame, weight: Column) -> DataFrame:
-    """Add `slice`, a number below `MAX_SLICES` that never decreases along the order.
-
-    Slices hold about equal `weight`. The cuts between them are a sample drawn by hash, which every
-    task and retry agrees on, and each row finds its place among them by binary search.
-    """
-    depth = (min(shuffle_tasks(keyed) * _SLICES_PER_TASK, MAX_SLICES) - 1).bit_length()
-    draw = F.shiftrightunsigned(F.xxhash64("_down", "_up"), 1)
-    urns = keyed.withColumn("_urn", draw % (2**depth - 1))
-    sample = top_per_group(urns, ["_urn"], [draw / weight, F.col("_down"), F.col("_up")], 1)
-    position = F.struct("_down", "_up")
-    ascending = F.array_sort(F.collect_list(position), lambda a, b: F.when(_precedes(a, b), -1).otherwise(1))
-
-    def search(cuts: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            cut = F.try_element_at(cuts, passed + step)
-            return F.when(cut.isNotNull() & _precedes(cut, position), passed + step).otherwise(passed)
-
-        return F.aggregate(F.lit([2**level for level in reversed(range(depth))]), F.lit(0), advance)
-
-    # Naming the cuts only once lets Spark search the subquery's result in place instead of copying it per row.
-    found = F.coalesce(F.transform(F.array("_cuts"), search)[0], F.lit(0))
-    return keyed.withColumn("_cuts", sample.agg(ascending).scalar()).select(*keyed.columns, found.alias("slice"))
-
-
-def _precedes(one: Column, other: Column) -> Column:
-    # Swapping the first fields of the two sides reverses their part in the comparison.
-    return F.struct(other["_down"], one["_up"]) < F.struct(one["_down"], other["_up"])

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickrank.functions.months import FIRST_MONTH, month_range
-from pickrank.jobs import loading
+from pickrank.jobs import loading, saving
+from pickrank.jobs import requests as request_queue
 from pickrank.operators import requests
-from pickrank.operators.consensus import consensus_top_n
+from pickrank.operators.consensus import RANKING, consensus_top_n, ticker_votes
+from pickrank.operators.picks import TALLY
 from pickrank.queries.trial import CURRENT_MONTH, trial_store
 from pickrank.sources.inputs import read_for_parsing, read_input, read_inputs
 from pickrank.sources.tables import LIQUIDITY, PICKS
@@ -30,6 +32,32 @@ def backfill_history(
     return consensus.join(known, "ref_month", "left").fillna({"backfilled": True})
 
 
+def backfill_outcomes(
+    spark: SparkSession, data_dir: str, start: str = requests.WHOLE_HISTORY, current_month: str = CURRENT_MONTH
+) -> DataFrame:
+    """What a history run made of each site's wanted months: loaded, empty, failed or not fetched."""
+    store, fetches = trial_store(spark, data_dir, PICKS), read_for_parsing(spark, data_dir, "portfolio_pages")
+    try:
+        return loading.backfill_history(store, fetches, start, current_month)
+    except loading.NoPortfoliosError as nothing_loaded:
+        return nothing_loaded.outcomes
+
+
+def run_load_requests(spark: SparkSession, data_dir: str, current_month: str = CURRENT_MONTH) -> DataFrame:
+    """Serve the queue of load requests in order, and say how each ended and what it loaded."""
+    store, fetches = trial_store(spark, data_dir, PICKS, LIQUIDITY), read_for_parsing(spark, data_dir, "portfolio_pages")
+    return request_queue.run_load_requests(store, read_input(spark, data_dir, "run_requests"), fetches, current_month)
+
+
+def load_news_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news run: store the portfolios that only articles report, and return every top ten with its `news_votes`."""
+    store = trial_store(spark, data_dir, PICKS, LIQUIDITY)
+    appended = saving.load_news_picks(store, read_for_parsing(spark, data_dir, "article_pages"))
+    from_news = ticker_votes(appended).withColumnRenamed("votes", "news_votes")
+    consensus = consensus_top_n(store.read(PICKS), store.read(LIQUIDITY))
+    return consensus.join(from_news, TALLY, "left").select(*RANKING, F.zeroifnull("news_votes").alias("news_votes"))
+
+
 def first_history_load(
     spark: SparkSession, data_dir: str, start: str = "2024-03", current_month: str = CURRENT_MONTH
 ) -> DataFrame:
@@ -37,7 +65,8 @@ def first_history_load(
     months = month_range(loading.check_start(spark, start, current_month), current_month)
     store = trial_store(spark, data_dir)
     fetches = read_for_parsing(spark, data_dir, "portfolio_pages")
-    loaded = loading.backfill_history(store, fetches, start, current_month).select("ref_month", "pages_loaded")
+    outcomes = loading.backfill_history(store, fetches, start, current_month)
+    loaded = outcomes.groupBy("ref_month").agg(F.count_if(F.col("portfolios") > 0).alias("pages_loaded"))
     store.open()
     stored = store.read(PICKS).groupBy("ref_month").agg(
         F.count("*").alias("pick_rows"),

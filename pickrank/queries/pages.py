@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickrank.jobs import saving
 from pickrank.operators import pages, sites
+from pickrank.queries.trial import trial_store
 from pickrank.sources.inputs import read_for_parsing, read_input
 
 
@@ -11,6 +13,10 @@ def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.scan_pages(read_for_parsing(spark, data_dir, "portfolio_pages"))
 
 
+def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.site_snapshots(pages.locate_fetches(read_for_parsing(spark, data_dir, "portfolio_pages")))
+
+
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful fetches, each with its site, month, encoding and length in characters."""
     scanned = pages.scan_pages(read_input(spark, data_dir, "portfolio_pages"))
@@ -38,16 +44,22 @@ def extract_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly top ten and unanimous picks of each source site alone."""
-    snapshots = pages.site_snapshots(_scanned(spark, data_dir))
+    snapshots = _snapshots(spark, data_dir)
     return sites.site_consensus(snapshots, read_input(spark, data_dir, "liquidity"))
 
 
 def reconcile_store_with_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections that the store never saw: where stored portfolios differ from the newest pages."""
-    snapshots = pages.site_snapshots(_scanned(spark, data_dir))
+    snapshots = _snapshots(spark, data_dir)
     return sites.reconcile_store_with_pages(read_input(spark, data_dir, "picks"), snapshots)
 
 
+def resolve_site_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One portfolio per broker and month where sites disagree, as stored in place of the union of their versions."""
+    fetches = read_for_parsing(spark, data_dir, "portfolio_pages")
+    return saving.resolve_site_conflicts(trial_store(spark, data_dir), fetches)
+
+
 def page_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The picks that a site added or withdrew between successive fetches of the same month."""
     return sites.page_revisions(_scanned(spark, data_dir))

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pickrank.functions.labels import ADDED
+from pickrank.jobs import saving, volumes
 from pickrank.operators import views
+from pickrank.operators.batches import batch_picks
 from pickrank.queries.sql_parts import BALLOTS, RANKINGS, labels
 from pickrank.queries.trial import CURRENT_MONTH, trial_store
+from pickrank.session import sibling_session
 from pickrank.sources.inputs import read_input
+from pickrank.sources.store import Store
 from pickrank.sources.tables import LIQUIDITY, PICKS
 
 DEFAULT_BROKER = "Pogizi Teluci Patrimônio"
@@ -31,11 +35,22 @@ UNION ALL SELECT 'changes', 'view', count(*) FROM labels
 """
 
 
+def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month as the four views show it to a fresh session, after one session set them up and another wrote."""
+    warehouse = trial_store(spark, data_dir, PICKS, LIQUIDITY)
+    warehouse.open()
+    writer = sibling_session(spark)
+    store = Store(writer, warehouse.path)
+    saving.append_picks(store, batch_picks(read_input(writer, data_dir, "portfolio_batches")))
+    volumes.merge_liquidity(store, read_input(writer, data_dir, "liquidity_feed"))
+    return views.month_summaries(sibling_session(spark))
+
+
 def sql_month_entries(
     spark: SparkSession, data_dir: str, month: str = CURRENT_MONTH, status: str = ADDED
 ) -> DataFrame:
     """From the `changes` view, the tickers that each broker added in a month, or kept or removed."""
-    views.register_changes(read_input(spark, data_dir, "picks"))
+    trial_store(spark, data_dir, PICKS).open()
     return views.month_entries(spark, month, status)
 
 
@@ -47,7 +62,7 @@ SELECT ref_month, broker, ticker, status FROM labels WHERE ref_month = '{CURRENT
 
 def sql_broker_statement(spark: SparkSession, data_dir: str, broker: str = DEFAULT_BROKER) -> DataFrame:
     """From the `ledger` view, everything that one broker has recommended."""
-    views.register_ledger(read_input(spark, data_dir, "picks"))
+    trial_store(spark, data_dir, PICKS).open()
     return views.broker_statement(spark, broker)
 
 

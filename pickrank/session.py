@@ -8,6 +8,7 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Picks shrink so much in Parquet that their file size alone would let huge tables be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
@@ -27,3 +28,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session of the same application with the same settings. It shares the catalog, but no temporary view."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            sibling.conf.set(name, value)
+    return sibling

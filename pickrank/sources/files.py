@@ -18,6 +18,10 @@ class Folder:
         """Whether anything lies at the path."""
         return self._files.exists(self._root)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._files.exists(self._to_path(self._root, name))
+
     def absolute_path(self) -> str:
         """The path in a form that means the same from any working directory."""
         return self._files.makeQualified(self._root).toString()

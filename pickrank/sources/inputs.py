@@ -1,5 +1,8 @@
 """Reading the input tables, in batch or as streams, always with their declared schemas."""
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +52,20 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, pages.columns[0])
 
 
+def in_files_of(scan: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `choose` picks from a scan, reading only the files that have any.
+
+    Parquet cannot skip by a computed condition, so a first pass over the columns of the condition
+    finds those files. Their names are no more than Spark has already listed.
+    """
+    try:
+        file = scan.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return choose(scan)
+    files = [row.file for row in choose(scan.withColumn("file", file)).select("file").distinct().collect()]
+    return choose(scan.where(file.isin(files)))
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of pages of a data folder, after `spread_for_parsing`."""
     return spread_for_parsing(read_input(spark, data_dir, name))

@@ -3,11 +3,12 @@
 Spark's own overwrite deletes before it writes, so a job that stops in between loses rows. Here an
 update only writes new folders, then publishes one small file that lists the folders now in use:
 
-    <store>/<table>/write=<id>/part=<month>/*.parquet
+    <store>/<table>/write=<id>/part=<month>[~<piece>]/*.parquet
     <store>/_versions/<number>.json
 
 Nothing is changed or deleted, so a DataFrame read before an update keeps showing the old rows. Jobs
 may run side by side while they write different tables; of two that write the same, the later fails.
+Wherever partitions are named, the name of a month stands for all its pieces.
 """
 
 import json
@@ -24,13 +25,10 @@ from pyspark.sql.types import StructType
 
 from pickrank.functions.months import is_valid_month
 from pickrank.plans.joins import lookup
+from pickrank.sources import catalog
 from pickrank.sources.files import Folder
 from pickrank.sources.inputs import empty_frame
-from pickrank.sources.tables import Table
-
-# The partition of all rows without a valid month. It keeps null and empty months apart, which
-# Spark's partition folders cannot, and stops malformed months from multiplying the folders.
-UNDATED = "undated"
+from pickrank.sources.tables import PICKS, UNDATED, Table
 
 # A partition that has been appended to more often than this is rewritten, so that its files stay few.
 MAX_APPENDS = 64
@@ -42,14 +40,31 @@ class ConflictError(RuntimeError):
     """Another job changed the same table first. Nothing was published, so the job can simply run again."""
 
 
-def partitions_of(rows: DataFrame) -> set[str]:
-    """The partitions that these rows belong in: at most one per valid month, and `UNDATED`."""
-    return {row[0] for row in rows.select(_partition()).distinct().collect()}
+def partitions_of(rows: DataFrame, table: Table = PICKS) -> set[str]:
+    """The table's partitions that these rows belong in: a few at most per valid month, and for `UNDATED`."""
+    return {row[0] for row in rows.select(_partition(table)).distinct().collect()}
+
+
+def month_part(partition: str) -> str:
+    """The name of a partition without its piece."""
+    return partition.partition("~")[0]
 
 
-def _partition(by_month: bool = True) -> Column:
+def _month_part(table: Table) -> Column:
     month = F.col("ref_month")
-    return F.when(is_valid_month(month), month).otherwise(UNDATED) if by_month else F.lit(UNDATED)
+    return F.when(is_valid_month(month), month).otherwise(UNDATED) if table.by_month else F.lit(UNDATED)
+
+
+def _partition(table: Table) -> Column:
+    return F.concat_ws("~", _month_part(table), F.expr(table.piece))
+
+
+def _is_among(partition: str, names: Collection[str]) -> bool:
+    return partition in names or month_part(partition) in names
+
+
+def _version_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 class Store:
@@ -59,13 +74,17 @@ class Store:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._newest = 0
 
     def latest(self) -> "Version":
-        """The store as last published."""
-        names = self._version_names()
-        if not names:
-            return Version(self, 0, {})
-        return Version(self, int(names[-1].removesuffix(".json")), json.loads(self._versions.read_text(names[-1])))
+        """The store as last published. Versions are listed only when the last one seen here is not there."""
+        number = self._newest
+        if not self._versions.has(_version_name(number)):
+            number = max((int(name.removesuffix(".json")) for name in self._version_names()), default=0)
+        while self._versions.has(_version_name(number + 1)):
+            number += 1
+        self._newest = number
+        return Version(self, number, json.loads(self._versions.read_text(_version_name(number))) if number else {})
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's published rows, optionally of some partitions only."""
@@ -88,7 +107,10 @@ class Store:
             latest = self.latest()
             if overtaken := [name for name in changed if latest.tables.get(name) != start.tables.get(name)]:
                 raise ConflictError(f"Another job has changed {', '.join(overtaken)} in {self.path}")
-            self._versions.add_text(f"{latest.number + 1:010d}.json", json.dumps(latest.tables | changed))
+            self._versions.add_text(_version_name(latest.number + 1), json.dumps(latest.tables | changed))
+            if any(table.name in changed for table in catalog.FILE_VIEWS):
+                for database in catalog.databases_of(self):
+                    catalog.point(database, self.latest())
 
     def unused_paths(self) -> list[str]:
         """What earlier versions and stopped jobs left behind. It can be deleted while no job runs."""
@@ -114,6 +136,10 @@ class Version:
         """Whether the table has been created."""
         return table.name in self.tables
 
+    def adopted(self, table: Table) -> dict | None:
+        """The `path` of the files that the table started from, if any, and the months of them since `replaced`."""
+        return self.tables.get(table.name, {}).get("adopted")
+
     def written_partitions(self, table: Table) -> set[str]:
         """The partitions that hold rows written to the table."""
         return set(self._writes(table.name))
@@ -123,22 +149,23 @@ class Version:
         return [
             f"{self.store.path}/{name}/write={write}/part={partition}"
             for partition, writes in self._writes(name).items()
-            if partitions is None or partition in partitions
+            if partitions is None or _is_among(partition, partitions)
             for write in writes
         ]
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table's rows, optionally of some partitions only."""
         spark, folders, pieces = self.store.spark, self.folders(table.name, partitions), []
-        if dated := [folder for folder in folders if not folder.endswith(UNDATED)]:
+        undated = [folder for folder in folders if month_part(folder.rpartition("=")[2]) == UNDATED]
+        if dated := sorted(set(folders) - set(undated)):
             reader = spark.read.schema(f"{table.schema}, write STRING, part STRING")
             rows = reader.option("basePath", f"{self.store.path}/{table.name}").parquet(*dated)
             # Taking the month from the folder's name lets any filter on it prune partitions.
-            pieces.append(rows.withColumn("ref_month", F.col("part")).drop("write", "part"))
-        if undated := [folder for folder in folders if folder.endswith(UNDATED)]:
+            pieces.append(rows.withColumn("ref_month", F.substring("part", 1, 7)).drop("write", "part"))
+        if undated:
             pieces.append(spark.read.schema(table.schema).parquet(*undated))
-        if adopted := self.tables.get(table.name, {}).get("adopted"):
-            rows, partition = spark.read.schema(table.schema).parquet(adopted["path"]), _partition(table.by_month)
+        if adopted := self.adopted(table):
+            rows, partition = spark.read.schema(table.schema).parquet(adopted["path"]), _month_part(table)
             if partitions is not None:
                 rows = rows.where((partition if UNDATED in partitions else F.col("ref_month")).isin(*partitions))
             pieces.append(rows.where(~partition.isin(adopted["replaced"])))
@@ -201,10 +228,10 @@ class Update(Version):
     def merge(self, table: Table, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> set[str]:
         """Replace the stored rows that share a `key` with `rows`, rewriting only their partitions.
 
-        The key must determine the month. Rows for which `keep` is false only delete. `rows` is read
+        The key must determine the partition. Rows for which `keep` is false only delete. `rows` is read
         several times, so pass it materialized. Returns the partitions that were rewritten.
         """
-        partitions = partitions_of(rows)
+        partitions = partitions_of(rows, table)
         others = lookup(self.read(table, partitions), rows.select(*key).distinct(), key, "left_anti")
         kept = (rows if keep is None else rows.where(keep)).select(others.columns)
         self.replace_partitions(table, others.union(kept), partitions)
@@ -218,8 +245,8 @@ class Update(Version):
         write = uuid.uuid4().hex
         folder = Folder(self.store.spark, f"{self.store.path}/{table.name}/write={write}")
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        rows = rows.select(*columns, _partition(table.by_month).alias("part"))
-        if table.by_month:
+        rows = rows.select(*columns, _partition(table).alias("part"))
+        if table.by_month or table.piece != Table.piece:
             # Rebalancing gathers a small month into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", "part")
         rows.write.partitionBy("part").parquet(folder.path)
@@ -227,8 +254,7 @@ class Update(Version):
 
     def _attach(self, table: Table, written: dict[str, str], replacing: Collection[str] = ()) -> None:
         entry = self._entry(table)
-        for partition in replacing:
-            entry["writes"].pop(partition, None)
+        entry["writes"] = {name: writes for name, writes in entry["writes"].items() if not _is_among(name, replacing)}
         if adopted := entry.get("adopted"):
             adopted["replaced"] = sorted({*adopted["replaced"], *replacing})
         for partition, write in written.items():

@@ -4,14 +4,22 @@ from dataclasses import dataclass
 
 from pickrank import schemas
 
+# The partition of all rows without a valid month. It keeps null and empty months apart, which
+# Spark's partition folders cannot, and stops malformed months from multiplying the folders.
+UNDATED = "undated"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With `by_month`, its files are partitioned by its column `ref_month`."""
+    """A stored table. With `by_month`, its files are partitioned by its column `ref_month`.
+
+    `piece` is an SQL expression with few values that cuts those partitions further, where it is not null.
+    """
 
     name: str
     schema: str
     by_month: bool = True
+    piece: str = "NULL"
 
 
 _RANKING = "ref_month STRING, rank BIGINT, ticker STRING, votes BIGINT, tiebreak_volume BIGINT"
@@ -25,6 +33,16 @@ LIQUIDITY = Table("liquidity", schemas.LIQUIDITY, by_month=False)
 TOP_TENS = Table("top_tens", _RANKING)
 REPORTS = Table("reports", f"{_RANKING}, loaded_portfolios BIGINT, unanimity STRING, volume_text STRING")
 CHANGES = Table("changes", "ref_month STRING, broker STRING, ticker STRING, status STRING")
+CORRECTIONS = Table(
+    "corrections",
+    "store_version BIGINT, ref_month STRING, broker STRING, ticker STRING, old_status STRING, new_status STRING",
+    by_month=False,
+)
+REQUEST_OUTCOMES = Table(
+    "request_outcomes",
+    "request_id BIGINT, outcome STRING, months_needed BIGINT, months_loaded BIGINT, pick_rows BIGINT",
+    by_month=False,
+)
 
 # Results that streams keep, from their own input alone.
 LIVE_TOP_TENS = Table("live_top_tens", TOP_TENS.schema)
@@ -62,5 +80,6 @@ SNAPSHOTS = Table(
     f"portfolios {schemas.PORTFOLIO_LIST}",
 )
 LATEST_PICKS = Table("latest_picks", f"{schemas.PICKS}, saved_at TIMESTAMP_NTZ, batch_id BIGINT")
+BROKER_MONTHS = Table("broker_months", "ref_month STRING, broker STRING", by_month=False)
 FIGURES = Table("figures", f"{schemas.INPUTS['liquidity_feed']}, ref_month STRING")
-SEEN_TRADES = Table("seen_trades", "trade_id BIGINT, ref_month STRING")
+SEEN_TRADES = Table("seen_trades", "trade_id BIGINT, trade_date DATE, ref_month STRING")

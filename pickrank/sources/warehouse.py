@@ -1,37 +1,24 @@
 """A store whose tables and standard views analysts can query in SQL."""
 
-from weakref import WeakKeyDictionary
-
-from pyspark.sql import SparkSession
-
-from pickrank.operators.views import register_views
-from pickrank.sources.store import Store, Version
+from pickrank.operators.views import VIEWS
+from pickrank.sources import catalog
+from pickrank.sources.store import Store
 from pickrank.sources.tables import LIQUIDITY, PICKS
 
-# The path of the warehouse that each session's SQL names stand for.
-_OPEN: WeakKeyDictionary[SparkSession, str] = WeakKeyDictionary()
-
 
 class Warehouse(Store):
-    """A store that keeps the session's SQL names up to date once it has been opened."""
+    """A store that can give its picks and liquidity, and four views of them, fixed names in Spark's catalog."""
 
-    def open(self) -> None:
-        """Create `picks` and `liquidity` if they are missing, and offer them and the four views to SQL.
+    def open(self, database: str = "default") -> None:
+        """Create `picks` and `liquidity` if they are missing, and define all six names in `database`.
 
-        It is safe to repeat. The names follow what any `Warehouse` of this session stores later;
-        after an update by another application, open again.
+        It is safe to repeat, but needed only once: every session that shares the catalog finds the
+        names, and they follow whatever any job stores later. If a job is stopped between storing
+        and telling the catalog, the next update or `open` catches up.
         """
         with self.update() as update:
             update.create(PICKS)
             update.create(LIQUIDITY)
-        _OPEN[self.spark] = self.path
-        self._register()
-
-    def _register(self) -> None:
-        latest = self.latest()
-        register_views(latest.read(PICKS), latest.read(LIQUIDITY))
-
-    def _publish(self, start: Version, changed: dict[str, dict]) -> None:
-        super()._publish(start, changed)
-        if _OPEN.get(self.spark) == self.path and (PICKS.name in changed or LIQUIDITY.name in changed):
-            self._register()
+        catalog.attach(self, database)
+        for name, query in VIEWS.items():
+            catalog.define_view(self.spark, database, name, query.format(database=catalog.quoted(database)))

@@ -1,16 +1,19 @@
 """Streams over arriving trades and volume figures."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickrank.functions.months import month_of
+from pickrank.jobs.upkeep import remember_new
 from pickrank.operators.liquidity import usable_figures, volume_versions
 from pickrank.operators.trades import add_to_daily_values, valid_trades
 from pickrank.plans.joins import lookup
-from pickrank.sources.store import UNDATED, Store, Update
+from pickrank.sources.store import UNDATED, Store, Update, month_part, partitions_of
 from pickrank.sources.tables import DAILY_VALUES, FIGURES, SEEN_TRADES, VOLUME_VERSIONS
-from pickrank.streaming.sink import remember_new, start_updates
+from pickrank.streaming.sink import cut_like, cut_where_live, in_buckets, start_updates
 
 
 def stream_daily_traded_value(store: Store, trades: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -20,9 +23,10 @@ def stream_daily_traded_value(store: Store, trades: DataFrame, every: str | None
 
 
 def _add_trades(update: Update, trades: DataFrame) -> None:
-    new, months = remember_new(update, SEEN_TRADES, trades, ["trade_id"])
-    days = add_to_daily_values(update.read(DAILY_VALUES, months), new)
-    update.replace_partitions(DAILY_VALUES, days.withColumn("ref_month", month_of(F.col("trade_date"))), months)
+    seen = cut_where_live(update, replace(SEEN_TRADES, piece="day(trade_date)"), trades)
+    new, days = remember_new(update, seen, trades.withColumn("trade_date", F.to_date("traded_at")), ["trade_id"])
+    values = add_to_daily_values(update.read(DAILY_VALUES, days), new)
+    update.replace_partitions(cut_like(DAILY_VALUES, seen), values.withColumn("ref_month", month_of(values.trade_date)), days)
 
 
 def stream_liquidity_history(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -34,13 +38,17 @@ def stream_liquidity_history(store: Store, feed: DataFrame, every: str | None =
 def _add_figures(update: Update, figures: DataFrame) -> None:
     """Work out again the versions that had not ended by their ticker's earliest new figure.
 
-    Versions are partitioned by the month in which they end, so older history is never opened.
+    Versions are partitioned by the month in which they end and by bucket of tickers, so older history
+    and other buckets are never opened.
     """
-    new, months = remember_new(update, FIGURES, figures, ["update_id"])
-    if not months:
+    seen = cut_where_live(update, in_buckets(update, FIGURES, "ticker"), figures)
+    new, touched = remember_new(update, seen, figures, ["update_id"])
+    if not touched:
         return
-    onwards = {month for month in update.written_partitions(FIGURES) if month >= min(months)} | {UNDATED}
     earliest = new.groupBy("ticker").agg(F.min("measured_at").alias("since"))
+    months = F.lit(sorted({UNDATED, *map(month_part, update.written_partitions(FIGURES))}))
+    reach = earliest.withColumn("ref_month", F.explode(months)).where(F.col("ref_month") >= month_of(F.col("since")))
+    onwards = partitions_of(reach, seen)
     stored = lookup(update.read(VOLUME_VERSIONS, onwards), earliest, ["ticker"])
     is_affected = F.expr("since IS NOT NULL AND (valid_to IS NULL OR valid_to >= since)")
 
@@ -50,4 +58,5 @@ def _add_figures(update: Update, figures: DataFrame) -> None:
     later = lookup(update.read(FIGURES, onwards), earliest, ["ticker"]).where("measured_at >= since")
     fresh = volume_versions(opening.union(later.select(opening.columns)))
     versions = fresh.union(stored.where(~is_affected).select(fresh.columns))
-    update.replace_partitions(VOLUME_VERSIONS, versions.withColumn("ref_month", month_of(F.col("valid_to"))), onwards)
+    dated = versions.withColumn("ref_month", month_of(F.col("valid_to")))
+    update.replace_partitions(cut_like(VOLUME_VERSIONS, seen), dated, onwards)

@@ -10,10 +10,11 @@ from pickrank.jobs.loading import check_month, open_months
 from pickrank.operators.batches import flatten_portfolios
 from pickrank.operators.pages import FETCH_ORDER, SNAPSHOT, Layout, pages_with_portfolios, scan_pages
 from pickrank.plans.joins import shuffle_tasks
+from pickrank.plans.lineage import materialize
 from pickrank.plans.ranking import newest_per_group
-from pickrank.sources.store import Store, Update, partitions_of
+from pickrank.sources.store import Store, Update, month_part, partitions_of
 from pickrank.sources.tables import FETCH_HEALTH, PICKS, SNAPSHOTS
-from pickrank.streaming.sink import start_updates
+from pickrank.streaming.sink import cut_like, in_buckets, start_updates
 
 
 def stream_refresh(
@@ -30,7 +31,7 @@ def stream_refresh(
     with store.update() as first_start:
         notes = first_start.notes(SNAPSHOTS)
         if name not in notes:
-            notes[name] = open_months(store, FIRST_MONTH, current_month)
+            notes[name] = open_months(first_start, FIRST_MONTH, current_month)
     pages = scan_pages(fetches).where(F.col("ref_month").isin(notes[name]))
     # A micro-batch may be a single file, and parsing costs far more than spreading its pages.
     pages = pages.repartition(shuffle_tasks(pages), "fetch_id")
@@ -38,10 +39,18 @@ def stream_refresh(
 
 
 def _take_newer_pages(update: Update, pages: DataFrame) -> None:
-    months = partitions_of(pages)
-    newest = newest_per_group(update.read(SNAPSHOTS, months).unionByName(pages), SNAPSHOT, FETCH_ORDER)
-    update.replace_partitions(SNAPSHOTS, newest, months)
-    update.replace_partitions(PICKS, flatten_portfolios(update.read(SNAPSHOTS, months)), months)
+    """Rewrite the buckets of the sites whose snapshot a page replaces. Other pages change nothing."""
+    snapshots = in_buckets(update, SNAPSHOTS, "site")
+    stored = update.read(snapshots, partitions_of(pages, snapshots)).select(*SNAPSHOT, *FETCH_ORDER)
+    contest = pages.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+    winners = materialize(newest_per_group(contest, SNAPSHOT, [*FETCH_ORDER, "is_stored"]).where(F.isnull("is_stored")))
+    changed = update.merge(snapshots, winners, SNAPSHOT)
+
+    # A month that this stream has not filled yet, or that another job has written to, is replaced whole.
+    written = update.written_partitions(PICKS)
+    own_months = set(map(month_part, written)) - written
+    outdated = {name if month_part(name) in own_months else month_part(name) for name in changed}
+    update.replace_partitions(cut_like(PICKS, snapshots), flatten_portfolios(update.read(snapshots, outdated)), outdated)
 
 
 def weekly_fetch_health(fetches: DataFrame) -> DataFrame:

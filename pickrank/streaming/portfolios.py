@@ -4,29 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pickrank.jobs.upkeep import correct_labels
+from pickrank.jobs.upkeep import correct_labels, remember_new
 from pickrank.operators.batches import SAVE_ORDER, flatten_portfolios, newest_versions
 from pickrank.operators.consensus import rank_votes
-from pickrank.operators.picks import PICK, TALLY
-from pickrank.sources.store import Store, Update, partitions_of
-from pickrank.sources.tables import LATEST_PICKS, LIQUIDITY, LIVE_CHANGES, LIVE_TOP_TENS, SEEN_PICKS, VOTES
-from pickrank.streaming.sink import remember_new, start_updates
+from pickrank.operators.picks import PICK, PORTFOLIO, TALLY, publications
+from pickrank.plans.joins import lookup
+from pickrank.plans.lineage import materialize
+from pickrank.sources import tables
+from pickrank.sources.store import Store, Update, month_part, partitions_of
+from pickrank.streaming.sink import cut_like, in_buckets, start_updates
 
 
 def stream_consensus(store: Store, batches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the table of top tens equal to the consensus of all batches so far.
 
-    Only picks that were not seen before add to the stored counts, and only their months are ranked again.
+    Only picks that were not seen before add to the stored counts. Counts never fall, so a
+    month's next list comes from its last one and the counts that have changed.
     """
     return start_updates(flatten_portfolios(batches).select(PICK), store, "consensus", _rank_again, every)
 
 
 def _rank_again(update: Update, picks: DataFrame) -> None:
-    new, months = remember_new(update, SEEN_PICKS, picks, PICK)
-    counts = update.read(VOTES, months).unionByName(new.select(*TALLY, F.lit(1).alias("votes")))
-    update.replace_partitions(VOTES, counts.groupBy(TALLY).agg(F.sum("votes").alias("votes")), months)
-    ranked = rank_votes(update.read(VOTES, months), update.read(LIQUIDITY))
-    update.replace_partitions(LIVE_TOP_TENS, ranked, months)
+    new, _ = remember_new(update, in_buckets(update, tables.SEEN_PICKS, "broker"), picks, PICK)
+    votes = in_buckets(update, tables.VOTES, "ticker")
+    changed = partitions_of(new, votes)
+    counts = update.read(votes, changed).unionByName(new.select(*TALLY, F.lit(1).alias("votes")))
+    update.replace_partitions(votes, counts.groupBy(TALLY).agg(F.sum("votes").alias("votes")), changed)
+
+    months = set(map(month_part, changed))
+    contenders = update.read(votes, changed).union(update.read(tables.LIVE_TOP_TENS, months).select(*TALLY, "votes"))
+    ranked = rank_votes(contenders.groupBy(TALLY).agg(F.max("votes").alias("votes")), update.read(tables.LIQUIDITY))
+    update.replace_partitions(tables.LIVE_TOP_TENS, ranked, months)
 
 
 def stream_portfolio_changes(store: Store, batches: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,7 +48,12 @@ def stream_portfolio_changes(store: Store, batches: DataFrame, every: str | None
 
 
 def _label_again(update: Update, picks: DataFrame) -> None:
-    months = partitions_of(picks)
-    newest = newest_versions(update.read(LATEST_PICKS, months).unionByName(picks))
-    update.replace_partitions(LATEST_PICKS, newest, months)
-    correct_labels(update, LIVE_CHANGES, LATEST_PICKS, picks)
+    latest = in_buckets(update, tables.LATEST_PICKS, "broker")
+    stored = update.read(latest, partitions_of(picks, latest)).groupBy(PORTFOLIO)
+    offered = lookup(newest_versions(picks), stored.agg(F.max(F.struct(*SAVE_ORDER)).alias("stored")), PORTFOLIO)
+    revised = materialize(offered.where(F.isnull("stored") | (F.struct(*SAVE_ORDER) > F.col("stored"))).drop("stored"))
+    if update.merge(latest, revised, PORTFOLIO):
+        calendar = cut_like(tables.BROKER_MONTHS, latest)
+        remember_new(update, calendar, publications(revised), PORTFOLIO)
+        published = update.read(calendar, partitions_of(revised, calendar))
+        correct_labels(update, cut_like(tables.LIVE_CHANGES, latest), latest, published, revised)

@@ -5,18 +5,25 @@ job's step is written to leave the store as it is when it meets rows that it has
 that gives exactly-once results.
 
 No job sets a watermark, because rows count however late they come. Stream state could then never be
-released, so single rows are remembered in month-partitioned tables instead, and a micro-batch opens
-only the months that it can affect.
+released, so single rows are remembered in tables instead. Their months are cut into buckets or days,
+and a micro-batch opens and rewrites only the pieces that it can affect.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pickrank.plans.lineage import materialize, short_lived_results
 from pickrank.sources.store import Store, Update, partitions_of
-from pickrank.sources.tables import Table
+from pickrank.sources.tables import UNDATED, Table
+
+# The number of buckets of a stream's tables. It is read at the first start and then stays.
+BUCKETS_SETTING = "spark.pickrank.streamBuckets"
+DEFAULT_BUCKETS = 8
+
+LIVE_MONTHS = 3
 
 
 def start_updates(
@@ -43,12 +50,23 @@ def start_updates(
     )
 
 
-def remember_new(update: Update, seen: Table, rows: DataFrame, key: list[str]) -> tuple[DataFrame, set[str]]:
-    """Add to `seen` the rows whose `key` it lacks. Returns those rows, each once, and their partitions.
+def in_buckets(update: Update, table: Table, column: str) -> Table:
+    """The table with its partitions cut into buckets by a hash of `column`."""
+    wanted = int(update.store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    return replace(table, piece=f"pmod(xxhash64({column}), {update.notes(table).setdefault('buckets', wanted)})")
+
 
-    Rows with the same key must be copies, so that an earlier one can only lie in the same month.
+def cut_where_live(update: Update, table: Table, first_rows: DataFrame) -> Table:
+    """The table with pieces only from the last `LIVE_MONTHS` of its first rows on.
+
+    The first micro-batch may bring years of history, which hardly changes again and is better off in few files.
     """
-    # Narrowing the table to the batch first lets a small batch be broadcast instead of shuffling the table.
-    known = update.read(seen, partitions_of(rows)).join(rows.select(key).distinct(), key, "left_semi")
-    new = materialize(rows.distinct().join(known, key, "left_anti"))
-    return new, update.append(seen, new)
+    notes = update.notes(table)
+    if not update.written_partitions(table):
+        notes["live_from"] = min(sorted(partitions_of(first_rows) - {UNDATED})[-LIVE_MONTHS:], default="")
+    return replace(table, piece=f"IF(ref_month < '{notes['live_from']}', NULL, {table.piece})")
+
+
+def cut_like(table: Table, other: Table) -> Table:
+    """The table with the pieces of another, so that the names of their partitions match."""
+    return replace(table, piece=other.piece)

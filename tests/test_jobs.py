@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from pickrank.jobs import loading, saving, upkeep, volumes
+from pickrank.jobs import loading, requests, saving, upkeep, volumes
 from pickrank.operators.batches import batch_picks
 from pickrank.operators.changes import change_labels
+from pickrank.operators.parsing import parse_html
 from pickrank.queries.trial import trial_store
 from pickrank.sources import tables
-from pickrank.sources.inputs import read_input
+from pickrank.sources.inputs import read_files, read_input, spread_for_parsing
 from tests.helpers import assert_same_rows, at, frame, picks_of, rows, table_rows
 from tests.made_up import portfolio_page
 
@@ -106,9 +107,53 @@ def test_backfill_skips_stored_months_and_retries_failed_ones(spark, store, stop
     assert rows(loading.published_report(store, MONTH)) == [(MONTH, 1, "NOW3", 1, 0, 1, "(UNANIMIDADE)", "")]
 
 
+def test_backfill_parses_older_pages_only_where_the_newest_is_empty(spark, store, tmp_path, monkeypatch):
+    parsed, opened, best_pages = [], set(), loading.best_pages
+
+    def counting(pages, *how):
+        parsed.extend(fetch_id for (fetch_id,) in rows(pages.select("fetch_id")))
+        return parse_html(pages, *how)
+
+    def watching(attempts, layout):
+        scan = attempts._jdf.queryExecution().sparkPlan().collectLeaves().head()
+        opened.add(scan.selectedPartitions().totalNumberOfFiles())
+        return best_pages(attempts, layout)
+
+    monkeypatch.setattr("pickrank.operators.pages.parse_html", counting)
+    monkeypatch.setattr(loading, "best_pages", watching)
+    months = [5, 5, 5, 4, 1, 1]
+    pages = fetches(spark, *[(f"/historico/{month}/2024", 200, ("A", "X3")) for month in months], ("/historico/4/2024", 200))
+    for part in ("url LIKE '%/1/2024'", "url NOT LIKE '%/1/2024'"):
+        pages.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "archive"))
+    archive = spread_for_parsing(read_files(spark, str(tmp_path / "archive"), "portfolio_pages"))
+    outcomes = loading.backfill_history(store, archive, "2024-03", MONTH).select("outcome", "attempts", "fetch_id")
+    assert sorted(parsed) == [2, 3, 6, 6] and opened == {1}
+    assert_same_rows(outcomes, [("loaded", 3, 2), ("loaded", 2, 3), ("not_fetched", 0, None)])
+
+
+def test_a_backfill_that_loads_nothing_still_says_why(spark, store):
+    pages = fetches(spark, ("/historico/4/2024", 200), ("/historico/4/2024", 500), ("/historico/5/2024", 404))
+    with pytest.raises(loading.NoPortfoliosError) as failure:
+        loading.backfill_history(store, pages, "2024-04", MONTH)
+    expected = [(SITE, "2024-04", "empty", 2, 0, 200, 0), (SITE, MONTH, "failed", 1, 2, 404, 0)]
+    assert_same_rows(failure.value.outcomes, expected)
+
+
+def test_each_request_is_served_once_across_stops(spark, store, stopping):
+    pages = fetches(spark, ("", 200, ("A", "BASE3")), ("/historico/4/2024", 200, ("A", "APRIL3")))
+    queue = [(1, SITE, "2030"), (2, f"{SITE}/", "2024-04"), (3, SITE, None), (4, SITE, "2024-04")]
+    for after in (False, True):
+        with stopping(after):
+            requests.run_load_requests(store, frame(spark, "run_requests", queue[:3]), pages, MONTH)
+    outcomes = requests.run_load_requests(store, frame(spark, "run_requests", queue), pages, MONTH)
+    assert_same_rows(outcomes, [(1, "rejected", 0, 0, 0), (2, "ok", 2, 1, 1), (3, "ok", 1, 1, 1), (4, "failed", 1, 0, 0)])
+    assert stored_tickers(store) == "APRIL3 BASE3"
+    assert rows(loading.published_report(store, MONTH).select("ticker")) == [("BASE3",)]
+
+
 def test_planning_stores_the_rejected_requests(spark, store):
-    requests = frame(spark, "run_requests", [(1, SITE, "2030"), (2, SITE, None)])
-    assert rows(loading.plan_fetches(store, requests, MONTH)) == [(2, MONTH, SITE)]
+    asked = frame(spark, "run_requests", [(1, SITE, "2030"), (2, SITE, None)])
+    assert rows(loading.plan_fetches(store, asked, MONTH)) == [(2, MONTH, SITE)]
     assert rows(store.read(tables.REJECTED_REQUESTS)) == [(1, SITE, "2030", "in_the_future")]
 
 
@@ -133,6 +178,9 @@ def test_replay_applies_each_call_once_however_late_it_joins_the_log(spark, stor
 REPEATABLE_JOBS = {
     "replace months": lambda store, odd: saving.replace_loaded_months(store, batch_picks(odd("portfolio_batches"))),
     "upsert portfolios": lambda store, odd: saving.upsert_portfolios(store, odd("portfolio_batches")),
+    "resolve conflicts": lambda store, odd: saving.resolve_site_conflicts(store, odd("portfolio_pages")),
+    "load news": lambda store, odd: saving.load_news_picks(store, odd("article_pages")),
+    "refresh top tens": lambda store, odd: upkeep.refresh_top_tens(store, batch_picks(odd("portfolio_batches"))),
     "compact": lambda store, odd: upkeep.compact_picks(store),
     "merge volumes": lambda store, odd: volumes.merge_liquidity(store, odd("liquidity_feed")),
     "upsert volumes": lambda store, odd: volumes.upsert_liquidity(store, odd("liquidity_feed")),
@@ -204,3 +252,15 @@ def test_restated_labels_equal_fresh_ones(odd_store, odd):
     assert upkeep.restate_changes(odd_store, late).where("new_status IS NULL").count() > 0
     assert_same_rows(odd_store.read(tables.CHANGES), change_labels(odd_store.read(tables.PICKS)))
     assert upkeep.restate_changes(odd_store, late).count() == 0
+
+
+def test_corrections_survive_a_stop_and_a_retry_adds_no_picks(spark, store, stopping):
+    saving.append_picks(store, picks_of(spark, [(MONTH, "A", "X3")]))
+    upkeep.publish_changes(store)
+    late = picks_of(spark, [("2024-04", "A", "X3")])
+    with stopping(after=True):
+        upkeep.restate_changes(store, late)
+    upkeep.restate_changes(store, late)
+    assert stored_tickers(store) == "X3 X3"
+    expected = [(2, "2024-04", "A", "X3", None, "Entrada"), (2, MONTH, "A", "X3", "Entrada", "Manutenção")]
+    assert_same_rows(store.read(tables.CORRECTIONS), expected)

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from pickrank.functions.months import month_range
-from pickrank.queries import loading, pages, streams
+from pickrank.queries import articles, loading, pages, streams
 from tests.brute_force import page_picks, scanned_pages, snapshots, top_tens
 from tests.helpers import assert_same_rows, rows, table_rows
 
@@ -139,3 +139,62 @@ def test_stream_refresh(spark, folder, archive, stored):
     picks = [pick for pick in stored if None not in pick and pick[2] not in replaced] + page_picks(loaded)
     votes, copies = (Counter((month, ticker) for _, ticker, month in side) for side in (set(picks), picks))
     assert_same_rows(streams.stream_refresh(spark, folder), [(*key, votes[key], copies[key]) for key in votes])
+
+
+def test_backfill_outcomes(spark, folder, archive, stored):
+    parsed, sites, attempts = {page.fetch_id: len(page.portfolios) for page in archive}, set(), defaultdict(list)
+    for fetch_id, url, fetched_at, status, _ in table_rows(folder, "portfolio_pages"):
+        address, found = url.rstrip("/"), parsed.get(fetch_id, 0)
+        if "/historico/" not in address:
+            sites.add(address)
+        elif ending := re.fullmatch(r"(.*)/historico/(0?[1-9]|1[0-2])/([0-9]{4})", address, re.DOTALL):
+            sites.add(ending[1])
+            progress = (fetch_id in parsed) + bool(found)
+            attempts[ending[1], f"{ending[3]}-{ending[2]:0>2}"].append((progress, fetched_at, fetch_id, status, found))
+
+    def outcome(tried):
+        if not tried:
+            return "not_fetched", 0, None, None, 0
+        progress, _, *details = max(tried)
+        return ["failed", "empty", "loaded"][progress], len(tried), *details
+
+    expected = [(site, month, *outcome(attempts[site, month])) for month in open_months(stored) for site in sites]
+    assert_same_rows(loading.backfill_outcomes(spark, folder), expected)
+
+
+def test_load_requests_end_as_if_served_one_by_one(spark, folder, archive):
+    asked, loaded, expected = defaultdict(set), set(), []
+    for request_id, month, _ in rows(loading.missing_months(spark, folder)):
+        asked[request_id].add(month)
+    for request_id, url, start in sorted(table_rows(folder, "run_requests")):
+        needed, source = asked[request_id] - (loaded - {CURRENT}), (url.rstrip("/"), start is not None)
+        found = snapshots([page for page in archive if (page.site, page.is_history) == source and page.month in needed])
+        loaded |= {page.month for page in found}
+        outcome = "ok" if found else "failed" if needed else "rejected"
+        expected.append((request_id, outcome, len(needed), len(found), len(page_picks(found))))
+    assert_same_rows(loading.run_load_requests(spark, folder), expected)
+
+
+def test_resolve_site_conflicts(spark, folder, archive):
+    shown = defaultdict(lambda: defaultdict(set))
+    for page in snapshots(archive):
+        for broker, ticker, month in page_picks([page]):
+            if broker not in ("", "Desconhecida"):
+                shown[month, broker][page[:2]].add(ticker)
+    expected = []
+    for portfolio, versions in shown.items():
+        sets = list(versions.values())
+        agreeing, newest = max((sets.count(tickers), page) for page, tickers in versions.items())
+        disputed = sorted(set.union(*sets) - set.intersection(*sets))
+        expected.append((*portfolio, sorted(versions[newest]), newest[1], len(sets), agreeing, disputed))
+    assert_same_rows(pages.resolve_site_conflicts(spark, folder), expected)
+
+
+def test_load_news_picks(spark, folder, stored, liquidity):
+    known = {(broker, month) for broker, ticker, month in stored if ticker is not None}
+    reported = rows(articles.article_portfolios(spark, folder))
+    new = {(broker, one, month) for _, _, month, broker, tickers in reported for one in tickers if (broker, month) not in known}
+    votes = Counter((month, ticker) for _, ticker, month in new)
+    expected = [(*ranked, votes[ranked[0], ranked[2]]) for ranked in top_tens([*stored, *new], liquidity)]
+    assert any(row[-1] for row in expected)
+    assert_same_rows(loading.load_news_picks(spark, folder), expected)

@@ -2,20 +2,23 @@
 
 import random
 import re
-from itertools import accumulate, pairwise
+from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pickrank.operators.picks import broker_ledger, ledger_view
+from pickrank.jobs.saving import append_picks
+from pickrank.operators.picks import broker_ledger
 from pickrank.plans import ordering
 from pickrank.plans.components import connected_components
 from pickrank.plans.joins import TILE_ROWS, lookup, tiled_join
-from pickrank.plans.lineage import shared_folder
+from pickrank.plans.lineage import Rounds, materialize, materialize_result, scratch_folder, shared_folder
 from pickrank.queries import all_queries
+from pickrank.sources.catalog import RUN_LENGTH
 from pickrank.sources.inputs import read_input
+from pickrank.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.helpers import assert_same_rows, executed_plan, rows
 
@@ -51,20 +54,6 @@ def test_tiled_join_shares_the_output_of_one_key(spark):
     assert largest_task_share(joined) < 0.6
 
 
-def test_slices_are_even_although_one_key_is_hot(skewed):
-    sizes = ordering._with_slice(skewed.toDF("_down", "_up"), F.lit(1)).groupBy("slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 30_000 / 5
-
-
-@pytest.mark.parametrize("tasks", ["4", "10000"])
-def test_rows_before(settings, skewed, tasks):
-    settings({"spark.sql.shuffle.partitions": tasks})
-    in_order = sorted(rows(skewed), key=lambda row: (-row[0], row[1]))
-    totals = accumulate((number % 3 + 1 for _, number in in_order), initial=0)
-    numbered = ordering.with_rows_before(skewed, "key", ["id"], F.col("id") % 3 + 1)
-    assert_same_rows(numbered, [(*row, total) for row, total in zip(in_order, totals, strict=False)])
-
-
 @pytest.mark.parametrize(("ahead", "shift"), [(False, F.lag), (True, F.lead)])
 def test_neighbours_equal_those_of_a_plain_window(skewed, ahead, shift):
     values = skewed.withColumn("value", F.expr("nullif(id % 5, 0)"))
@@ -72,8 +61,16 @@ def test_neighbours_equal_those_of_a_plain_window(skewed, ahead, shift):
     assert_same_rows(ordering.with_neighbour(values, ["key"], ["id"], "value", "near", ahead), expected)
 
 
+def ledger_view(picks):
+    warehouse = Warehouse(picks.sparkSession, scratch_folder(picks.sparkSession).path)
+    append_picks(warehouse, picks)
+    warehouse.open()
+    return picks.sparkSession.table("ledger")
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_the_ledger_is_delivered_in_order_and_its_view_agrees(spark, folders, tables):
+def test_the_ledger_is_delivered_in_order_and_its_view_agrees(spark, settings, folders, tables):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     picks = read_input(spark, folders[tables], "picks")
     assert rows(broker_ledger(picks)) == sorted(rows(ledger_view(picks)))
 
@@ -81,7 +78,7 @@ def test_the_ledger_is_delivered_in_order_and_its_view_agrees(spark, folders, ta
 @pytest.mark.parametrize("number_lines", [broker_ledger, ledger_view])
 def test_the_ledger_shares_the_copies_of_one_row_among_tasks(spark, settings, number_lines):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    last = 30 * ordering.RUN_LENGTH + 7
+    last = 30 * RUN_LENGTH + 7
     picks = spark.range(last).selectExpr("'A' AS broker", "string(least(id, 999)) AS ticker", "'2024-01' AS ref_month")
     ledger = number_lines(picks)
     summary = ledger.selectExpr("count(*)", "count(DISTINCT line_no)", "min(line_no)", "max(line_no)")
@@ -102,6 +99,15 @@ def test_connected_components(spark, shape):
     assert_same_rows(connected_components(spark.createDataFrame(links, "a INT, b INT")), expected)
 
 
+def test_only_the_last_round_and_the_result_stay_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pickrank.plans.lineage.shared_folder", lambda _: str(tmp_path))
+    rounds, state = Rounds(spark), spark.range(1)
+    for _ in range(3):
+        state = rounds.advance(state.selectExpr("id + 1 AS id"))
+    assert rows(materialize_result(spark, lambda: materialize(materialize(state)))) == [(3,)]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)

@@ -6,13 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from pickrank.jobs import saving, volumes
 from pickrank.operators import views
+from pickrank.operators.batches import batch_picks
 from pickrank.plans.joins import lookup
+from pickrank.queries import all_queries
 from pickrank.queries.listings import stored_months
-from pickrank.sources.store import UNDATED, ConflictError
+from pickrank.queries.trial import trial_store
+from pickrank.session import sibling_session
+from pickrank.sources.inputs import read_input
+from pickrank.sources.store import UNDATED, ConflictError, Store
 from pickrank.sources.tables import BROKEN_PICKS, LIQUIDITY, PICKS
 from pickrank.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, executed_plan, frame, rows
+from tests.helpers import assert_same_rows, executed_plan, frame, picks_of, rows, table_rows
 
 OLD = [("A", "X", "2024-01"), ("B", "X", "2024-01"), ("A", "X", "2024-02")]
 OLD_UNDATED = [("A", "X", None), ("A", None, ""), (None, "X", "a/b=c"), ("A", "X", UNDATED)]
@@ -129,9 +135,79 @@ def test_the_warehouse_starts_empty_and_its_views_follow_later_saves(spark, stor
     assert rows(views.month_entries(spark, "2024-02", "Manutenção")) == [("2024-02", "A", "X", "Manutenção")]
 
 
-def test_a_month_filter_on_the_consensus_view_prunes_partitions(spark, store):
+def test_a_month_filter_on_the_consensus_view_prunes_partitions(spark, store, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
     with store.update() as update:
         update.append(PICKS, frame(spark, "picks", OLD))
     store.open()
     plan = executed_plan(spark.sql("SELECT * FROM consensus WHERE ref_month = '2024-02'"))
-    assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ = 2024-02", plan)
+    assert re.search(r"PartitionFilters: \[[^\]]*part#\d+, 1, 7\) = 2024-02", plan)
+
+
+def test_versions_are_listed_once_and_other_writers_are_still_seen(spark, store, monkeypatch):
+    other = Store(spark, store.path)
+    with store.update() as update:
+        update.create(PICKS)
+    assert store.latest().number == other.latest().number == 1
+    monkeypatch.delattr(Store, "_version_names")
+    for number in (2, 3):
+        with other.update() as update:
+            update.notes(PICKS)["number"] = number
+    assert store.latest().number == 3
+
+
+def test_the_views_equal_the_reports(spark, folders):
+    reports = {"coverage": "broker_coverage", "consensus": "consensus_top_n", "changes": "portfolio_changes"}
+    trial_store(spark, folders["odd"], PICKS, LIQUIDITY).open()
+    for view, name in reports.items():
+        report = all_queries()[name](spark, folders["odd"])
+        assert spark.table(view).dtypes == report.dtypes
+        assert rows(spark.table(view)) == rows(report)
+
+
+def test_every_session_sees_what_a_plain_store_of_another_session_writes(spark, filled, tmp_path):
+    earlier = sibling_session(spark)
+    filled.open()
+    assert_same_rows(earlier.table("picks"), OLD + OLD_UNDATED)
+    writer = Store(sibling_session(spark), filled.path)
+    saving.replace_loaded_months(writer, frame(writer.spark, "picks", [("C", "Y", "2024-01")]))
+    volumes.merge_liquidity(writer, frame(writer.spark, "liquidity_feed", [(1, "Y", 7, None)]))
+    saving.append_picks(Store(spark, str(tmp_path / "unrelated")), frame(spark, "picks", OLD))
+    counts = {"picks": 6, "liquidity": 1, "ledger": 6, "coverage": 3, "consensus": 3, "changes": 3}
+    for session in (earlier, sibling_session(spark)):
+        assert {name: count for name, _, count in rows(views.inventory(session))} == counts
+
+
+def test_a_reopened_warehouse_equals_one_set_up_on_the_final_tables(spark, folders):
+    reopened = rows(all_queries()["reopen_warehouse"](spark, folders["odd"]))
+    afresh = trial_store(spark, folders["odd"], PICKS, LIQUIDITY)
+    saving.append_picks(afresh, batch_picks(read_input(spark, folders["odd"], "portfolio_batches")))
+    volumes.merge_liquidity(afresh, read_input(spark, folders["odd"], "liquidity_feed"))
+    afresh.open()
+    copies = table_rows(folders["odd"], "picks").count(("Sozinha", "AAAA3", "2023-03"))
+    assert ("2023-03", 1, copies, ["AAAA3"], 1, 0, 0) in [row[:4] + row[5:] for row in reopened]
+    assert_same_rows(views.month_summaries(spark), reopened)
+
+
+def shuffled_rows(result, column):
+    """The number of rows that each shuffle with this column moved when the query ran."""
+    result.collect()
+    counts, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange" and f"{column}#" in node.output().toString():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        waiting += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return counts
+
+
+def test_the_views_shuffle_only_the_tickers_that_a_question_needs(spark, store, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monthly = [(f"2024-{month:02d}", "A", f"KEPT T{month}") for month in range(1, 13)]
+    saving.append_picks(store, picks_of(spark, [*monthly, ("2024-02", "B", "OLD"), ("2024-09", "B", "NEW OLD")]))
+    store.open()
+    entries = views.month_entries(spark, "2024-09", "Entrada")
+    assert max(shuffled_rows(entries, "ticker")) == 7
+    assert [row[1:3] for row in rows(entries)] == [("A", "T9"), ("B", "NEW")]
+    assert shuffled_rows(spark.sql("SELECT count(*) FROM ledger"), "ticker") == []

@@ -5,11 +5,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from pickrank.jobs.saving import append_picks
 from pickrank.queries.trial import trial_store
 from pickrank.sources import tables
 from pickrank.sources.inputs import stream_files, stream_input
 from pickrank.streaming import market, pages, portfolios
-from tests.helpers import assert_same_rows, at, rows, table_rows
+from tests.helpers import assert_same_rows, at, picks_of, rows, table_rows
 from tests.made_up import arrow_table, portfolio_page
 
 
@@ -117,3 +118,70 @@ def test_a_running_stream_takes_in_later_files(store, tmp_path):
             assert rows(store.read(tables.FETCH_HEALTH).select("host", "no_answer")) == [("a.example", count)]
     finally:
         query.stop()
+
+
+def folders_changed_by(inbox, arrived):
+    """The names of the partitions that a delivery adds to or rewrites, by table."""
+    before = inbox.store.latest()
+    inbox.deliver(arrived).run()
+    after = inbox.store.latest()
+    changed = {name: set(before.folders(name)) ^ set(after.folders(name)) for name in after.tables}
+    return {name: {path.rpartition("=")[2] for path in paths} for name, paths in changed.items() if paths}
+
+
+def pieces_changed_by(inbox, arrived):
+    """How many pieces of each table a delivery changes. A whole month counts as many."""
+    changed = folders_changed_by(inbox, arrived)
+    return {name: sum(1 if "~" in part else 100 for part in parts) for name, parts in changed.items()}
+
+
+def test_a_page_rewrites_only_its_bucket_and_an_older_one_nothing(spark, store, tmp_path):
+    def page(fetch_id, site, day):
+        body = portfolio_page((f"B{site}", f"T{day}")).encode()
+        return fetch_id, f"https://{site}.example", at(f"2026-08-{day}"), 200, body
+
+    inbox = Inbox(store, refresh, tmp_path)
+    inbox.deliver([page(site, site, 11) for site in range(30)]).run()
+    assert pieces_changed_by(inbox, [page(30, 0, 10)]) == {}
+    assert pieces_changed_by(inbox, [page(31, 0, 12)]) == {"picks": 1, "snapshots": 1}
+    append_picks(store, picks_of(spark, [("2026-08", "Stray", "X")]))
+    inbox.deliver([page(32, 1, 12)]).run()
+    expected = [(f"B{site}", "T12" if site < 2 else "T11", "2026-08") for site in range(30)]
+    assert_same_rows(store.read(tables.PICKS), expected)
+
+
+def one_pick(batch_id, broker, month, ticker):
+    return batch_id, at("2026-08-01"), f"2026-0{month}", True, [(f"B{broker}", [f"T{ticker}"])]
+
+
+# For each job: a first delivery, one more row, and the pieces that this row may change.
+SMALL_STEPS = {
+    portfolios.stream_consensus: (
+        [one_pick(n, n, 5, n) for n in range(30)],
+        one_pick(99, 0, 5, 1),
+        {"seen_picks": 1, "votes": 1, "live_top_tens": 100},
+    ),
+    portfolios.stream_portfolio_changes: (
+        [one_pick(n, n // 3, 5 + n % 3, n) for n in range(90)],
+        one_pick(99, 0, 6, 99),
+        {"latest_picks": 1, "live_changes": 2},
+    ),
+    market.stream_liquidity_history: (
+        [(n, f"T{n // 3}", n, at(f"2026-0{5 + n % 3}-01")) for n in range(90)],
+        (99, "T0", 99, at("2026-06-15")),
+        {"figures": 1, "volume_versions": 3},
+    ),
+    market.stream_daily_traded_value: (
+        [(n, "T", at(f"2026-05-{10 + n}"), 1, 1) for n in range(9)],
+        (99, "T", at("2026-05-12"), 1, 1),
+        {"seen_trades": 1, "daily_values": 1},
+    ),
+}
+
+
+@pytest.mark.parametrize("job", SMALL_STEPS)
+def test_one_new_row_leaves_unrelated_files_alone(store, tmp_path, job):
+    first, one_more, expected = SMALL_STEPS[job]
+    inbox = Inbox(store, job, tmp_path)
+    inbox.deliver(first).run()
+    assert pieces_changed_by(inbox, [one_more]) == expected
