@@ -40,14 +40,18 @@ class Containment:
     min_percent: int = 50
     max_sketch: int = 40
 
-    def shingles(self, text: Column) -> Column:
-        """The runs of words, in order. Case, punctuation and white space do not matter."""
+    def runs(self, words: Column) -> Column:
+        """Each run of `shingle_words` words as a struct, in order."""
+        count = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(0))
+        return F.arrays_zip(*(F.slice(words, first + 1, count) for first in range(self.shingle_words)))
 
-        def runs(words: Column) -> Column:
-            starts = F.slice(words, 1, F.greatest(F.size(words) - self.shingle_words + 1, F.lit(0)))
-            return F.transform(starts, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, self.shingle_words)))
+    def words_of(self, run: Column) -> list[Column]:
+        """The words of one of the `runs`."""
+        return [run[str(place)] for place in range(self.shingle_words)]
 
-        return let(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), runs)
+    def shingles(self, text: Column) -> Column:
+        """Each run of a text's words as one string, in order."""
+        return F.transform(let(_words(text), self.runs), lambda run: F.concat_ws(" ", *self.words_of(run)))
 
     def needed(self, size: Column) -> Column:
         """How many shingles of an item of that size a document must have."""
@@ -62,6 +66,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = DEFAULT_CO
 
     `docs` has `doc_id` and `text`, and `items` has `item_id` and `text`; other columns are ignored.
     `version` is the `xxhash64` of the document's text, which tells apart rows with equal or null ids.
+    Words are runs of letters and digits in any case, so punctuation and white space do not matter.
     Texts that are null or shorter than a shingle match nothing, on either side. Repeated rows count
     once, and of several texts of one item the best contained. If a table is empty, so is the result.
     """
@@ -112,6 +117,10 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = DEF
     return lookup(rows, leaks, ["doc_id", "version"], "left_anti").select("row.*")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def _item_sketches(sets: DataFrame, rule: Containment) -> DataFrame:
     """`(hash, item, partition, needed, min_hits)` for each entry of each item's sketch."""
     size = F.col("size")
@@ -119,7 +128,8 @@ def _item_sketches(sets: DataFrame, rule: Containment) -> DataFrame:
     certain_length = F.col("partition") - rule.needed(F.col("partition")) + 1
     sized = sets.withColumns({"partition": partition, "needed": rule.needed(size)})
     sized = sized.withColumn("length", F.least(certain_length, size, F.lit(rule.max_sketch)))
-    hashes = sized.withColumn("hash", F.explode(F.transform("wanted", lambda run: F.xxhash64(run)))).drop("wanted")
+    words = [F.split("shingle", " ")[place] for place in range(rule.shingle_words)]
+    hashes = sized.withColumn("shingle", F.explode("wanted")).withColumn("hash", F.xxhash64(*words))
 
     # A phrase of a template that many items share would pair each of them with every document that
     # has it. Where any choice of entries is safe, such phrases come last.
@@ -134,14 +144,14 @@ def _candidates(texts: DataFrame, sketches: DataFrame, rule: Containment) -> Dat
     """`(doc_id, version, item)` where the document's sketch has enough entries of the item's."""
     # Sizes grow geometrically, so there are fewer than a hundred partitions.
     partitions = sketches.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
-
-    def sketch(hashes: Column) -> Column:
-        ceilings = [F.when(F.size(hashes) >= needed, F.lit(ceiling)) for _, needed, ceiling in partitions]
-        ceiling = F.array_max(F.array(*ceilings).cast("array<bigint>"))
-        return let(ceiling, lambda greatest: F.filter(hashes, lambda value: value <= greatest))
-
-    hashes = F.transform(rule.shingles(F.col("text")), lambda run: F.xxhash64(run))
-    entries = texts.select("doc_id", "version", F.explode(let(hashes, sketch)).alias("hash"))
+    ceilings = [F.when(F.size("words") >= needed, F.lit(greatest)) for _, needed, greatest in partitions]
+    entries = (
+        texts.withColumn("words", _words(F.col("text")))
+        .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<bigint>")))
+        .select("doc_id", "version", "ceiling", F.explode(rule.runs(F.col("words"))).alias("run"))
+        .select("doc_id", "version", "ceiling", F.xxhash64(*rule.words_of(F.col("run"))).alias("hash"))
+        .where(F.col("hash") <= F.col("ceiling"))
+    )
 
     slot = F.pmod(F.shiftright("hash", 6), F.lit(FILTER_ROWS)).alias("slot")
     bit = F.expr("shiftleft(1L, int(hash & 63))")
