@@ -16,14 +16,19 @@ from pickrank.plans.lineage import materialize
 
 
 def fit_chance(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column:
-    """The chance of the boolean `outcome` by logistic regression, or its base rate unless both outcomes occur."""
+    """The chance that goes with `fit_log_odds`."""
+    return 1 / (1 + F.exp(-fit_log_odds(examples, features, outcome)))
+
+
+def fit_log_odds(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column:
+    """The log odds of the boolean `outcome` by logistic regression, or by its base rate unless both outcomes occur."""
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     training = materialize(examples.select(vector.alias("features"), outcome.cast("double").alias("label")))
     count, positives = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positives in (0, count):
-        return F.lit((positives + 1) / (count + 2))
+        return F.log(F.lit((positives + 1) / (count - positives + 1)))
     model = LogisticRegression(regParam=1 / count, maxIter=25, tol=1e-4).fit(training)
-    return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
+    return _linear(features, model.coefficients, model.intercept)
 
 
 def fit_amount(examples: DataFrame, features: Sequence[str], target: Column) -> Column:

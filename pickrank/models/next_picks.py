@@ -1,8 +1,8 @@
 """The tickers that each broker is most likely to add next.
 
-A ticker's score for a broker has three parts: how well it suits the broker's taste, by a matrix
-factorisation of all earlier picks; its share of the latest picks of all brokers; and its share of the
-broker's own history, since brokers return to old favourites.
+A ticker's score for a broker is its affinity to the broker's taste, by a matrix factorisation of all
+earlier picks, plus the fitted log odds that the broker adds it: brokers return to old favourites and
+follow the crowd. Every ticker is scored for every broker, in blocks.
 """
 
 import math
@@ -13,77 +13,125 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickrank.functions.months import month_number
+from pickrank.functions.months import month_number, month_range, shift_month
+from pickrank.models.fitting import fit_log_odds
 from pickrank.operators.picks import attributed, ballots
 from pickrank.plans.joins import lookup, shuffle_tasks
 from pickrank.plans.lineage import materialize
 from pickrank.plans.ordering import numbered
 from pickrank.plans.ranking import top_per_group
 
-# After this many months, a pick counts half for a broker's taste, and for a ticker's popularity.
-TASTE_HALF_LIFE = 24
-POPULARITY_HALF_LIFE = 1
+OWN_FEATURES = ["was_held", "log_times_held", "held_share", "recency"]
+FEATURES = [*OWN_FEATURES, "log_votes", "log_reach"]
 
-# Affinities run from about 0 to 1 for each ticker, while each of the two shares adds up to 1 over all.
-TASTE_WEIGHT = 1 / 30
+# After this many months, a pick counts half for a broker's taste.
+TASTE_HALF_LIFE = 24
 
 # The brokers or tickers in one block: of the factorisation, and of the product that scores them.
 _FITTING_BLOCK = 100_000
 _SCORING_BLOCK = 2_048
 
+_TILE = ["broker_block", "ticker_block"]
 
-def recommend_next_picks(picks: DataFrame, month: str, n: int = 10, rank: int = 10) -> DataFrame:
-    """For each broker of `month`, the `n` best-scoring of all tickers outside that portfolio, from no later pick."""
-    age = month_number(F.lit(month)) - month_number(F.col("ref_month"))
 
-    def faded(half_life: int) -> Column:
-        # Decimals add up the same in any order, so reruns agree.
-        return F.sum(F.greatest(F.pow(0.5, age / half_life), F.lit(1e-6)).cast("decimal(7, 6)"))
+def recommend_next_picks(
+    picks: DataFrame, month: str, n: int = 10, rank: int = 10, training_months: int = 1, training_tickers: int = 20
+) -> DataFrame:
+    """For each broker of `month`, the `n` best-scoring of all tickers outside that portfolio, from no later pick.
 
-    choices = ballots(attributed(picks).where(F.col("ref_month") <= month)).groupBy("broker", "ticker")
-    liking, recent = faded(TASTE_HALF_LIFE).alias("liking"), faded(POPULARITY_HALF_LIFE).alias("recent")
-    history = materialize(choices.agg(liking, recent, F.bool_or(age == 0).alias("holds")))
-    brokers = _with_ids(history, "broker", F.sum("liking").alias("all_liking"), F.count_if("holds").alias("size"))
-    tickers = _with_ids(history, "ticker", F.sum("recent").alias("popularity"))
-    n_brokers, (n_tickers, all_recent) = brokers.count(), tickers.agg(F.count("*"), F.sum("popularity")).first()
+    Tastes and features use the whole history. The features' weights are fitted on what brokers added in
+    the last `training_months`, among their own earlier tickers and the `training_tickers` most popular.
+    """
+    months = month_range(shift_month(month, -training_months), month)
+    states = materialize(_states(attributed(picks).where(F.col("ref_month") <= month), months))
+    now = states.where(F.col("as_of") == month)
+    brokers = materialize(numbered(_brokers(now), ["broker"], "broker_id").drop("as_of"))
+    tickers = materialize(numbered(_tickers(now), ["ticker"], "ticker_id").drop("as_of"))
+    n_brokers, n_tickers = brokers.count(), tickers.count()
     if not n_brokers:
-        return history.select("broker", F.lit(1).cast("long").alias("rank"), "ticker")
+        return now.select("broker", F.lit(1).cast("long").alias("rank"), "ticker")
+    log_odds = _fit_weights(states.where(F.col("as_of") < month), training_tickers)
 
     als = ALS(rank=rank, maxIter=6, regParam=0.01, implicitPrefs=True, seed=0, checkpointInterval=-1)
     als.setNumUserBlocks(math.ceil(n_brokers / _FITTING_BLOCK)).setNumItemBlocks(math.ceil(n_tickers / _FITTING_BLOCK))
-    ratings = lookup(lookup(history, brokers, ["broker"]), tickers, ["ticker"])
+    ratings = lookup(lookup(now, brokers, ["broker"]), tickers, ["ticker"])
     tastes = als.fit(ratings.selectExpr("broker_id AS user", "ticker_id AS item", "float(liking) AS rating"))
 
-    def with_vector(rows: DataFrame, factors: DataFrame, key: str, scale: float, last: Column) -> DataFrame:
-        vector = F.array_append(F.transform("features", lambda factor: factor.cast("double") * scale), last)
-        return materialize(rows.join(factors.toDF(f"{key}_id", "features"), f"{key}_id").withColumn("features", vector))
-
-    # With popularity as one more factor, a single product gives the score of a ticker that is new to a broker.
-    brokers = with_vector(brokers.where("size > 0"), tastes.userFactors, "broker", TASTE_WEIGHT, F.lit(1.0))
-    tickers = with_vector(tickers, tastes.itemFactors, "ticker", 1.0, F.col("popularity") / float(all_recent))
-    product = F.aggregate(F.zip_with("taste", "features", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    known = lookup(history, brokers.withColumnRenamed("features", "taste"), ["broker"], "inner")
-    known = lookup(known, tickers, ["ticker"]).select(
-        "broker", "ticker", "holds", (product + F.col("liking").cast("double") / F.col("all_liking")).alias("score")
-    )
-    scores = known.unionByName(_best_products(brokers, tickers, n_brokers, n_tickers, n), allowMissingColumns=True)
-    scores = scores.groupBy("broker", "ticker").agg(F.max("score").alias("score"), F.max("holds").alias("holds"))
+    def with_vector(rows: DataFrame, factors: DataFrame, key: str, last: Column) -> DataFrame:
+        vector = F.array_append(F.col("vector").cast("array<double>"), last)
+        return materialize(rows.join(factors.toDF(key, "vector"), key).withColumn("vector", vector))
+
+    # With its log odds as one more factor, a single product gives the score of a ticker that is new to a broker.
+    never_held = dict.fromkeys(OWN_FEATURES, F.lit(0))
+    brokers = with_vector(brokers.where("is_present"), tastes.userFactors, "broker_id", F.lit(1.0))
+    tickers = with_vector(tickers.withColumns(never_held), tastes.itemFactors, "ticker_id", log_odds).drop(*never_held)
+    new = _best_products(brokers, tickers, n_brokers, n_tickers, n).join(now, ["broker", "ticker"], "left_anti")
+
+    dropped = lookup(now.where("NOT holds"), brokers.withColumnRenamed("vector", "taste"), ["broker"], "inner")
+    affinity = sum(F.col("taste")[factor] * F.col("vector")[factor] for factor in range(rank))
+    old = _with_features(lookup(dropped, tickers, ["ticker"])).select("broker", "ticker", affinity + log_odds)
     order = [F.round("score", 7).desc(), F.asc("ticker")]
-    return top_per_group(scores.where("holds IS NOT TRUE"), ["broker"], order, n).select("broker", "rank", "ticker")
+    return top_per_group(new.union(old), ["broker"], order, n).select("broker", "rank", "ticker")
+
+
+def _states(picks: DataFrame, months: list[str]) -> DataFrame:
+    """Each broker's history with each ticker `as_of` each of the months, and whether it `holds_next` month."""
+    age = month_number(F.col("as_of")) - month_number(F.col("ref_month"))
+    # Decimals add up the same in any order, so reruns agree.
+    faded = F.greatest(F.pow(0.5, F.col("age") / TASTE_HALF_LIFE), F.lit(1e-6)).cast("decimal(7, 6)")
+    seen = ballots(picks).withColumn("as_of", F.explode(F.lit(months))).withColumn("age", age).where("age >= -1")
+    return seen.groupBy("as_of", "broker", "ticker").agg(
+        F.expr("count_if(age >= 0) AS times_held"),
+        F.expr("bool_or(age = 0) AS holds"),
+        F.expr("bool_or(age = -1) AS holds_next"),
+        F.expr("max(IF(age > 0, 1 / age, 0)) AS recency"),
+        F.sum(faded).alias("liking"),
+    )
+
+
+def _brokers(states: DataFrame) -> DataFrame:
+    return states.groupBy("as_of", "broker").agg(
+        F.count("*").alias("ever_held"),
+        F.max("times_held").alias("most_held"),
+        F.bool_or("holds").alias("is_present"),
+        F.bool_or("holds_next").alias("is_present_next"),
+    )
+
+
+def _tickers(states: DataFrame) -> DataFrame:
+    return states.groupBy("as_of", "ticker").agg(
+        F.expr("log1p(count_if(holds)) AS log_votes"), F.expr("log1p(count_if(times_held > 0)) AS log_reach")
+    )
+
+
+def _with_features(choices: DataFrame) -> DataFrame:
+    return choices.fillna(0, ["times_held", "recency"]).selectExpr(
+        "*",
+        "int(times_held > 0) AS was_held",
+        "log1p(times_held) AS log_times_held",
+        "times_held / most_held AS held_share",
+    )
 
 
-def _with_ids(history: DataFrame, key: str, *totals: Column) -> DataFrame:
-    return materialize(numbered(history.groupBy(key).agg(*totals), [key], f"{key}_id"))
+def _fit_weights(states: DataFrame, popular_tickers: int) -> Column:
+    brokers = materialize(_brokers(states).where("is_present AND is_present_next"))
+    tickers = materialize(_tickers(states))
+    popular = top_per_group(tickers, ["as_of"], [F.desc("log_votes"), F.col("ticker")], popular_tickers)
+    offered = brokers.join(F.broadcast(popular), "as_of").select("as_of", "broker", "ticker", "rank")
+    choices = states.join(offered, ["as_of", "broker", "ticker"], "full")
+    choices = choices.where("holds IS NOT TRUE AND (times_held > 0 OR rank IS NOT NULL)")
+    examples = lookup(lookup(choices, brokers, ["as_of", "broker"], "inner"), tickers, ["as_of", "ticker"])
+    return fit_log_odds(_with_features(examples), FEATURES, F.expr("holds_next IS TRUE"))
 
 
 def _best_products(brokers: DataFrame, tickers: DataFrame, n_brokers: int, n_tickers: int, n: int) -> DataFrame:
-    """From each block of tickers, a broker's `size + n` best, which leaves `n` however many of them it holds."""
+    """From each block of tickers, a broker's `ever_held + n` best, among which are its `n` best new ones."""
 
     def best(some_brokers: pa.Table, some_tickers: pa.Table) -> pa.Table:
         some_tickers = some_tickers.sort_by("ticker")
-        right = np.array(some_tickers["features"].to_pylist())
-        scores = np.array(some_brokers["features"].to_pylist()).reshape(-1, right.shape[1]) @ right.T
-        rows, places = np.nonzero(np.arange(len(right)) < some_brokers["size"].to_numpy()[:, None] + n)
+        right = np.array(some_tickers["vector"].to_pylist())
+        scores = np.array(some_brokers["vector"].to_pylist()).reshape(-1, right.shape[1]) @ right.T
+        rows, places = np.nonzero(np.arange(len(right)) < some_brokers["ever_held"].to_numpy()[:, None] + n)
         columns = np.argsort(-scores.round(7), axis=1, kind="stable")[rows, places]
         found = some_brokers["broker"].take(rows), some_tickers["ticker"].take(columns), scores[rows, columns]
         return pa.table(found, ["broker", "ticker", "score"])
@@ -91,7 +139,7 @@ def _best_products(brokers: DataFrame, tickers: DataFrame, n_brokers: int, n_tic
     def tiled(rows: DataFrame, own: str, other: str, others: int):
         tiles = rows.withColumn(f"{own}_block", F.expr(f"int(({own}_id - 1) DIV {_SCORING_BLOCK})"))
         tiles = tiles.withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {(others - 1) // _SCORING_BLOCK}))"))
-        return tiles.repartition(shuffle_tasks(rows), "broker_block", "ticker_block").groupBy("broker_block", "ticker_block")
+        return tiles.repartition(shuffle_tasks(rows), *_TILE).groupBy(*_TILE)
 
     tiles = tiled(brokers, "broker", "ticker", n_tickers).cogroup(tiled(tickers, "ticker", "broker", n_brokers))
     return tiles.applyInArrow(best, "broker STRING, ticker STRING, score DOUBLE")

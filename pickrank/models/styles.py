@@ -66,7 +66,7 @@ def _measured(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) ->
         .select("broker", "months", distances.alias("distances"))
         .join(members, "broker", "left")
         .withColumn("distance", F.try_element_at(F.map_from_arrays(styles, "distances"), F.col("style")))
-        .withColumn("nearest", F.element_at(styles, F.array_position("distances", F.array_min("distances")).cast("int")))
+        .withColumn("nearest", F.element_at(styles, F.expr("int(array_position(distances, array_min(distances)))")))
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.operators.consensus import TOP_N, rank_votes, ticker_votes
-from pickrank.operators.picks import PICK, PORTFOLIO, TALLY, ballots, broker_counts, dated, publications
+from pickrank.operators.picks import PORTFOLIO, TALLY, ballots, broker_counts, dated, publications
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 
@@ -43,6 +43,7 @@ def authority_consensus(picks: DataFrame, iterations: int = 10) -> DataFrame:
     Every step is linear, so the scores need scaling to 1 only at the end. They grow by at most the
     number of brokers per iteration, which leaves a double room for thirty iterations of a billion.
     """
+    picks = dated(picks)
     voters = materialize(publications(picks).withColumn("voter", F.monotonically_increasing_id()))
     choices = materialize(ticker_votes(picks).withColumn("choice", F.monotonically_increasing_id()))
     pairs = materialize(lookup(lookup(ballots(picks), voters, PORTFOLIO), choices, TALLY).select("voter", "choice"))

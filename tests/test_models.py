@@ -115,13 +115,15 @@ def test_disjoint_tastes_get_a_style_each_however_many_tickers_they_span(spark,
         f"concat('2024-0', 1 + id DIV {kinds * copies * tickers}) AS ref_month",
     )
     found = rows(broker_style_clusters(picks))
-    assert len({style for _, _, style, _ in found}) == len({(broker[0], style) for broker, _, style, _ in found}) == kinds
+    pairings = {(broker[0], style) for broker, _, style, _ in found}
+    assert len({style for _, style in pairings}) == len(pairings) == kinds
     assert [distance for *_, distance in found] == pytest.approx([0] * kinds * copies, abs=1e-9)
 
 
 def test_a_short_trend_is_carried_on(spark):
-    portfolios = [(f"2026-0{month}", f"B{n}", "UP" if n < month + 1 else "DOWN") for month in range(1, 7) for n in range(20)]
-    steps = {ticker: forecast - last for ticker, last, forecast in rows(forecast_ticker_votes(picks_of(spark, portfolios), JUNE))}
+    held = [(f"2026-0{month}", f"B{n}", "UP" if n <= month else "DOWN") for month in range(1, 7) for n in range(20)]
+    forecasts = rows(forecast_ticker_votes(picks_of(spark, held), JUNE))
+    steps = {ticker: forecast - last for ticker, last, forecast in forecasts}
     assert steps["UP"] > 0.01 and steps["DOWN"] < -0.01
 
 
