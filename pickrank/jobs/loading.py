@@ -101,13 +101,17 @@ def check_start(spark: SparkSession, start: str, current_month: str) -> str:
     return checked.start
 
 
+def lacking_months(version: Version, months: list[str]) -> list[str]:
+    """Those of the months of which the store has no row. Its list of partitions tells, except for adopted files."""
+    written = set(map(month_part, version.written_partitions(PICKS)))
+    unwritten = [month for month in months if month not in written]
+    adopted = {row.ref_month for row in stored_months(version.read(PICKS, unwritten)).collect()}
+    return [month for month in unwritten if month not in adopted]
+
+
 def open_months(version: Version, first_month: str, current_month: str) -> list[str]:
     """Each month since `first_month` of which the store has no row, and last the current one."""
-    written = set(map(month_part, version.written_partitions(PICKS)))
-    months = [month for month in month_range(first_month, current_month)[:-1] if month not in written]
-    # Only adopted files can hold rows of the other months, so only those are scanned.
-    adopted = {row.ref_month for row in stored_months(version.read(PICKS, months)).collect()}
-    return [month for month in months if month not in adopted] + [current_month]
+    return [*lacking_months(version, month_range(first_month, current_month)[:-1]), current_month]
 
 
 def _load(

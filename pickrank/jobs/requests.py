@@ -34,7 +34,7 @@ def run_load_requests(
         waiting = check_requests(requests.join(update.read(REQUEST_OUTCOMES), "request_id", "left_anti"), current_month)
         asked = _asked_pages(waiting, months)
         located = locate_fetches(fetches).where(F.col("ref_month").isin(months))
-        snapshots = site_snapshots(located, layout, _PAGE, only=asked.select(_PAGE).distinct())
+        snapshots = site_snapshots(lookup(located, asked.select(_PAGE).distinct(), _PAGE, "left_semi"), layout, _PAGE)
         sizes = snapshots.select(*_PAGE, "fetch_id", F.size(F.flatten("portfolios.tickers")).alias("picks"))
         needed = materialize(_still_needed(lookup(asked, sizes, _PAGE), current_month))
 
@@ -65,7 +65,9 @@ def _still_needed(asked: DataFrame, current_month: str) -> DataFrame:
 
 def _outcomes(checked: DataFrame, needed: DataFrame) -> DataFrame:
     counts = needed.groupBy("request_id").agg(
-        F.count("*").alias("months_needed"), F.count("fetch_id").alias("months_loaded"), F.sum("picks").alias("pick_rows")
+        F.count("*").alias("months_needed"),
+        F.count("fetch_id").alias("months_loaded"),
+        F.sum("picks").alias("pick_rows"),
     )
     outcome = F.when(F.isnotnull("reason"), "rejected").when(F.col("months_loaded") > 0, "ok").otherwise("failed")
     return checked.join(counts, "request_id", "left").fillna(0).withColumn("outcome", outcome)

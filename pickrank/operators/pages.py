@@ -4,17 +4,16 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank import schemas
 from pickrank.functions import markup, urls
 from pickrank.functions.labels import UNKNOWN_BROKER
 from pickrank.functions.months import month_of
-from pickrank.operators.parsing import parse_html
-from pickrank.plans.joins import lookup
+from pickrank.operators.parsing import parse_html, parse_until_found
 from pickrank.plans.lineage import materialize
-from pickrank.plans.ranking import newest_per_group, top_per_group
+from pickrank.plans.ranking import top_per_group
 
 SNAPSHOT = ["site", "ref_month"]
 FETCH_ORDER = ["fetched_at", "fetch_id"]
@@ -48,14 +47,10 @@ def scan_pages(fetches: DataFrame) -> DataFrame:
     return _decoded(locate_fetches(fetches))
 
 
-def _is_answered() -> Column:
-    return ~urls.is_http_error(F.col("http_status"))
-
-
 def _decoded(located: DataFrame) -> DataFrame:
     as_utf8 = F.col("body").cast("string")
     is_utf8 = F.is_valid_utf8(as_utf8)
-    return located.where(_is_answered() & F.col("body").isNotNull()).select(
+    return located.where(~urls.is_http_error(F.col("http_status")) & F.col("body").isNotNull()).select(
         *FETCH_ORDER,
         *SNAPSHOT,
         "is_history",
@@ -64,12 +59,12 @@ def _decoded(located: DataFrame) -> DataFrame:
     )
 
 
-def parse_pages(pages: DataFrame, layout: Layout = Layout(), group: Sequence[str] = tuple(SNAPSHOT)) -> DataFrame:
+def parse_pages(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """Each scanned page with its number of `blocks`, and those that hold a ticker as `portfolios`."""
     parser = partial(markup.broker_blocks, **asdict(layout))
-    parsed = parse_html(pages.select(*group, *FETCH_ORDER, "html"), parser, f"blocks {schemas.PORTFOLIO_LIST}")
+    parsed = parse_html(pages.select(*SNAPSHOT, *FETCH_ORDER, "html"), parser, f"blocks {schemas.PORTFOLIO_LIST}")
     return parsed.select(
-        *group,
+        *SNAPSHOT,
         *FETCH_ORDER,
         F.filter("blocks", lambda block: F.size(block.tickers) > 0).alias("portfolios"),
         F.size("blocks").alias("blocks"),
@@ -90,29 +85,28 @@ def extract_portfolios(pages: DataFrame, layout: Layout = Layout()) -> DataFrame
     return listed.select("fetch_id", (F.col("pos") + 1).alias("block_pos"), *SNAPSHOT, "col.*")
 
 
-def best_pages(
-    located: DataFrame, layout: Layout = Layout(), group: Sequence[str] = tuple(SNAPSHOT), only: DataFrame | None = None
-) -> DataFrame:
+def best_pages(located: DataFrame, layout: Layout = Layout(), group: Sequence[str] = tuple(SNAPSHOT)) -> DataFrame:
     """Of each `group` of located fetches, the newest page with a portfolio, or else the newest without.
 
-    The newest answer is chosen by its address alone and parsed first. Older pages are parsed only
-    where it held no portfolio. With `only`, just the groups listed there are looked at.
+    Parsing costs far more than moving a page, so a group's pages are lined up newest first, and none is
+    parsed after one that held a portfolio. The pages of a hot address are split over tasks, which each
+    offer their best.
     """
-    newest = newest_per_group(located.where(_is_answered()).select(*group, *FETCH_ORDER), group, FETCH_ORDER)
-    newest = materialize(newest if only is None else newest.join(only, list(group), "left_semi"))
-    first = parse_pages(_decoded(located.join(newest.select("fetch_id"), "fetch_id", "left_semi")), layout, group)
-    first = materialize(first.where(F.size("portfolios") > 0))
-    lacking = newest.join(first, "fetch_id", "left_anti").select(*group)
-    others = parse_pages(_decoded(lookup(located, lacking, group, "left_semi")), layout, group)
+    lined_up = located.hint("rebalance", *group).sortWithinPartitions(*group, *map(F.desc, FETCH_ORDER))
+    find_blocks = partial(markup.broker_blocks, **asdict(layout))
+
+    def portfolios(html: str) -> list[tuple[str, list[str]]]:
+        return [(broker, tickers) for broker, tickers in find_blocks(html) if tickers]
+
+    pages = _decoded(lined_up).select(*group, *FETCH_ORDER, "html")
+    parsed = parse_until_found(pages, group, portfolios, f"portfolios {schemas.PORTFOLIO_LIST}")
     order = [F.desc(F.size("portfolios") > 0), *map(F.desc, FETCH_ORDER)]
-    return first.union(materialize(top_per_group(others, group, order, 1).drop("rank"))).drop("blocks")
+    return materialize(top_per_group(parsed, group, order, 1).drop("rank"))
 
 
-def site_snapshots(
-    located: DataFrame, layout: Layout = Layout(), group: Sequence[str] = tuple(SNAPSHOT), only: DataFrame | None = None
-) -> DataFrame:
+def site_snapshots(located: DataFrame, layout: Layout = Layout(), group: Sequence[str] = tuple(SNAPSHOT)) -> DataFrame:
     """Each site's snapshot of each month: the `best_pages` that hold a portfolio."""
-    return best_pages(located, layout, group, only).where(F.size("portfolios") > 0)
+    return best_pages(located, layout, group).where(F.size("portfolios") > 0)
 
 
 def load_outcomes(sites: DataFrame, months: Sequence[str], attempts: DataFrame, best: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running a per-page function over a column of HTML."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,3 +25,22 @@ def parse_html(pages: DataFrame, parser: Callable[[str], object], result: str) -
 
     schema = StructType([*pages.drop("html").schema, field])
     return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(parse, schema)
+
+
+def parse_until_found(pages: DataFrame, group: Sequence[str], parser: Callable[[str], list], result: str) -> DataFrame:
+    """Like `parse_html`, but of consecutive pages of one `group`, those after the first find are dropped unparsed."""
+    field = StructType.fromDDL(result)[0]
+    name, arrow_type = field.name, to_arrow_type(field.dataType)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settled = None
+        for batch in batches:
+            found = {}
+            for row, key in enumerate(batch.select(group).to_pylist()):
+                if key != settled:
+                    found[row] = parser(batch["html"][row].as_py())
+                    settled = key if found[row] else None
+            parsed = batch.drop_columns("html").take(pa.array(list(found), pa.int64()))
+            yield parsed.append_column(name, pa.array(list(found.values()), arrow_type))
+
+    return pages.mapInArrow(parse, StructType([*pages.drop("html").schema, field]))

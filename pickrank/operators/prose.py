@@ -65,7 +65,8 @@ _NAME = r"\p{Lu}[^\s,;:]*+(?: (?:(?:&|d[aeo]s?) |d')?\p{Lu}[^\s,;:]*+){0,8}+"
 _LEAD_IN = rf"{_FILLERS}(?:[OoAa]s? |[Ee]l[ea]s? )?(?:(?:{_any_of(STAND_INS)}|Analistas)(?: d[ao]s?)? )*+"
 
 _PARTICIPLE = rf"(?:{'|'.join(RECOMMENDED)})[ao]s?"
-_PASSIVE = rf"\A(.*?){_PARTICIPLE} ((?:\p{{Ll}}++ ){{0,4}}?)(?:pel[ao]s?|por) {_LEAD_IN}({_NAME})(?:(?::| são| foram)(.*))?"
+_AGENT = rf"(?:pel[ao]s?|por) {_LEAD_IN}({_NAME})"
+_PASSIVE = rf"\A(.*?){_PARTICIPLE} ((?:\p{{Ll}}++ ){{0,4}}?){_AGENT}(?:(?::| são| foram)(.*))?"
 _CLAUSE_END = (
     rf"(?<=[.!?]) (?=\p{{Lu}})|; |,? (?:mas|porém|enquanto) |(?:,| e) (?={_VERB})| (?=no lugar de|em vez de)"
     rf"""|(?<=[0-9]F?[)"”]?)(?:,? e|,) (?=(?!{_CODE}){_LEAD_IN}{_NAME} {_FILLERS}{_VERB})"""

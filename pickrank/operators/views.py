@@ -69,9 +69,9 @@ SELECT ref_month, bigint(place) AS rank, ticker, votes, tiebreak_volume
 FROM ranked WHERE place <= {TOP_N} ORDER BY ref_month DESC, rank
 """
 
-# `wanted` says which stored months each month's labels need, by bucket of brokers. It has a fixed number of
-# rows at most per pair of months, so it can be broadcast, and with it a filter on the month sifts the picks
-# before they are shuffled.
+# `wanted` marks, in 4,096 bits per pair of months, whose picks of one month the labels of the other need.
+# It does not grow with the brokers, so it can be broadcast, and with it a filter on the month sifts the
+# picks before they are shuffled.
 _CHANGES = f"""
 WITH {_COMPLETE}, compared AS (
     SELECT broker, ref_month, explode(array(ref_month, previous_month)) AS source_month
@@ -80,10 +80,13 @@ WITH {_COMPLETE}, compared AS (
         FROM complete GROUP BY broker, ref_month
     )
 ), wanted AS (
-    SELECT DISTINCT ref_month, source_month, pmod(hash(broker), 1024) AS bucket FROM compared
+    SELECT ref_month, source_month, pmod(xxhash64(broker), 64) AS word,
+           bit_or(shiftleft(1L, pmod(hash(broker), 64))) AS bits
+    FROM compared GROUP BY ALL
 ), sifted AS (
     SELECT /*+ BROADCAST(w) */ w.ref_month, source_month, broker, ticker
-    FROM complete p JOIN wanted w ON p.ref_month = source_month AND pmod(hash(broker), 1024) = bucket
+    FROM complete p JOIN wanted w ON p.ref_month = source_month AND pmod(xxhash64(broker), 64) = word
+    WHERE getbit(bits, pmod(hash(broker), 64)) = 1
 )
 SELECT ref_month, broker, ticker,
        CASE bit_or(IF(source_month = ref_month, 1, 2))

@@ -17,7 +17,7 @@ from pickrank.sources.tables import LIQUIDITY, PICKS
 def refresh_current_month(spark: SparkSession, data_dir: str, current_month: str = CURRENT_MONTH) -> DataFrame:
     """The default run: load the current month's pages into the store, and return that month's report."""
     store = trial_store(spark, data_dir, PICKS, LIQUIDITY)
-    loading.refresh_current_month(store, read_for_parsing(spark, data_dir, "portfolio_pages"), current_month)
+    loading.refresh_current_month(store, read_input(spark, data_dir, "portfolio_pages"), current_month)
     return loading.published_report(store, current_month)
 
 
@@ -26,17 +26,17 @@ def backfill_history(
 ) -> DataFrame:
     """The history run: load what the store lacks, and return every top ten, marking the `backfilled` ones."""
     store = trial_store(spark, data_dir, PICKS, LIQUIDITY)
-    known = store.read(PICKS).select("ref_month", F.lit(False).alias("backfilled")).distinct()
-    loading.backfill_history(store, read_for_parsing(spark, data_dir, "portfolio_pages"), start, current_month)
+    lacking = loading.lacking_months(store.latest(), month_range(FIRST_MONTH, current_month))
+    loading.backfill_history(store, read_input(spark, data_dir, "portfolio_pages"), start, current_month)
     consensus = consensus_top_n(store.read(PICKS), store.read(LIQUIDITY))
-    return consensus.join(known, "ref_month", "left").fillna({"backfilled": True})
+    return consensus.withColumn("backfilled", F.col("ref_month").isin(lacking))
 
 
 def backfill_outcomes(
     spark: SparkSession, data_dir: str, start: str = requests.WHOLE_HISTORY, current_month: str = CURRENT_MONTH
 ) -> DataFrame:
     """What a history run made of each site's wanted months: loaded, empty, failed or not fetched."""
-    store, fetches = trial_store(spark, data_dir, PICKS), read_for_parsing(spark, data_dir, "portfolio_pages")
+    store, fetches = trial_store(spark, data_dir, PICKS), read_input(spark, data_dir, "portfolio_pages")
     try:
         return loading.backfill_history(store, fetches, start, current_month)
     except loading.NoPortfoliosError as nothing_loaded:
@@ -45,7 +45,8 @@ def backfill_outcomes(
 
 def run_load_requests(spark: SparkSession, data_dir: str, current_month: str = CURRENT_MONTH) -> DataFrame:
     """Serve the queue of load requests in order, and say how each ended and what it loaded."""
-    store, fetches = trial_store(spark, data_dir, PICKS, LIQUIDITY), read_for_parsing(spark, data_dir, "portfolio_pages")
+    store = trial_store(spark, data_dir, PICKS, LIQUIDITY)
+    fetches = read_input(spark, data_dir, "portfolio_pages")
     return request_queue.run_load_requests(store, read_input(spark, data_dir, "run_requests"), fetches, current_month)
 
 
@@ -64,7 +65,7 @@ def first_history_load(
     """The first run: create the store and its SQL names from history pages, and count what each month got."""
     months = month_range(loading.check_start(spark, start, current_month), current_month)
     store = trial_store(spark, data_dir)
-    fetches = read_for_parsing(spark, data_dir, "portfolio_pages")
+    fetches = read_input(spark, data_dir, "portfolio_pages")
     outcomes = loading.backfill_history(store, fetches, start, current_month)
     loaded = outcomes.groupBy("ref_month").agg(F.count_if(F.col("portfolios") > 0).alias("pages_loaded"))
     store.open()

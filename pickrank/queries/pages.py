@@ -14,7 +14,7 @@ def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.site_snapshots(pages.locate_fetches(read_for_parsing(spark, data_dir, "portfolio_pages")))
+    return pages.site_snapshots(pages.locate_fetches(read_input(spark, data_dir, "portfolio_pages")))
 
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def reconcile_store_with_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_site_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One portfolio per broker and month where sites disagree, as stored in place of the union of their versions."""
-    fetches = read_for_parsing(spark, data_dir, "portfolio_pages")
+    fetches = read_input(spark, data_dir, "portfolio_pages")
     return saving.resolve_site_conflicts(trial_store(spark, data_dir), fetches)
 
 

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a few dozen folders is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Picks shrink so much in Parquet that their file size alone would let huge tables be broadcast.
     "spark.sql.sources.fileCompressionFactor": "10",
     # Aggregates here have far more groups than the first-level map holds, so probing it only costs time.

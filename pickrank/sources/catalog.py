@@ -73,9 +73,9 @@ def _selects(version: "Version", table: Table) -> list[str]:
     if undated := ",".join(folder for folder in folders if UNDATED in folder):
         select(f"{root}/{{{undated}}}")
     if adopted := version.adopted(table):
-        partition = f"IF(ref_month RLIKE r'\\A{MONTH_PATTERN}\\z', ref_month, '{UNDATED}')" if table.by_month else f"'{UNDATED}'"
+        month = f"IF(ref_month RLIKE r'\\A{MONTH_PATTERN}\\z', ref_month, NULL)" if table.by_month else "NULL"
         replaced = ", ".join(map(_literal, adopted["replaced"]))
-        select(adopted["path"], f"WHERE {partition} NOT IN ({replaced})" if replaced else "")
+        select(adopted["path"], f"WHERE coalesce({month}, '{UNDATED}') NOT IN ({replaced})" if replaced else "")
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in fields]
     return selects or [f"SELECT {', '.join(nulls)}, 0L AS run WHERE false"]
 

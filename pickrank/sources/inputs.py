@@ -58,6 +58,8 @@ def in_files_of(scan: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Da
     Parquet cannot skip by a computed condition, so a first pass over the columns of the condition
     finds those files. Their names are no more than Spark has already listed.
     """
+    if len(scan.inputFiles()) < 2:
+        return choose(scan)
     try:
         file = scan.metadataColumn("_metadata")["file_path"]
     except AnalysisException:

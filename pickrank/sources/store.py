@@ -40,9 +40,14 @@ class ConflictError(RuntimeError):
     """Another job changed the same table first. Nothing was published, so the job can simply run again."""
 
 
+def partition_name(table: Table) -> Column:
+    """The name of the table's partition that a row belongs in."""
+    return F.concat_ws("~", _month_part(table), F.expr(table.piece))
+
+
 def partitions_of(rows: DataFrame, table: Table = PICKS) -> set[str]:
     """The table's partitions that these rows belong in: a few at most per valid month, and for `UNDATED`."""
-    return {row[0] for row in rows.select(_partition(table)).distinct().collect()}
+    return {row[0] for row in rows.select(partition_name(table)).distinct().collect()}
 
 
 def month_part(partition: str) -> str:
@@ -55,10 +60,6 @@ def _month_part(table: Table) -> Column:
     return F.when(is_valid_month(month), month).otherwise(UNDATED) if table.by_month else F.lit(UNDATED)
 
 
-def _partition(table: Table) -> Column:
-    return F.concat_ws("~", _month_part(table), F.expr(table.piece))
-
-
 def _is_among(partition: str, names: Collection[str]) -> bool:
     return partition in names or month_part(partition) in names
 
@@ -245,7 +246,7 @@ class Update(Version):
         write = uuid.uuid4().hex
         folder = Folder(self.store.spark, f"{self.store.path}/{table.name}/write={write}")
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)]
-        rows = rows.select(*columns, _partition(table).alias("part"))
+        rows = rows.select(*columns, partition_name(table).alias("part"))
         if table.by_month or table.piece != Table.piece:
             # Rebalancing gathers a small month into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", "part")

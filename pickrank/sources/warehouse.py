@@ -1,5 +1,7 @@
 """A store whose tables and standard views analysts can query in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pickrank.operators.views import VIEWS
 from pickrank.sources import catalog
 from pickrank.sources.store import Store
@@ -20,5 +22,10 @@ class Warehouse(Store):
             update.create(PICKS)
             update.create(LIQUIDITY)
         catalog.attach(self, database)
-        for name, query in VIEWS.items():
+
+        def define(name: str, query: str) -> None:
             catalog.define_view(self.spark, database, name, query.format(database=catalog.quoted(database)))
+
+        # Checking a view waits for file footers, so the four are defined side by side.
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(define, VIEWS, VIEWS.values()))

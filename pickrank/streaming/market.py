@@ -26,7 +26,8 @@ def _add_trades(update: Update, trades: DataFrame) -> None:
     seen = cut_where_live(update, replace(SEEN_TRADES, piece="day(trade_date)"), trades)
     new, days = remember_new(update, seen, trades.withColumn("trade_date", F.to_date("traded_at")), ["trade_id"])
     values = add_to_daily_values(update.read(DAILY_VALUES, days), new)
-    update.replace_partitions(cut_like(DAILY_VALUES, seen), values.withColumn("ref_month", month_of(values.trade_date)), days)
+    dated = values.withColumn("ref_month", month_of(F.col("trade_date")))
+    update.replace_partitions(cut_like(DAILY_VALUES, seen), dated, days)
 
 
 def stream_liquidity_history(store: Store, feed: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -10,9 +10,8 @@ from pickrank.jobs.loading import check_month, open_months
 from pickrank.operators.batches import flatten_portfolios
 from pickrank.operators.pages import FETCH_ORDER, SNAPSHOT, Layout, pages_with_portfolios, scan_pages
 from pickrank.plans.joins import shuffle_tasks
-from pickrank.plans.lineage import materialize
 from pickrank.plans.ranking import newest_per_group
-from pickrank.sources.store import Store, Update, month_part, partitions_of
+from pickrank.sources.store import Store, Update, month_part, partition_name, partitions_of
 from pickrank.sources.tables import FETCH_HEALTH, PICKS, SNAPSHOTS
 from pickrank.streaming.sink import cut_like, in_buckets, start_updates
 
@@ -41,16 +40,23 @@ def stream_refresh(
 def _take_newer_pages(update: Update, pages: DataFrame) -> None:
     """Rewrite the buckets of the sites whose snapshot a page replaces. Other pages change nothing."""
     snapshots = in_buckets(update, SNAPSHOTS, "site")
-    stored = update.read(snapshots, partitions_of(pages, snapshots)).select(*SNAPSHOT, *FETCH_ORDER)
-    contest = pages.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
-    winners = materialize(newest_per_group(contest, SNAPSHOT, [*FETCH_ORDER, "is_stored"]).where(F.isnull("is_stored")))
-    changed = update.merge(snapshots, winners, SNAPSHOT)
+
+    def newest(partitions: set[str]) -> DataFrame:
+        stored = update.read(snapshots, partitions).withColumn("is_stored", F.lit(True))
+        arrived = pages.where(partition_name(snapshots).isin(*partitions)).withColumn("is_stored", F.lit(False))
+        return newest_per_group(stored.unionByName(arrived), SNAPSHOT, [*FETCH_ORDER, "is_stored"])
+
+    changed = partitions_of(pages, snapshots)
+    if contested := changed & update.written_partitions(snapshots):
+        changed = changed - contested | partitions_of(newest(contested).where("NOT is_stored"), snapshots)
+    update.replace_partitions(snapshots, newest(changed), changed)
 
     # A month that this stream has not filled yet, or that another job has written to, is replaced whole.
     written = update.written_partitions(PICKS)
     own_months = set(map(month_part, written)) - written
     outdated = {name if month_part(name) in own_months else month_part(name) for name in changed}
-    update.replace_partitions(cut_like(PICKS, snapshots), flatten_portfolios(update.read(snapshots, outdated)), outdated)
+    picks = flatten_portfolios(update.read(snapshots, outdated))
+    update.replace_partitions(cut_like(PICKS, snapshots), picks, outdated)
 
 
 def weekly_fetch_health(fetches: DataFrame) -> DataFrame:

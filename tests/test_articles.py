@@ -88,12 +88,13 @@ def commented_pages():
     longer = STORY + [f"Além disso: {line}" for line in STORY]
     first, second = ("".join(f"<p>{line}</p>" for line in half) for half in (longer[:3], longer[3:]))
     for count in (0, 1, 3, 8, 50):
-        said = [f"Sou o leitor número {n} e discordo de tudo o que esta matéria afirma sobre a bolsa." for n in range(count)]
+        said = [f"Sou o leitor {n} e discordo de tudo o que esta matéria afirma sobre a bolsa." for n in range(count)]
         items = "".join(f"<div><p>{line}</p></div>" for line in said)
         yield f"<div>{first}</div><div>{items}</div>", STORY, said
         yield f"<article>{first}<div>{items}</div></article>", STORY, said
         yield f"<div><div>{first}</div><div>{second}</div><div>{items}</div></div>", longer, said
-        yield f"<main><h1>Bolsa</h1><div>{first}</div><div>{second}<div>{items}</div></div></main>", ["Bolsa", *longer], said
+        nested = f"<div>{first}</div><div>{second}<div>{items}</div></div>"
+        yield f"<main><h1>Bolsa</h1>{nested}</main>", ["Bolsa", *longer], said
         if count != 1:
             yield f"<div><h1>Bolsa</h1>{first}{items}</div>", ["Bolsa", *STORY], said
 
@@ -185,8 +186,8 @@ def test_portfolios_from_news_are_those_that_the_brokers_published(spark, folder
 
 
 def test_nearly_all_recommendations_in_the_news_are_found_with_their_month(spark, folders):
-    months, texts = {}, {}
-    for _, url, fetched_at, html in sorted(table_rows(folders["sf0.1"], "article_pages"), key=lambda row: (row[2], row[0])):
+    months, texts, fetches = {}, {}, table_rows(folders["sf0.1"], "article_pages")
+    for _, url, fetched_at, html in sorted(fetches, key=lambda row: (row[2], row[0])):
         months.setdefault(url, f"{fetched_at:%Y-%m}")
         texts[url] = main_text(html) or texts.get(url, "")
     stated = {

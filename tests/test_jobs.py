@@ -4,13 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from pickrank.functions import markup
 from pickrank.jobs import loading, requests, saving, upkeep, volumes
 from pickrank.operators.batches import batch_picks
 from pickrank.operators.changes import change_labels
-from pickrank.operators.parsing import parse_html
 from pickrank.queries.trial import trial_store
 from pickrank.sources import tables
-from pickrank.sources.inputs import read_files, read_input, spread_for_parsing
+from pickrank.sources.inputs import read_files, read_input
 from tests.helpers import assert_same_rows, at, frame, picks_of, rows, table_rows
 from tests.made_up import portfolio_page
 
@@ -108,26 +108,27 @@ def test_backfill_skips_stored_months_and_retries_failed_ones(spark, store, stop
 
 
 def test_backfill_parses_older_pages_only_where_the_newest_is_empty(spark, store, tmp_path, monkeypatch):
-    parsed, opened, best_pages = [], set(), loading.best_pages
+    parsed, opened = spark.sparkContext.accumulator(0), set()
+    broker_blocks, best_pages = markup.broker_blocks, loading.best_pages
 
-    def counting(pages, *how):
-        parsed.extend(fetch_id for (fetch_id,) in rows(pages.select("fetch_id")))
-        return parse_html(pages, *how)
+    def counting(html, **layout):
+        parsed.add(1)
+        return broker_blocks(html, **layout)
 
     def watching(attempts, layout):
         scan = attempts._jdf.queryExecution().sparkPlan().collectLeaves().head()
         opened.add(scan.selectedPartitions().totalNumberOfFiles())
         return best_pages(attempts, layout)
 
-    monkeypatch.setattr("pickrank.operators.pages.parse_html", counting)
+    monkeypatch.setattr(markup, "broker_blocks", counting)
     monkeypatch.setattr(loading, "best_pages", watching)
-    months = [5, 5, 5, 4, 1, 1]
-    pages = fetches(spark, *[(f"/historico/{month}/2024", 200, ("A", "X3")) for month in months], ("/historico/4/2024", 200))
+    filled = [(f"/historico/{month}/2024", 200, ("A", "X3")) for month in (5, 5, 5, 4, 1, 1)]
+    pages = fetches(spark, *filled, ("/historico/4/2024", 200))
     for part in ("url LIKE '%/1/2024'", "url NOT LIKE '%/1/2024'"):
         pages.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / "archive"))
-    archive = spread_for_parsing(read_files(spark, str(tmp_path / "archive"), "portfolio_pages"))
+    archive = read_files(spark, str(tmp_path / "archive"), "portfolio_pages")
     outcomes = loading.backfill_history(store, archive, "2024-03", MONTH).select("outcome", "attempts", "fetch_id")
-    assert sorted(parsed) == [2, 3, 6, 6] and opened == {1}
+    assert parsed.value == 3 and opened == {1}
     assert_same_rows(outcomes, [("loaded", 3, 2), ("loaded", 2, 3), ("not_fetched", 0, None)])
 
 
@@ -146,7 +147,8 @@ def test_each_request_is_served_once_across_stops(spark, store, stopping):
         with stopping(after):
             requests.run_load_requests(store, frame(spark, "run_requests", queue[:3]), pages, MONTH)
     outcomes = requests.run_load_requests(store, frame(spark, "run_requests", queue), pages, MONTH)
-    assert_same_rows(outcomes, [(1, "rejected", 0, 0, 0), (2, "ok", 2, 1, 1), (3, "ok", 1, 1, 1), (4, "failed", 1, 0, 0)])
+    expected = [(1, "rejected", 0, 0, 0), (2, "ok", 2, 1, 1), (3, "ok", 1, 1, 1), (4, "failed", 1, 0, 0)]
+    assert_same_rows(outcomes, expected)
     assert stored_tickers(store) == "APRIL3 BASE3"
     assert rows(loading.published_report(store, MONTH).select("ticker")) == [("BASE3",)]
 

@@ -193,7 +193,8 @@ def test_resolve_site_conflicts(spark, folder, archive):
 def test_load_news_picks(spark, folder, stored, liquidity):
     known = {(broker, month) for broker, ticker, month in stored if ticker is not None}
     reported = rows(articles.article_portfolios(spark, folder))
-    new = {(broker, one, month) for _, _, month, broker, tickers in reported for one in tickers if (broker, month) not in known}
+    new = {(broker, ticker, month) for _, _, month, broker, tickers in reported for ticker in tickers}
+    new = {pick for pick in new if (pick[0], pick[2]) not in known}
     votes = Counter((month, ticker) for _, ticker, month in new)
     expected = [(*ranked, votes[ranked[0], ranked[2]]) for ranked in top_tens([*stored, *new], liquidity)]
     assert any(row[-1] for row in expected)
