@@ -110,7 +110,7 @@ LAYOUTS: tuple[Layout, ...] = (
 
 
 def schema_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """`(fingerprint, paths, records, layout)` for each schema of the JSON in `record`; `layout` is null if none fits."""
+    """`(fingerprint, paths, records, layout)` for each JSON schema in `record`; `layout` is null if none fits."""
     schemas = _fingerprinted(records).groupBy("fingerprint", "paths").agg(F.count("*").alias("records"))
     fitting = [F.when(F.size(F.array_except(F.lit(one.paths()), "paths")) == 0, one.name) for one in layouts]
     return schemas.withColumn("layout", F.coalesce(*fitting))

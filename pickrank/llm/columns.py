@@ -15,7 +15,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would repeat it for each use, and for each element in a lambda."""
+    """`body(value)` with `value` computed once. Spark would repeat it for each use and array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -163,8 +163,8 @@ def _divided(members: DataFrame) -> DataFrame:
     """
     members = members.select("bucket", "doc_id", "label")
     is_divided = (F.min("label") < F.max("label")).alias("is_divided")
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), is_divided)
-    return materialize(lookup(members, buckets.where("is_divided").drop("is_divided").hint("merge"), ["bucket"], "inner"))
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), is_divided).where("is_divided")
+    return materialize(lookup(members, buckets.drop("is_divided").hint("merge"), ["bucket"], "inner"))
 
 
 def _linkable(members: DataFrame, sets: DataFrame, hasher: MinMaxHasher) -> DataFrame:

@@ -183,7 +183,8 @@ def mask(text: Column, spans: Column) -> Column:
         starts = F.array_append(spans["start"], F.length(text))
         gaps = F.zip_with(ends, starts, lambda end, start: span(end, F.greatest(end, start)))
         labels = F.transform(spans, lambda one, at: F.when(one["start"] >= ends[at], _label(one["kind"])))
-        return F.array_join(F.zip_with(excerpts(text, gaps), labels, lambda gap, label: F.concat_ws("", gap, label)), "")
+        pieces = F.zip_with(excerpts(text, gaps), labels, lambda gap, label: F.concat_ws("", gap, label))
+        return F.array_join(pieces, "")
 
     covered_up_to = F.array_prepend(running(spans["end"], F.greatest), 0)
     return F.when(F.size(spans) == 0, text).otherwise(let(covered_up_to, around))

@@ -21,14 +21,11 @@ PASSAGE_WORDS = 64
 MAX_TRAINING_DOCUMENTS = 6_000
 MAX_TRAINING_PASSAGES = 50_000
 
-# Kinds of byte. Any other ASCII byte is a symbol, and the bytes of other scripts count as lower-case letters.
+# Kinds of byte, white space first. Any other ASCII byte is a symbol; those of other scripts count as lower case.
 _BYTE_KINDS = (" \t\v\f", "\r\n", string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", ",;:'\"()-", "!?")
 _KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF = np.array(
-    [next((kind for kind, members in enumerate(_BYTE_KINDS) if chr(byte) in members), _KINDS - 1) for byte in range(128)]
-    + [_BYTE_KINDS.index(string.ascii_lowercase)] * 128,
-    np.uint8,
-)
+_ASCII_KINDS = {ord(character): kind for kind, characters in enumerate(_BYTE_KINDS) for character in characters}
+_KIND_OF = np.uint8([_ASCII_KINDS.get(byte if byte < 128 else ord("a"), _KINDS - 1) for byte in range(256)])
 _WORD_LENGTHS = np.array([2, 3, 4, 6, 8, 11, 16, 30])
 _WORD_BUCKETS = 64
 _REPEAT_MEASURES = 3
@@ -53,7 +50,8 @@ def passage_features(text: bytes) -> np.ndarray:
         counts = np.bincount(owner * size + values, minlength=count * size).reshape(count, size)
         return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
 
-    repeats = (words[1:] == words[:-1], _seen_before(words + passage.view(np.uint64)), _seen_before(gram_hashes(words, 4)))
+    in_passage, phrases = words + passage.view(np.uint64), gram_hashes(words, 4)
+    repeats = (words[1:] == words[:-1], _seen_before(in_passage), _seen_before(phrases))
     columns = [
         np.sqrt(shares(passage_of_byte, kinds[:-1] * _KINDS + kinds[1:], _KINDS**2)),
         np.sqrt(shares(passage, np.searchsorted(_WORD_LENGTHS, ends - starts, "right"), len(_WORD_LENGTHS) + 1)),

@@ -14,7 +14,7 @@ from pickrank.llm.queries import token_round_trip
 from tests.helpers import assert_same_rows, rows, table_rows
 from tests.llm.made_up import prose, table, with_clashing_columns
 
-PIECES = [*"aelrstv'10.-= \n\t\xa0\x1cé語📈́͸", "'ll", "  ", "tion", "aaaaaaa", "0000000", "=======", "\n" * 7]
+PIECES = [*"aelrstv'10.-= \n\t\xa0\x1cé語📈\u0301\u0378", "'ll", "  ", "tion", "aaaaaaa", "0000000", "=======", "\n" * 7]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join) | st.text(max_size=30)
 
 
@@ -25,7 +25,8 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def at_once(ranks):
-    return tiktoken.Encoding("whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module", params=[1, 5])
@@ -64,13 +65,14 @@ def test_odd_rows_in_blocks(spark, ranks, at_once):
 def test_broken_bytes_count_as_the_replacement_character(spark, ranks, at_once):
     # The byte FF is corruption made up for the test.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
-    assert rows(bpe.encode_texts(docs, bpe.Tokenizer(ranks))) == [(1, at_once("a�"))]
+    assert rows(bpe.encode_texts(docs, bpe.Tokenizer(ranks))) == [(1, at_once("a\ufffd"))]
 
 
 def test_digests_of_the_sample_documents(spark, folders, at_once):
     def digests(text):
         ids = at_once(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = [(doc_id, *digests(text)) for doc_id, text, *_ in table_rows(folders["sf0.01"], "documents")]
     assert_same_rows(token_round_trip(spark, folders["sf0.01"]), expected)

@@ -56,7 +56,7 @@ def test_a_declared_layout_and_the_template(spark):
 
 
 def test_no_text_can_forge_a_turn_or_get_under_the_loss_mask(spark):
-    pieces, draw = [chat.TURN_START, chat.ROLE_END, chat.TURN_END, "assistant", *"<|\\>\n📈﻿$ a"], random.Random(2)
+    pieces, draw = [chat.TURN_START, chat.ROLE_END, chat.TURN_END, "assistant", *"<|\\>\n📈\ufeff$ a"], random.Random(2)
 
     def text():
         return "".join(draw.choices(pieces, k=draw.randrange(8)))

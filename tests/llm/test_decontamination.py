@@ -44,9 +44,11 @@ def test_odd_rows(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr("pickrank.plans.joins.MAX_BROADCAST_ROWS", broadcast_rows)
     item = "Qual é a capital do país mais populoso?"
     items = [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")]
-    dirty = [(1, f"{prose(1, 200_000)} QUAL É,\na capital do país... mais populoso"), (2, item), (2, item), (None, item)]
+    long = f"{prose(1, 200_000)} QUAL É,\na capital do país... mais populoso"
+    dirty = [(1, long), (2, item), (2, item), (None, item)]
     clean = [(2, prose(2)), (None, "too short"), (3, None), (4, ""), (4, "")]
-    tables = [with_clashing_columns(table(spark, *given)) for given in [("documents", dirty + clean), ("benchmark", items)]]
+    given = [table(spark, "documents", dirty + clean), table(spark, "benchmark", items)]
+    tables = [with_clashing_columns(one) for one in given]
 
     expected = [(row[0], True, 2, 1.0) for row in dirty] + [(row[0], False, 0, 0.0) for row in clean]
     assert_same_rows(decontamination.flag_contaminated(*tables), expected)

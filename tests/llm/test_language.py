@@ -62,11 +62,13 @@ def test_evidence_of_pages(spark):
         (3, "u", None),
     ]
     found = rows(language.page_evidence(table(spark, "pages", pages)).orderBy("page_id").select("text", "declared"))
-    assert [(text and text.split(), tag) for text, tag in found] == [(["olá", "fim"], "pt-BR"), (["Text"], "de"), (None, None)]
+    expected = [(["olá", "fim"], "pt-BR"), (["Text"], "de"), (None, None)]
+    assert [(text and text.split(), tag) for text, tag in found] == expected
 
 
 def test_accuracy_on_documents_that_the_model_has_not_seen(spark, folders):
-    docs, is_held_out = read_table(spark, folders["sf0.01"], "documents"), F.crc32(F.col("text").cast("binary")) % 2 == 0
+    docs = read_table(spark, folders["sf0.01"], "documents")
+    is_held_out = F.crc32(F.col("text").cast("binary")) % 2 == 0
     model = language.fit_language_model(docs.where(~is_held_out))
     found = language.identify_languages(language.document_evidence(docs.where(is_held_out)), model, carry=["lang"])
     assert np.mean(rows(found.selectExpr("accepted AND language = lang"))) > 0.98

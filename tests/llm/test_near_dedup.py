@@ -35,7 +35,8 @@ def edited(text, edits, draw):
 
 
 def test_the_sample_documents(spark, folders):
-    assert_same_rows(near_duplicates(spark, folders["sf0.01"]), plain_groups(table_rows(folders["sf0.01"], "documents")))
+    expected = plain_groups(table_rows(folders["sf0.01"], "documents"))
+    assert_same_rows(near_duplicates(spark, folders["sf0.01"]), expected)
 
 
 def test_crowds_and_chains_around_the_threshold_in_small_tiles(spark, monkeypatch):
@@ -49,7 +50,8 @@ def test_crowds_and_chains_around_the_threshold_in_small_tiles(spark, monkeypatc
     texts += [f"{prose('passage', 90)} {prose(n, draw.randint(5, 60))}" for n in range(200)]
     texts += [None, "", " \n", "", "A b", "a\tB ", "a b c", "É", "é", "a\xa0b", "1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8"]
     docs = list(zip(draw.sample(range(-500, 500), len(texts)), texts, strict=True))
-    assert_same_rows(near_dedup.near_duplicate_groups(table(spark, "documents", docs)).drop("n_rows"), plain_groups(docs))
+    groups = near_dedup.near_duplicate_groups(table(spark, "documents", docs))
+    assert_same_rows(groups.drop("n_rows"), plain_groups(docs))
 
 
 def test_crowds_of_near_copies_or_with_a_common_passage_need_no_tiles(spark, monkeypatch):

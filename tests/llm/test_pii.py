@@ -48,7 +48,7 @@ def test_base_spans_equal_those_of_plain_rules(spark, folders, tmp_path):
 
 
 MASKED = {
-    "📈 ana@mail.example﻿, 10.0.0.256 or 10.0.0.25.": "📈 [EMAIL]﻿, 10.0.0.256 or [IP].",
+    "📈 ana@mail.example\ufeff, 10.0.0.256 or 10.0.0.25.": "📈 [EMAIL]\ufeff, 10.0.0.256 or [IP].",
     "4111-1111-1111-1111 but 4111-1111-1111-1112": "[CARD] but 4111-1111-1111-1112",
     "BE68 5390 0754 7034 BIC, GB82WEST12345698765432, not GB83WEST1234A698765432": (
         "[IBAN] BIC, [IBAN], not GB83WEST1234A698765432"

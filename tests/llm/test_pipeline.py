@@ -8,7 +8,7 @@ from tests.helpers import assert_same_rows, rows
 from tests.llm.made_up import prose, with_clashing_columns, write_tables
 
 NOTICE, ITEM = prose("notice", 8), prose("item", 20)
-CLEAN = [(number, prose(number, 80, lang), lang, f"site {number}") for number, lang in enumerate(["en", "pt", "de"] * 5)]
+CLEAN = [(n, prose(n, 80, lang), lang, f"site {n}") for n, lang in enumerate(["en", "pt", "de"] * 5)]
 
 
 def test_stage_by_stage(spark, tmp_path):

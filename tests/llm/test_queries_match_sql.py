@@ -10,7 +10,7 @@ from pickrank.llm.tables import SCHEMAS
 from tests.helpers import assert_same_rows
 from tests.llm.made_up import write_tables
 
-NAMES = [name for name, found in inspect.getmembers(queries, inspect.isfunction) if found.__module__ == queries.__name__]
+NAMES = [name for name, one in inspect.getmembers(queries, inspect.isfunction) if one.__module__ == queries.__name__]
 
 
 @pytest.mark.parametrize("name", [name for name in NAMES if hasattr(queries, f"{name.upper()}_SQL")])
