@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pickrank.llm import bpe, decontamination, language, line_dedup, near_dedup
 from pickrank.llm.tables import DOCUMENT_COLUMNS, read_table
 from pickrank.plans.joins import broadcast_if_small, lookup
-from pickrank.plans.lineage import Rounds, materialize
+from pickrank.plans.lineage import Rounds, materialize, short_lived_results
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +69,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
     docs, results = read_table(spark, sf_dir, "documents"), Rounds(spark)
     for _, stage in STAGES:
-        docs = results.advance(stage(spark, docs, sf_dir))
+        with short_lived_results(spark):
+            docs = results.advance(stage(spark, docs, sf_dir))
     return docs
