@@ -39,10 +39,11 @@ def broker_style_clusters(picks: DataFrame, styles: int = 8, min_months: int = 6
     if profiles.isEmpty():
         return profiles.selectExpr("broker", "months", "0 AS style", "0D AS distance")
     members = _seeds(profiles, styles).selectExpr("broker", "style AS nearest", "int(NULL) AS style")
-    for _ in range(MAX_ROUNDS):
+    for done in range(MAX_ROUNDS):
         tally = members.groupBy("nearest").agg(F.count("*"), F.expr("count_if(NOT style <=> nearest)")).collect()
         sizes = {style: size for style, size, _ in sorted(tally)}
-        if sum(moving for _, _, moving in tally) <= SETTLED_SHARE * sum(sizes.values()):
+        # The first round measures against the sample alone, and leaves the other brokers without a style.
+        if done > 1 and sum(moving for _, _, moving in tally) <= SETTLED_SHARE * sum(sizes.values()):
             break
         members = rounds.advance(_measured(profiles, members.selectExpr("broker", "nearest AS style"), sizes))
     return members.select("broker", "months", "style", "distance")

@@ -133,3 +133,10 @@ def test_an_unpopular_ticker_of_similar_brokers_is_recommended(spark, monkeypatc
     niche = [(f"Nicho {n}", "N1 N2 N3 N4 RARE") for n in range(6)] + [("Novata", "N1 N2 N3 N4")]
     picks = picks_of(spark, [(month, *held) for month in ("2026-04", "2026-05", JUNE) for held in crowd + niche])
     assert [broker for broker, _, ticker in rows(recommend_next_picks(picks, JUNE)) if ticker == "RARE"] == ["Novata"]
+
+
+def test_a_lone_copy_among_many_distinct_profiles_gets_a_style(spark):
+    held = [(f"B{n}", f"S{n % 8}A S{n % 8}B S{n % 8}C OWN{n}") for n in range(80)] + [("Copy", "S0A S0B S0C OWN0")]
+    picks = picks_of(spark, [(f"2024-0{month}", *portfolio) for month in range(1, 7) for portfolio in held])
+    found = {broker: rest for broker, *rest in rows(broker_style_clusters(picks))}
+    assert found["Copy"] == found["B0"]
