@@ -135,7 +135,8 @@ def _item_sketches(sets: DataFrame, rule: Containment) -> DataFrame:
     # has it. Where any choice of entries is safe, such phrases come last.
     templates = hashes.groupBy("hash").count().where(F.col("count") > _TEMPLATE_ITEMS)
     is_postponed = F.col("count").isNotNull() & (certain_length <= rule.max_sketch)
-    ranked = top_per_group(lookup(hashes, templates, ["hash"]), ["item"], [is_postponed, F.col("hash")], rule.max_sketch)
+    order = [is_postponed, F.col("hash")]
+    ranked = top_per_group(lookup(hashes, templates, ["hash"]), ["item"], order, rule.max_sketch)
     min_hits = F.greatest(F.col("length") - (size - F.col("needed")), F.lit(1)).alias("min_hits")
     return ranked.where(F.col("rank") <= F.col("length")).select("hash", "item", "partition", "needed", min_hits)
 
@@ -145,9 +146,11 @@ def _candidates(texts: DataFrame, sketches: DataFrame, rule: Containment) -> Dat
     # Sizes grow geometrically, so there are fewer than a hundred partitions.
     partitions = sketches.groupBy("partition").agg(F.min("needed"), F.max("hash")).collect()
     ceilings = [F.when(F.size("words") >= needed, F.lit(greatest)) for _, needed, greatest in partitions]
+    # Were the ceiling nullable, Spark would test it in a filter that splits the text again for each partition.
+    ceiling = F.coalesce(F.array_max(F.array(*ceilings)), F.lit(-(2**63)))
     entries = (
         texts.withColumn("words", _words(F.col("text")))
-        .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<bigint>")))
+        .withColumn("ceiling", ceiling)
         .select("doc_id", "version", "ceiling", F.explode(rule.runs(F.col("words"))).alias("run"))
         .select("doc_id", "version", "ceiling", F.xxhash64(*rule.words_of(F.col("run"))).alias("hash"))
         .where(F.col("hash") <= F.col("ceiling"))
