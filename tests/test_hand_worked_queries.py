@@ -116,6 +116,12 @@ EXPECTED = {
         june=[(X, 1, 0.5), (Z, 1, 0.5)],
         august=[(X, 1, 0.25), (Z, 2, 0.75)],
     ),
+    # In August each round takes the scores of Z and X, up to scale, from (z, x) to (3z + x, z + x).
+    "authority_consensus": monthly(
+        may=[(X, 2, 0.5), (Y, 1, 0.25), (Z, 1, 0.25)],
+        june=[(X, 1, 0.5), (Z, 1, 0.5)],
+        august=[(X, 1, 53_808 / 183_712), (Z, 2, 129_904 / 183_712)],
+    ),
     "consensus_moves": monthly(
         may=[(X, 1, None, ADDED), (Y, 2, None, ADDED), (Z, 3, None, ADDED)],
         june=[(X, 1, 1, KEPT), (Y, None, 2, REMOVED), (Z, 2, 3, KEPT)],
