@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickrank.functions.labels import ADDED, KEPT, REMOVED
 from pickrank.operators.consensus import TOP_N
+from pickrank.sources.catalog import quoted
 
 OBJECTS = {
     "picks": "table",
@@ -99,55 +100,56 @@ GROUP BY ref_month, broker, ticker ORDER BY ref_month DESC, broker, status, tick
 VIEWS = {"ledger": _LEDGER, "coverage": _COVERAGE, "consensus": _CONSENSUS, "changes": _CHANGES}
 
 
-def inventory(spark: SparkSession) -> DataFrame:
+def inventory(spark: SparkSession, database: str = "default") -> DataFrame:
     """Each of the `OBJECTS` with the number of rows that SQL sees under its name."""
     counts = [
-        f"SELECT '{name}' AS object_name, '{kind}' AS kind, count(*) AS row_count FROM {name}"
+        f"SELECT '{name}' AS object_name, '{kind}' AS kind, count(*) AS row_count FROM {quoted(database)}.{name}"
         for name, kind in OBJECTS.items()
     ]
     return spark.sql(" UNION ALL ".join(counts))
 
 
-def month_summaries(spark: SparkSession) -> DataFrame:
+def month_summaries(spark: SparkSession, database: str = "default") -> DataFrame:
     """One row per month of `coverage`, with what each of the other views has for it."""
     return spark.sql(
-        """
+        f"""
         WITH lines AS (
-            SELECT ref_month, count(*) AS ledger_rows FROM ledger GROUP BY ref_month
+            SELECT ref_month, count(*) AS ledger_rows FROM {quoted(database)}.ledger GROUP BY ref_month
         ), lists AS (
             SELECT ref_month, sort_array(collect_list(struct(rank, ticker, tiebreak_volume))) AS top
-            FROM consensus GROUP BY ref_month
+            FROM {quoted(database)}.consensus GROUP BY ref_month
         ), labels AS (
             SELECT ref_month, count_if(status = :added) AS added, count_if(status = :kept) AS kept,
                    count_if(status = :removed) AS removed
-            FROM changes GROUP BY ref_month
+            FROM {quoted(database)}.changes GROUP BY ref_month
         )
         SELECT ref_month, broker_count, ledger_rows, top.ticker AS top_tickers, top.tiebreak_volume AS top_volumes,
                added, kept, removed
-        FROM coverage JOIN lines USING (ref_month) JOIN lists USING (ref_month) JOIN labels USING (ref_month)
+        FROM {quoted(database)}.coverage
+        JOIN lines USING (ref_month) JOIN lists USING (ref_month) JOIN labels USING (ref_month)
         """,
         args={"added": ADDED, "kept": KEPT, "removed": REMOVED},
     )
 
 
-def month_entries(spark: SparkSession, month: str, status: str) -> DataFrame:
+def month_entries(spark: SparkSession, month: str, status: str, database: str = "default") -> DataFrame:
     """The rows of the `changes` view with this month and status."""
     return spark.sql(
-        """
+        f"""
         SELECT ref_month, broker, ticker, status
-        FROM changes
+        FROM {quoted(database)}.changes
         WHERE ref_month = :month AND status = :status
         """,
         args={"month": month, "status": status},
     )
 
 
-def broker_statement(spark: SparkSession, broker: str) -> DataFrame:
+def broker_statement(spark: SparkSession, broker: str, database: str = "default") -> DataFrame:
     """The rows of the `ledger` view with exactly this broker, newest month first."""
     return spark.sql(
-        """
+        f"""
         SELECT ref_month, broker, ticker
-        FROM ledger
+        FROM {quoted(database)}.ledger
         WHERE broker = :broker
         ORDER BY ref_month DESC NULLS LAST, ticker NULLS LAST
         """,

@@ -9,7 +9,7 @@ from pickrank.jobs import requests as request_queue
 from pickrank.operators import requests
 from pickrank.operators.consensus import RANKING, consensus_top_n, ticker_votes
 from pickrank.operators.picks import TALLY
-from pickrank.queries.trial import CURRENT_MONTH, trial_store
+from pickrank.queries.trial import CURRENT_MONTH, open_trial, trial_store
 from pickrank.sources.inputs import read_for_parsing, read_input, read_inputs
 from pickrank.sources.tables import LIQUIDITY, PICKS
 
@@ -68,7 +68,7 @@ def first_history_load(
     fetches = read_input(spark, data_dir, "portfolio_pages")
     outcomes = loading.backfill_history(store, fetches, start, current_month)
     loaded = outcomes.groupBy("ref_month").agg(F.count_if(F.col("portfolios") > 0).alias("pages_loaded"))
-    store.open()
+    open_trial(store)
     stored = store.read(PICKS).groupBy("ref_month").agg(
         F.count("*").alias("pick_rows"),
         F.count_distinct("broker").alias("broker_count"),

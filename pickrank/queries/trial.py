@@ -19,3 +19,14 @@ def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse
         for table in tables:
             update.adopt(table, table_path(data_dir, table.name))
     return store
+
+
+def open_trial(warehouse: Warehouse) -> str:
+    """Give a trial store its SQL names, and return their database.
+
+    A metastore outlives the trial and may hold a real warehouse, so there the names go to a database of their own.
+    """
+    is_private = warehouse.spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    database = "default" if is_private else "pickrank_trial"
+    warehouse.open(database)
+    return database

@@ -7,7 +7,7 @@ from pickrank.jobs import saving, volumes
 from pickrank.operators import views
 from pickrank.operators.batches import batch_picks
 from pickrank.queries.sql_parts import BALLOTS, RANKINGS, labels
-from pickrank.queries.trial import CURRENT_MONTH, trial_store
+from pickrank.queries.trial import CURRENT_MONTH, open_trial, trial_store
 from pickrank.session import sibling_session
 from pickrank.sources.inputs import read_input
 from pickrank.sources.store import Store
@@ -19,9 +19,8 @@ DEFAULT_BROKER = "Pogizi Teluci Patrimônio"
 def open_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two tables and four views with their row counts, after a setup and a second, harmless one."""
     warehouse = trial_store(spark, data_dir, PICKS, LIQUIDITY)
-    warehouse.open()
-    warehouse.open()
-    return views.inventory(spark)
+    open_trial(warehouse)
+    return views.inventory(spark, open_trial(warehouse))
 
 
 OPEN_WAREHOUSE_SQL = f"""
@@ -38,20 +37,20 @@ UNION ALL SELECT 'changes', 'view', count(*) FROM labels
 def reopen_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month as the four views show it to a fresh session, after one session set them up and another wrote."""
     warehouse = trial_store(spark, data_dir, PICKS, LIQUIDITY)
-    warehouse.open()
+    database = open_trial(warehouse)
     writer = sibling_session(spark)
     store = Store(writer, warehouse.path)
     saving.append_picks(store, batch_picks(read_input(writer, data_dir, "portfolio_batches")))
     volumes.merge_liquidity(store, read_input(writer, data_dir, "liquidity_feed"))
-    return views.month_summaries(sibling_session(spark))
+    return views.month_summaries(sibling_session(spark), database)
 
 
 def sql_month_entries(
     spark: SparkSession, data_dir: str, month: str = CURRENT_MONTH, status: str = ADDED
 ) -> DataFrame:
     """From the `changes` view, the tickers that each broker added in a month, or kept or removed."""
-    trial_store(spark, data_dir, PICKS).open()
-    return views.month_entries(spark, month, status)
+    database = open_trial(trial_store(spark, data_dir, PICKS))
+    return views.month_entries(spark, month, status, database)
 
 
 SQL_MONTH_ENTRIES_SQL = f"""
@@ -62,8 +61,8 @@ SELECT ref_month, broker, ticker, status FROM labels WHERE ref_month = '{CURRENT
 
 def sql_broker_statement(spark: SparkSession, data_dir: str, broker: str = DEFAULT_BROKER) -> DataFrame:
     """From the `ledger` view, everything that one broker has recommended."""
-    trial_store(spark, data_dir, PICKS).open()
-    return views.broker_statement(spark, broker)
+    database = open_trial(trial_store(spark, data_dir, PICKS))
+    return views.broker_statement(spark, broker, database)
 
 
 SQL_BROKER_STATEMENT_SQL = f"SELECT ref_month, broker, ticker FROM picks WHERE broker = '{DEFAULT_BROKER}'"
