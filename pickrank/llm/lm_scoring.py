@@ -7,11 +7,12 @@ size of the target's, so that their losses differ only by what they were counted
 A model that has counted a text remembers it, which would drown out the difference. So texts fall into
 two folds by a hash of their content, all are counted, and each is scored by the counts of the other fold.
 
-The bigram counts grow with the corpus and stay in a table. The most frequent ones, which are also the
-hot keys, are broadcast; only occurrences of the others are shuffled to meet their counts.
+The bigram counts grow with the corpus and stay in a table. The losses of the most frequent ones, which
+are also the hot keys, are broadcast; only occurrences of the others are shuffled to meet their counts.
 """
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickrank.llm.batches import small_batches, text_bytes, word_hashes
+from pickrank.llm.batches import map_texts, small_batches, text_bytes, word_hashes
 from pickrank.plans.lineage import materialize
 
 VOCABULARY_SIZE = 65_536
@@ -28,8 +29,10 @@ PRIOR_TOKENS = 200.0
 BROADCAST_BIGRAMS = 500_000
 
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
+_MODELS = ("target", "background")
 _COUNTS = ("target_0", "target_1", "background_0", "background_1")
-_COUNTING_BYTES = 16 << 20
+_COUNTING_BYTES = 8 << 20
+_LISTING_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -41,90 +44,114 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.words) + _FIRST_WORD
 
-    def bigrams(self, text: bytes) -> np.ndarray:
-        """`previous * len(self) + token` for each word of the text and for its end."""
-        hashes = word_hashes(text)
-        tokens = np.full(len(hashes) + 2, _UNKNOWN)
-        tokens[[0, -1]] = _BOUNDARY
-        if len(self.words):
-            places = np.searchsorted(self.words, hashes)
-            tokens[1:-1] = np.where(self.words.take(places, mode="clip") == hashes, places + _FIRST_WORD, _UNKNOWN)
-        return tokens[:-1] * len(self) + tokens[1:]
+    def tokenize(self, docs: DataFrame) -> DataFrame:
+        """The rows with their `fold`, and their `text` as packed token numbers between two boundaries."""
 
+        def pack(text: bytes) -> tuple:
+            hashes = word_hashes(text)
+            tokens = np.full(len(hashes) + 2, _UNKNOWN, self._token_type())
+            tokens[[0, -1]] = _BOUNDARY
+            if len(self.words):
+                places = np.searchsorted(self.words, hashes)
+                tokens[1:-1] = np.where(self.words.take(places, mode="clip") == hashes, places + _FIRST_WORD, _UNKNOWN)
+            return zlib.crc32(text) % 2, tokens.tobytes()
 
-@dataclass(frozen=True)
-class ModelPair:
-    """A vocabulary, and for each `bigram` its counts in both folds of the target and of the background."""
+        return map_texts(docs.withColumn("text", text_bytes()), pack, "fold INT, text BINARY")
+
+    def bigrams(self, packed: bytes) -> np.ndarray:
+        """`previous * len(self) + token` for each word of a tokenized text and for its end."""
+        tokens = np.frombuffer(packed, self._token_type()).astype(np.int64)
+        return tokens[:-1] * len(self) + tokens[1:]
+
+    def _token_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self) - 1)
 
-    vocabulary: Vocabulary
-    counts: DataFrame
 
+def cross_entropy_difference(
+    docs: DataFrame, target: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, prior_tokens: float = PRIOR_TOKENS
+) -> DataFrame:
+    """`(doc_id, n_tokens, target_entropy, background_entropy, score)` for each document.
 
-def fit_models(target: DataFrame, background: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> ModelPair:
-    """Count every bigram in the `text` of every row of both tables. A null text counts as empty.
+    One model counts the `text` of every row of `target`, the other that of every row of `docs`. Their
+    vocabulary is the target's most frequent words among those that occur at least twice. A bigram's
+    probability is smoothed towards its word's with the weight of `prior_tokens`. Entropies are in bits
+    per token, and `score` is the first less the second: the lower, the more like the target.
 
-    The vocabulary is the target's most frequent words among those that occur at least twice.
+    The end of a text is a token, so a null or empty text has one. Rows with the same id, null included,
+    are scored together as one document. Without a target every score is 0. An empty table gives an
+    empty one, and columns other than `doc_id` and `text` are ignored.
     """
     vocabulary = _fit_vocabulary(target, vocabulary_size)
+    corpus = materialize(vocabulary.tokenize(docs.select(F.col("doc_id").cast("long"), "text")))
+    counts = materialize(_count_bigrams(vocabulary, vocabulary.tokenize(target.select("text")), corpus))
+    with_losses = _loss_step(counts, len(vocabulary), prior_tokens)
+
+    is_frequent, in_fold = _frequency() >= _frequent_from(counts), F.expr("bigram * 2 + fold")
+    frequent = with_losses(counts.where(is_frequent).withColumn("fold", F.explode(F.lit([0, 1]))))
+    frequent = frequent.select(in_fold.alias("in_fold"), "target_loss", "background_loss")
+    used = _list_bigrams(vocabulary, corpus)
+    others = used.join(F.broadcast(counts.where(is_frequent)), "bigram", "left_anti")
+    others = with_losses(others.join(counts.where(~is_frequent), "bigram", "left"))
+    losses = used.withColumn("in_fold", in_fold).join(F.broadcast(frequent), "in_fold").drop("in_fold")
+
+    entropies = [F.expr(f"sum(uses * {model}_loss) / sum(uses) AS {model}_entropy") for model in _MODELS]
+    documents = losses.union(others.select(losses.columns)).groupBy("doc_id")
+    scored = documents.agg(F.sum("uses").alias("n_tokens"), *entropies)
+    return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
+
+
+def _count_bigrams(vocabulary: Vocabulary, target: DataFrame, background: DataFrame) -> DataFrame:
+    """Each `bigram` of two tokenized tables with its `_COUNTS`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, _COUNTING_BYTES):
             texts = zip(batch["text"].to_pylist(), batch["column"].to_pylist(), strict=True)
             cells = np.concatenate([vocabulary.bigrams(text) * len(_COUNTS) + column for text, column in texts])
             cells, counts = np.unique(cells, return_counts=True)
-            bigrams, rows = np.unique(cells // len(_COUNTS), return_inverse=True)
-            table = np.zeros((len(_COUNTS), len(bigrams)), np.int64)
-            table[cells % len(_COUNTS), rows] = counts
-            yield pa.record_batch([bigrams, *table], ["bigram", *_COUNTS])
+            bigrams, columns = np.divmod(cells, len(_COUNTS))
+            is_first = np.diff(bigrams, prepend=-1) > 0
+            table = np.zeros((len(_COUNTS), is_first.sum()), np.int64)
+            table[columns, is_first.cumsum() - 1] = counts
+            yield pa.record_batch([bigrams[is_first], *table], ["bigram", *_COUNTS])
 
-    texts = target.select(text_bytes(), _fold().alias("column")).union(background.select(text_bytes(), _fold() + 2))
+    texts = target.selectExpr("text", "fold AS column").union(background.selectExpr("text", "fold + 2"))
     partial = texts.mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ("bigram", *_COUNTS)))
-    return ModelPair(vocabulary, materialize(partial.groupBy("bigram").agg(*_sums())))
-
-
-def cross_entropy_difference(docs: DataFrame, models: ModelPair, prior_tokens: float = PRIOR_TOKENS) -> DataFrame:
-    """`(doc_id, n_tokens, target_entropy, background_entropy, score)` for each document.
+    # The batches are summed already, so Spark need not try that again before the shuffle.
+    return partial.repartition("bigram").groupBy("bigram").agg(*_sums())
 
-    Entropies are in bits per token, and `score` is the first less the second: the lower, the more like
-    the target. A bigram's probability is smoothed towards its word's with the weight of `prior_tokens`.
 
-    The end of a text is a token, so a null or empty text has one. Rows with the same id, null included,
-    are scored together as one document. Without a target every score is 0. An empty table gives an
-    empty one, and columns other than `doc_id` and `text` are ignored.
-    """
-    vocabulary, size = models.vocabulary, len(models.vocabulary)
+def _list_bigrams(vocabulary: Vocabulary, corpus: DataFrame) -> DataFrame:
+    """The distinct bigrams of each row of a tokenized table, with their number of `uses`."""
 
-    def list_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _LISTING_BYTES):
             found = [np.unique(vocabulary.bigrams(text), return_counts=True) for text in batch["text"].to_pylist()]
             bigrams, uses = map(np.concatenate, zip(*found, strict=True))
             owners = batch.drop_columns("text").take(np.arange(len(found)).repeat([len(n) for _, n in found]))
             yield pa.record_batch([*owners.columns, bigrams, uses], [*owners.column_names, "bigram", "uses"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), _fold().alias("fold"), text_bytes())
-    used = texts.mapInArrow(list_bigrams, "doc_id BIGINT, fold BIGINT, bigram BIGINT, uses BIGINT")
-    is_frequent = _frequency() >= _frequent_from(models.counts)
-    frequent, rare = F.broadcast(models.counts.where(is_frequent)), models.counts.where(~is_frequent)
-    parts = used.join(frequent, "bigram"), used.join(frequent, "bigram", "left_anti").join(rare, "bigram", "left")
+    return corpus.mapInArrow(unpack, "doc_id BIGINT, fold INT, bigram BIGINT, uses BIGINT")
+
 
+def _loss_step(counts: DataFrame, size: int, prior_tokens: float) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds each model's loss to rows with a `bigram`, its counts and the `fold` that uses it."""
     # Each token begins as many bigrams as it ends, so one table of at most `size` rows serves both.
-    words = materialize(models.counts.groupBy((F.col("bigram") % size).alias("token")).agg(*_sums()))
-    totals = {name: F.lit(total or 0) for name, total in words.agg(*_sums()).first().asDict().items()}
-    scored = parts[0].unionByName(parts[1]).withColumn("pair", F.struct(*_COUNTS)).drop(*_COUNTS)
-    for role, token in (("word", F.col("bigram") % size), ("context", F.expr(f"bigram div {size}"))):
-        counts = words.select(F.col("token").alias(f"{role}_token"), F.struct(*_COUNTS).alias(role))
-        scored = scored.join(F.broadcast(counts), token == F.col(f"{role}_token"), "left")
+    words = materialize(counts.groupBy((F.col("bigram") % size).alias("token")).agg(*_sums()))
+    totals = words.agg(*_sums()).first().asDict()
 
-    def entropy(model: str) -> Column:
-        tokens = _other_fold(totals, model)
-        scale = _other_fold(totals, "target") / F.greatest(tokens, F.lit(1))
-        pair, word, context = (_other_fold(F.col(role), model) * scale for role in ("pair", "word", "context"))
-        alone = (word + 1) / (tokens * scale + size)
-        loss = -F.log2((pair + prior_tokens * alone) / (context + prior_tokens))
-        return (F.sum(loss * F.col("uses")) / F.sum("uses")).alias(f"{model}_entropy")
+    def loss(model: str) -> Column:
+        scale = _other_fold("all_target") / F.greatest(_other_fold(f"all_{model}"), F.lit(1))
+        pair, word, context, tokens = (_other_fold(role + model) * scale for role in ("", "word_", "context_", "all_"))
+        return -F.log2((pair + prior_tokens * (word + 1) / (tokens + size)) / (context + prior_tokens))
 
-    entropies = scored.groupBy("doc_id").agg(F.sum("uses").alias("n_tokens"), entropy("target"), entropy("background"))
-    return entropies.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
+    def with_losses(rows: DataFrame) -> DataFrame:
+        for role, token in (("word", f"bigram % {size}"), ("context", f"bigram DIV {size}")):
+            named = words.toDF(*(f"{role}_{name}" for name in words.columns))
+            rows = rows.join(F.broadcast(named), F.expr(f"{role}_token = {token}"), "left")
+        rows = rows.withColumns({f"all_{name}": F.lit(total or 0) for name, total in totals.items()})
+        return rows.withColumns({f"{model}_loss": loss(model) for model in _MODELS})
+
+    return with_losses
 
 
 def _fit_vocabulary(target: DataFrame, size: int) -> Vocabulary:
@@ -139,10 +166,6 @@ def _fit_vocabulary(target: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(np.sort(chosen["word"].to_numpy().view(np.uint64)))
 
 
-def _fold() -> Column:
-    return F.crc32(text_bytes()) % 2
-
-
 def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _COUNTS]
 
@@ -162,6 +185,6 @@ def _frequent_from(counts: DataFrame) -> int:
     return 1
 
 
-def _other_fold(counts: Column | dict[str, Column], model: str) -> Column:
-    """A model's count in the fold that the row's text is not in; 0 if there is none."""
-    return F.coalesce(F.when(F.col("fold") == 0, counts[f"{model}_1"]).otherwise(counts[f"{model}_0"]), F.lit(0))
+def _other_fold(count: str) -> Column:
+    """A count in the fold that the row's text is not in; 0 if there is none."""
+    return F.expr(f"coalesce(IF(fold = 0, {count}_1, {count}_0), 0)")

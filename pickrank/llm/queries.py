@@ -152,4 +152,4 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
     good = read_table(spark, data_dir, "labels").where(is_good).select("doc_id")
     target = lookup(docs, broadcast_if_small(good), ["doc_id"], "left_semi")
-    return lm_scoring.cross_entropy_difference(docs, lm_scoring.fit_models(target, docs))
+    return lm_scoring.cross_entropy_difference(docs, target)

@@ -50,7 +50,7 @@ def plain_scores(target, docs):
 
 def scores(spark, target, docs, **settings):
     target, docs = (with_clashing_columns(table(spark, "documents", given)) for given in (target, docs))
-    return rows(lm_scoring.cross_entropy_difference(docs, lm_scoring.fit_models(target, docs, **settings)))
+    return rows(lm_scoring.cross_entropy_difference(docs, target, **settings))
 
 
 @pytest.mark.parametrize("broadcast", [0, 50, 10**6])
@@ -58,7 +58,8 @@ def test_odd_rows_whichever_bigrams_are_broadcast(spark, monkeypatch, broadcast)
     monkeypatch.setattr(lm_scoring, "BROADCAST_BIGRAMS", broadcast)
     target = [(number, prose(number, 200)) for number in range(20)] + [(None, None)]
     docs = target[:10] + [(number, prose(number, 80, "de")) for number in range(20, 40)]
-    docs += [(40, None), (41, ""), (42, "THEthe er"), (42, "THEthe er"), (None, "a"), (None, "b"), (43, prose(0, 50_000))]
+    docs += [(40, None), (41, ""), (42, "THEthe er"), (42, "THEthe er"), (None, "a"), (None, "b")]
+    docs += [(43, prose(0, 50_000))]
     assert_same_rows(scores(spark, target, docs), plain_scores(target, docs))
 
 
