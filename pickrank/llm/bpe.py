@@ -41,7 +41,14 @@ BLOCK_CHARS = 65_536
 # A contraction takes at most two letters from a run, and a word one space.
 _RUN_MARGIN = 3
 _LONGEST_WINDOW = 131_072
-_TOKEN_IDS = "token_ids ARRAY<INT>"
+
+# What can be asked of a text's tokens: their ids; the same as little-endian unsigned 32-bit integers, as
+# training shards hold them; and the bytes that they decode to, for checking the round trip.
+OUTPUTS = {
+    "token_ids": ("ARRAY<INT>", lambda tokenizer, ids: np.array(ids, np.int32)),
+    "packed_ids": ("BINARY", lambda tokenizer, ids: np.array(ids, "<u4").tobytes()),
+    "decoded": ("BINARY", lambda tokenizer, ids: tokenizer.decode(ids)),
+}
 
 
 def _character_class(character: str) -> str | None:
@@ -128,9 +135,13 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer: Tokenizer, carry: Sequence[str] = ("doc_id",), block_chars: int = BLOCK_CHARS
+    docs: DataFrame,
+    tokenizer: Tokenizer,
+    carry: Sequence[str] = ("doc_id",),
+    outputs: Sequence[str] = ("token_ids",),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The columns `carry` and the `token_ids` of the whole `text`, for every row of `docs`.
+    """The columns `carry` and the chosen `OUTPUTS` for the tokens of the whole `text`, for every row of `docs`.
 
     Only texts of more than `block_chars` characters are shuffled; the result is the same either way.
     A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Repeated rows
@@ -138,14 +149,15 @@ def encode_texts(
     """
     texts = docs.select(F.struct(*carry).alias("carried"), F.make_valid_utf8(or_empty("text")).alias("text"))
     is_one_block = F.length("text") <= block_chars
+    result = ", ".join(f"{name} {OUTPUTS[name][0]}" for name in outputs)
 
-    def encode(text: str) -> tuple:
-        return (np.array(tokenizer.encode(text), np.int32),)
+    def finish(ids: list[int]) -> tuple:
+        return tuple(OUTPUTS[name][1](tokenizer, ids) for name in outputs)
 
     def join_blocks(blocks: pa.Table) -> pa.Table:
-        parts = [ids.values.to_numpy().tolist() for ids in blocks.sort_by("position")["token_ids"]]
-        ids = pa.array([np.array(tokenizer.join_all(parts), np.int32)])
-        return blocks.select(["carried", "copies"]).slice(0, 1).append_column("token_ids", ids)
+        parts = [ids.values.to_numpy().tolist() for ids in blocks.sort_by("position")["ids"]]
+        values = [pa.array([value]) for value in finish(tokenizer.join_all(parts))]
+        return pa.table([blocks["carried"][:1], blocks["copies"][:1], *values], ["carried", "copies", *outputs])
 
     long_texts = texts.where(~is_one_block).withColumn("version", F.sha2("text", 256))
     cut = F.posexplode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_chars}}}+"), 0))
@@ -155,11 +167,12 @@ def encode_texts(
         .groupBy("carried", "version", "position", "text")
         .agg(F.count("*").alias("copies"))
     )
-    schema = StructType([*blocks.select("carried", "copies").schema, *StructType.fromDDL(_TOKEN_IDS)])
-    joined = map_texts(blocks, encode, _TOKEN_IDS).groupBy("carried", "version").applyInArrow(join_blocks, schema)
+    blocks = map_texts(blocks, lambda text: (tokenizer.encode(text),), "ids ARRAY<INT>")
+    schema = StructType([*blocks.select("carried", "copies").schema, *StructType.fromDDL(result)])
+    joined = blocks.groupBy("carried", "version").applyInArrow(join_blocks, schema)
     repeated = joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-    encoded = map_texts(texts.where(is_one_block), encode, _TOKEN_IDS).unionByName(repeated)
-    return encoded.select("carried.*", "token_ids")
+    whole = map_texts(texts.where(is_one_block), lambda text: finish(tokenizer.encode(text)), result)
+    return whole.unionByName(repeated).select("carried.*", *outputs)
 
 
 def decoded_bytes(token_ids: Column, tokenizer: Tokenizer) -> Column:
@@ -171,14 +184,3 @@ def decoded_bytes(token_ids: Column, tokenizer: Tokenizer) -> Column:
         return pa.array(texts, pa.binary())
 
     return decode(token_ids)
-
-
-def packed_ids(token_ids: Column) -> Column:
-    """A list of token ids as little-endian unsigned 32-bit integers, as training shards hold them; null for null."""
-
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        shards = (ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists)
-        return pa.array(shards, pa.binary())
-
-    return pack(token_ids)

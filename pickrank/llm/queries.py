@@ -60,12 +60,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of their ids and of the bytes that they decode to."""
-    tokenizer, ids = bpe.Tokenizer(bpe.read_ranks()), F.col("token_ids")
-    return bpe.encode_texts(read_table(spark, data_dir, "documents"), tokenizer).select(
+    docs, tokenizer = read_table(spark, data_dir, "documents"), bpe.Tokenizer(bpe.read_ranks())
+    return bpe.encode_texts(docs, tokenizer, outputs=["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded_bytes(ids, tokenizer), 256).alias("decoded_sha256"),
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
