@@ -7,184 +7,146 @@ size of the target's, so that their losses differ only by what they were counted
 A model that has counted a text remembers it, which would drown out the difference. So texts fall into
 two folds by a hash of their content, all are counted, and each is scored by the counts of the other fold.
 
-The bigram counts grow with the corpus and stay in a table. The losses of the most frequent ones, which
-are also the hot keys, are broadcast; only occurrences of the others are shuffled to meet their counts.
+Neither the vocabulary nor the number of bigrams is limited. The most frequent bigrams, which would be
+hot keys, are summed and broadcast. The uses of all others are shuffled once, and counted where they meet.
 """
 
-import zlib
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickrank.llm.batches import map_texts, small_batches, text_bytes, word_hashes
+from pickrank.llm.batches import small_batches, text_bytes
+from pickrank.llm.vocabulary import build_vocabulary, unpack, words_and_end
 from pickrank.plans.lineage import materialize
 
-VOCABULARY_SIZE = 65_536
 MIN_WORD_COUNT = 2
 PRIOR_TOKENS = 200.0
 BROADCAST_BIGRAMS = 500_000
+TASK_TOKENS = 4_000_000
 
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = range(3)
 _MODELS = ("target", "background")
+# Each model's count in each fold. A text's `marks` have one bit for each, set if the text adds to it.
 _COUNTS = ("target_0", "target_1", "background_0", "background_1")
 _COUNTING_BYTES = 8 << 20
 _LISTING_BYTES = 1 << 20
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The sorted hashes of the known words. Two more tokens stand for any other word and for a text's ends."""
-
-    words: np.ndarray
-
-    def __len__(self) -> int:
-        return len(self.words) + _FIRST_WORD
-
-    def tokenize(self, docs: DataFrame) -> DataFrame:
-        """The rows with their `fold`, and their `text` as packed token numbers between two boundaries."""
-
-        def pack(text: bytes) -> tuple:
-            hashes = word_hashes(text)
-            tokens = np.full(len(hashes) + 2, _UNKNOWN, self._token_type())
-            tokens[[0, -1]] = _BOUNDARY
-            if len(self.words):
-                places = np.searchsorted(self.words, hashes)
-                tokens[1:-1] = np.where(self.words.take(places, mode="clip") == hashes, places + _FIRST_WORD, _UNKNOWN)
-            return zlib.crc32(text) % 2, tokens.tobytes()
-
-        return map_texts(docs.withColumn("text", text_bytes()), pack, "fold INT, text BINARY")
-
-    def bigrams(self, packed: bytes) -> np.ndarray:
-        """`previous * len(self) + token` for each word of a tokenized text and for its end."""
-        tokens = np.frombuffer(packed, self._token_type()).astype(np.int64)
-        return tokens[:-1] * len(self) + tokens[1:]
-
-    def _token_type(self) -> np.dtype:
-        return np.min_scalar_type(len(self) - 1)
-
-
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, vocabulary_size: int = VOCABULARY_SIZE, prior_tokens: float = PRIOR_TOKENS
+    docs: DataFrame, target: DataFrame | Column, prior_tokens: float = PRIOR_TOKENS
 ) -> DataFrame:
     """`(doc_id, n_tokens, target_entropy, background_entropy, score)` for each document.
 
-    One model counts the `text` of every row of `target`, the other that of every row of `docs`. Their
-    vocabulary is the target's most frequent words among those that occur at least twice. A bigram's
-    probability is smoothed towards its word's with the weight of `prior_tokens`. Entropies are in bits
-    per token, and `score` is the first less the second: the lower, the more like the target.
+    One model counts the `text` of every row of `target`, the other that of every row of `docs`. A target
+    that is a part of `docs` is better given as a condition on their rows, so that it is read only once.
+    The vocabulary is every word that the target has at least twice; other words are one unknown token.
+    A bigram's probability is smoothed towards its word's with the weight of `prior_tokens`. Entropies
+    are in bits per token, and `score` is the first less the second: the lower, the more like the target.
 
     The end of a text is a token, so a null or empty text has one. Rows with the same id, null included,
-    are scored together as one document. Without a target every score is 0. An empty table gives an
-    empty one, and columns other than `doc_id` and `text` are ignored.
+    are scored together as one document. A null condition is false, and without a target every score is 0.
+    An empty table gives an empty one, and columns other than `doc_id` and `text` are ignored.
     """
-    vocabulary = _fit_vocabulary(target, vocabulary_size)
-    corpus = materialize(vocabulary.tokenize(docs.select(F.col("doc_id").cast("long"), "text")))
-    counts = materialize(_count_bigrams(vocabulary, vocabulary.tokenize(target.select("text")), corpus))
-    with_losses = _loss_step(counts, len(vocabulary), prior_tokens)
-
-    is_frequent, in_fold = _frequency() >= _frequent_from(counts), F.expr("bigram * 2 + fold")
-    frequent = with_losses(counts.where(is_frequent).withColumn("fold", F.explode(F.lit([0, 1]))))
-    frequent = frequent.select(in_fold.alias("in_fold"), "target_loss", "background_loss")
-    used = _list_bigrams(vocabulary, corpus)
-    others = used.join(F.broadcast(counts.where(is_frequent)), "bigram", "left_anti")
-    others = with_losses(others.join(counts.where(~is_frequent), "bigram", "left"))
-    losses = used.withColumn("in_fold", in_fold).join(F.broadcast(frequent), "in_fold").drop("in_fold")
-
-    entropies = [F.expr(f"sum(uses * {model}_loss) / sum(uses) AS {model}_entropy") for model in _MODELS]
-    documents = losses.union(others.select(losses.columns)).groupBy("doc_id")
-    scored = documents.agg(F.sum("uses").alias("n_tokens"), *entropies)
+    texts = _marked_texts(docs, target)
+    is_member = F.col("target_0") + F.col("target_1") >= MIN_WORD_COUNT
+    vocabulary = build_vocabulary(materialize(_count_words(texts)), is_member)
+    size, *sums = vocabulary.tokens.agg(F.count("*"), *map(F.sum, _COUNTS)).first()
+    totals = {f"all_{name}": total or 0 for name, total in zip(_COUNTS, sums, strict=True)}
+    corpus = vocabulary.tokenize(texts)
+
+    def with_word_counts(bigrams: DataFrame) -> DataFrame:
+        return vocabulary.with_counts(bigrams.withColumn("token", F.col("bigram") % size), "word_").drop("token")
+
+    uses, hot = _list_bigrams(corpus, size), F.broadcast(materialize(_hot_bigrams(corpus, size)))
+    counts = [F.sum(_mark(name)).alias(name) for name in _COUNTS]
+    hot_counts = materialize(uses.join(hot, "bigram", "left_semi").groupBy("bigram").agg(*counts))
+    hot_uses = uses.join(F.broadcast(with_word_counts(hot_counts)), "bigram")
+
+    tokens = max(totals[f"all_{model}_0"] + totals[f"all_{model}_1"] for model in _MODELS)
+    tasks = max(math.ceil(tokens / TASK_TOKENS), docs.sparkSession.sparkContext.defaultParallelism)
+    others = uses.join(hot, "bigram", "left_anti").repartition(tasks, "bigram")
+    others = others.withColumns({name: F.sum(_mark(name)).over(Window.partitionBy("bigram")) for name in _COUNTS})
+
+    counted = hot_uses.unionByName(with_word_counts(others)).where(_mark("background_0") + _mark("background_1") > 0)
+    counted = counted.withColumns({name: F.lit(total) for name, total in totals.items()})
+    entropies = [F.avg(_loss(model, size, prior_tokens)).alias(f"{model}_entropy") for model in _MODELS]
+    scored = counted.groupBy("doc_id").agg(F.count("*").alias("n_tokens"), *entropies)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _count_bigrams(vocabulary: Vocabulary, target: DataFrame, background: DataFrame) -> DataFrame:
-    """Each `bigram` of two tokenized tables with its `_COUNTS`."""
+def _marked_texts(docs: DataFrame, target: DataFrame | Column) -> DataFrame:
+    """`(doc_id, text, marks)` for the texts of both models."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _COUNTING_BYTES):
-            texts = zip(batch["text"].to_pylist(), batch["column"].to_pylist(), strict=True)
-            cells = np.concatenate([vocabulary.bigrams(text) * len(_COUNTS) + column for text, column in texts])
-            cells, counts = np.unique(cells, return_counts=True)
-            bigrams, columns = np.divmod(cells, len(_COUNTS))
-            is_first = np.diff(bigrams, prepend=-1) > 0
-            table = np.zeros((len(_COUNTS), is_first.sum()), np.int64)
-            table[columns, is_first.cumsum() - 1] = counts
-            yield pa.record_batch([bigrams[is_first], *table], ["bigram", *_COUNTS])
+    def marked(rows: DataFrame, doc_id: Column, **members: Column) -> DataFrame:
+        bits = [F.when(member, 1 << _COUNTS.index(f"{model}_0")).otherwise(0) for model, member in members.items()]
+        rows = rows.select(doc_id.cast("long").alias("doc_id"), text_bytes(), sum(bits).alias("marks"))
+        return rows.withColumn("marks", F.expr("shiftleft(marks, int(crc32(text) % 2))"))
 
-    texts = target.selectExpr("text", "fold AS column").union(background.selectExpr("text", "fold + 2"))
-    partial = texts.mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ("bigram", *_COUNTS)))
-    # The batches are summed already, so Spark need not try that again before the shuffle.
-    return partial.repartition("bigram").groupBy("bigram").agg(*_sums())
+    if isinstance(target, Column):
+        return marked(docs, F.col("doc_id"), target=target, background=F.lit(True))
+    return marked(docs, F.col("doc_id"), background=F.lit(True)).union(marked(target, F.lit(None), target=F.lit(True)))
 
 
-def _list_bigrams(vocabulary: Vocabulary, corpus: DataFrame) -> DataFrame:
-    """The distinct bigrams of each row of a tokenized table, with their number of `uses`."""
+def _mark(count: str) -> Column:
+    return F.getbit("marks", F.lit(_COUNTS.index(count)))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _LISTING_BYTES):
-            found = [np.unique(vocabulary.bigrams(text), return_counts=True) for text in batch["text"].to_pylist()]
-            bigrams, uses = map(np.concatenate, zip(*found, strict=True))
-            owners = batch.drop_columns("text").take(np.arange(len(found)).repeat([len(n) for _, n in found]))
-            yield pa.record_batch([*owners.columns, bigrams, uses], [*owners.column_names, "bigram", "uses"])
 
-    return corpus.mapInArrow(unpack, "doc_id BIGINT, fold INT, bigram BIGINT, uses BIGINT")
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each `word` of the marked texts with its `_COUNTS`."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _COUNTING_BYTES):
+            split = [words_and_end(text) for text in batch["text"].to_pylist()]
+            words, numbers = np.unique(np.concatenate(split), return_inverse=True)
+            marks = batch["marks"].to_numpy().repeat([len(text) for text in split])
+            counts = [np.bincount(numbers[marks >> bit & 1 > 0], minlength=len(words)) for bit in range(len(_COUNTS))]
+            yield pa.record_batch([words, *counts], ["word", *_COUNTS])
 
-def _loss_step(counts: DataFrame, size: int, prior_tokens: float) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds each model's loss to rows with a `bigram`, its counts and the `fold` that uses it."""
-    # Each token begins as many bigrams as it ends, so one table of at most `size` rows serves both.
-    words = materialize(counts.groupBy((F.col("bigram") % size).alias("token")).agg(*_sums()))
-    totals = words.agg(*_sums()).first().asDict()
+    partial = texts.mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ("word", *_COUNTS)))
+    return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    def loss(model: str) -> Column:
-        scale = _other_fold("all_target") / F.greatest(_other_fold(f"all_{model}"), F.lit(1))
-        pair, word, context, tokens = (_other_fold(role + model) * scale for role in ("", "word_", "context_", "all_"))
-        return -F.log2((pair + prior_tokens * (word + 1) / (tokens + size)) / (context + prior_tokens))
 
-    def with_losses(rows: DataFrame) -> DataFrame:
-        for role, token in (("word", f"bigram % {size}"), ("context", f"bigram DIV {size}")):
-            named = words.toDF(*(f"{role}_{name}" for name in words.columns))
-            rows = rows.join(F.broadcast(named), F.expr(f"{role}_token = {token}"), "left")
-        rows = rows.withColumns({f"all_{name}": F.lit(total or 0) for name, total in totals.items()})
-        return rows.withColumns({f"{model}_loss": loss(model) for model in _MODELS})
+def _bigrams(tokens: np.ndarray, size: int) -> np.ndarray:
+    """`previous * size + token` for each token of whole texts in a row. A text's first word follows an end."""
+    return np.roll(tokens, 1) * size + tokens
 
-    return with_losses
 
+def _list_bigrams(corpus: DataFrame, size: int) -> DataFrame:
+    """`(doc_id, marks, bigram)` for each token of a tokenized table."""
 
-def _fit_vocabulary(target: DataFrame, size: int) -> Vocabulary:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _COUNTING_BYTES):
-            hashes = np.concatenate([word_hashes(text) for text in batch["text"].to_pylist()])
-            yield pa.record_batch([*np.unique(hashes.view(np.int64), return_counts=True)], ["word", "n"])
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _LISTING_BYTES):
+            tokens, lengths = unpack(batch)
+            owners = batch.select(["doc_id", "marks"]).take(np.arange(len(lengths)).repeat(lengths))
+            yield pa.record_batch([*owners.columns, _bigrams(tokens, size)], [*owners.column_names, "bigram"])
 
-    partial = target.select(text_bytes()).mapInArrow(count, "word BIGINT, n BIGINT")
-    words = partial.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_WORD_COUNT)
-    chosen = words.orderBy(F.desc("n"), "word").limit(size - _FIRST_WORD).toArrow()
-    return Vocabulary(np.sort(chosen["word"].to_numpy().view(np.uint64)))
+    return corpus.mapInArrow(spread, "doc_id BIGINT, marks INT, bigram BIGINT")
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _COUNTS]
+def _hot_bigrams(corpus: DataFrame, size: int) -> DataFrame:
+    """The `BROADCAST_BIGRAMS` bigrams that repeat most within batches. They decide only which way a use goes."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            bigrams, counts = np.unique(_bigrams(unpack(batch)[0], size), return_counts=True)
+            yield pa.record_batch({"bigram": bigrams[counts > 1], "n": counts[counts > 1]})
 
-def _frequency() -> Column:
-    return sum(map(F.col, _COUNTS))
+    repeated = corpus.mapInArrow(count, "bigram BIGINT, n BIGINT").groupBy("bigram").agg(F.sum("n").alias("n"))
+    return repeated.orderBy(F.desc("n"), "bigram").limit(BROADCAST_BIGRAMS).select("bigram")
 
 
-def _frequent_from(counts: DataFrame) -> int:
-    """The least power of two that at most `BROADCAST_BIGRAMS` bigrams reach in frequency."""
-    by_digits = counts.groupBy(F.length(F.bin(_frequency())).alias("digits")).count().collect()
-    reaching = 0
-    for digits, bigrams in sorted(by_digits, reverse=True):
-        reaching += bigrams
-        if reaching > BROADCAST_BIGRAMS:
-            return 2**digits
-    return 1
+def _loss(model: str, size: int, prior_tokens: float) -> Column:
+    """What one use of a bigram adds to its text's loss in bits, by the counts of the fold that the text is not in."""
 
+    def other_fold(count: str) -> Column:
+        chosen = F.when(_mark("background_0") == 1, F.col(f"{count}_1")).otherwise(F.col(f"{count}_0"))
+        return chosen.cast("double")
 
-def _other_fold(count: str) -> Column:
-    """A count in the fold that the row's text is not in; 0 if there is none."""
-    return F.expr(f"coalesce(IF(fold = 0, {count}_1, {count}_0), 0)")
+    scale = other_fold("all_target") / F.greatest(other_fold(f"all_{model}"), F.lit(1))
+    pair, word, tokens = (other_fold(role + model) * scale for role in ("", "word_", "all_"))
+    # A probability is divided by the count of the previous token. Each token of a text begins as many
+    # bigrams as it ends, so dividing by the word's own count gives the text the same loss, with one lookup.
+    return -F.log2((pair + prior_tokens * (word + 1) / (tokens + size)) / (word + prior_tokens))

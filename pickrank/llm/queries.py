@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pickrank.llm import bpe, decontamination, language, line_dedup, lm_scoring, near_dedup, pii, quality, top_k
 from pickrank.llm.tables import read_table
 from pickrank.plans.joins import broadcast_if_small, lookup
+from pickrank.plans.lineage import materialize
 
 QUALITY_FOLDS = 5
 QUALITY_THRESHOLD = 0.3
@@ -150,6 +151,6 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy difference between the documents labelled good and harmless, and all of them."""
     docs = read_table(spark, data_dir, "documents")
     is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    good = read_table(spark, data_dir, "labels").where(is_good).select("doc_id")
-    target = lookup(docs, broadcast_if_small(good), ["doc_id"], "left_semi")
-    return lm_scoring.cross_entropy_difference(docs, target)
+    good = read_table(spark, data_dir, "labels").where(is_good).select("doc_id", F.lit(True).alias("is_good"))
+    labelled = lookup(docs, broadcast_if_small(materialize(good.distinct())), ["doc_id"])
+    return lm_scoring.cross_entropy_difference(labelled, F.col("is_good"))

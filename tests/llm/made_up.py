@@ -18,8 +18,8 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "address bucket carried cuts declared fold hash host item label language layout line n_lines position "
-    "quality rank row score shingles site size spans token_ids turns vector version"
+    "address bucket carried cuts declared fold hash host item label language layout line marks n_lines position "
+    "quality rank rare row score shingles site size spans token token_ids turns vector version word"
 ).split()
 
 

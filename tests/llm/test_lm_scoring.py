@@ -7,8 +7,9 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pickrank.llm import lm_scoring
+from pickrank.llm import lm_scoring, vocabulary
 from pickrank.llm.queries import target_likeness
 from tests.helpers import assert_same_rows, rows, table_rows
 from tests.llm.made_up import prose, table, with_clashing_columns
@@ -48,14 +49,15 @@ def plain_scores(target, docs):
         yield doc_id, len(each), on_target, on_background, on_target - on_background
 
 
-def scores(spark, target, docs, **settings):
+def scores(spark, target, docs):
     target, docs = (with_clashing_columns(table(spark, "documents", given)) for given in (target, docs))
-    return rows(lm_scoring.cross_entropy_difference(docs, target, **settings))
+    return rows(lm_scoring.cross_entropy_difference(docs, target))
 
 
-@pytest.mark.parametrize("broadcast", [0, 50, 10**6])
-def test_odd_rows_whichever_bigrams_are_broadcast(spark, monkeypatch, broadcast):
-    monkeypatch.setattr(lm_scoring, "BROADCAST_BIGRAMS", broadcast)
+@pytest.mark.parametrize(("words", "bigrams"), [(vocabulary.BROADCAST_WORDS, 0), (120, 50), (1, 10**6)])
+def test_odd_rows_whichever_words_and_bigrams_are_broadcast(spark, monkeypatch, words, bigrams):
+    monkeypatch.setattr(vocabulary, "BROADCAST_WORDS", words)
+    monkeypatch.setattr(lm_scoring, "BROADCAST_BIGRAMS", bigrams)
     target = [(number, prose(number, 200)) for number in range(20)] + [(None, None)]
     docs = target[:10] + [(number, prose(number, 80, "de")) for number in range(20, 40)]
     docs += [(40, None), (41, ""), (42, "THEthe er"), (42, "THEthe er"), (None, "a"), (None, "b")]
@@ -63,9 +65,22 @@ def test_odd_rows_whichever_bigrams_are_broadcast(spark, monkeypatch, broadcast)
     assert_same_rows(scores(spark, target, docs), plain_scores(target, docs))
 
 
+def test_no_word_is_lost_from_a_vocabulary_too_large_to_broadcast(spark):
+    words = [f"w{number}" for number in range(vocabulary.BROADCAST_WORDS + 5_000)]
+    texts = [" ".join(words[max(start, 0) : start + 900]) for start in range(-600, len(words), 300)]
+    docs = list(enumerate([*texts, prose(1), None]))
+    in_target = F.when(F.col("doc_id") < len(texts), True)
+    found = lm_scoring.cross_entropy_difference(with_clashing_columns(table(spark, "documents", docs)), in_target)
+    assert_same_rows(found, plain_scores(docs[: len(texts)], docs))
+
+
+def test_no_documents(spark):
+    assert scores(spark, [], []) == []
+
+
 def test_unseen_texts_of_the_targets_kind_score_lower(spark):
     docs = [(number, prose(number, 200, "de" if number % 2 else "en")) for number in range(60)]
-    found = scores(spark, [(0, prose(f"target {n}", 300)) for n in range(30)], docs, vocabulary_size=200)
+    found = scores(spark, [(0, prose(f"target {n}", 300)) for n in range(30)], docs)
     assert max(row[-1] for row in found if row[0] % 2 == 0) < min(row[-1] for row in found if row[0] % 2)
 
 
