@@ -25,12 +25,14 @@ from pickrank.plans.lineage import materialize
 
 MIN_WORD_COUNT = 2
 PRIOR_TOKENS = 200.0
-BROADCAST_BIGRAMS = 500_000
+# The counts of this many words, and of as many bigrams, are broadcast.
+BROADCAST_COUNTS = 100_000
 TASK_TOKENS = 4_000_000
 
 _MODELS = ("target", "background")
 # Each model's count in each fold. A text's `marks` have one bit for each, set if the text adds to it.
 _COUNTS = ("target_0", "target_1", "background_0", "background_1")
+_HOT_REPEATS = 3
 _COUNTING_BYTES = 8 << 20
 _LISTING_BYTES = 1 << 20
 
@@ -55,24 +57,14 @@ def cross_entropy_difference(
     vocabulary = build_vocabulary(materialize(_count_words(texts)), is_member)
     size, *sums = vocabulary.tokens.agg(F.count("*"), *map(F.sum, _COUNTS)).first()
     totals = {f"all_{name}": total or 0 for name, total in zip(_COUNTS, sums, strict=True)}
-    corpus = vocabulary.tokenize(texts)
-
-    def with_word_counts(bigrams: DataFrame) -> DataFrame:
-        return vocabulary.with_counts(bigrams.withColumn("token", F.col("bigram") % size), "word_").drop("token")
-
-    uses, hot = _list_bigrams(corpus, size), F.broadcast(materialize(_hot_bigrams(corpus, size)))
-    counts = [F.sum(_mark(name)).alias(name) for name in _COUNTS]
-    hot_counts = materialize(uses.join(hot, "bigram", "left_semi").groupBy("bigram").agg(*counts))
-    hot_uses = uses.join(F.broadcast(with_word_counts(hot_counts)), "bigram")
 
     tokens = max(totals[f"all_{model}_0"] + totals[f"all_{model}_1"] for model in _MODELS)
     tasks = max(math.ceil(tokens / TASK_TOKENS), docs.sparkSession.sparkContext.defaultParallelism)
-    others = uses.join(hot, "bigram", "left_anti").repartition(tasks, "bigram")
-    others = others.withColumns({name: F.sum(_mark(name)).over(Window.partitionBy("bigram")) for name in _COUNTS})
-
-    counted = hot_uses.unionByName(with_word_counts(others)).where(_mark("background_0") + _mark("background_1") > 0)
+    counted = _counted_uses(vocabulary.tokenize(texts), vocabulary.tokens, size, tasks)
+    counted = counted.where(_mark("background_0") + _mark("background_1") > 0)
     counted = counted.withColumns({name: F.lit(total) for name, total in totals.items()})
-    entropies = [F.avg(_loss(model, size, prior_tokens)).alias(f"{model}_entropy") for model in _MODELS]
+    losses = {model: F.sum(_loss(model, size, prior_tokens)) for model in _MODELS}
+    entropies = [(loss / F.count("*")).alias(f"{model}_entropy") for model, loss in losses.items()]
     scored = counted.groupBy("doc_id").agg(F.count("*").alias("n_tokens"), *entropies)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
@@ -109,6 +101,28 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
+def _counted_uses(corpus: DataFrame, tokens: DataFrame, size: int, tasks: int) -> DataFrame:
+    """Each use of a bigram in a tokenized table, with the `_COUNTS` of that bigram and of its last word."""
+    words = tokens.select("token", *(F.col(name).alias(f"word_{name}") for name in _COUNTS))
+    last_word, is_common = F.col("bigram") % size, F.col("token") <= BROADCAST_COUNTS
+    uses, hot = _list_bigrams(corpus, size), F.broadcast(materialize(_hot_bigrams(corpus, size)))
+
+    def counted_by(rows: DataFrame, *keys: str) -> DataFrame:
+        counts = {name: F.sum(_mark(name)).over(Window.partitionBy(*keys)) for name in _COUNTS}
+        return rows.repartition(tasks, keys[0]).withColumns(counts)
+
+    sums = [F.sum(_mark(name)).alias(name) for name in _COUNTS]
+    hot_counts = uses.join(hot, "bigram", "left_semi").groupBy("bigram").agg(*sums).withColumn("token", last_word)
+    of_hot = uses.join(F.broadcast(materialize(hot_counts.join(words.hint("merge"), "token"))), "bigram")
+
+    others = uses.join(hot, "bigram", "left_anti").withColumn("token", last_word)
+    of_common = counted_by(others.where(is_common).drop("token"), "bigram").withColumn("token", last_word)
+    of_common = of_common.join(F.broadcast(words.where(is_common)), "token")
+    # A rare word is no hot key, so one shuffle by word serves both the counting and the join.
+    of_rare = counted_by(others.where(~is_common), "token", "bigram").join(words.hint("merge"), "token")
+    return of_hot.unionByName(of_common).unionByName(of_rare)
+
+
 def _bigrams(tokens: np.ndarray, size: int) -> np.ndarray:
     """`previous * size + token` for each token of whole texts in a row. A text's first word follows an end."""
     return np.roll(tokens, 1) * size + tokens
@@ -127,15 +141,16 @@ def _list_bigrams(corpus: DataFrame, size: int) -> DataFrame:
 
 
 def _hot_bigrams(corpus: DataFrame, size: int) -> DataFrame:
-    """The `BROADCAST_BIGRAMS` bigrams that repeat most within batches. They decide only which way a use goes."""
+    """The `BROADCAST_COUNTS` bigrams that repeat most within batches. They decide only which way a use goes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             bigrams, counts = np.unique(_bigrams(unpack(batch)[0], size), return_counts=True)
-            yield pa.record_batch({"bigram": bigrams[counts > 1], "n": counts[counts > 1]})
+            repeats = counts >= _HOT_REPEATS
+            yield pa.record_batch({"bigram": bigrams[repeats], "n": counts[repeats]})
 
     repeated = corpus.mapInArrow(count, "bigram BIGINT, n BIGINT").groupBy("bigram").agg(F.sum("n").alias("n"))
-    return repeated.orderBy(F.desc("n"), "bigram").limit(BROADCAST_BIGRAMS).select("bigram")
+    return repeated.orderBy(F.desc("n"), "bigram").limit(BROADCAST_COUNTS).select("bigram")
 
 
 def _loss(model: str, size: int, prior_tokens: float) -> Column:

@@ -18,10 +18,9 @@ from pickrank.plans.lineage import materialize, materialize_result
 from pickrank.plans.ordering import numbered
 
 UNKNOWN = 0
+BROADCAST_WORDS = 1_000_000
 
-_PACKED = np.dtype("<u2")
-BROADCAST_WORDS = np.iinfo(_PACKED).max
-
+_PACKED = np.dtype("<u4")
 # The hash that stands for the end of a text.
 _END = 0
 
@@ -62,14 +61,6 @@ class Vocabulary:
 
         return materialize_result(texts.sparkSession, complete)
 
-    def with_counts(self, rows: DataFrame, prefix: str) -> DataFrame:
-        """The rows with the counts of their `token`, whose names get the `prefix`."""
-        counts = self.tokens.drop("word")
-        counts = counts.withColumnsRenamed({name: prefix + name for name in counts.drop("token").columns})
-        is_hot = F.col("token") <= BROADCAST_WORDS
-        hot = rows.where(is_hot).join(F.broadcast(counts.where(is_hot)), "token")
-        return hot.union(rows.where(~is_hot).join(counts.where(~is_hot).hint("merge"), "token"))
-
 
 def build_vocabulary(counts: DataFrame, is_member: Column) -> Vocabulary:
     """Number the end of a text and each `word` of `counts` that `is_member`, from 1 for the most frequent.

@@ -54,10 +54,10 @@ def scores(spark, target, docs):
     return rows(lm_scoring.cross_entropy_difference(docs, target))
 
 
-@pytest.mark.parametrize(("words", "bigrams"), [(vocabulary.BROADCAST_WORDS, 0), (120, 50), (1, 10**6)])
-def test_odd_rows_whichever_words_and_bigrams_are_broadcast(spark, monkeypatch, words, bigrams):
+@pytest.mark.parametrize(("words", "counts"), [(10**6, 0), (120, 50), (1, 10**6)])
+def test_odd_rows_whichever_words_and_counts_are_broadcast(spark, monkeypatch, words, counts):
     monkeypatch.setattr(vocabulary, "BROADCAST_WORDS", words)
-    monkeypatch.setattr(lm_scoring, "BROADCAST_BIGRAMS", bigrams)
+    monkeypatch.setattr(lm_scoring, "BROADCAST_COUNTS", counts)
     target = [(number, prose(number, 200)) for number in range(20)] + [(None, None)]
     docs = target[:10] + [(number, prose(number, 80, "de")) for number in range(20, 40)]
     docs += [(40, None), (41, ""), (42, "THEthe er"), (42, "THEthe er"), (None, "a"), (None, "b")]
@@ -65,8 +65,9 @@ def test_odd_rows_whichever_words_and_bigrams_are_broadcast(spark, monkeypatch,
     assert_same_rows(scores(spark, target, docs), plain_scores(target, docs))
 
 
-def test_no_word_is_lost_from_a_vocabulary_too_large_to_broadcast(spark):
-    words = [f"w{number}" for number in range(vocabulary.BROADCAST_WORDS + 5_000)]
+def test_no_word_is_lost_from_a_vocabulary_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(vocabulary, "BROADCAST_WORDS", 70_000)
+    words = [f"w{number}" for number in range(lm_scoring.BROADCAST_COUNTS + 5_000)]
     texts = [" ".join(words[max(start, 0) : start + 900]) for start in range(-600, len(words), 300)]
     docs = list(enumerate([*texts, prose(1), None]))
     in_target = F.when(F.col("doc_id") < len(texts), True)
