@@ -109,6 +109,20 @@ LAYOUTS: tuple[Layout, ...] = (
 )
 
 
+def records_from_turns(rows: DataFrame) -> DataFrame:
+    """`(conv_id, turns, record)` for each conversation of a table of `(conv_id, turn, role, text)` rows.
+
+    `record` has the layout `messages`. Rows go by `turn` with nulls last, and ties by role and text.
+    Null roles and texts become empty, repeated rows stay repeated, and rows with a null id are one
+    conversation, which like any other must fit in one row. An empty table gives an empty one, and
+    other columns are ignored.
+    """
+    entry = F.struct(F.isnull("turn"), "turn", _turn(F.col("role"), F.col("text")).alias("said"))
+    chats = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry))["said"].alias("turns"))
+    messages = F.transform("turns", lambda turn: F.struct(turn["role"].alias("role"), turn["text"].alias("content")))
+    return chats.withColumn("record", F.to_json(F.struct(messages.alias("messages"))))
+
+
 def schema_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """`(fingerprint, paths, records, layout)` for each JSON schema in `record`; `layout` is null if none fits."""
     schemas = _fingerprinted(records).groupBy("fingerprint", "paths").agg(F.count("*").alias("records"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pickrank.llm import chat
 from tests.helpers import assert_same_rows, rows
-from tests.llm.made_up import with_clashing_columns
+from tests.llm.made_up import table, with_clashing_columns
 
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
 MESSAGES = [{"role": role, "content": text} for role, text in EXCHANGE]
@@ -73,5 +73,15 @@ def test_no_text_can_forge_a_turn_or_get_under_the_loss_mask(spark):
         assert trained == "".join(said for role, said in chats[number] if role == "assistant")
 
 
+def test_a_table_with_a_row_for_each_turn(spark):
+    given = [(1, None, "user", "last"), (1, 10, "assistant", None), (1, 2, "user", "b"), (1, 2, "user", "a")]
+    given += [(None, 0, None, "x")] * 2
+    records = chat.records_from_turns(with_clashing_columns(table(spark, "conversations", given)))
+    found = chat.canonical_turns(records).select("conv_id", "turns.role", "turns.text")
+    first = (1, ["user", "user", "assistant", "user"], ["a", "b", "", "last"])
+    assert_same_rows(found, [first, (None, ["", ""], ["x", "x"])])
+
+
 def test_no_records(spark):
+    assert rows(chat.records_from_turns(table(spark, "conversations", []))) == []
     assert rows(chat.format_chats(records_of(spark, []))) == []
