@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.functions.months import is_valid_month
-from pickrank.operators.changes import change_labels, label_corrections, portfolios_to_relabel
+from pickrank.operators.changes import change_labels, label_corrections, portfolios_to_relabel, restated_labels
 from pickrank.operators.consensus import rank_votes, ticker_votes
-from pickrank.operators.picks import PICK, ballots, publications
+from pickrank.operators.picks import PICK, complete, publications
 from pickrank.plans.lineage import materialize
-from pickrank.sources.store import Store, Update, partitions_of
+from pickrank.plans.spreading import gather, spread
+from pickrank.sources.store import Store, Update, partition_name, partitions_of
 from pickrank.sources.tables import BROKEN_PICKS, CHANGES, CORRECTIONS, LIQUIDITY, PICKS, TOP_TENS, Table
 
+# In this order a label mostly repeats the one before it, so labels take less room in a shuffle and in their files.
+_LABEL_ORDER = ["broker", "ref_month", "status", "ticker"]
+
 
 def compact_picks(store: Store) -> DataFrame:
     """Keep one copy of each sound pick, and move rows with a null field or a bad month to quarantine.
@@ -25,7 +29,7 @@ def compact_picks(store: Store) -> DataFrame:
     is_sound = F.isnotnull("broker") & F.isnotnull("ticker") & is_valid_month(F.col("ref_month"))
     with store.update() as update:
         picks = update.read(PICKS)
-        kept = materialize(picks.where(is_sound).groupBy(PICK).agg(F.count("*").alias("copies")))
+        kept = materialize(spread(picks.where(is_sound), PICK).groupBy(PICK).agg(F.count("*").alias("copies")))
         update.append(BROKEN_PICKS, picks.where(~is_sound))
         update.overwrite(PICKS, kept)
     return kept
@@ -53,7 +57,7 @@ def refresh_top_tens(store: Store, new_picks: DataFrame) -> None:
 def publish_changes(store: Store) -> None:
     """Label every stored portfolio afresh into the table of changes."""
     with store.update() as update:
-        update.overwrite(CHANGES, change_labels(update.read(PICKS)))
+        update.overwrite(CHANGES, change_labels(update.read(PICKS)).sortWithinPartitions(_LABEL_ORDER))
 
 
 def restate_changes(store: Store, late_picks: DataFrame) -> DataFrame:
@@ -80,13 +84,22 @@ def correct_labels(update: Update, labels: Table, picks: Table, published: DataF
     """
     needed = materialize(portfolios_to_relabel(published, revised))
     parts = partitions_of(needed, picks)
-    corrections = materialize(label_corrections(update.read(labels, parts), update.read(picks, parts), needed))
-    update.merge(labels, corrections.withColumnRenamed("new_status", "status"), PICK, keep=F.isnotnull("status"))
+    restated = materialize(restated_labels(update.read(labels, parts), update.read(picks, parts), needed))
+    corrections = label_corrections(restated)
+    changed = partitions_of(corrections, labels)
+    standing = restated.where(F.isnotnull("new_status") & partition_name(labels).isin(*changed))
+    standing = standing.withColumnRenamed("new_status", "status").sortWithinPartitions(_LABEL_ORDER)
+    update.replace_partitions(labels, standing, changed)
     return corrections
 
 
 def _append_missing(update: Update, picks: DataFrame) -> tuple[DataFrame, set[str]]:
-    return remember_new(update, PICKS, materialize(ballots(picks)), PICK)
+    offered = materialize(complete(picks).select(PICK))
+    stored = complete(update.read(PICKS, partitions_of(offered))).select(PICK)
+    sides = stored.withColumn("is_stored", F.lit(True)).union(offered.withColumn("is_stored", F.lit(False)))
+    found = gather(sides, "broker", "ticker").groupBy(*PICK, "shard").agg(F.max("is_stored").alias("is_stored"))
+    new = materialize(found.where("NOT is_stored").select(PICK))
+    return new, update.append(PICKS, new)
 
 
 def remember_new(update: Update, seen: Table, rows: DataFrame, key: list[str]) -> tuple[DataFrame, set[str]]:

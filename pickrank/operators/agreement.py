@@ -1,12 +1,19 @@
 """How far brokers agree with each other, and a vote weighted by that agreement."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickrank.operators.consensus import TOP_N, rank_votes, ticker_votes
 from pickrank.operators.picks import PORTFOLIO, TALLY, ballots, broker_counts, dated, publications
-from pickrank.plans.joins import lookup
+from pickrank.plans.joins import lookup, shuffle_tasks
 from pickrank.plans.lineage import materialize
+from pickrank.plans.spreading import spread
+
+# A month with at most this many picks is iterated in arrays, which take some 40 bytes a pick.
+MAX_ARRAY_PICKS = 10_000_000
 
 
 def broker_agreement(picks: DataFrame, liquidity: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -39,11 +46,40 @@ def authority_consensus(picks: DataFrame, iterations: int = 10) -> DataFrame:
     Brokers start with equal weight. In each iteration a ticker scores the sum of its brokers'
     weights, and a broker then weighs the mean score of its tickers. A month's scores add up to 1.
 
-    It iterates on pairs of numbers instead of names, in one plan that shuffles those pairs only twice in all.
+    Months stand alone, so each goes through all its iterations in one task, without a shuffle between
+    them. A month that is too large for that gets the same scores from joins.
+
     Every step is linear, so the scores need scaling to 1 only at the end. They grow by at most the
     number of brokers per iteration, which leaves a double room for thirty iterations of a billion.
     """
     picks = dated(picks)
+    sizes = picks.groupBy("ref_month").count()
+    large = [row.ref_month for row in sizes.where(F.col("count") > MAX_ARRAY_PICKS).collect()]
+    is_large = F.col("ref_month").isin(large)
+    scores = _scores_by_arrays(picks.where(~is_large), iterations)
+    return scores.union(_scores_by_joins(picks.where(is_large), iterations)) if large else scores
+
+
+def _scores_by_arrays(picks: DataFrame, iterations: int) -> DataFrame:
+    def iterate(month: pa.Table) -> pa.Table:
+        sizes = pc.list_value_length(month["tickers"]).to_numpy()
+        tickers = pc.list_flatten(month["tickers"]).dictionary_encode().combine_chunks()
+        choices, starts = tickers.indices.to_numpy(), np.cumsum(sizes) - sizes
+        votes = np.bincount(choices)
+        scores = votes.astype(float)
+        for _ in range(iterations - 1):
+            weights = np.add.reduceat(scores[choices], starts) / sizes
+            scores = np.bincount(choices, np.repeat(weights, sizes))
+        found = pa.repeat(month["ref_month"][0], len(votes)), tickers.dictionary, votes, scores / scores.sum()
+        return pa.table(found, ["ref_month", "ticker", "votes", "score"])
+
+    portfolios = spread(picks, PORTFOLIO).groupBy(PORTFOLIO).agg(F.collect_set("ticker").alias("tickers"))
+    months = portfolios.drop("broker").repartition(shuffle_tasks(picks), "ref_month").groupBy("ref_month")
+    return months.applyInArrow(iterate, "ref_month STRING, ticker STRING, votes BIGINT, score DOUBLE")
+
+
+def _scores_by_joins(picks: DataFrame, iterations: int) -> DataFrame:
+    """Iterates on pairs of numbers instead of names, in one plan that shuffles those pairs only twice in all."""
     voters = materialize(publications(picks).withColumn("voter", F.monotonically_increasing_id()))
     choices = materialize(ticker_votes(picks).withColumn("choice", F.monotonically_increasing_id()))
     pairs = materialize(lookup(lookup(ballots(picks), voters, PORTFOLIO), choices, TALLY).select("voter", "choice"))

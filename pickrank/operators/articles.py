@@ -41,16 +41,16 @@ def article_ticker_mentions(articles: DataFrame, liquidity: DataFrame, picks: Da
     """How often each month's `latest_articles` name each known ticker, beside the ticker's votes.
 
     A mention is a whole run of ASCII letters and digits. Words are counted before they are looked
-    up, so that common ones cannot skew the join.
+    up, so that common ones cannot skew the join. An article's distinct words are found within its row,
+    so no task keeps an entry per article and word.
     """
-    words = articles.select(
-        "url", "ref_month", F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9]+"), 0)).alias("ticker")
-    )
+    both_lists = F.stack(F.lit(2), "words", F.lit(False), F.array_distinct("words"), F.lit(True))
     mentions = (
-        words.groupBy("url", "ref_month", "ticker")
-        .count()
+        articles.select("ref_month", F.regexp_extract_all("text", F.lit("[A-Za-z0-9]+"), 0).alias("words"))
+        .select("ref_month", both_lists.alias("words", "is_distinct"))
+        .select("ref_month", "is_distinct", F.explode("words").alias("ticker"))
         .groupBy("ref_month", "ticker")
-        .agg(F.count("*").alias("articles"), F.sum("count").alias("mentions"))
+        .agg(F.count_if("is_distinct").alias("articles"), F.count_if(~F.col("is_distinct")).alias("mentions"))
         .join(liquidity.select("ticker"), "ticker")
     )
     return mentions.join(ticker_votes(picks), ["ref_month", "ticker"], "left").fillna({"votes": 0})

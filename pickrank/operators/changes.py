@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pickrank.functions.labels import ADDED, KEPT, REMOVED, change_status
 from pickrank.operators.picks import PICK, PORTFOLIO, complete, dated, publications
 from pickrank.plans.joins import lookup
+from pickrank.plans.spreading import gather
 
 
 def months_held(picks: DataFrame) -> DataFrame:
@@ -19,16 +20,19 @@ def months_held(picks: DataFrame) -> DataFrame:
     return complete(picks).groupBy("broker", "ticker").agg(F.sort_array(F.collect_set("ref_month")).alias("held"))
 
 
+def _calendars(portfolios: DataFrame, *more: Column) -> DataFrame:
+    return portfolios.groupBy("broker").agg(F.sort_array(F.collect_list("ref_month")).alias("calendar"), *more)
+
+
 def spells(picks: DataFrame) -> DataFrame:
     """One row per run of a broker's successive portfolios that hold a ticker.
 
     `calendar` lists the broker's months. `editions` are the indexes there of all months in which it
     held the ticker; this run, its `nth` from 0, lasts from index `start` until just before `exit`.
     """
-    calendars = publications(picks).groupBy("broker").agg(F.sort_array(F.collect_list("ref_month")).alias("calendar"))
     editions = F.transform("held", lambda month: F.array_position("calendar", month).cast("int") - 1)
     return (
-        lookup(months_held(picks), calendars, ["broker"])
+        lookup(months_held(picks), _calendars(publications(picks)), ["broker"])
         .withColumn("editions", editions)
         .withColumn("following", F.transform("editions", lambda edition: edition + 1))
         .withColumn("exits", F.array_except("following", "editions"))
@@ -49,15 +53,20 @@ def change_labels(picks: DataFrame) -> DataFrame:
     A first portfolio is all additions. A removal carries the later month, and a broker that is
     absent from a month removes nothing in it.
     """
-    steps = publications(picks).withColumn("next_month", F.lead("ref_month").over(_brokers_months()))
-    both_months = F.stack(F.lit(2), "ref_month", F.lit(True), "next_month", F.lit(False)).alias("ref_month", "is_own")
-    return (
-        lookup(complete(picks), steps, PORTFOLIO, "inner")
-        .select("broker", "ticker", both_months)
-        .where(F.isnotnull("ref_month"))
-        .groupBy(PICK)
-        .agg(change_status(F.max("is_own"), ~F.min("is_own")).alias("status"))
-    )
+    held = gather(complete(picks).select(PICK), "broker", "ticker", _calendars(publications(picks)))
+    return _in_both_months(held).groupBy(*PICK, "shard").agg(_status(F.col("is_own")).alias("status")).drop("shard")
+
+
+def _in_both_months(rows: DataFrame) -> DataFrame:
+    """Each row in its own month, where it `is_own`, and again in the next month of its `calendar`, if any."""
+    next_month = F.get("calendar", F.array_position("calendar", F.col("own_month")).cast("int"))
+    both_months = F.stack(F.lit(2), "own_month", F.lit(True), "next_month", F.lit(False)).alias("ref_month", "is_own")
+    rows = rows.withColumnRenamed("ref_month", "own_month").withColumn("next_month", next_month)
+    return rows.select("*", both_months).where(F.isnotnull("ref_month"))
+
+
+def _status(is_own: Column) -> Column:
+    return change_status(F.max(is_own), ~F.min(is_own))
 
 
 def portfolio_changes(picks: DataFrame) -> DataFrame:
@@ -87,18 +96,31 @@ def portfolios_to_relabel(published: DataFrame, revised: DataFrame) -> DataFrame
     )
 
 
-def label_corrections(labels: DataFrame, picks: DataFrame, needed: DataFrame) -> DataFrame:
-    """Where the published `labels` differ from those that `picks` gives, within `portfolios_to_relabel`.
+def restated_labels(labels: DataFrame, picks: DataFrame, needed: DataFrame) -> DataFrame:
+    """All published `labels` as `old_status`, beside the `new_status` that `picks` gives them.
 
+    Only what `portfolios_to_relabel` marks as outdated is labelled again; other labels keep their status.
     `old_status` is null for a label that was missing, and `new_status` for one to withdraw.
     """
-    outdated = needed.where("is_outdated").select(PORTFOLIO)
-    fresh = change_labels(lookup(picks, needed, PORTFOLIO, "left_semi"))
-    old, new = (
-        lookup(side, outdated, PORTFOLIO, "left_semi").withColumnRenamed("status", name)
-        for side, name in [(labels, "old_status"), (fresh, "new_status")]
+    outdated = F.collect_list(F.when(F.col("is_outdated"), F.col("ref_month"))).alias("outdated")
+    rows = labels.select(*PICK, "status").unionByName(complete(picks).select(PICK), allowMissingColumns=True)
+    rows = gather(rows, "broker", "ticker", _calendars(needed, outdated))
+    is_pick, status = F.isnull("status"), F.col("status")
+    old = change_status(F.max(status != REMOVED), F.max(status != ADDED))
+    new = F.when(F.max("is_outdated"), _status(F.when(is_pick, F.col("is_own")))).otherwise(old)
+    return (
+        _in_both_months(rows.where(~is_pick | F.array_contains("calendar", F.col("ref_month"))))
+        .withColumn("is_outdated", F.array_contains("outdated", F.col("ref_month")))
+        .where(F.when(is_pick, F.col("is_outdated")).otherwise(F.col("is_own")))
+        .groupBy(*PICK, "shard")
+        .agg(old.alias("old_status"), new.alias("new_status"))
+        .drop("shard")
     )
-    return old.join(new, PICK, "full").where(~F.col("old_status").eqNullSafe(F.col("new_status")))
+
+
+def label_corrections(restated: DataFrame) -> DataFrame:
+    """The `restated_labels` whose status has changed."""
+    return restated.where(~F.col("old_status").eqNullSafe(F.col("new_status")))
 
 
 def _status_counts() -> list[Column]:

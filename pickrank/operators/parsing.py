@@ -8,6 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+# A batch can hold thousands of pages, and as Python objects their results take several times the room of the
+# HTML. So results are handed back after about this many bytes of pages.
+SLICE_BYTES = 1_000_000
+
+_Batches = Iterator[pa.RecordBatch]
+
+
+def _in_slices(parse: Callable[[_Batches], _Batches]) -> Callable[[_Batches], _Batches]:
+    def slices(batches: _Batches) -> _Batches:
+        for batch in batches:
+            step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
+            for start in range(0, len(batch), step):
+                yield batch.slice(start, step)
+
+    return lambda batches: parse(slices(batches))
+
 
 def parse_html(pages: DataFrame, parser: Callable[[str], object], result: str) -> DataFrame:
     """Replace the `html` column by `parser(html)`, whose name and type `result` gives as DDL.
@@ -18,13 +34,13 @@ def parse_html(pages: DataFrame, parser: Callable[[str], object], result: str) -
     field = StructType.fromDDL(result)[0]
     name, arrow_type = field.name, to_arrow_type(field.dataType)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: _Batches) -> _Batches:
         for batch in batches:
             values = [parser(html.as_py()) if html.is_valid else None for html in batch["html"]]
             yield batch.append_column(name, pa.array(values, arrow_type)).drop_columns("html")
 
     schema = StructType([*pages.drop("html").schema, field])
-    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(parse, schema)
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(_in_slices(parse), schema)
 
 
 def parse_until_found(pages: DataFrame, group: Sequence[str], parser: Callable[[str], list], result: str) -> DataFrame:
@@ -32,7 +48,7 @@ def parse_until_found(pages: DataFrame, group: Sequence[str], parser: Callable[[
     field = StructType.fromDDL(result)[0]
     name, arrow_type = field.name, to_arrow_type(field.dataType)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: _Batches) -> _Batches:
         settled = None
         for batch in batches:
             found = {}
@@ -43,4 +59,4 @@ def parse_until_found(pages: DataFrame, group: Sequence[str], parser: Callable[[
             parsed = batch.drop_columns("html").take(pa.array(list(found), pa.int64()))
             yield parsed.append_column(name, pa.array(list(found.values()), arrow_type))
 
-    return pages.mapInArrow(parse, StructType([*pages.drop("html").schema, field]))
+    return pages.mapInArrow(_in_slices(parse), StructType([*pages.drop("html").schema, field]))

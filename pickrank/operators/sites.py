@@ -11,6 +11,7 @@ from pickrank.operators.picks import PICK, PORTFOLIO, complete, publications
 from pickrank.plans.joins import lookup
 from pickrank.plans.lineage import materialize
 from pickrank.plans.ordering import with_neighbour
+from pickrank.plans.spreading import gather
 
 
 def site_consensus(snapshots: DataFrame, liquidity: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -35,7 +36,9 @@ def reconcile_store_with_pages(picks: DataFrame, snapshots: DataFrame) -> DataFr
     published, stored = flatten_portfolios(snapshots).select(PICK), complete(picks).select(PICK)
     on_both_sides = publications(published).join(publications(stored), PORTFOLIO)
     sides = stored.withColumn("is_stored", F.lit(True)).union(published.withColumn("is_stored", F.lit(False)))
-    differing = _on_one_side(lookup(sides, on_both_sides, PORTFOLIO, "left_semi"), PICK, "is_stored")
+    months = on_both_sides.groupBy("broker").agg(F.collect_list("ref_month").alias("months"))
+    compared = gather(sides, "broker", "ticker", months).where(F.array_contains("months", F.col("ref_month")))
+    differing = _on_one_side(compared, [*PICK, "shard"], "is_stored")
     return differing.select(*PICK, F.when(F.col("is_stored"), "store").otherwise("pages").alias("found_in"))
 
 

@@ -78,7 +78,8 @@ def normalized_picks(picks: DataFrame) -> DataFrame:
     """The dated picks with unified spellings, less those whose ticker has no letter or digit."""
     usable = dated(picks).where(F.col("ticker").rlike("[A-Za-z0-9]"))
     names = usable.select("broker").distinct().withColumn("clean_name", clean_broker(F.col("broker")))
-    return lookup(usable, names, ["broker"]).select(
+    # Hashing a task's few names spares it sorting its many picks.
+    return lookup(usable, names.hint("shuffle_hash"), ["broker"]).select(
         F.col("clean_name").alias("broker"), clean_ticker(F.col("ticker")).alias("ticker"), "ref_month"
     )
 

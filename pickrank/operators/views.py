@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickrank.functions.labels import ADDED, KEPT, REMOVED
 from pickrank.operators.consensus import TOP_N
+from pickrank.plans.spreading import TASK_ROWS
 from pickrank.sources.catalog import quoted
 
 OBJECTS = {
@@ -58,9 +59,11 @@ FROM (SELECT DISTINCT ref_month, broker FROM complete) GROUP BY ref_month ORDER
 """
 
 _CONSENSUS = f"""
-WITH {_COMPLETE}, votes AS (
+WITH {_COMPLETE}, dealt AS (
+    SELECT /*+ REPARTITION({{tasks}}, ref_month, broker, ticker) */ * FROM complete
+), votes AS (
     SELECT ref_month, ticker, votes, coalesce(avg_daily_volume, 0) AS tiebreak_volume
-    FROM (SELECT ref_month, ticker, count(DISTINCT broker) AS votes FROM complete GROUP BY ref_month, ticker)
+    FROM (SELECT ref_month, ticker, count(DISTINCT broker) AS votes FROM dealt GROUP BY ref_month, ticker)
     LEFT JOIN {{database}}.liquidity USING (ticker)
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY ref_month ORDER BY votes DESC, tiebreak_volume DESC, ticker) AS place
@@ -70,31 +73,50 @@ SELECT ref_month, bigint(place) AS rank, ticker, votes, tiebreak_volume
 FROM ranked WHERE place <= {TOP_N} ORDER BY ref_month DESC, rank
 """
 
-# `wanted` marks, in 4,096 bits per pair of months, whose picks of one month the labels of the other need.
-# It does not grow with the brokers, so it can be broadcast, and with it a filter on the month sifts the
-# picks before they are shuffled.
+# Each pick counts in its own month and in its broker's next one, and learns both before it is shuffled, so that a
+# filter on the month sifts the picks first. Most brokers next publish in their month's `usual` successor. The others
+# are marked in `pausing`, 262,144 bits per month, and only marked picks are looked up. Neither table grows with the
+# brokers, and no pick gets more than three copies. A broker with more than a task's share is cut into shards.
 _CHANGES = f"""
-WITH {_COMPLETE}, compared AS (
-    SELECT broker, ref_month, explode(array(ref_month, previous_month)) AS source_month
-    FROM (
-        SELECT broker, ref_month, lag(ref_month) OVER (PARTITION BY broker ORDER BY ref_month) AS previous_month
-        FROM complete GROUP BY broker, ref_month
-    )
-), wanted AS (
-    SELECT ref_month, source_month, pmod(xxhash64(broker), 64) AS word,
-           bit_or(shiftleft(1L, pmod(hash(broker), 64))) AS bits
-    FROM compared GROUP BY ALL
-), sifted AS (
-    SELECT /*+ BROADCAST(w) */ w.ref_month, source_month, broker, ticker
-    FROM complete p JOIN wanted w ON p.ref_month = source_month AND pmod(xxhash64(broker), 64) = word
+WITH {_COMPLETE}, steps AS (
+    SELECT broker, ref_month, lag(ref_month) OVER (PARTITION BY broker ORDER BY ref_month) AS previous_month
+    FROM complete GROUP BY broker, ref_month
+), usual AS (
+    SELECT previous_month, mode(ref_month, true) AS ref_month FROM steps GROUP BY previous_month
+), pauses AS (
+    SELECT /*+ BROADCAST(usual) */ steps.* FROM steps JOIN usual USING (previous_month)
+    WHERE steps.ref_month != usual.ref_month
+), pausing AS (
+    SELECT previous_month, pmod(xxhash64(broker), 4096) AS word, bit_or(shiftleft(1L, pmod(hash(broker), 64))) AS bits
+    FROM pauses GROUP BY ALL
+), marked AS (
+    SELECT /*+ BROADCAST(pausing) */ previous_month, broker, ticker
+    FROM complete JOIN pausing ON ref_month = previous_month AND pmod(xxhash64(broker), 4096) = word
     WHERE getbit(bits, pmod(hash(broker), 64)) = 1
+), sifted AS (
+    SELECT ref_month, ref_month AS source_month, broker, ticker FROM complete
+    UNION ALL
+    SELECT /*+ BROADCAST(usual) */ usual.ref_month, previous_month, broker, ticker
+    FROM complete JOIN usual ON complete.ref_month = previous_month
+    UNION ALL
+    SELECT ref_month, previous_month, broker, ticker FROM marked JOIN pauses USING (previous_month, broker)
+), hot AS (
+    SELECT broker, ceil(count(*) / {TASK_ROWS}) AS shards FROM complete GROUP BY broker HAVING shards > 1
+), dealt AS (
+    SELECT /*+ BROADCAST(hot), REPARTITION({{tasks}}, ref_month, broker, shard) */
+           ref_month, source_month, broker, ticker, pmod(hash(ticker), coalesce(shards, 1)) AS shard
+    FROM sifted LEFT JOIN hot USING (broker)
+), compared AS (
+    SELECT /*+ BROADCAST(hot), REPARTITION({{tasks}}, ref_month, broker, shard) */
+           ref_month, previous_month, broker, explode(sequence(0, coalesce(shards, 1) - 1)) AS shard
+    FROM steps LEFT JOIN hot USING (broker)
 )
-SELECT ref_month, broker, ticker,
+SELECT /*+ SHUFFLE_HASH(compared) */ ref_month, broker, ticker,
        CASE bit_or(IF(source_month = ref_month, 1, 2))
            WHEN 1 THEN '{ADDED}' WHEN 2 THEN '{REMOVED}' ELSE '{KEPT}'
        END AS status
-FROM sifted LEFT SEMI JOIN compared USING (ref_month, source_month, broker)
-GROUP BY ref_month, broker, ticker ORDER BY ref_month DESC, broker, status, ticker
+FROM dealt JOIN compared USING (ref_month, broker, shard) WHERE source_month IN (ref_month, previous_month)
+GROUP BY ref_month, broker, shard, ticker ORDER BY ref_month DESC, broker, status, ticker
 """
 
 VIEWS = {"ledger": _LEDGER, "coverage": _COVERAGE, "consensus": _CONSENSUS, "changes": _CHANGES}

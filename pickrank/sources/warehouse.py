@@ -3,6 +3,8 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from pickrank.operators.views import VIEWS
+from pickrank.plans.joins import shuffle_tasks
+from pickrank.plans.spreading import tasks_for
 from pickrank.sources import catalog
 from pickrank.sources.store import Store
 from pickrank.sources.tables import LIQUIDITY, PICKS
@@ -16,15 +18,18 @@ class Warehouse(Store):
 
         It is safe to repeat, but needed only once: every session that shares the catalog finds the
         names, and they follow whatever any job stores later. If a job is stopped between storing
-        and telling the catalog, the next update or `open` catches up.
+        and telling the catalog, the next update or `open` catches up. The views divide their work by the
+        size that `picks` has now, so opening again after it has multiplied keeps their tasks small.
         """
         with self.update() as update:
             update.create(PICKS)
             update.create(LIQUIDITY)
         catalog.attach(self, database)
+        picks = self.read(PICKS)
+        values = {"database": catalog.quoted(database), "tasks": max(tasks_for(picks), shuffle_tasks(picks))}
 
         def define(name: str, query: str) -> None:
-            catalog.define_view(self.spark, database, name, query.format(database=catalog.quoted(database)))
+            catalog.define_view(self.spark, database, name, query.format_map(values))
 
         # Checking a view waits for file footers, so the four are defined side by side.
         with ThreadPoolExecutor() as pool:
