@@ -12,6 +12,7 @@ from pickrank.jobs.saving import append_picks
 from pickrank.models import next_picks
 from pickrank.operators import agreement, changes, lookalikes, pages, parsing, sites
 from pickrank.plans import spreading
+from pickrank.plans.lineage import materialize
 from pickrank.queries import all_queries
 from pickrank.session import sibling_session
 from pickrank.sources.inputs import read_input
@@ -208,3 +209,14 @@ def test_a_later_session_labels_pauses_and_hot_brokers_without_a_shuffle_by_tick
     view = sibling_session(spark).table("changes")
     assert rows(view) == rows(changes.portfolio_changes(picks))
     assert not re.search(r"hashpartitioning\(.*ticker", executed_plan(view))
+
+
+def test_known_tickers_are_struck_off_without_a_shuffle_by_ticker(spark, small_tasks, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(next_picks, "materialize", lambda result: result)
+    brokers = spark.range(20).selectExpr("string(id) AS broker", "5L AS ever_held", "array(1D, 1D) AS vector")
+    tickers = spark.range(9).selectExpr("string(id) AS ticker", "array(double(-id), 0D) AS vector")
+    known = materialize(spark.range(100).selectExpr("string(id DIV 5) AS broker", "string(id % 5) AS ticker"))
+    found = next_picks._best_tickers(brokers, tickers, known, known.withColumn("score", F.lit(0.0)).limit(0), 1)
+    assert_same_rows(found.select("broker", "ticker"), [(str(broker), "5") for broker in range(20)])
+    assert not re.search(r"hashpartitioning\(broker#\d+, ticker#", executed_plan(found))
