@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from pickrank.functions.months import is_valid_month
 from pickrank.operators.changes import change_labels, label_corrections, portfolios_to_relabel, restated_labels
 from pickrank.operators.consensus import rank_votes, ticker_votes
-from pickrank.operators.picks import PICK, complete, publications
+from pickrank.operators.picks import PICK, PORTFOLIO, complete, publications
+from pickrank.plans.joins import sifted
 from pickrank.plans.lineage import materialize
 from pickrank.plans.spreading import gather, spread
 from pickrank.sources.store import Store, Update, partition_name, partitions_of
 from pickrank.sources.tables import BROKEN_PICKS, CHANGES, CORRECTIONS, LIQUIDITY, PICKS, TOP_TENS, Table
 
-# In this order a label mostly repeats the one before it, so labels take less room in a shuffle and in their files.
-_LABEL_ORDER = ["broker", "ref_month", "status", "ticker"]
-
 
 def compact_picks(store: Store) -> DataFrame:
     """Keep one copy of each sound pick, and move rows with a null field or a bad month to quarantine.
@@ -57,7 +55,7 @@ def refresh_top_tens(store: Store, new_picks: DataFrame) -> None:
 def publish_changes(store: Store) -> None:
     """Label every stored portfolio afresh into the table of changes."""
     with store.update() as update:
-        update.overwrite(CHANGES, change_labels(update.read(PICKS)).sortWithinPartitions(_LABEL_ORDER))
+        update.overwrite(CHANGES, change_labels(update.read(PICKS)))
 
 
 def restate_changes(store: Store, late_picks: DataFrame) -> DataFrame:
@@ -80,15 +78,19 @@ def correct_labels(update: Update, labels: Table, picks: Table, published: DataF
     """Bring the table of `labels` in line after the portfolios in `revised` have changed in `picks`.
 
     `published` lists at least all months of the revised brokers. Tickers and labels are read only for
-    the neighbouring months, and only partitions with a correction are rewritten.
+    the neighbouring months, those of other portfolios there are sifted out before the comparison, and
+    only partitions with a correction are rewritten.
     """
     needed = materialize(portfolios_to_relabel(published, revised))
-    parts = partitions_of(needed, picks)
-    restated = materialize(restated_labels(update.read(labels, parts), update.read(picks, parts), needed))
+    parts, outdated = partitions_of(needed, picks), needed.where("is_outdated").select(PORTFOLIO)
+    doubtful, _ = sifted(update.read(labels, parts), outdated)
+    held, _ = sifted(update.read(picks, parts), needed.select(PORTFOLIO))
+    restated = materialize(restated_labels(doubtful, held, needed))
     corrections = label_corrections(restated)
     changed = partitions_of(corrections, labels)
     standing = restated.where(F.isnotnull("new_status") & partition_name(labels).isin(*changed))
-    standing = standing.withColumnRenamed("new_status", "status").sortWithinPartitions(_LABEL_ORDER)
+    _, untouched = sifted(update.read(labels, changed), outdated)
+    standing = untouched.unionByName(standing.selectExpr(*PICK, "new_status AS status"))
     update.replace_partitions(labels, standing, changed)
     return corrections
 

@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pickrank.jobs import upkeep
 from pickrank.jobs.saving import append_picks
 from pickrank.models import next_picks
 from pickrank.operators import agreement, changes, lookalikes, pages, parsing, sites
-from pickrank.plans import spreading
+from pickrank.plans import joins, spreading
 from pickrank.plans.lineage import materialize
 from pickrank.queries import all_queries
 from pickrank.session import sibling_session
 from pickrank.sources.inputs import read_input
+from pickrank.sources.tables import CHANGES
 from tests import made_up
 from tests.helpers import assert_same_rows, executed_plan, pick_rows, picks_of, rows
 from tests.test_queries_match_sql import assert_matches_sql
@@ -220,3 +222,17 @@ def test_known_tickers_are_struck_off_without_a_shuffle_by_ticker(spark, small_t
     found = next_picks._best_tickers(brokers, tickers, known, known.withColumn("score", F.lit(0.0)).limit(0), 1)
     assert_same_rows(found.select("broker", "ticker"), [(str(broker), "5") for broker in range(20)])
     assert not re.search(r"hashpartitioning\(broker#\d+, ticker#", executed_plan(found))
+
+
+@pytest.mark.parametrize(("words", "most_compared"), [(1, 60), (joins.MAX_BROADCAST_ROWS, 3)])
+def test_restating_compares_few_labels_and_keeps_all_others(spark, store, monkeypatch, words, most_compared):
+    old = [(month, f"B{number}", "X Y") for month in ("2024-01", "2024-02", "2024-3") for number in range(100)]
+    late, compared = [("2024-3", "B7", "Z")], []
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", words)
+    monkeypatch.setattr(
+        upkeep, "restated_labels", lambda *given: compared.append(changes.restated_labels(*given)) or compared[0]
+    )
+    append_picks(store, picks_of(spark, old))
+    assert rows(upkeep.restate_changes(store, picks_of(spark, late))) == [("2024-3", "B7", "Z", None, "Entrada")]
+    assert_same_rows(store.read(CHANGES), changes.change_labels(picks_of(spark, old + late)))
+    assert compared[0].count() <= most_compared
