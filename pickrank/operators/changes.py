@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pickrank.functions.labels import ADDED, KEPT, REMOVED, change_status
 from pickrank.operators.picks import PICK, PORTFOLIO, complete, dated, publications
 from pickrank.plans.joins import lookup
-from pickrank.plans.spreading import gather
+from pickrank.plans.spreading import gather, spread_in_order
 
 
 def months_held(picks: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def _status(is_own: Column) -> Column:
 
 def portfolio_changes(picks: DataFrame) -> DataFrame:
     """`change_labels` by month descending, then broker, status and ticker."""
-    return change_labels(picks).orderBy(F.desc("ref_month"), "broker", "status", "ticker")
+    return spread_in_order(change_labels(picks), [F.desc("ref_month"), "broker", "status", "ticker"])
 
 
 def _brokers_months() -> WindowSpec:

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -236,3 +237,10 @@ def test_restating_compares_few_labels_and_keeps_all_others(spark, store, monkey
     assert rows(upkeep.restate_changes(store, picks_of(spark, late))) == [("2024-3", "B7", "Z", None, "Entrada")]
     assert_same_rows(store.read(CHANGES), changes.change_labels(picks_of(spark, old + late)))
     assert compared[0].count() <= most_compared
+
+
+def test_labels_are_sorted_in_more_tasks_for_more_picks(spark, folders, small_tasks):
+    labels = all_queries()["portfolio_changes"](spark, folders["odd"])
+    delivered = rows(labels)
+    assert delivered == sorted(sorted(delivered, key=itemgetter(1, 3, 2)), key=itemgetter(0), reverse=True)
+    assert int(re.search(r"rangepartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", executed_plan(labels))[1]) > 4
