@@ -244,3 +244,12 @@ def test_labels_are_sorted_in_more_tasks_for_more_picks(spark, folders, small_ta
     delivered = rows(labels)
     assert delivered == sorted(sorted(delivered, key=itemgetter(1, 3, 2)), key=itemgetter(0), reverse=True)
     assert int(re.search(r"rangepartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", executed_plan(labels))[1]) > 4
+
+
+def test_sketches_are_compared_in_code_short_enough_for_the_jvm_to_compile(spark, settings, monkeypatch, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    met, meet = [], lookalikes._meetings
+    monkeypatch.setattr(lookalikes, "_meetings", lambda *given: met.append(meet(*given)) or met[0])
+    lookalikes.similar_brokers(picks_of(spark, [("2024-01", "A", "X Y"), ("2024-01", "B", "X Z")]), min_picks=1)
+    met[0].explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
