@@ -58,12 +58,21 @@ SELECT ref_month, count(*) AS broker_count, sort_array(collect_list(broker)) AS
 FROM (SELECT DISTINCT ref_month, broker FROM complete) GROUP BY ref_month ORDER BY ref_month DESC
 """
 
+# A portfolio's picks are shuffled side by side, where they compress far better than when scattered by ticker. Only a
+# bucket of portfolios with more than a task's share is cut into shards; a month has at most 256 buckets.
 _CONSENSUS = f"""
-WITH {_COMPLETE}, dealt AS (
-    SELECT /*+ REPARTITION({{tasks}}, ref_month, broker, ticker) */ * FROM complete
+WITH {_COMPLETE}, bucketed AS (
+    SELECT *, pmod(xxhash64(broker), 256) AS bucket FROM complete
+), hot AS (
+    SELECT ref_month, bucket, ceil(count(*) / {TASK_ROWS}) AS shards
+    FROM bucketed GROUP BY ref_month, bucket HAVING shards > 1
+), dealt AS (
+    SELECT /*+ BROADCAST(hot), REPARTITION({{tasks}}, ref_month, broker, shard) */
+           ref_month, broker, ticker, pmod(hash(ticker), coalesce(shards, 1)) AS shard
+    FROM bucketed LEFT JOIN hot USING (ref_month, bucket)
 ), votes AS (
     SELECT ref_month, ticker, votes, coalesce(avg_daily_volume, 0) AS tiebreak_volume
-    FROM (SELECT ref_month, ticker, count(DISTINCT broker) AS votes FROM dealt GROUP BY ref_month, ticker)
+    FROM (SELECT ref_month, ticker, count(*) AS votes FROM (SELECT DISTINCT * FROM dealt) GROUP BY ref_month, ticker)
     LEFT JOIN {{database}}.liquidity USING (ticker)
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY ref_month ORDER BY votes DESC, tiebreak_volume DESC, ticker) AS place

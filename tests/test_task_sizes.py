@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pickrank.jobs import upkeep
 from pickrank.jobs.saving import append_picks
 from pickrank.models import next_picks
-from pickrank.operators import agreement, changes, lookalikes, pages, parsing, sites
+from pickrank.operators import agreement, changes, consensus, lookalikes, pages, parsing, sites
 from pickrank.plans import joins, spreading
 from pickrank.plans.lineage import materialize
 from pickrank.queries import all_queries
 from pickrank.session import sibling_session
 from pickrank.sources.inputs import read_input
-from pickrank.sources.tables import CHANGES
+from pickrank.sources.tables import CHANGES, LIQUIDITY
 from tests import made_up
 from tests.helpers import assert_same_rows, executed_plan, pick_rows, picks_of, rows
 from tests.test_queries_match_sql import assert_matches_sql
@@ -253,3 +253,16 @@ def test_sketches_are_compared_in_code_short_enough_for_the_jvm_to_compile(spark
     lookalikes.similar_brokers(picks_of(spark, [("2024-01", "A", "X Y"), ("2024-01", "B", "X Z")]), min_picks=1)
     met[0].explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
+def test_the_consensus_view_keeps_portfolios_together_and_counts_a_huge_one_once(spark, store):
+    huge = spark.range(spreading.TASK_ROWS + 1).selectExpr(
+        "'Enorme' AS broker", "'T' || id % 30 AS ticker", "'2024-01' AS ref_month"
+    )
+    others = [(month, f"B{number}", f"T1 T1 T{number}") for month in ("2024-01", "2024-02") for number in range(5)]
+    picks = huge.union(picks_of(spark, others))
+    store.open()
+    append_picks(store, picks)
+    view = spark.table("consensus")
+    assert rows(view) == rows(consensus.consensus_top_n(picks, store.read(LIQUIDITY)))
+    assert not re.search(r"hashpartitioning\([^)]*broker#\d+, ticker#", executed_plan(view))
